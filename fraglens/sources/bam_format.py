@@ -1,0 +1,192 @@
+"""Decoding of one byte range of a BAM file, after the public SAM/BAM format specification.
+
+A BAM file is a series of separately compressed blocks, and records run across block boundaries. A place in
+it is a virtual offset: the file offset of a block, shifted left by 16 bits, plus the offset in its content.
+"""
+
+import struct
+import zlib
+from typing import BinaryIO
+
+# Constants of the format: how blocks and the content begin, and the empty block that ends a file.
+BLOCK_MAGIC = b"\x1f\x8b\x08\x04"
+BLOCK_SIZE_FIELD = b"BC\x02\x00"
+CONTENT_MAGIC = b"BAM\x01"
+END_OF_FILE_BLOCK = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
+MAX_BLOCK_BYTES = 65_536
+
+# The fixed part of a record, the codes of CIGAR operations and bases, and the numeric tag types.
+FIXED_FIELDS = "<iiBBHHHIiii"
+CIGAR_OPERATIONS = "MIDNSHP=X"
+BASE_CODES = "=ACMGRSVTWYHKDBN"
+NUMBER_FORMATS = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I", "f": "f"}
+
+DECODING_ERRORS = (ValueError, LookupError, struct.error, zlib.error)
+
+_FIXED_BYTES = struct.calcsize(FIXED_FIELDS)
+_HEX_TO_BASE = str.maketrans("0123456789abcdef", BASE_CODES)
+_QUALITY_TO_TEXT = bytes((quality + 33) % 256 for quality in range(256))
+
+
+class BamReader:
+    """Reads records from any place in a file, holding a single block in memory. Damage raises a decoding error."""
+
+    def __init__(self, file: BinaryIO, size: int):
+        self._file, self._size = file, size
+        if self._raw(max(size - len(END_OF_FILE_BLOCK), 0), len(END_OF_FILE_BLOCK)) != END_OF_FILE_BLOCK:
+            raise ValueError("no end-of-file block")
+        self._load_block(0)
+        if self._read(len(CONTENT_MAGIC)) != CONTENT_MAGIC:
+            raise ValueError("no BAM header")
+        self._read_sized()
+        self._contigs = {-1: "*"}
+        for number in range(self._read_count()):
+            self._contigs[number] = _terminated(self._read_sized())
+            self._read_count()
+
+    def tell(self) -> int:
+        """The virtual offset of the next byte."""
+        while self._within == len(self._content) and self._block < self._size:
+            self._load_block(self._next_block)
+        return self._block << 16 | self._within
+
+    def seek(self, place: int) -> None:
+        if place >> 16 != self._block:
+            self._load_block(place >> 16)
+        self._within = place & 0xFFFF
+
+    def skip_to(self, file_offset: int) -> None:
+        """Move to what looks like the first record in a block at or after `file_offset`.
+
+        The format has no record markers, so this is a guess that the caller has to confirm.
+        """
+        if self.tell() >= file_offset << 16:
+            return
+        self._find_block(file_offset)
+        while (place := self.tell()) < self._size << 16:
+            found = self._at_record()
+            self.seek(place)
+            if found:
+                return
+            self._within += 1
+
+    def read_record(self) -> tuple:
+        """The next record, as the eleven fields and the tag list of its SAM text form."""
+        record = self._read_sized()
+        contig, pos, name_bytes, mapq, _, n_operations, flag, n_bases, mate_contig, mate_pos, tlen = struct.unpack_from(
+            FIXED_FIELDS, record
+        )
+        cigar_at = _FIXED_BYTES + name_bytes
+        bases_at = cigar_at + 4 * n_operations
+        qualities_at = bases_at + (n_bases + 1) // 2
+        tags_at = qualities_at + n_bases
+        if tags_at > len(record):
+            raise ValueError("record is shorter than its fields")
+
+        operations = struct.unpack_from(f"<{n_operations}I", record, cigar_at)
+        qualities = record[qualities_at:tags_at]
+        return (
+            _terminated(record[_FIXED_BYTES:cigar_at]),
+            flag,
+            self._contigs[contig],
+            pos + 1,
+            mapq,
+            "".join([f"{code >> 4}{CIGAR_OPERATIONS[code & 15]}" for code in operations]) or "*",
+            "=" if mate_contig == contig != -1 else self._contigs[mate_contig],
+            mate_pos + 1,
+            tlen,
+            record[bases_at:qualities_at].hex()[:n_bases].translate(_HEX_TO_BASE) or "*",
+            "*" if qualities[:1] in (b"", b"\xff") else qualities.translate(_QUALITY_TO_TEXT).decode("latin-1"),
+            _decode_tags(record, tags_at),
+        )
+
+    def _raw(self, offset: int, n_bytes: int) -> bytes:
+        self._file.seek(offset)
+        return self._file.read(n_bytes)
+
+    def _load_block(self, offset: int) -> None:
+        content, n_bytes = b"", 0
+        if offset < self._size:
+            magic, extra_bytes = struct.unpack("<4s6xH", self._raw(offset, 12))
+            if magic != BLOCK_MAGIC:
+                raise ValueError("no block header")
+            extra = self._file.read(extra_bytes)
+            n_bytes = struct.unpack_from("<H", extra, extra.index(BLOCK_SIZE_FIELD) + len(BLOCK_SIZE_FIELD))[0] + 1
+            # Inflating the block as a gzip member verifies its checksum and length.
+            inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            content = inflater.decompress(self._raw(offset, n_bytes))
+            if not inflater.eof or inflater.unused_data or len(content) > MAX_BLOCK_BYTES:
+                raise ValueError("block does not have its declared size")
+        self._block, self._next_block, self._content, self._within = offset, offset + n_bytes, content, 0
+
+    def _find_block(self, offset: int) -> None:
+        window, at = self._raw(offset, MAX_BLOCK_BYTES + len(BLOCK_MAGIC)), -1
+        while (at := window.find(BLOCK_MAGIC, at + 1)) >= 0:
+            try:
+                return self._load_block(offset + at)
+            except DECODING_ERRORS:
+                continue
+        return self._load_block(self._size)
+
+    def _at_record(self) -> bool:
+        """Whether the next bytes are a plausible fixed part and name of a record. Consumes them."""
+        try:
+            n_bytes, fixed = self._read_count(), struct.unpack(FIXED_FIELDS, self._read(_FIXED_BYTES))
+            contig, pos, name_bytes, _, _, n_operations, _, n_bases, mate_contig, mate_pos, _ = fixed
+            tag_bytes = n_bytes - (_FIXED_BYTES + name_bytes + 4 * n_operations + (3 * n_bases + 1) // 2)
+            placed = contig in self._contigs and mate_contig in self._contigs and min(pos, mate_pos) >= -1
+            sized = name_bytes > 1 and 0 <= tag_bytes < MAX_BLOCK_BYTES + 16 * n_bases
+            return placed and sized and _terminated(self._read(name_bytes)).isprintable()
+        except DECODING_ERRORS:
+            return False
+
+    def _read(self, n_bytes: int) -> bytes:
+        parts = []
+        while self._within + n_bytes > len(self._content):
+            if self._block >= self._size:
+                raise ValueError("file ends within a header or record")
+            parts.append(self._content[self._within :])
+            n_bytes -= len(parts[-1])
+            self._load_block(self._next_block)
+        parts.append(self._content[self._within : self._within + n_bytes])
+        self._within += n_bytes
+        return b"".join(parts)
+
+    def _read_count(self) -> int:
+        return int.from_bytes(self._read(4), "little")
+
+    def _read_sized(self) -> bytes:
+        return self._read(self._read_count())
+
+
+def _terminated(text: bytes) -> str:
+    if not text.endswith(b"\0"):
+        raise ValueError("name is not terminated")
+    return text[:-1].decode()
+
+
+def _decode_tags(record: bytes, at: int) -> list[str]:
+    tags = []
+    while at < len(record):
+        name, kind = record[at : at + 2].decode(), chr(record[at + 2])
+        at += 3
+        if kind in "ZH":
+            end = record.index(0, at)
+            value, at = record[at:end].decode(), end + 1
+        elif kind == "A":
+            value, at = chr(record[at]), at + 1
+        elif kind == "B":
+            element, (count,) = chr(record[at]), struct.unpack_from("<I", record, at + 1)
+            numbers, at = _decode_numbers(record, at + 5, element, count)
+            value = ",".join([element, *numbers])
+        else:
+            (value,), at = _decode_numbers(record, at, kind, 1)
+            kind = "f" if kind == "f" else "i"
+        tags.append(f"{name}:{kind}:{value}")
+    return tags
+
+
+def _decode_numbers(record: bytes, at: int, kind: str, count: int) -> tuple[list[str], int]:
+    layout = f"<{count}{NUMBER_FORMATS[kind]}"
+    style = "g" if kind == "f" else "d"
+    return [format(number, style) for number in struct.unpack_from(layout, record, at)], at + struct.calcsize(layout)
