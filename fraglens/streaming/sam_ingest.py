@@ -1,0 +1,66 @@
+"""Loading alignment text as it arrives."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fraglens.functions.reads import is_fragment
+from fraglens.operators.joins import restrict_to_samples
+from fraglens.plans import layout
+from fraglens.sources import sam
+from fraglens.sources.alignments import read_alignments
+from fraglens.sources.storage import make_folder
+from fraglens.streaming.runner import run_stream
+from fraglens.workspace import run_together
+
+_LINE_KEYS = ["file_name", "line_no"]
+
+
+def ingest_lines(lines: DataFrame, output: str, follow: bool = False) -> DataFrame:
+    """Append a stream of numbered lines to the alignment table and the quarantine. Returns counts per file.
+
+    A line is stored once, however late it comes again. Remembering every line in stream state would grow
+    without bound, so each batch is checked against the stored lines of its own samples instead. That also
+    makes a batch that is repeated after a crash add only what is still missing.
+    """
+    spark = lines.sparkSession
+    records_path, quarantine_path = f"{output}/{layout.ALIGNMENTS}", f"{output}/{layout.QUARANTINE}"
+    record_schema, rejection_schema = sam.accepted_records(lines).schema, sam.rejected_lines(lines).schema
+
+    def stored_records() -> DataFrame:
+        return read_alignments(spark, records_path, record_schema)
+
+    def stored_rejections() -> DataFrame:
+        return spark.read.schema(rejection_schema).parquet(quarantine_path)
+
+    def append_records(batch: DataFrame) -> None:
+        samples = batch.select(sam.sample_of_file(sam.SAM_ENDING).alias("sample_id"))
+        known = restrict_to_samples(stored_records(), samples)
+        new = sam.distinct_sam_lines(batch.join(known, _LINE_KEYS, "left_anti"))
+        sam.accepted_records(new).write.mode("append").partitionBy("sample_id").parquet(records_path)
+
+    def append_rejections(batch: DataFrame) -> None:
+        new = sam.rejected_lines(sam.distinct_sam_lines(batch)).join(stored_rejections(), _LINE_KEYS, "left_anti")
+        new.write.mode("append").parquet(quarantine_path)
+
+    def store(batch: DataFrame, _batch_no: int) -> None:
+        run_together(spark, partial(append_records, batch), partial(append_rejections, batch))
+
+    make_folder(spark, records_path)
+    make_folder(spark, quarantine_path)
+    run_stream(lines, "append", store, output, "sam_ingest", follow)
+    return _file_counts(stored_records(), stored_rejections())
+
+
+def _file_counts(records: DataFrame, rejections: DataFrame) -> DataFrame:
+    lines = records.select("file_name", "flag", "tlen").unionByName(
+        rejections.select("file_name", "reason"), allowMissingColumns=True
+    )
+    return lines.groupBy("file_name").agg(
+        sam.sample_of_file(sam.SAM_ENDING).alias("sample_id"),
+        F.count("flag").alias("n_records"),
+        F.count("reason").alias("n_rejected"),
+        F.count_if(is_fragment()).alias("n_fragments"),
+        F.sum(F.when(is_fragment(), F.col("tlen")).otherwise(0)).alias("tlen_sum"),
+    )
