@@ -1,7 +1,7 @@
 """The per-sample features of a study, and the matrix that holds them."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.labels import comparison_class
 from fraglens.functions.scalars import array_literal, is_finite
+from fraglens.workspace import shuffle_width
 
 # Feature names by family, in matrix order. Motif features are named after the cohort's commonest motifs.
 INSERT_SIZE_FEATURES = (
@@ -23,6 +24,8 @@ INSERT_SIZE_FEATURES = (
     "insert_q75",
     "n_fragments",
 )
+# Older result files name the size statistics without their prefix. Such matrices keep their own names.
+SHORT_SIZE_NAMES = {name: name.removeprefix("insert_") for name in INSERT_SIZE_FEATURES}
 METHYLATION_RATES = ("cpg_meth_rate", "chg_meth_rate", "chh_meth_rate", "overall_meth_rate")
 METHYLATION_FEATURES = (*METHYLATION_RATES, "total_cpg", "total_chg", "total_chh", "n_reads")
 MOTIF_PREFIXES = ("start_", "end_")
@@ -35,7 +38,7 @@ CELL_COLUMNS = ("sample_id", "feature", "feature_no", "value", "disease_status")
 
 def feature_group(feature: str) -> str | None:
     """The group under which feature selection offers a feature; `total_fragments` is in none."""
-    if feature in INSERT_SIZE_FEATURES:
+    if feature in INSERT_SIZE_FEATURES or feature in SHORT_SIZE_NAMES.values():
         return "insert_size"
     if feature in METHYLATION_FEATURES:
         return "methylation"
@@ -106,6 +109,16 @@ class FeatureMatrix:
         """Keep the samples whose status is one of the two classes."""
         return self.with_rows(self.rows.where(comparison_class().isNotNull()))
 
+    def spread(self) -> Self:
+        """Deal out a matrix that comes in a few files, before work that turns each row into dozens of cells."""
+        width = shuffle_width(self.rows.sparkSession)
+        is_narrow = len(self.rows.inputFiles()) < width
+        return self.with_rows(self.rows.repartition(width, "sample_id")) if is_narrow else self
+
+    def feature_of_cell(self, describe: Callable[[str], str | None] = str) -> Column:
+        """The name of the feature with a row's `feature_no`, or what `describe` makes of that name."""
+        return F.get(array_literal(map(describe, self.features)), F.col("feature_no") - 1)
+
     def to_columns(self) -> DataFrame:
         """The wide form: `sample_id`, one column per feature, and `disease_status` if there is one."""
         status = ["disease_status"] if "disease_status" in self.rows.columns else []
@@ -116,14 +129,16 @@ class FeatureMatrix:
         """The long form, with `feature`, `feature_no` (from 1) and `value`. Non-finite values become null."""
         carried = [name for name in self.rows.columns if name != "values"]
         value = F.col("value")
-        return self.rows.select(*carried, F.posexplode("values").alias("place", "value")).select(
+        cells = self.rows.select(*carried, F.posexplode("values").alias("place", "value"))
+        return cells.withColumn("feature_no", F.col("place") + 1).select(
             *carried,
-            F.get(array_literal(self.features), F.col("place")).alias("feature"),
-            (F.col("place") + 1).alias("feature_no"),
+            self.feature_of_cell().alias("feature"),
+            "feature_no",
             F.when(is_finite(value), value).alias("value"),
         )
 
 
 def is_complete() -> Column:
     """True for matrix rows whose values are all present and finite."""
-    return F.forall("values", is_finite)
+    # The overlap is null, rather than false, if a value is missing.
+    return F.expr("arrays_overlap(values, array(double('NaN'), double('inf'), double('-inf'))) <=> false")

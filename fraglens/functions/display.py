@@ -7,9 +7,9 @@ SHORT_NAME_LENGTH = 20
 METRIC_LABEL_WIDTH = 13
 
 
-def feature_title(feature: Column) -> Column:
+def feature_title(feature: str) -> str:
     """'cpg_meth_rate' becomes 'Cpg Meth Rate'."""
-    return F.initcap(F.translate(feature, "_", " "))
+    return " ".join(word.capitalize() for word in feature.split("_"))
 
 
 def motif_title(feature: Column) -> Column:

@@ -45,6 +45,12 @@ def mate_side() -> Column:
     return F.when(F.col("tlen") > 0, "start").otherwise("end")
 
 
+def is_from_forward_strand() -> Column:
+    """Whether the pair's first read lies on the forward strand; null if the flag doesn't say which read this is."""
+    is_first = has_flag(FIRST_READ)
+    return F.when(is_first != has_flag(SECOND_READ), is_first != has_flag(REVERSE))
+
+
 def fragment_midpoint() -> Column:
     return F.col("pos") + F.shiftright("tlen", 1)
 

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from fraglens.features import FeatureMatrix
 from fraglens.functions.labels import modelling_label
-from fraglens.operators.running import row_count, with_preceding
+from fraglens.operators.running import Running, with_preceding
 from fraglens.workspace import materialize
 
 SEED = 42
 N_FOLDS = 5
 N_REPLICATES = 20
 
-SAMPLES_PER_PARTITION = 5_000
-MIN_PARTITIONS = 4
+SAMPLES_PER_PARTITION = 10_000
+MIN_PARTITIONS = 2
 MAX_PARTITIONS = 2_048
+# The partial sums of more partitions than this are added up on the cluster before they are collected.
+MAX_COLLECTED_SUMS = 16
 # The leading bits of a sample's hash cut the shuffled order of a class into stretches.
 SHUFFLE_STRETCH_BITS = 8
 
@@ -68,11 +70,16 @@ def stratified_folds(samples: DataFrame, n_replicates: int = N_REPLICATES) -> Da
         .withColumn("draw", F.xxhash64("seed", "sample_id"))
     )
     stretch = F.shiftleft("label", SHUFFLE_STRETCH_BITS) + F.shiftright("draw", 64 - SHUFFLE_STRETCH_BITS)
-    dealt = with_preceding(draws, ["replicate_no"], ["draw", "sample_id"], stretch, turn=row_count())
-    fold_no = (F.col("turn") % N_FOLDS).cast("int")
+    dealt = with_preceding(draws, ["replicate_no"], ["draw", "sample_id"], stretch, turn=Running(F.sum, F.lit(1)))
+    fold_no = (F.zeroifnull("turn") % N_FOLDS).cast("int")
     return dealt.select("sample_id", "replicate_no", "seed", "label", fold_no.alias("fold_no"))
 
 
+def _folds_per_sample(samples: DataFrame, n_replicates: int) -> DataFrame:
+    in_order = ", ".join(f"max(fold_no) FILTER (WHERE replicate_no = {number})" for number in range(n_replicates))
+    return stratified_folds(samples, n_replicates).groupBy("sample_id").agg(F.expr(f"array({in_order}) AS folds"))
+
+
 @dataclass(frozen=True)
 class Cohort:
     """Samples ready for fitting. `rows` has `sample_id`, `label`, `values` and `folds`, one per replicate.
@@ -86,6 +93,7 @@ class Cohort:
     n_samples: int
     n_cases: int
     n_replicates: int
+    n_partitions: int
 
     @classmethod
     def of(cls, matrix: FeatureMatrix, n_replicates: int = 0) -> Self:
@@ -94,13 +102,11 @@ class Cohort:
         n_samples, n_cases = samples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         n_partitions = min(max(math.ceil(n_samples / SAMPLES_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
         if n_replicates:
-            in_order = F.sort_array(F.collect_list(F.struct("replicate_no", "fold_no")))["fold_no"]
-            folds = stratified_folds(samples, n_replicates).groupBy("sample_id").agg(in_order.alias("folds"))
-            samples = samples.join(folds, "sample_id")
+            samples = samples.join(_folds_per_sample(samples, n_replicates).hint("shuffle_hash"), "sample_id")
         else:
             samples = samples.withColumn("folds", F.array(F.lit(0)))
         rows = materialize(samples.repartition(n_partitions, "sample_id").sortWithinPartitions("sample_id"))
-        return cls(matrix.features, rows, n_samples, n_cases, n_replicates)
+        return cls(matrix.features, rows, n_samples, n_cases, n_replicates, n_partitions)
 
     @property
     def all_columns(self) -> tuple[int, ...]:
@@ -122,16 +128,14 @@ class Cohort:
         return [Fit(columns, replicate_no, fold_no) for replicate_no in replicates for fold_no in range(N_FOLDS)]
 
     def add_up(self, partial_sum: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
-        """One pass over the samples: each partition reduces its blocks to a vector, and Spark sums the vectors."""
+        """One pass over the samples: each partition reduces its blocks to a vector, and the vectors are summed."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector = partial_sum(Block.from_arrow(batch) for batch in batches)
             yield pa.record_batch({"cell": np.arange(len(vector)), "value": vector})
 
-        sums = (
-            self.rows.select("label", "values", "folds")
-            .mapInArrow(run, "cell bigint, value double")
-            .groupBy("cell")
-            .agg(F.sum("value").alias("value"))
-        )
-        return sums.toArrow().sort_by("cell")["value"].to_numpy()
+        sums = self.rows.select("label", "values", "folds").mapInArrow(run, "cell bigint, value double")
+        if self.n_partitions > MAX_COLLECTED_SUMS:
+            sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
+        cells, values = (column.to_numpy() for column in sums.toArrow().columns)
+        return np.bincount(cells, values)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.display import legend_family
 from fraglens.models.cohort import SEED, Cohort, Fit
-from fraglens.workspace import literal_table
+from fraglens.workspace import literal_table, materialize
 
 N_TREES = 100
 MAX_DEPTH = 5
@@ -45,10 +45,14 @@ def fit_forest(cohort: Cohort, fit: Fit) -> RandomForestClassificationModel:
 
 
 def predict_held_out(cohort: Cohort, fit: Fit) -> DataFrame:
-    """`sample_id`, `label` and `probability` for the fold that `fit` holds out."""
+    """`sample_id`, `label` and `probability` for the fold that `fit` holds out.
+
+    The result is stored, so that a plan over many folds doesn't carry all their forests to every task.
+    """
     held_out = _examples(cohort, fit).where(F.col("fold_no") == fit.fold_no)
-    scored = fit_forest(cohort, fit).transform(held_out)
-    return scored.select("sample_id", "label", vector_to_array(F.col("probability"))[1].alias("probability"))
+    scored = fit_forest(cohort, fit).setRawPredictionCol("").setPredictionCol("").transform(held_out)
+    probability = vector_to_array(F.col("probability"))[1]
+    return materialize(scored.select("sample_id", "label", probability.alias("probability")))
 
 
 def rank_features(cohort: Cohort) -> list[tuple[str, float]]:

@@ -85,6 +85,14 @@ def loss_terms(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> n
     return np.concatenate([[loss], (probability - labels) @ design, (weighted.T @ weighted).ravel()])
 
 
+def optimal_weights(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Train on samples that are all at hand."""
+    search = NewtonSearch(design.shape[1] - 1)
+    while not search.finished:
+        search.advance(loss_terms(design, labels, search.weights))
+    return search.weights
+
+
 def fit_logistic(cohort: Cohort, scalings: dict[Fit, Scaling]) -> dict[Fit, LogisticModel]:
     """Train all the given fits together. Each iteration is one pass, and only summed terms reach the caller."""
     searches = {fit: NewtonSearch(len(fit.columns)) for fit in scalings}

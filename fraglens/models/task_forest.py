@@ -1,31 +1,26 @@
-"""The study's random forest as a few array operations, for fits that each run inside one Spark task.
+"""The study's random forest as a few array operations, for the fits of a grid that each run inside one task.
 
 It has the settings of `fraglens.models.forest`. Trees grow level by level, several at a time. A node's
 children are 2n and 2n + 1, and a node that doesn't split passes all its samples to the first.
+Binned samples are indexed by feature, then by sample.
 """
 
 import numpy as np
 
 from fraglens.models.forest import MAX_BINS, MAX_DEPTH, N_TREES, features_per_split
 
-# Trees are grown in groups whose samples stay in the processor's cache.
+# Trees are grown in groups whose samples and histograms stay in the processor's cache.
 SAMPLES_PER_GROUP = 40_000
+MAX_TREES_PER_GROUP = 20
 
+# Multiplying a histogram by this gives its running totals.
+_UP_TO_BIN = np.triu(np.ones((MAX_BINS, MAX_BINS), np.float32))
 
-def forest_probabilities(training: np.ndarray, labels: np.ndarray, held_out: np.ndarray, seed: int) -> np.ndarray:
-    """Grow a forest on `training` and return its averaged leaf probability of label 1 for each held-out row."""
-    random = np.random.default_rng(seed)
-    edges = [_bin_edges(column) for column in training.T]
-    training_bins, held_out_bins = (
-        np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T, strict=True)], np.uint8)
-        for rows in (training, held_out)
-    )
-    group_size = max(SAMPLES_PER_GROUP // len(labels), 1)
-    votes = (
-        _grow_and_vote(training_bins, labels, held_out_bins, min(group_size, N_TREES - grown), random)
-        for grown in range(0, N_TREES, group_size)
-    )
-    return sum(votes) / N_TREES
+
+def bin_features(values: np.ndarray, training: np.ndarray) -> np.ndarray:
+    """Replace all `values` by bin numbers. The bin edges are learned on the rows that `training` marks."""
+    columns = np.ascontiguousarray(values.T)
+    return np.array([(column > _bin_edges(column[training])[:, None]).sum(0, np.uint8) for column in columns])
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
@@ -38,51 +33,73 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     return (ordered[steps] + ordered[steps + 1]) / 2
 
 
+def forest_probabilities(training: np.ndarray, labels: np.ndarray, held_out: np.ndarray, seed: int) -> np.ndarray:
+    """Grow a forest on binned samples and return its averaged leaf probability of label 1 for the held-out ones."""
+    random = np.random.default_rng(seed)
+    training, held_out = np.ascontiguousarray(training), np.ascontiguousarray(held_out)
+    group_size = min(max(SAMPLES_PER_GROUP // len(labels), 1), MAX_TREES_PER_GROUP)
+    votes = (
+        _grow_and_vote(training, labels, held_out, min(group_size, N_TREES - grown), random)
+        for grown in range(0, N_TREES, group_size)
+    )
+    return sum(votes) / N_TREES
+
+
 def _grow_and_vote(
     bins: np.ndarray, labels: np.ndarray, held_out_bins: np.ndarray, n_trees: int, random: np.random.Generator
 ) -> np.ndarray:
-    """The summed leaf probabilities of `n_trees` bootstrapped trees. Bins are indexed by feature, then sample."""
+    """The summed leaf probabilities of `n_trees` bootstrapped trees."""
     (n_features, n_samples), n_held_out = bins.shape, held_out_bins.shape[1]
     draws = random.integers(n_samples, size=(n_trees, n_samples)) + np.arange(n_trees)[:, None] * n_samples
     times_drawn = np.bincount(draws.ravel())
-    drawn = np.flatnonzero(times_drawn)
-    node, sample = np.divmod(drawn, n_samples)
-    weight, label = times_drawn[drawn].astype(float), labels[sample]
-    held_out_node, held_out_sample = np.divmod(np.arange(n_trees * n_held_out), n_held_out)
+    drawn = np.flatnonzero(times_drawn > 0)
+    node = drawn // n_samples
+    sample = drawn - node * n_samples
+    weight, label = _pick(times_drawn, drawn).astype(float), _pick(labels, sample)
+    held_out_node, held_out_sample = np.indices((n_trees, n_held_out)).reshape(2, -1)
 
     for depth in range(MAX_DEPTH):
         n_nodes = n_trees << depth
         tried = random.random((n_nodes, n_features)).argsort()[:, : features_per_split(n_features)].T
         first_cell = (label * n_nodes + node) * MAX_BINS
-        histograms = [
-            np.bincount(first_cell + _bins_at(bins, feature, node, sample), weight, 2 * n_nodes * MAX_BINS)
-            for feature in tried
-        ]
-        choice, threshold = _best_splits(np.reshape(histograms, (len(tried), 2, n_nodes, MAX_BINS)))
+        histograms = np.empty((len(tried), 2 * n_nodes * MAX_BINS), np.float32)
+        for histogram, feature in zip(histograms, tried, strict=True):
+            histogram[:] = np.bincount(first_cell + _bins_at(bins, feature, node, sample), weight, len(histogram))
+        choice, threshold = _best_splits(histograms)
         feature = tried[choice, np.arange(n_nodes)]
-        node = 2 * node + (_bins_at(bins, feature, node, sample) > threshold[node])
-        goes_right = _bins_at(held_out_bins, feature, held_out_node, held_out_sample) > threshold[held_out_node]
-        held_out_node = 2 * held_out_node + goes_right
+        node = _descend(bins, feature, threshold, node, sample)
+        held_out_node = _descend(held_out_bins, feature, threshold, held_out_node, held_out_sample)
 
     cases, everyone = (np.bincount(node, counted, n_trees << MAX_DEPTH) for counted in (weight * label, weight))
-    return (cases[held_out_node] / everyone[held_out_node]).reshape(n_trees, n_held_out).sum(axis=0)
+    return _pick(cases / np.maximum(everyone, 1), held_out_node).reshape(n_trees, n_held_out).sum(axis=0)
+
+
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table.flat[places]`. No place is out of range, and wrapping is twice as fast as checking that."""
+    return table.take(places, mode="wrap")
 
 
 def _bins_at(bins: np.ndarray, feature_of_node: np.ndarray, node: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    return bins.take((feature_of_node * bins.shape[1]).take(node) + sample)
+    return _pick(bins, _pick(feature_of_node * bins.shape[1], node) + sample)
+
+
+def _descend(
+    bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray, node: np.ndarray, sample: np.ndarray
+) -> np.ndarray:
+    return node + node + (_bins_at(bins, feature, node, sample) > _pick(threshold, node))
 
 
 def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per node, which tried feature lowers Gini impurity most, and the last bin that goes left.
 
-    `histograms` is indexed by tried feature, label, node and bin.
+    Each row of `histograms` belongs to a tried feature and is ordered by label, node and bin.
     """
-    cumulative = histograms.cumsum(axis=-1)
+    cumulative = (histograms.reshape(-1, MAX_BINS) @ _UP_TO_BIN).reshape(len(histograms), 2, -1, MAX_BINS)
     left_cases, left = cumulative[:, 1], cumulative[:, 0] + cumulative[:, 1]
     cases, total = left_cases[..., -1:], left[..., -1:]
     # With two classes the decrease is proportional to this; it is 0 where one side is empty.
     gain = (left_cases * total - cases * left) ** 2 / np.maximum(left * (total - left), 1)
-    choice = gain.max(axis=-1).argmax(axis=0)
+    choice = np.take_along_axis(gain, gain.argmax(axis=-1)[..., None], axis=-1)[..., 0].argmax(axis=0)
 
     nodes = np.arange(len(choice))
     gain, left = gain[choice, nodes], left[choice, nodes]

@@ -5,6 +5,7 @@ But a replicated grid is thousands of fits, and a matrix of one row per sample i
 such jobs would be all overhead. Below a checked size the matrix is broadcast and the fits are spread instead.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched
@@ -19,15 +20,14 @@ from fraglens.functions import metrics
 from fraglens.functions.scalars import array_literal
 from fraglens.models import forest, logistic
 from fraglens.models.cohort import N_FOLDS, SEED, Block, Cohort, Fit
-from fraglens.models.logistic import NewtonSearch, design_matrix, loss_terms, probabilities
+from fraglens.models.logistic import design_matrix, optimal_weights, probabilities
 from fraglens.models.scaling import FoldMoments, Scaling
-from fraglens.models.task_forest import forest_probabilities
+from fraglens.models.task_forest import bin_features, forest_probabilities
 from fraglens.operators.scoring import FOREST, LOGISTIC
-from fraglens.workspace import literal_table, materialize, run_together
+from fraglens.workspace import broadcast_limit, literal_table, materialize, run_together
 
-MAX_BROADCAST_BYTES = 64 << 20
 FITS_PER_PASS = 100
-TASKS_PER_CORE = 4
+TASKS_PER_CORE = 3
 
 _PREDICTION_SCHEMA = "sample_id string, label int, probability double, fit_no int"
 _CONFUSION_SCHEMA = "fit_no bigint, model_name string, tp bigint, fp bigint, fn bigint, tn bigint"
@@ -107,7 +107,7 @@ def cross_validate(cohort: Cohort, feature_sets: Sequence[tuple[int, ...]], scal
         grid += [(fit, set_no) for fit in fits]
 
     matrix_bytes = cohort.n_samples * (8 * len(cohort.features) + 4 * cohort.n_replicates + 4)
-    spread = _spread_fits if scalings and matrix_bytes <= MAX_BROADCAST_BYTES else _spread_samples
+    spread = _spread_fits if scalings and matrix_bytes <= broadcast_limit(spark) else _spread_samples
     fit_numbers = {fit: number for number, fit in enumerate(scalings)}
     labels = [(fit_numbers[fit], set_no, fit.replicate_no, fit.fold_no) for fit, set_no in grid]
     described = literal_table(spark, labels, "fit_no bigint, set_no int, replicate_no int, fold_no int")
@@ -129,42 +129,43 @@ def _spread_samples(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
 
 
 def _spread_fits(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
-    """Broadcast a cohort of checked size and deal the fits out to tasks, so that each gets wide and narrow ones."""
+    """Broadcast a cohort of checked size and deal its folds out to tasks, each with the fits that hold it out."""
     spark = cohort.rows.sparkSession
+    by_fold = defaultdict(list)
+    for fit_no, (fit, scaling) in enumerate(scalings.items()):
+        by_fold[fit.replicate_no, fit.fold_no].append((fit_no, fit, scaling))
+
     (batch,) = cohort.rows.select("label", "values", "folds").toArrow().combine_chunks().to_batches()
     samples = spark.sparkContext.broadcast(tuple(Block.from_arrow(batch)))
-    n_tasks = min(len(scalings), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    run = partial(_run_fits, samples, list(scalings.items()), n_tasks)
-    confusions = materialize(spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(run, _CONFUSION_SCHEMA))
+    n_tasks = min(len(by_fold), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    run = partial(_run_folds, samples, list(by_fold.values()))
+    confusions = materialize(spark.range(len(by_fold), numPartitions=n_tasks).mapInArrow(run, _CONFUSION_SCHEMA))
     samples.unpersist()
     return confusions
 
 
-def _run_fits(
-    samples: Broadcast, fits: list[tuple[Fit, Scaling]], n_tasks: int, batches: Iterator[pa.RecordBatch]
+def _run_folds(
+    samples: Broadcast, folds: list[list[tuple[int, Fit, Scaling]]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     block = Block(*samples.value)
-    for task_no in (number for batch in batches for number in batch["id"].to_pylist()):
-        rows = [
-            {"fit_no": fit_no, **confusion}
-            for fit_no in range(task_no, len(fits), n_tasks)
-            for confusion in _fit_both(block, *fits[fit_no])
-        ]
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _fit_both(samples: Block, fit: Fit, scaling: Scaling) -> Iterator[dict]:
-    held_out = samples.held_out(fit)
-    design = design_matrix(scaling, samples.values)
-    training, labels, unseen = design[~held_out], samples.labels[~held_out], design[held_out]
-
-    search = NewtonSearch(len(fit.columns))
-    while not search.finished:
-        search.advance(loss_terms(training, labels, search.weights))
-    by_model = {
-        LOGISTIC: probabilities(unseen, search.weights),
-        FOREST: forest_probabilities(training[:, 1:], labels, unseen[:, 1:], SEED + fit.replicate_no),
-    }
-    for model_name, probability in by_model.items():
-        tn, fp, fn, tp = np.bincount(2 * samples.labels[held_out] + (probability > 0.5), minlength=4).tolist()
-        yield {"model_name": model_name, "tp": tp, "fp": fp, "fn": fn, "tn": tn}
+    for batch in batches:
+        for number in batch["id"].to_pylist():
+            yield pa.RecordBatch.from_pylist(list(_run_fold(block, folds[number])))
+
+
+def _run_fold(samples: Block, fits: list[tuple[int, Fit, Scaling]]) -> Iterator[dict]:
+    """Both models' confusion matrices for fits that hold out the same fold. Scaling doesn't matter to trees."""
+    held_out = samples.held_out(fits[0][1])
+    training = ~held_out
+    labels, bins = samples.labels[training].astype(np.intp), bin_features(samples.values, training)
+    training_bins, held_out_bins = bins[:, training], bins[:, held_out]
+    for fit_no, fit, scaling in fits:
+        columns, design = list(fit.columns), design_matrix(scaling, samples.values)
+        seed = SEED + fit.replicate_no
+        by_model = {
+            LOGISTIC: probabilities(design[held_out], optimal_weights(design[training], labels)),
+            FOREST: forest_probabilities(training_bins[columns], labels, held_out_bins[columns], seed),
+        }
+        for model_name, probability in by_model.items():
+            tn, fp, fn, tp = np.bincount(2 * samples.labels[held_out] + (probability > 0.5), minlength=4).tolist()
+            yield {"fit_no": fit_no, "model_name": model_name, "tp": tp, "fp": fp, "fn": fn, "tn": tn}

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraglens.features import METHYLATION_RATES, MOTIF_PREFIXES, FeatureMatrix
+from fraglens.features import METHYLATION_RATES, MOTIF_PREFIXES, SHORT_SIZE_NAMES, FeatureMatrix
 from fraglens.functions.display import motif_title
 from fraglens.functions.labels import comparison_class
 from fraglens.operators.order_statistics import exact_quantiles
@@ -41,7 +41,7 @@ def _with_fences(values: DataFrame) -> DataFrame:
 def outliers(matrix: FeatureMatrix) -> DataFrame:
     """The cells that lie strictly beyond the box-plot fences of their feature and class."""
     return (
-        _with_fences(class_values(matrix))
+        _with_fences(class_values(matrix.spread()))
         .where(F.col("direction").isNotNull())
         .select("sample_id", *_GROUP, "direction", "value", "fence_low", "fence_high")
     )
@@ -71,7 +71,8 @@ def compare_methylation(matrix: FeatureMatrix) -> DataFrame:
 
 def compare_insert_sizes(matrix: FeatureMatrix) -> DataFrame:
     """`box_comparison` of the mean, median and spread of fragment length."""
-    return box_comparison(matrix.select(SIZE_SHAPE_FEATURES))
+    names = [name if name in matrix.features else SHORT_SIZE_NAMES[name] for name in SIZE_SHAPE_FEATURES]
+    return box_comparison(matrix.select(names))
 
 
 def class_histograms(matrix: FeatureMatrix, ranked_features: Sequence[str], n_bins: int = 15) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.reads import is_proper_pair
 from fraglens.functions.scalars import ratio_or_zero
-from fraglens.operators.motifs import MOTIF_LENGTH, fragment_ends
+from fraglens.operators.motifs import MOTIF_LENGTH, TOP_MOTIFS, fragment_ends, top_motifs
+from fraglens.workspace import materialize
 
 BASES = "ACGT"
 DINUCLEOTIDES = tuple(first + second for first, second in product(BASES, repeat=2))
@@ -15,24 +16,27 @@ DINUCLEOTIDES = tuple(first + second for first, second in product(BASES, repeat=
 WORDS_PER_PIECE = 4
 
 
-def word_counts(reads: DataFrame, key: str, sequence: Column, k: int) -> DataFrame:
-    """Count every overlapping run of `k` characters per `key`: `n` in all and `n_leading` at a sequence's start.
+def _words(reads: DataFrame, key: str, sequence: Column, k: int, pooled_from: int | None) -> DataFrame:
+    """Partial counts `n` of every overlapping run of `k` characters, per `key`, `word` and 0-based `read_offset`.
 
-    Sequences are cut into overlapping pieces of four words each. Pieces are counted first and only the
-    distinct ones are split into words, which sends a quarter of the rows through the aggregation.
+    All offsets from `pooled_from` on count as that one. Sequences are cut into overlapping pieces of four words
+    each. Pieces are counted first and only the distinct ones are split into words, which sends a quarter of the
+    rows through the aggregation.
     """
-    text, piece = F.col("text"), F.col("piece")
+    text, piece, at = F.col("text"), F.col("piece"), F.col("at")
+
+    def pooled(offset: Column) -> Column:
+        return F.least(offset, F.lit(pooled_from))
+
     pieces = (
         reads.select(key, sequence.alias("text"))
         .where(F.length(text) >= k)
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text) - (k - 1), F.lit(WORDS_PER_PIECE))))
-        .groupBy(key, F.substring(text, F.col("at"), k + WORDS_PER_PIECE - 1).alias("piece"))
-        .agg(F.count("*").alias("n"), F.count_if(F.col("at") == 1).alias("n_leading"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text) - k, F.lit(WORDS_PER_PIECE))))
+        .groupBy(key, pooled(at).alias("start"), F.substring(text, at + 1, k + WORDS_PER_PIECE - 1).alias("piece"))
+        .agg(F.count("*").alias("n"))
     )
-    return (
-        pieces.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(piece) - (k - 1))))
-        .groupBy(key, F.substring(piece, F.col("at"), k).alias("word"))
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("at") == 1, F.col("n_leading")).otherwise(0)).alias("n_leading"))
+    return pieces.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(piece) - k))).select(
+        key, F.substring(piece, at + 1, k).alias("word"), pooled(F.col("start") + at).alias("read_offset"), "n"
     )
 
 
@@ -40,8 +44,9 @@ def motif_enrichment(alignments: DataFrame, k: int = MOTIF_LENGTH) -> DataFrame:
     """Each end motif's share of its side, against its share of all runs of `k` bases in the same reads."""
     side = Window.partitionBy("side")
     return (
-        word_counts(fragment_ends(alignments, k), "side", F.col("seq"), k)
-        .selectExpr("side", "word AS motif", "n_leading AS n", "n AS background_n")
+        _words(fragment_ends(alignments, k), "side", F.col("seq"), k, pooled_from=1)
+        .groupBy("side", F.col("word").alias("motif"))
+        .agg(F.sum(F.when(F.col("read_offset") == 0, F.col("n"))).alias("n"), F.sum("n").alias("background_n"))
         .withColumns(
             {
                 "share": F.col("n") / F.sum("n").over(side),
@@ -53,10 +58,30 @@ def motif_enrichment(alignments: DataFrame, k: int = MOTIF_LENGTH) -> DataFrame:
     )
 
 
+def motif_positions(alignments: DataFrame, k: int = MOTIF_LENGTH, top_n: int = TOP_MOTIFS) -> DataFrame:
+    """How often the commonest end motifs occur at each offset of the reads, and their share of all runs there.
+
+    A preference of the cutting enzyme shows as a peak at offset 0, and mere base composition as a flat line.
+    """
+    keys = ["side", "motif"]
+    counts = materialize(
+        _words(fragment_ends(alignments, k), "side", F.col("seq"), k, pooled_from=None)
+        .groupBy("side", F.col("word").alias("motif"), "read_offset")
+        .agg(F.sum("n").alias("n"))
+    )
+    # At most 2 * `top_n` rows.
+    commonest = top_motifs(counts.where(F.col("read_offset") == 0), top_n).select(*keys, "motif_rank")
+    return (
+        counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("side", "read_offset")))
+        .join(F.broadcast(commonest), keys)
+        .select(*keys, "motif_rank", "read_offset", "n", "share")
+    )
+
+
 def dinucleotide_composition(alignments: DataFrame) -> DataFrame:
     """Each sample's 16 dinucleotide frequencies and its GC share. Case is ignored, and N separates bases."""
     # The padding lets the last base start a word too, so that first letters count all bases.
-    words = word_counts(alignments.where(is_proper_pair()), "sample_id", F.concat("seq", F.lit("N")), 2)
+    words = _words(alignments.where(is_proper_pair()), "sample_id", F.concat("seq", F.lit("N")), 2, pooled_from=0)
     word, base = F.col("word"), F.substring("word", 1, 1)
 
     def count_of(condition: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fraglens.functions.reads import bin_of, fragment_midpoint, is_fragment
 from fraglens.operators.intervals import join_positions, join_spans
 from fraglens.operators.joins import join_dimension
-from fraglens.operators.running import max_of, sum_of, with_preceding
+from fraglens.operators.running import Running, with_preceding
 
 PER_MILLION = 1e6
 
@@ -29,9 +29,8 @@ def coverage_runs(alignments: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
     )
-    runs = with_preceding(
-        changes, keys, ["end_pos"], bin_of("end_pos"), start_pos=max_of(F.col("end_pos")), depth=sum_of(F.col("change"))
-    )
+    previous_change, depth = Running(F.max, F.col("end_pos")), Running(F.sum, F.col("change"))
+    runs = with_preceding(changes, keys, ["end_pos"], bin_of("end_pos"), start_pos=previous_change, depth=depth)
     return runs.where(F.col("depth") > 0).select(*keys, "start_pos", "end_pos", "depth")
 
 

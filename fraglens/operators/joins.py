@@ -5,42 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_LISTED_KEYS = 10_000
+from fraglens.workspace import broadcast_limit, shuffle_width
+
+MAX_LISTED_SAMPLES = 10_000
 SALTS = 32
-GRID_BLOCKS = 64
+GRID_BLOCKS = 16
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Measure a table generously: a word per field, and each value's length as text on top."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return rows.agg(F.sum(F.octet_length(text) + 8 * len(rows.columns))).first()[0] or 0
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of a large, possibly skewed table with a narrow lookup table.
+    """Inner or left join of a large, possibly skewed table or stream with a lookup table.
 
-    The lookup table is counted first. If it is small it is broadcast and the facts don't move. Otherwise each
+    The lookup table is measured first. If it is small it is broadcast and the facts don't move. Otherwise each
     key is split over several tasks by the input partition of its facts, which spreads exact copies too.
     """
-    if dimension.count() <= MAX_BROADCAST_ROWS:
+    if size_in_bytes(dimension) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(dimension), list(keys), how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def restrict_to_samples(rows: DataFrame, samples: DataFrame) -> DataFrame:
-    """Keep the rows of the given samples.
+def short_list(samples: DataFrame) -> list[str] | None:
+    """The distinct sample ids if they are few enough to become a scan filter, else None."""
+    listed = samples.select("sample_id").distinct().take(MAX_LISTED_SAMPLES + 1)
+    return [row.sample_id for row in listed] if len(listed) <= MAX_LISTED_SAMPLES else None
 
-    A short list becomes a filter, which prunes partitions and row groups in the scan. A long one is joined.
-    """
-    wanted = samples.select("sample_id").distinct()
-    listed = [row.sample_id for row in wanted.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) <= MAX_LISTED_KEYS:
+
+def restrict_to_samples(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Keep the rows of the given samples: by a filter that reaches the scan if they are few, else by a join."""
+    listed = short_list(samples)
+    if listed is not None:
         return rows.where(F.col("sample_id").isin(listed))
-    return join_dimension(rows, wanted, ["sample_id"]).select(*rows.columns)
+    return join_dimension(rows, samples.select("sample_id").distinct(), ["sample_id"]).select(*rows.columns)
 
 
 def dense_grid(samples: DataFrame, cells: DataFrame, cell_keys: Sequence[str]) -> DataFrame:
     """Give every sample a row for every cell, as the frame of a result that reports empty cells too.
 
     Cells are hashed into blocks and each sample visits every block, so neither side has to fit in one task.
+    Samples are spread out first, because the result is far larger than they are.
     """
-    visits = samples.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(GRID_BLOCKS - 1))))
+    spread = samples.repartition(shuffle_width(samples.sparkSession), "sample_id")
+    visits = spread.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(GRID_BLOCKS - 1))))
     blocks = cells.withColumn("_block", F.pmod(F.hash(*cell_keys), F.lit(GRID_BLOCKS)))
-    return visits.join(blocks, "_block").drop("_block")
+    return join_dimension(visits, blocks, ["_block"]).drop("_block")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fraglens.features import FeatureMatrix, feature_group
 from fraglens.functions.display import feature_title
 from fraglens.functions.labels import comparison_class
-from fraglens.functions.scalars import array_literal, without_noise
+from fraglens.functions.scalars import without_noise
 from fraglens.operators.insert_sizes import size_counts, summarize_sizes
 from fraglens.operators.methylation import summarize_methylation
 from fraglens.operators.motifs import TOP_MOTIFS, motif_counts, motif_matrix
@@ -37,14 +37,14 @@ def matrix_from_reads(alignments: DataFrame, top_n: int = TOP_MOTIFS) -> Feature
 def annotated_cells(matrix: FeatureMatrix) -> DataFrame:
     """Every cell with its feature's group and display name, and the feature's mean in the sample's class."""
     keys = ["feature_no", "disease_status"]
-    cells = matrix.to_cells()
+    cells = matrix.spread().to_cells()
     # Two rows per matrix column.
     class_means = cells.where(comparison_class().isNotNull()).groupBy(*keys).agg(F.avg("value").alias("class_mean"))
     return cells.join(F.broadcast(class_means), keys, "left").select(
         "sample_id",
         "feature",
-        F.element_at(array_literal(map(feature_group, matrix.features)), F.col("feature_no")).alias("feature_group"),
-        feature_title(F.col("feature")).alias("display_name"),
+        matrix.feature_of_cell(feature_group).alias("feature_group"),
+        matrix.feature_of_cell(feature_title).alias("display_name"),
         "disease_status",
         "value",
         "class_mean",
@@ -53,7 +53,7 @@ def annotated_cells(matrix: FeatureMatrix) -> DataFrame:
 
 def standardized_cells(matrix: FeatureMatrix) -> DataFrame:
     """The cells of the complete samples as z-scores, by the population deviation. A constant feature becomes 0."""
-    cells = matrix.complete().to_cells()
+    cells = matrix.complete().spread().to_cells()
     varies = F.min("value") < F.max("value")
     # One row per matrix column.
     scaling = cells.groupBy("feature_no").agg(

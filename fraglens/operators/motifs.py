@@ -78,18 +78,28 @@ def motif_matrix(counts: DataFrame, samples: DataFrame, top_n: int = TOP_MOTIFS)
     chosen.sort(key=lambda row: (SIDES.index(row.side), row.motif_rank))
     features = tuple(f"{row.side}_{row.motif}" for row in chosen)
 
-    feature_no = F.array_position(array_literal(features), F.concat_ws("_", "side", "motif"))
-    frequencies = ", ".join(
-        f"coalesce(try_divide(sum(if(feature_no = {number}, n, 0)), sum(if(side = '{row.side}', n, 0))), 0D)"
-        for number, row in enumerate(chosen, start=1)
+    # Each chosen motif gets its own column, and all other motifs of a side share one.
+    columns = [*features, *SIDES]
+    feature = F.concat_ws("_", "side", "motif")
+    column_no = F.coalesce(
+        F.when(feature.isin(list(features)), F.array_position(array_literal(features), feature) - 1),
+        *(F.when(F.col("side") == side, columns.index(side)) for side in SIDES),
     )
-    rows = (
-        counts.select("sample_id", "side", "n", feature_no.alias("feature_no"))
+    wide = (
+        counts.select("sample_id", "n", column_no.alias("column_no"))
         .unionByName(samples.select("sample_id"), allowMissingColumns=True)
         .groupBy("sample_id")
-        .agg(F.expr(f"CAST(array({frequencies}) AS array<double>)").alias("values"))
+        .pivot("column_no", list(range(len(columns))))
+        .sum("n")
+        .fillna(0)
     )
-    return FeatureMatrix(features, rows)
+    side_totals = [
+        " + ".join(f"`{number}`" for number, name in enumerate(columns) if name.startswith(side)) + f" AS {side}_total"
+        for side in SIDES
+    ]
+    shares = ", ".join(f"coalesce(try_divide(`{number}`, {row.side}_total), 0D)" for number, row in enumerate(chosen))
+    values = f"CAST(array({shares}) AS array<double>) AS values"
+    return FeatureMatrix(features, wide.selectExpr("*", *side_totals).selectExpr("sample_id", values))
 
 
 def motif_frequencies(matrix: FeatureMatrix) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.reads import bin_of, fragment_midpoint, is_fragment
 from fraglens.operators.joins import join_dimension
-from fraglens.operators.running import max_of, with_preceding
+from fraglens.operators.running import Running, with_preceding
 from fraglens.workspace import materialize
 
 # Bases wrapped around a nucleosome core, and the lengths of fragments that a single one leaves.
@@ -53,7 +53,7 @@ def call_nucleosomes(
         .select(*keys, "dyad_pos", "n_fragments", "score", "enrichment")
     )
     spacing = dyad - F.col("previous")
-    return with_preceding(calls, keys, [dyad], bin_of(dyad), previous=max_of(dyad)).select(
+    return with_preceding(calls, keys, [dyad], bin_of(dyad), previous=Running(F.max, dyad)).select(
         *keys,
         "dyad_pos",
         F.greatest(dyad - CORE_LENGTH // 2, F.lit(1)).alias("start_pos"),

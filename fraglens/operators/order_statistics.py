@@ -41,10 +41,11 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[s
     A first pass sketches a narrow bracket around each quantile. The second moves every value outside the
     brackets onto a bracket's edge. That keeps the order and the values that matter, and leaves a few
     thousandths of the distinct values to be counted and ranked.
+
+    Brackets are broadcast, so the groups have to be of a fixed number, like the columns of a matrix.
     """
-    bounds = [
-        min(max(fraction + side * BRACKET_MARGIN, 0.0), 1.0) for fraction in sorted(fractions.values()) for side in (-1, 1)
-    ]
+    margins = (-BRACKET_MARGIN, BRACKET_MARGIN)
+    bounds = [min(max(fraction + margin, 0.0), 1.0) for fraction in sorted(fractions.values()) for margin in margins]
     sketch = F.percentile_approx("value", bounds, SKETCH_ACCURACY)
     brackets = values.groupBy(*keys).agg(F.when(F.count("*") >= MIN_BRACKETED_VALUES, sketch).alias("edges"))
 
@@ -54,6 +55,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[s
         snapped = snapped.when(value <= edges[low + 1], F.greatest(value, edges[low]))
     snapped = snapped.otherwise(edges[len(bounds) - 1])
 
-    histogram = values.join(brackets, list(keys)).groupBy(*keys, snapped.alias("value")).agg(F.count("*").alias("n"))
+    bracketed = values.join(F.broadcast(brackets), list(keys))
+    histogram = bracketed.groupBy(*keys, snapped.alias("value")).agg(F.count("*").alias("n"))
     quantiles = [interpolated_quantile("value", fraction).alias(name) for name, fraction in fractions.items()]
     return with_ranks(histogram, keys, "value").groupBy(*keys).agg(*quantiles)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fraglens.features import REGION_COUNTS, FeatureMatrix
 from fraglens.functions.labels import CLASSES
-from fraglens.functions.reads import BIN_WIDTH, CHR21_LENGTH, bin_of, is_fragment, third_of
+from fraglens.functions.reads import BIN_WIDTH, CHR21_LENGTH, bin_of, is_fragment, is_from_forward_strand, third_of
 from fraglens.functions.scalars import array_literal, is_finite
 from fraglens.operators.joins import dense_grid, join_dimension
+from fraglens.workspace import materialize
 
 
 def fragment_intervals(alignments: DataFrame) -> DataFrame:
@@ -35,6 +36,21 @@ def bin_counts(alignments: DataFrame, width: int = BIN_WIDTH, by_contig: bool =
     return fragments.groupBy(*keys, bin_of("pos", width).alias("bin_no")).agg(F.count("*").alias("n"))
 
 
+def strand_bin_counts(alignments: DataFrame, width: int = BIN_WIDTH) -> DataFrame:
+    """Fragment starts per sample, contig and window, split by the strand that the fragment came from."""
+    forward, n_forward = is_from_forward_strand(), F.col("n_forward")
+    return (
+        alignments.where(is_fragment())
+        .groupBy("sample_id", "rname", bin_of("pos", width).alias("bin_no"))
+        .agg(
+            F.count_if(forward).alias("n_forward"),
+            F.count_if(~forward).alias("n_reverse"),
+            F.count_if(forward.isNull()).alias("n_unknown"),
+        )
+        .withColumn("forward_share", F.try_divide(n_forward, n_forward + F.col("n_reverse")))
+    )
+
+
 def _region_counts(region: Column) -> list[Column]:
     return [F.count_if(region == number).alias(name) for number, name in enumerate(REGION_COUNTS, start=1)]
 
@@ -46,9 +62,12 @@ def summarize_positions(alignments: DataFrame, contig_length: int = CHR21_LENGTH
 
 
 def contig_region_counts(records: DataFrame, contig_lengths: DataFrame) -> DataFrame:
-    """Fragment starts per sample and third of each contig, by the length that the record's own file declares."""
+    """Fragment starts per sample and third of each contig, by the length that the record's own file declares.
+
+    A line that was delivered twice counts once. Copies are found after the sequences have been dropped.
+    """
     length = F.col("contig_length")
-    fragments = records.where(is_fragment()).select("file_name", "sample_id", "rname", "pos")
+    fragments = records.where(is_fragment()).select("file_name", "line_no", "sample_id", "rname", "pos").distinct()
     return (
         join_dimension(fragments, contig_lengths, ["file_name", "rname"], "left")
         .groupBy("sample_id", "rname")
@@ -67,23 +86,30 @@ def region_proportions(summary: DataFrame) -> FeatureMatrix:
     return FeatureMatrix.from_columns(summary.where(total > 0).select("sample_id", *shares))
 
 
-def class_track(counts: DataFrame, classes: DataFrame, fill_gaps: bool = False) -> DataFrame:
-    """Per-sample window counts pooled by class, each also as a `percent` of the class's total.
+def class_bin_counts(alignments: DataFrame, classes: DataFrame) -> DataFrame:
+    """The number `n` of fragment starts per class and window, whatever the contig. Works on a stream too."""
+    fragments = alignments.where(is_fragment()).select("sample_id", bin_of("pos").alias("bin_no"))
+    labelled = join_dimension(fragments, classes, ["sample_id"])
+    return labelled.groupBy("class_name", "bin_no").agg(F.count("*").alias("n"))
 
-    With `fill_gaps`, both classes get every window from 0 to the last one that any of them counts.
-    """
+
+def pool_by_class(counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per-sample window counts added up by class. Both get every window from 0 to the last that either counts."""
     keys = ["class_name", "bin_no"]
-    track = counts.join(classes, "sample_id").groupBy(*keys).agg(F.sum("n").alias("n"))
-    if fill_gaps:
-        track = (
-            track.agg(F.max("bin_no").alias("last_bin"))
-            .select(F.explode(F.sequence(F.lit(0), "last_bin")).alias("bin_no"))
-            .withColumn("class_name", F.explode(array_literal(CLASSES)))
-            .join(track, keys, "left")
-            .fillna(0, "n")
-        )
+    pooled = materialize(counts.join(classes, "sample_id").groupBy(*keys).agg(F.sum("n").alias("n")))
+    return (
+        pooled.agg(F.max("bin_no").alias("last_bin"))
+        .select(F.explode(F.sequence(F.lit(0), "last_bin")).alias("bin_no"))
+        .withColumn("class_name", F.explode(array_literal(CLASSES)))
+        .join(pooled, keys, "left")
+        .fillna(0, "n")
+    )
+
+
+def class_track(class_counts: DataFrame) -> DataFrame:
+    """Add each window's count as a `percent` of its class's total."""
     class_total = F.sum("n").over(Window.partitionBy("class_name"))
-    return track.withColumn("percent", F.try_divide(100.0 * F.col("n"), class_total))
+    return class_counts.withColumn("percent", F.try_divide(100.0 * F.col("n"), class_total))
 
 
 def normalize_by_mappability(contig_counts: DataFrame, genome_bins: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Quality checks of alignment records, and thinning of deep samples."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.reads import (
@@ -17,7 +17,7 @@ from fraglens.functions.reads import (
 from fraglens.operators.joins import join_dimension
 from fraglens.operators.methylation import CALLS_TAG
 from fraglens.operators.motifs import MOTIF_LENGTH
-from fraglens.operators.order_statistics import exact_quantiles, with_ranks
+from fraglens.operators.order_statistics import value_at_rank, with_ranks
 from fraglens.workspace import materialize
 
 # 2^15 registers give a relative standard error of about 0.6%.
@@ -96,7 +96,7 @@ def downsample(alignments: DataFrame, target: int | None = None, seed: int = 42)
         with_ranks(names.groupBy("sample_id", "band").agg(F.count("*").alias("n")), ["sample_id"], "band")
     )
     if target is None:
-        target = _lower_median(bands.groupBy("sample_id").agg(F.sum("n").alias("value")))
+        target = _lower_median(bands.where("cumulative_n = total_n").selectExpr("total_n AS depth"))
     elif target < 1:
         raise ValueError("The target depth must be at least 1")
 
@@ -112,12 +112,14 @@ def downsample(alignments: DataFrame, target: int | None = None, seed: int = 42)
         .where(F.col("place") == F.col("still_wanted"))
         .select("sample_id", F.col("ticket").alias("last_winner"))
     )
-    wins: Column = F.col("last_winner").isNull() | (ticket <= F.col("last_winner"))
+    wins = F.col("last_winner").isNull() | (ticket <= F.col("last_winner"))
     return join_dimension(alignments, last_winners, ["sample_id"], "left").where(wins).select(*alignments.columns)
 
 
 def _lower_median(depths: DataFrame) -> int:
-    """The middle `value`, the lower one of two, or 0 without any."""
-    cohort = depths.withColumn("cohort", F.lit(0))
-    median = exact_quantiles(cohort, ["cohort"], {"median": 0.5}).select("median").scalar()
-    return depths.where(F.col("value") <= median).agg(F.max("value")).first()[0] or 0
+    """The middle `depth`, the lower one of two, or 0 without any.
+
+    Distinct depths add up to no more than all names, so even a trillion names leave under two million to rank.
+    """
+    ranked = with_ranks(depths.groupBy("depth").agg(F.count("*").alias("n")), [], "depth")
+    return ranked.agg(value_at_rank("depth", F.ceil(F.col("total_n") / 2))).first()[0] or 0

@@ -1,7 +1,7 @@
 """Running aggregates over groups that are too large for one task.
 
-A plain window sorts a whole group in one task. Here a group is cut into consecutive stretches. Each stretch
-is scanned on its own, and a second window over one summary row per stretch supplies what came before it.
+A plain window sorts a whole group in one task. Here a group is cut into consecutive stretches. A window over
+one summary row per stretch finds what came before each; that row then leads its stretch, which is scanned alone.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,58 +12,32 @@ from pyspark.sql import functions as F
 
 
 class Running(NamedTuple):
-    """An aggregate that can be computed in parts: `merge` joins two partial results, either of them null."""
+    """An `aggregate` of `value` that can be applied to its own partial results, such as sum, min and max."""
 
+    aggregate: Callable[[str], Column]
     value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-
-
-def sum_of(value: Column) -> Running:
-    return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
-
-
-def row_count() -> Running:
-    return sum_of(F.lit(1))
-
-
-def min_of(value: Column) -> Running:
-    return Running(value, F.min, F.least)
-
-
-def max_of(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
 
 
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], stretch: Column | None, **columns: Running
 ) -> DataFrame:
-    """Add aggregates over the rows that come strictly before each row in its group.
+    """Add aggregates over the rows that come strictly before each row in its group, null for the first.
 
     `stretch` numbers the stretches and must not decrease along `order`; None suits groups known to be small.
-    Neither it nor a key may be null. `rows` is read twice, so it should be cheap, materialized or the direct
-    result of a shuffle.
+    `rows` is read twice, so it should be cheap, materialized or the direct result of a shuffle.
     """
 
-    def scan(partition: Sequence[str], ordering: Sequence[Column | str], name: str, value: Column) -> Column:
+    def scanned(table: DataFrame, partition: Sequence[str], ordering: Sequence[Column | str]) -> DataFrame:
         earlier = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return columns[name].aggregate(value).over(earlier)
+        return table.withColumns({name: running.aggregate(name).over(earlier) for name, running in columns.items()})
 
+    rows = rows.withColumns({name: running.value for name, running in columns.items()})
     if stretch is None:
-        return rows.withColumns(
-            {name: run.merge(F.lit(None), scan(keys, order, name, run.value)) for name, run in columns.items()}
-        )
+        return scanned(rows, keys, order)
 
-    rows = rows.withColumn("_stretch", stretch)
+    rows = rows.withColumns({"_stretch": stretch, "_is_row": F.lit(True)})
     parts = [*keys, "_stretch"]
-    carried = (
-        rows.groupBy(*parts)
-        .agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
-        .withColumns({name: scan(keys, ["_stretch"], name, F.col(name)) for name in columns})
-    )
-    return (
-        rows.withColumns({f"_{name}": scan(parts, order, name, run.value) for name, run in columns.items()})
-        .join(carried, parts)
-        .withColumns({name: run.merge(F.col(name), F.col(f"_{name}")) for name, run in columns.items()})
-        .drop("_stretch", *(f"_{name}" for name in columns))
-    )
+    summaries = rows.groupBy(*parts).agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
+    leaders = scanned(summaries, keys, ["_stretch"]).withColumn("_is_row", F.lit(False))
+    led = rows.unionByName(leaders, allowMissingColumns=True)
+    return scanned(led, parts, ["_is_row", *order]).where("_is_row").drop("_stretch", "_is_row")

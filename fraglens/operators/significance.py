@@ -9,7 +9,7 @@ from fraglens.features import FeatureMatrix
 from fraglens.functions.labels import CLASSES, comparison_class
 from fraglens.functions.scalars import without_noise
 from fraglens.functions.student_t import SMALLEST_P_VALUE, two_sided_p_value
-from fraglens.operators.running import min_of, sum_of, with_preceding
+from fraglens.operators.running import Running, with_preceding
 from fraglens.workspace import materialize
 
 TEST_COLUMNS = ("n_als", "n_ctrl", "als_mean", "ctrl_mean", "t_stat", "p_value")
@@ -28,7 +28,11 @@ def class_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         value = F.when(F.col("class_name") == name, F.col("value"))
         # Comparing the extremes keeps rounding error from passing for variation.
         squares = F.when(F.min(value) < F.max(value), F.var_pop(value) * F.count(value)).otherwise(0.0)
-        moments += [F.count(value).alias(f"n_{name}"), F.avg(value).alias(f"{name}_mean"), squares.alias(f"{name}_squares")]
+        moments += [
+            F.count(value).alias(f"n_{name}"),
+            F.avg(value).alias(f"{name}_mean"),
+            squares.alias(f"{name}_squares"),
+        ]
     return values.groupBy(*keys).agg(*moments)
 
 
@@ -39,7 +43,7 @@ def feature_moments(matrix: FeatureMatrix) -> DataFrame:
     )
     rows = matrix.rows.select(comparison_class().alias("class_name"), "values")
     cells = matrix.with_rows(rows.unionByName(blank_sample, allowMissingColumns=True)).to_cells()
-    return class_moments(cells, ["feature", "feature_no"])
+    return class_moments(cells, ["feature_no"]).withColumn("feature", matrix.feature_of_cell())
 
 
 def _pooled_deviation() -> Column:
@@ -68,9 +72,9 @@ def adjust_p_values(tests: DataFrame) -> DataFrame:
     stretch = -F.floor(F.log(p_value + SMALLEST_P_VALUE) * 128) if n_tests > MAX_TESTS_RANKED_IN_ONE_TASK else None
 
     levels = tested.groupBy("p_value").agg(F.count("*").alias("n"))
-    levels = with_preceding(levels, [], [p_value.desc()], stretch, n_larger=sum_of(F.col("n")))
-    levels = levels.withColumn("scaled", p_value * (n_tests / (n_tests - F.col("n_larger"))))
-    levels = with_preceding(levels, [], [p_value.desc()], stretch, least_above=min_of(F.col("scaled")))
+    levels = with_preceding(levels, [], [p_value.desc()], stretch, n_larger=Running(F.sum, F.col("n")))
+    levels = levels.withColumn("scaled", p_value * (n_tests / (n_tests - F.zeroifnull("n_larger"))))
+    levels = with_preceding(levels, [], [p_value.desc()], stretch, least_above=Running(F.min, F.col("scaled")))
     adjusted = levels.select(
         "p_value",
         F.least(p_value * n_tests, F.lit(1.0)).alias("p_bonferroni"),

@@ -69,7 +69,7 @@ def _write_and_count(rows: DataFrame, name: str, path: str) -> DataFrame:
 def publish_coverage_track(spark: SparkSession, source: str, sheet: str, output: str) -> DataFrame:
     """Publish the case and control coverage tracks of the position bin files in `source`."""
     counts = stage_files.parse_bin_files(stage_files.read_files(spark, source, stage_files.POSITION_BINS))
-    track = positions.class_track(counts, coverage_samples(read_labels(spark, sheet)), fill_gaps=True)
+    track = positions.class_track(positions.pool_by_class(counts, coverage_samples(read_labels(spark, sheet))))
     return publish_csv(track.sortWithinPartitions("class_name", "bin_no"), f"{output}/{layout.COVERAGE_TRACK}")
 
 

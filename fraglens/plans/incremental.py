@@ -14,7 +14,7 @@ from fraglens.operators.joins import restrict_to_samples
 from fraglens.plans import layout
 from fraglens.sources import sam
 from fraglens.sources.alignments import read_alignments, replace_samples
-from fraglens.sources.sinks import cluster_by_sample, publish_table
+from fraglens.sources.sinks import publish_table
 from fraglens.sources.tables import RECORD_FIELDS
 from fraglens.sources.versioned import KeyedTable
 from fraglens.workspace import materialize, new_folder, run_together
@@ -114,16 +114,18 @@ def merge_records(records: DataFrame, output: str) -> DataFrame:
 
     Returns what happened to each sample. Merging the same records again writes nothing.
     """
-
-    def store_records(stale: DataFrame) -> None:
-        replace_samples(cluster_by_sample(stale), f"{output}/{layout.ALIGNMENTS}")
-
+    store_records = partial(replace_samples, path=f"{output}/{layout.SAMPLE_RECORDS}")
     comparison = ResultStore(records.sparkSession, output).update(records, store_records)
     before = F.col("n_records_before")
     action = F.when(F.col("n_records").isNull(), "kept").when(before.isNull(), "inserted").otherwise("replaced")
     return comparison.select("sample_id", action.alias("action"), F.zeroifnull(before).alias("n_records_before"))
 
 
+def store_cohort(spark: SparkSession, alignments: str, output: str) -> DataFrame:
+    """Put the samples of an alignment table into the stored cohort, with their results."""
+    return merge_records(read_alignments(spark, alignments), output)
+
+
 def merge_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge newly delivered `.sam` files into the stored cohort. Returns its overview, with the `action` taken."""
     delivery = sam.accepted_records(sam.read_sam_lines(spark, source)).select("sample_id", *RECORD_FIELDS)

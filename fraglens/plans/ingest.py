@@ -6,19 +6,23 @@ from fraglens.operators.read_qc import downsample
 from fraglens.operators.samples import current_entries
 from fraglens.plans import layout
 from fraglens.sources import sam
-from fraglens.sources.alignments import publish_alignments, read_alignments
+from fraglens.sources.alignments import gather_samples, publish_alignments, read_alignments
 from fraglens.sources.bam import read_bam
 from fraglens.sources.sample_sheet import OPTIONAL_COLUMNS, read_sample_sheet
-from fraglens.sources.sinks import cluster_by_sample, publish_table
+from fraglens.sources.sinks import publish_table
+from fraglens.sources.storage import is_parquet
 from fraglens.workspace import run_together
 
 
 def ingest_sam(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load `.sam` files into the alignment table, setting unreadable lines aside. Returns the table."""
     lines = sam.read_sam_lines(spark, source)
+    records = sam.accepted_records(lines)
+    if is_parquet(source):
+        records = gather_samples(records)
     table, _ = run_together(
         spark,
-        lambda: publish_alignments(sam.accepted_records(lines), f"{output}/{layout.ALIGNMENTS}"),
+        lambda: publish_alignments(records, f"{output}/{layout.ALIGNMENTS}", "line_no"),
         lambda: publish_table(sam.rejected_lines(lines), f"{output}/{layout.QUARANTINE}"),
     )
     return table
@@ -34,7 +38,7 @@ def ingest_bam(spark: SparkSession, source: str, output: str) -> DataFrame:
     delivery = read_bam(spark, source)
     table, _ = run_together(
         spark,
-        lambda: publish_alignments(delivery.records, f"{output}/{layout.ALIGNMENTS}"),
+        lambda: publish_alignments(delivery.records, f"{output}/{layout.ALIGNMENTS}", "record_no"),
         lambda: publish_table(delivery.damaged, f"{output}/{layout.DAMAGED_FILES}"),
     )
     return table
@@ -54,4 +58,4 @@ def load_sample_sheet(spark: SparkSession, sheet: str, output: str) -> DataFrame
 def downsample_alignments(spark: SparkSession, alignments: str, output: str, target: int | None = None) -> DataFrame:
     """Thin deep samples to `target` read names, by default the median depth. Returns the new alignment table."""
     kept = downsample(read_alignments(spark, alignments), target)
-    return publish_alignments(cluster_by_sample(kept), f"{output}/{layout.ALIGNMENTS}")
+    return publish_table(kept, f"{output}/{layout.DOWNSAMPLED_ALIGNMENTS}")

@@ -1,9 +1,12 @@
 """Where jobs put their results inside an output folder. Each name is a folder of part files."""
 
 ALIGNMENTS = "alignments"
+DOWNSAMPLED_ALIGNMENTS = "downsampled_alignments"
 QUARANTINE = "quarantine"
 DAMAGED_FILES = "damaged_files"
 LABELS = "labels"
+
+SAMPLE_RECORDS = "sample_records"
 SAMPLE_RESULTS = "sample_results"
 
 INSERT_SIZE_SUMMARY = "insert_size_summary.txt"

@@ -1,21 +1,28 @@
 """The streaming jobs, backfilled by replaying stored tables through them in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fraglens.queries import _study_folder as folder
-from fraglens.sources.tables import read_table
-from fraglens.streaming import monitors, sam_ingest
+from fraglens.sources.tables import SCHEMAS, table_path
+from fraglens.streaming import ingest, monitors
 from fraglens.streaming.arrivals import replay
 from fraglens.workspace import new_folder
 
 
+def _replayed(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return replay(spark, table_path(tables, name), SCHEMAS[name])
+
+
 def _replayed_reads(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    return replay(folder.alignments(spark, tables).select("sample_id", "flag", *columns))
+    fields = StructType.fromDDL(SCHEMAS["alignments"])
+    needed = StructType([fields[name] for name in ("sample_id", "flag", *columns)])
+    return replay(spark, table_path(tables, "alignments"), needed)
 
 
 def stream_sam_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load alignment text batch by batch, and count per file what ended up stored and rejected."""
-    return sam_ingest.ingest_lines(replay(read_table(spark, tables, "sam_lines")), new_folder(spark, "sam-stream"))
+    return ingest.ingest_lines(_replayed(spark, tables, "sam_lines"), new_folder(spark, "sam-stream"))
 
 
 def stream_insert_size_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,7 +48,7 @@ def stream_class_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_label_upserts(spark: SparkSession, tables: str) -> DataFrame:
     """The label table after all additions, corrections and withdrawals, in whatever order they arrived."""
-    return monitors.monitor_labels(replay(read_table(spark, tables, "sample_sheet")), new_folder(spark, "label-stream"))
+    return monitors.monitor_labels(_replayed(spark, tables, "sample_sheet"), new_folder(spark, "label-stream"))
 
 
 def stream_daily_yield(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraglens.features import CELL_COLUMNS
 from fraglens.operators import combinations, matrix
-from fraglens.plans import extraction
+from fraglens.plans import extraction, ingest, layout
 from fraglens.queries import _study_folder as folder
 from fraglens.sources import feature_sets
 from fraglens.sources.tables import read_table, table_path
@@ -13,8 +13,19 @@ from fraglens.workspace import new_folder
 
 def feature_matrix_from_reads(spark: SparkSession, tables: str) -> DataFrame:
     """The cells of the labelled feature matrix of the sequenced samples, built straight from their records."""
-    inputs = table_path(tables, "alignments"), table_path(tables, "sample_sheet")
-    return extraction.build_feature_matrix(spark, *inputs, new_folder(spark, "matrix")).to_cells().select(*CELL_COLUMNS)
+    return _matrix_cells(spark, table_path(tables, "alignments"), tables, new_folder(spark, "matrix"))
+
+
+def feature_matrix_from_bam(spark: SparkSession, tables: str) -> DataFrame:
+    """The cells of the labelled feature matrix of the samples that were delivered as binary alignment files."""
+    output = new_folder(spark, "bam-matrix")
+    ingest.ingest_bam(spark, table_path(tables, "bam_files"), output)
+    return _matrix_cells(spark, f"{output}/{layout.ALIGNMENTS}", tables, output)
+
+
+def _matrix_cells(spark: SparkSession, alignments: str, tables: str, output: str) -> DataFrame:
+    built = extraction.build_feature_matrix(spark, alignments, table_path(tables, "sample_sheet"), output)
+    return built.to_cells().select(*CELL_COLUMNS)
 
 
 def feature_long_table(spark: SparkSession, tables: str) -> DataFrame:

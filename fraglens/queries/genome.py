@@ -6,7 +6,7 @@ from fraglens.operators import coverage, nucleosomes, positions, significance
 from fraglens.plans import extraction
 from fraglens.queries import _study_folder as folder
 from fraglens.sources import sam
-from fraglens.sources.tables import read_table, table_path
+from fraglens.sources.tables import read_table
 from fraglens.workspace import new_folder
 
 
@@ -25,9 +25,14 @@ def fragment_intervals(spark: SparkSession, tables: str) -> DataFrame:
     return positions.fragment_intervals(folder.alignments(spark, tables))
 
 
+def fragment_strand_bins(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sample's fragments per 1 Mb window by strand of origin, which shows strand-biased fragmentation."""
+    return positions.strand_bin_counts(folder.alignments(spark, tables))
+
+
 def contig_region_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Fragment starts per third of every contig in delivered text, by the lengths in each file's own header."""
-    lines = sam.read_sam_lines(spark, table_path(tables, "sam_lines"))
+    lines = sam.lines_of_sam_files(read_table(spark, tables, "sam_lines"))
     return positions.contig_region_counts(sam.accepted_records(lines), sam.declared_contig_lengths(lines))
 
 

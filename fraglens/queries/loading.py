@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraglens.plans import incremental, ingest, study
-from fraglens.queries import _study_folder as folder
 from fraglens.sources.tables import table_path
 from fraglens.workspace import new_folder
 
@@ -42,7 +41,7 @@ def sample_sheet_load(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_redelivered_samples(spark: SparkSession, tables: str) -> DataFrame:
     """Store the sequenced cohort, merge the new delivery into it, and show what became of each sample."""
     store = new_folder(spark, "cohort-store")
-    incremental.merge_records(folder.alignments(spark, tables), store)
+    incremental.store_cohort(spark, table_path(tables, "alignments"), store)
     return incremental.merge_delivery(spark, table_path(tables, "sam_lines"), store).select(
         "sample_id", "action", "n_records_before", "n_records", "n_fragments", "insert_mean", "cpg_meth_rate"
     )

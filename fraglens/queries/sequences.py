@@ -38,6 +38,11 @@ def motif_enrichment(spark: SparkSession, tables: str) -> DataFrame:
     return composition.motif_enrichment(folder.alignments(spark, tables))
 
 
+def motif_position_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Where along the reads the 20 commonest motifs of each side occur, to tell cutting preference from composition."""
+    return composition.motif_positions(folder.alignments(spark, tables))
+
+
 def dinucleotide_composition(spark: SparkSession, tables: str) -> DataFrame:
     """Each sample's GC share and the frequencies of all 16 dinucleotides in its reads."""
     return composition.dinucleotide_composition(folder.alignments(spark, tables))

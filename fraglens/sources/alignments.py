@@ -1,33 +1,73 @@
-"""The typed alignment table: Parquet with one folder per sample."""
+"""The typed alignment table: Parquet that can be read sample by sample.
 
-from pyspark.sql import DataFrame, SparkSession
+Deep samples each have a folder of their own. Thousands of shallow ones would make as many tiny files, so the
+first records of every delivered file go to one shared folder instead. Its files are sorted by sample, and their
+statistics let a reader skip the other samples.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraglens.sources.sinks import replacing
 from fraglens.sources.tables import SCHEMAS
 
+FOLDER = "sample_folder"
+SHARED_FOLDER = "shared"
+OWN_FOLDER_PREFIX = "of-"
+SHARED_RECORDS_PER_FILE = 10_000
+
 
-def read_alignments(spark: SparkSession, path: str, schema: StructType | str = SCHEMAS["alignments"]) -> DataFrame:
-    """Read an alignment table, partitioned or not. A filter on `sample_id` opens only that sample's files."""
+def read_alignments(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str = SCHEMAS["alignments"],
+    samples: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read an alignment table of any layout, or only its `samples`, leaving other samples' folders unopened."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return restore_sample_id(spark.read.schema(schema).parquet(path)).select(*schema.names)
+    records = spark.read.schema(schema).parquet(path)
+    if samples is not None:
+        records = records.where(F.col("sample_id").isin(list(samples)))
+        if FOLDER in records.columns:
+            records = records.where(F.col(FOLDER).isin(SHARED_FOLDER, *(OWN_FOLDER_PREFIX + name for name in samples)))
+    return records.select(*schema.names)
 
 
-def restore_sample_id(rows: DataFrame) -> DataFrame:
-    """Spark stores an empty partition value as null. Sample ids are never null, so it is turned back."""
-    return rows.withColumn("sample_id", F.coalesce("sample_id", F.lit("")))
+def gather_samples(records: DataFrame) -> DataFrame:
+    """Bring scattered records together by sample before a write. Spark splits the samples that are too large."""
+    return records.hint("rebalance", "sample_id")
 
 
-def publish_alignments(records: DataFrame, path: str) -> DataFrame:
-    """Write `records` as the whole table and return them as read from there.
+def publish_alignments(records: DataFrame, path: str, place: str) -> DataFrame:
+    """Write `records` as the whole table and return them as read from there. `place` numbers them in their file.
 
-    There is no shuffle here. Records that are not yet grouped by sample should pass `cluster_by_sample` first.
+    There is no shuffle here. Records that no longer come file by file should pass `gather_samples` first.
     """
-    replacing(records).partitionBy("sample_id").parquet(path)
+    replacing(_in_folders(records, place)).partitionBy(FOLDER).parquet(path)
     return read_alignments(records.sparkSession, path, records.schema)
 
 
+def append_alignments(records: DataFrame, path: str, place: str) -> None:
+    """Add `records` to a table, in the layout of `publish_alignments`."""
+    _in_folders(records, place).write.mode("append").partitionBy(FOLDER).parquet(path)
+
+
 def replace_samples(records: DataFrame, path: str) -> None:
-    """Replace the samples that occur in `records` whole, without touching the files of any other."""
-    replacing(records).option("partitionOverwriteMode", "dynamic").partitionBy("sample_id").parquet(path)
+    """Replace the samples that occur in `records` whole, without touching the files of any other.
+
+    That takes a table without a shared folder, so only this function may write to it.
+    """
+    placed = gather_samples(records).withColumn(FOLDER, _own_folder())
+    replacing(placed).option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(path)
+
+
+def _own_folder() -> Column:
+    return F.concat(F.lit(OWN_FOLDER_PREFIX), "sample_id")
+
+
+def _in_folders(records: DataFrame, place: str) -> DataFrame:
+    folder = F.when(F.col(place) > SHARED_RECORDS_PER_FILE, _own_folder()).otherwise(SHARED_FOLDER)
+    return records.withColumn(FOLDER, folder).sortWithinPartitions(FOLDER, "sample_id", place)

@@ -7,7 +7,7 @@ reading the file from its start.
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
 from typing import BinaryIO, NamedTuple
@@ -52,14 +52,30 @@ class BamDelivery(NamedTuple):
 
 def read_bam(spark: SparkSession, source: str, range_bytes: int = RANGE_BYTES) -> BamDelivery:
     """Decode all `.bam` files in a folder, or in a Parquet table of `file_name` and `file_bytes`."""
+    if not is_parquet(source):
+        return read_bam_files(spark, [source], range_bytes)
+    packed = read_as(spark, source, "bam_files").where(F.col("file_name").endswith(BAM_ENDING))
+    files = packed.mapInArrow(partial(_unpack, range_bytes, new_folder(spark, "bam-files")), _FILE_SCHEMA)
+    return _decode_files(files, range_bytes)
+
+
+def read_bam_files(spark: SparkSession, paths: Sequence[str], range_bytes: int = RANGE_BYTES) -> BamDelivery:
+    """Decode the `.bam` files among `paths` and in the folders among them."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{BAM_ENDING}").load(list(paths))
+    listed = scan.select(source_file_name().alias("file_name"), F.col("length").alias("size"), "path")
+    files = with_empty_files(listed, scan).fillna(0, "size").withColumn("content", F.lit(b""))
+    return _decode_files(files, range_bytes)
+
+
+def _decode_files(files: DataFrame, range_bytes: int) -> BamDelivery:
+    """Each of `files` has either its `path` or, if it fits one range, its `content`."""
     last_byte = F.greatest(F.col("size") - 1, F.lit(0))
-    ranges = _find_files(spark, source, range_bytes).withColumn(
-        "range_start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes)))
-    )
+    ranges = files.withColumn("range_start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
     decoded = _decode(ranges.withColumn("known_begin", F.lit(None).cast("bigint")), range_bytes)
     while True:
         reports = _chained_reports(decoded)
-        misplaced = reports.where("known_begin IS NOT NULL AND NOT known_begin <=> began").select(*_RANGE_KEYS, "known_begin")
+        guessed_wrong = F.expr("known_begin IS NOT NULL AND NOT known_begin <=> began")
+        misplaced = reports.where(guessed_wrong).select(*_RANGE_KEYS, "known_begin")
         if misplaced.isEmpty():
             break
         redone = _decode(ranges.join(misplaced, _RANGE_KEYS), range_bytes)
@@ -72,8 +88,8 @@ def read_bam(spark: SparkSession, source: str, range_bytes: int = RANGE_BYTES) -
         sample_of_file(BAM_ENDING).alias("sample_id"),
         *RECORD_FIELDS,
     )
-    damaged = reports.where("range_start = 0 AND file_problem IS NOT NULL").selectExpr("file_name", "file_problem AS problem")
-    return BamDelivery(records, damaged)
+    damaged = reports.where("range_start = 0 AND file_problem IS NOT NULL")
+    return BamDelivery(records, damaged.selectExpr("file_name", "file_problem AS problem"))
 
 
 def _chained_reports(decoded: DataFrame) -> DataFrame:
@@ -91,17 +107,6 @@ def _chained_reports(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _find_files(spark: SparkSession, source: str, range_bytes: int) -> DataFrame:
-    """The files to decode, each with either its `path` or, if it fits one range, its `content`."""
-    if is_parquet(source):
-        packed = read_as(spark, source, "bam_files").where(F.col("file_name").endswith(BAM_ENDING))
-        return packed.mapInArrow(partial(_unpack, range_bytes, new_folder(spark, "bam-files")), _FILE_SCHEMA)
-
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{BAM_ENDING}").load(source)
-    files = scan.select(source_file_name().alias("file_name"), F.col("length").alias("size"), "path")
-    return with_empty_files(files, scan).fillna(0, "size").withColumn("content", F.lit(b""))
-
-
 def _unpack(range_bytes: int, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move files of more than one range to the shared folder, where several tasks can each read their part."""
     for batch in batches:
@@ -117,8 +122,14 @@ def _unpack(range_bytes: int, folder: str, batches: Iterator[pa.RecordBatch]) ->
             sizes.append(content.size)
             paths.append(path)
             contents.append(None if path else content.to_pybytes())
-        columns = [batch["file_name"], pa.array(sizes, pa.int64()), pa.array(paths, pa.string()), pa.array(contents, pa.binary())]
-        yield pa.record_batch(columns, names=["file_name", "size", "path", "content"])
+        yield pa.record_batch(
+            {
+                "file_name": batch["file_name"],
+                "size": pa.array(sizes, pa.int64()),
+                "path": pa.array(paths, pa.string()),
+                "content": pa.array(contents, pa.binary()),
+            }
+        )
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:

@@ -1,26 +1,27 @@
 """Alignment text (SAM): numbered lines, typed records, rejected lines and declared contig lengths."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraglens.functions.reads import bin_of
 from fraglens.functions.scalars import evaluated_once, without_suffix
 from fraglens.operators.joins import join_dimension
 from fraglens.sources.sinks import publish_table
 from fraglens.sources.storage import is_parquet, source_file_name
 from fraglens.sources.tables import RECORD_FIELDS, read_as
-from fraglens.workspace import new_folder, shuffle_width
+from fraglens.workspace import new_folder
 
 SAM_ENDING = ".sam"
 # What upstream processing appends to a sample id in file names.
 PROCESSING_SUFFIX = ".deduplicated.sorted_ds10mill_chr21"
 
-LINES_PER_TASK = 2_000_000
-
 _MANDATORY_FIELDS = [name for name in RECORD_FIELDS if name != "tags"]
 _INTEGER_FIELDS = [name for name in _MANDATORY_FIELDS if RECORD_FIELDS[name] != "string"]
 # Lines that start like this are sound without a closer look, as nine digits always fit 32 bits.
-_PLAINLY_SOUND = r"\A" + r"\t".join("-?[0-9]{1,9}" if name in _INTEGER_FIELDS else r"[^\t]*+" for name in _MANDATORY_FIELDS)
+_PLAINLY_SOUND = r"\A" + "".join(
+    r"-?[0-9]{1,9}\t" if name in _INTEGER_FIELDS else r"[^\t]*+\t" for name in _MANDATORY_FIELDS[:-1]
+)
 
 
 def sample_of_file(ending: str) -> Column:
@@ -29,33 +30,27 @@ def sample_of_file(ending: str) -> Column:
 
 
 def read_sam_lines(spark: SparkSession, source: str) -> DataFrame:
-    """`file_name`, `line_no` and `line_text` of all `.sam` files in a folder, or in a Parquet table of lines."""
-    if is_parquet(source):
-        return distinct_sam_lines(read_as(spark, source, "sam_lines"))
-    return _numbered_lines(spark, source)
+    """`file_name`, `line_no` and `line_text` of all `.sam` files in a folder, or in a Parquet table of lines.
 
+    A line that the table holds several times comes once.
+    """
+    if is_parquet(source):
+        return lines_of_sam_files(read_as(spark, source, "sam_lines")).distinct()
+    return read_sam_files(spark, [source])
 
-def distinct_sam_lines(lines: DataFrame) -> DataFrame:
-    """The lines of `.sam` files, each once however often it was delivered.
 
-    The one shuffle that finds copies also groups lines by file, in bounded stretches, for the write that follows.
-    """
-    return (
-        lines.where(F.col("file_name").endswith(SAM_ENDING))
-        .select("file_name", "line_no", "line_text", bin_of("line_no", LINES_PER_TASK).alias("stretch"))
-        .repartition(shuffle_width(lines.sparkSession), "file_name", "stretch")
-        .distinct()
-        .drop("stretch")
-    )
+def lines_of_sam_files(lines: DataFrame) -> DataFrame:
+    """Leave out the lines of files with other endings, such as unfinished transfers."""
+    return lines.where(F.col("file_name").endswith(SAM_ENDING)).select("file_name", "line_no", "line_text")
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_sam_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read large files in parallel splits, and number each line by the line counts of the splits before it.
 
     Row ids only hold within one scan, so the scan is stored before it is both counted and numbered.
     """
     keys = ["file_name", "split_start"]
-    scanned = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{SAM_ENDING}").select(
+    scanned = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=f"*{SAM_ENDING}").select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -78,7 +73,11 @@ def _checked(lines: DataFrame) -> DataFrame:
     for name in _INTEGER_FIELDS:
         field = fields[_MANDATORY_FIELDS.index(name)]
         reason = reason.when(~field.rlike(r"\A-?[0-9]+\z") | field.try_cast("int").isNull(), f"bad_{name}")
-    return lines.where(~text.startswith("@")).withColumn("fields", evaluated_once(F.split(text, "\t"))).withColumn("reason", reason)
+    return (
+        lines.where(~text.startswith("@"))
+        .withColumn("fields", evaluated_once(F.split(text, "\t")))
+        .withColumn("reason", F.when(~text.rlike(_PLAINLY_SOUND), reason))
+    )
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fraglens.features import INSERT_SIZE_FEATURES, METHYLATION_FEATURES, POSITION_FEATURES
 from fraglens.functions.scalars import array_literal, evaluated_once, is_finite, without_suffix
-from fraglens.sources.alignments import restore_sample_id
 from fraglens.sources.sinks import cluster_by_sample, replacing
 from fraglens.sources.storage import is_committed, is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import read_as
@@ -70,9 +69,11 @@ def _read(spark: SparkSession, source: str, kind: str, whole: bool) -> DataFrame
     published = source if source.rstrip("/").endswith(f"/{kind}") else f"{source}/{kind}"
     if is_committed(spark, published):
         parts = spark.read.schema("text string, sample_id string").text(published, wholetext=whole, lineSep="\n")
-        return restore_sample_id(parts).select("sample_id", "text")
+        # Spark stores an empty partition value as null.
+        return parts.fillna("", "sample_id").select("sample_id", "text")
 
-    scan = spark.read.text(source, wholetext=whole, lineSep="\n", pathGlobFilter=f"*{ending}", recursiveFileLookup=True)
+    pattern = f"*{ending}"
+    scan = spark.read.text(source, wholetext=whole, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     files = scan.select(source_file_name().alias("file_name"), F.col("value").alias("text"))
     if whole:
         files = with_empty_files(files, scan).fillna("")

@@ -1,4 +1,4 @@
-"""Streams of arriving Parquet files, and the replay of a stored table as such a stream."""
+"""Streams of arriving files, and the replay of a stored table as such a stream."""
 
 import math
 
@@ -11,23 +11,37 @@ from fraglens.workspace import new_folder
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
+# By default Spark passes over files that are a week older than the newest it has seen. Late deliveries count here.
+_FOREVER = "36500d"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under `folder`, with a declared schema."""
+    """Stream the rows of the Parquet files that appear in `folder` or its partitions, with a declared schema."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.option("maxFileAge", _FOREVER).parquet(folder).select(*schema.names)
+
+
+def arriving_paths(spark: SparkSession, folder: str, ending: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the `path` of each file with the given ending that appears in `folder`, without opening it."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    options = {"pathGlobFilter": f"*{ending}", "maxFilesPerTrigger": files_per_batch, "maxFileAge": _FOREVER}
+    return reader.load(folder, **options).select("path")
 
 
-def replay(rows: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream stored rows in about `n_batches` batches, to backfill a streaming job's tables from history.
+def replay(spark: SparkSession, table: str, schema: StructType | str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stream a stored table in about `n_batches` batches, to backfill a streaming job's tables from history.
 
-    Rows are dealt out in turn, without a shuffle. No streaming job here depends on the order of its input.
+    A batch consists of whole files. A table with enough of them is streamed where it lies; the rows of any other
+    are first dealt out to new files. No streaming job here depends on the order of its input.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches)
-    dealt.write.partitionBy("delivery").parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, rows.schema, max(math.ceil(n_files / n_batches), 1))
+    rows = spark.read.schema(schema).parquet(table)
+    if len(rows.inputFiles()) < max(n_batches, 2):
+        table = new_folder(spark, "replay")
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches)
+        dealt.write.partitionBy("delivery").parquet(table)
+        rows = spark.read.schema(schema).parquet(table)
+    return read_arrivals(spark, table, schema, max(math.ceil(len(rows.inputFiles()) / n_batches), 1))

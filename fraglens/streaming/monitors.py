@@ -5,8 +5,6 @@ record counts however late it comes. State stays small because it holds counts p
 Each job works through the input that is there and returns its table; with `follow` it keeps waiting for more.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from fraglens.functions.reads import is_fragment, is_proper_pair
 from fraglens.operators import insert_sizes, methylation, motifs, positions, samples
 from fraglens.sources.versioned import KeyedTable
 from fraglens.streaming.runner import maintain_report, maintain_rows, run_stream
+from fraglens.workspace import materialize
 
 
 def monitor_insert_sizes(alignments: DataFrame, output: str, follow: bool = False) -> DataFrame:
@@ -45,13 +44,9 @@ def monitor_top_motifs(alignments: DataFrame, output: str, follow: bool = False)
 
 
 def monitor_coverage(alignments: DataFrame, labels: DataFrame, output: str, follow: bool = False) -> DataFrame:
-    """Keep the case and control coverage tracks.
-
-    Counts are kept per sample and labelled when published, so after a restart with a corrected sheet a
-    sample's earlier reads move to its new class too.
-    """
-    track = partial(positions.class_track, classes=samples.coverage_samples(labels))
-    return maintain_report(positions.bin_counts(alignments), track, output, "class_coverage", follow)
+    """Keep the case and control coverage tracks. A read keeps the class that its sample had when it arrived."""
+    counts = positions.class_bin_counts(alignments, materialize(samples.coverage_samples(labels)))
+    return maintain_report(counts, positions.class_track, output, "class_coverage", follow)
 
 
 def monitor_daily_yield(alignments: DataFrame, output: str, follow: bool = False) -> DataFrame:

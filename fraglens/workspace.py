@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_SETTING = "spark.fraglens.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
 _folder_lock = threading.Lock()
@@ -73,6 +75,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured size in bytes up to which a table may be sent to every executor. Larger ones are shuffled."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
