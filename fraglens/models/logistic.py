@@ -20,8 +20,8 @@ from fraglens.models.scaling import Scaling
 from fraglens.workspace import literal_table
 
 MAX_ITERATIONS = 1_000
-# Convergence is quadratic, so after a step this small the error is of the order of its square.
-STEP_TOLERANCE = 1e-4
+# A fit ends with the step that promises to lower the objective by less than this, whatever the features' scales.
+TOLERANCE = 1e-9
 INTERCEPT = "intercept"
 TERM_SCHEMA = "term_no int, term string, mean double, scale double, weight double, iterations int, converged boolean"
 
@@ -63,9 +63,10 @@ class NewtonSearch:
             self.weights = self.weights - self._step
             return
         self._objective = objective
-        self._step = -np.linalg.solve(hessian + np.diag(self._penalty), gradient + self._penalty * self.weights)
+        slope = gradient + self._penalty * self.weights
+        self._step = -np.linalg.solve(hessian + np.diag(self._penalty), slope)
         self.weights = self.weights + self._step
-        self.converged = bool(np.abs(self._step).max() < STEP_TOLERANCE)
+        self.converged = bool(-slope @ self._step / 2 < TOLERANCE)
 
 
 def design_matrix(scaling: Scaling, values: np.ndarray) -> np.ndarray:

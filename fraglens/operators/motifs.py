@@ -63,7 +63,8 @@ def vocabulary(counts: DataFrame) -> DataFrame:
 
 def top_motifs(cohort_counts: DataFrame, top_n: int = TOP_MOTIFS) -> DataFrame:
     """The commonest motifs of each side with their share of it. Ties go to the lower motif."""
-    ranked = cohort_counts.select("side", "motif", _cohort_rank().alias("motif_rank"), "n", _side_share().alias("share"))
+    rank, share = _cohort_rank().alias("motif_rank"), _side_share().alias("share")
+    ranked = cohort_counts.select("side", "motif", rank, "n", share)
     return ranked.where(F.col("motif_rank") <= top_n)
 
 
@@ -175,7 +176,9 @@ def motif_pairs(alignments: DataFrame, k: int = MOTIF_LENGTH) -> DataFrame:
     )
     counts = materialize(
         pairs.groupBy("start_motif", "end_motif").agg(
-            F.count("*").alias("n"), F.count_distinct("sample_id").alias("n_samples"), F.avg("tlen").alias("insert_mean")
+            F.count("*").alias("n"),
+            F.count_distinct("sample_id").alias("n_samples"),
+            F.avg("tlen").alias("insert_mean"),
         )
     )
     return counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())

@@ -55,6 +55,10 @@ def _opening(columns: list[str]) -> list[Column]:
     if "n_samples" in columns:
         n_samples, n_cases = F.max("n_samples"), F.max("n_als")
         paragraphs.append(F.format_string(COHORT_TEMPLATE, n_samples, n_cases, n_samples - n_cases))
-    facts = {"combination": FEATURE_SET_TEMPLATE, "n_features": FEATURE_COUNT_TEMPLATE, "n_replicates": REPLICATES_TEMPLATE}
+    facts = {
+        "combination": FEATURE_SET_TEMPLATE,
+        "n_features": FEATURE_COUNT_TEMPLATE,
+        "n_replicates": REPLICATES_TEMPLATE,
+    }
     lines = [F.format_string(template, F.max(column)) for column, template in facts.items() if column in columns]
     return [*paragraphs, F.concat_ws("\n", *lines)]

@@ -3,7 +3,8 @@ WITH spelled AS (
     -- One letter per step of the alignment: '2M1D1M' becomes 'MMDM'.
     SELECT sample_id, rname, pos, calls,
            array_to_string(
-               [repeat(right(step, 1), left(step, -1)::BIGINT) FOR step IN regexp_extract_all(cigar, '[0-9]+[^0-9]')], ''
+               [repeat(right(step, 1), left(step, -1)::BIGINT) FOR step IN regexp_extract_all(cigar, '[0-9]+[^0-9]')],
+               ''
            ) AS steps
     FROM call_strings
     WHERE cpg > 0 AND regexp_full_match(cigar, '(0*[1-9][0-9]*[MIDNSHP=X])+')

@@ -1,7 +1,8 @@
 -- A t-test per `subject` of a relation `observations` (subject, class_name, value), which the user supplies.
 -- The p-value integrates Student's density numerically: with x = sqrt(df) * tan(angle) it is cos(angle)^(df - 1).
 WITH moments AS (
-    SELECT subject, count(value) FILTER (class_name = 'als') AS n_als, count(value) FILTER (class_name = 'ctrl') AS n_ctrl,
+    SELECT subject,
+           count(value) FILTER (class_name = 'als') AS n_als, count(value) FILTER (class_name = 'ctrl') AS n_ctrl,
            avg(value) FILTER (class_name = 'als') AS als_mean, avg(value) FILTER (class_name = 'ctrl') AS ctrl_mean,
            n_als + n_ctrl - 2 AS df,
            CASE WHEN count(DISTINCT (class_name, value)) FILTER (class_name IS NOT NULL AND value IS NOT NULL) > 2

@@ -7,7 +7,7 @@ WITH votes AS (
 )
 SELECT study_id, replicate_no, count(*) AS n_samples, count(*) FILTER (support = 0.5) AS n_tied,
        avg((is_case = (support > 0.5))::INT) AS accuracy,
-       coalesce(2 * count(*) FILTER (is_case AND support > 0.5) / nullif(sum(is_case::INT + (support > 0.5)::INT), 0), 0)
+       coalesce(2 * count_if(is_case AND support > 0.5) / nullif(sum(is_case::INT + (support > 0.5)::INT), 0), 0)
            AS f1
 FROM votes
 GROUP BY ALL

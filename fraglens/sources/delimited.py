@@ -1,14 +1,17 @@
 """Comma- and space-separated text with a header, read by column name into declared types."""
 
 import csv
-from collections.abc import Collection, Mapping
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from fraglens.sources.sinks import CSV_QUOTING
+
 # With a null marker that never occurs, Spark reads an empty field as null and a quoted one as ''.
-_UNUSED_NULL_MARKER = "\0"
+_UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 
 def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
@@ -28,11 +31,13 @@ def read_fields(spark: SparkSession, path: str, types: list[DataType], separator
         sep=separator,
         header=True,
         multiLine=True,
-        escape='"',
         nullValue=_UNUSED_NULL_MARKER,
-        positiveInf="Infinity",
-        negativeInf="-Infinity",
+        # How Python and C spell these. Spark's own 'NaN' and 'Infinity' are read as well.
+        nanValue="nan",
+        positiveInf="inf",
+        negativeInf="-inf",
         mode="FAILFAST",
+        **CSV_QUOTING,
     )
 
 
@@ -54,12 +59,14 @@ def read_csv(
 
     types = [declared[name].dataType if name in declared.names else StringType() for name in header]
     fields = read_fields(spark, path, types)
-    columns: Mapping = {name: F.col(f"field_{place}") for place, name in enumerate(header)}
+    columns = {name: F.col(f"field_{place}") for place, name in enumerate(header)}
     if row_number and row_number not in header:
         if len(fields.inputFiles()) > 1:
             raise ValueError(f"{path} has several files, so it needs a column {row_number} to order its rows")
-        columns = {**columns, row_number: F.monotonically_increasing_id() + 1}
-    return fields.select(*(columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in declared))
+        columns[row_number] = F.monotonically_increasing_id() + 1
+    return fields.select(
+        *(columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in declared)
+    )
 
 
 def require_columns(path: str, present: Collection[str], required: Collection[str]) -> None:

@@ -28,7 +28,12 @@ STANDARD_COMBINATIONS = {
 
 # Members are read as variants, because a declared string would also accept numbers and objects as text.
 _CONFIG_SCHEMA = "struct<combination: variant, features: variant>"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_ANY_OBJECT = "struct<combination: string>"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def read_combinations(spark: SparkSession, path: str | None = None) -> DataFrame:
@@ -55,14 +60,16 @@ def check_configs(configs: DataFrame, known_features: Sequence[str]) -> DataFram
     """Decode saved feature sets and give each a verdict: 'bad_json', 'incomplete', 'unknown_features' or 'ok'."""
     # Spark ignores whatever follows a JSON value. Text that is sound both as a member's value and as the only
     # element of an array can have nothing after it.
-    as_member = _parse('{"config": %s}', _CONFIG_SCHEMA)
-    as_element = _parse('{"config": [%s]}', f"array<{_CONFIG_SCHEMA}>")
-    parsed = configs.withColumn("member", evaluated_once(as_member)).withColumn("element", evaluated_once(as_element))
+    as_member = _parse('{"config": %s}', _ANY_OBJECT)
+    as_element = _parse('{"config": [%s]}', f"array<{_ANY_OBJECT}>")
+    decoded = F.from_json("json_text", _CONFIG_SCHEMA)
+    readings = F.struct(as_member.alias("member"), as_element.alias("element"), decoded.alias("config"))
+    parsed = configs.select("config_id", evaluated_once(readings).alias("readings")).select("config_id", "readings.*")
     is_object = F.expr(
         "member.broken IS NULL AND element.broken IS NULL AND member.config IS NOT NULL AND size(element.config) <=> 1"
     )
 
-    name, listed = F.col("member.config.combination"), F.col("member.config.features")
+    name, listed = F.col("config.combination"), F.col("config.features")
     features = listed.try_cast("array<string>")
     is_complete = (
         is_object

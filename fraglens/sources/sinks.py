@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from fraglens.workspace import materialize, shuffle_width
 
 SPLITS_PER_FILE = 8
+# A quote inside a field is doubled, and no other character escapes anything.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
@@ -26,7 +28,7 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write RFC 4180 text with a header. Null is an empty field, and the empty string a quoted one."""
     replacing(rows).csv(
-        path, sep=separator, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, sep=separator, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_QUOTING
     )
 
 
@@ -42,5 +44,5 @@ def cluster_by_sample(rows: DataFrame) -> DataFrame:
 
     A sample's rows are only merged across a few neighbouring input splits, so a deep sample stays spread out.
     """
-    part = F.floor(F.spark_partition_id() / SPLITS_PER_FILE)
-    return rows.withColumn("_part", part).repartition(shuffle_width(rows.sparkSession), "sample_id", "_part").drop("_part")
+    in_parts = rows.withColumn("_part", F.floor(F.spark_partition_id() / SPLITS_PER_FILE))
+    return in_parts.repartition(shuffle_width(rows.sparkSession), "sample_id", "_part").drop("_part")

@@ -2,6 +2,7 @@
 
 A source is a folder of files named `<sample>_<kind>.txt`, a Parquet table of such files (`file_name`,
 `file_text`), or the output folder of an extraction, which holds them as `<kind>/sample_id=<sample>/`.
+In a folder, Spark passes over names that begin with `_` or `.`.
 """
 
 from collections.abc import Iterable
@@ -169,7 +170,7 @@ def read_summary_files(spark: SparkSession, source: str, summaries: Iterable[Sum
 
 def summary_table(checked: DataFrame, summary: Summary, data_type: str = "double") -> DataFrame:
     """The valid files of one family, with a column per feature."""
-    columns = [f"try_cast(get(fields, {place}) AS {data_type}) AS {name}" for place, name in enumerate(summary.features)]
+    columns = [f"try_cast(get(fields, {no}) AS {data_type}) AS {name}" for no, name in enumerate(summary.features)]
     valid = checked.where((F.col("summary") == summary.name) & F.col("problem").isNull())
     return valid.selectExpr("sample_id", *columns)
 
@@ -180,7 +181,7 @@ def summary_values(checked: DataFrame) -> DataFrame:
     return (
         checked.where(F.col("problem").isNull())
         .select("sample_id", "summary", F.posexplode("fields").alias("place", "field"))
-        .select("sample_id", "summary", F.get(names, "place").alias("feature"), F.col("field").cast("double").alias("value"))
+        .select("sample_id", "summary", F.get(names, "place").alias("feature"), F.expr("double(field) AS value"))
     )
 
 

@@ -23,7 +23,9 @@ SCHEMAS = {
     "alignments": f"sample_id string, {RECORD_SCHEMA}, sequenced_at timestamp_ntz",
     "sam_lines": "file_name string, line_no bigint, line_text string",
     "bam_files": "file_name string, file_bytes binary",
-    "sample_sheet": "row_id bigint, run string, disease_status string, age int, tissue string, site string, note string",
+    "sample_sheet": (
+        "row_id bigint, run string, disease_status string, age int, tissue string, site string, note string"
+    ),
     "stage_files": "file_name string, file_text string",
     "fold_predictions": (
         "study_id bigint, combination_id bigint, model_name string, replicate_no int, fold_no int, "

@@ -74,13 +74,14 @@ def ingest_files(
 ) -> None:
     """Append the alignment files that are new in a folder to the alignment table, setting bad input aside.
 
-    A file has to be complete when it gets its final name. With `follow` the job keeps waiting for more.
+    New files are read in parallel splits, like any delivery. A file has to be complete when it gets its final name.
+    With `follow` the job keeps waiting for more.
     """
     loader = _bam_loader(output) if file_format == "bam" else _sam_loader(output)
 
     def store(batch: DataFrame, _batch_no: int) -> None:
-        # A batch names a bounded number of files. They are then read in parallel splits, like any delivery.
-        paths = [literal_path(row.path) for row in batch.collect()]
+        # A batch names a bounded number of files, and repeats them if one name looks like a pattern.
+        paths = sorted({literal_path(row.path) for row in batch.collect()})
         files = batch.select(F.substring_index("path", "/", -1).alias("file_name"))
         if paths and file_format == "bam":
             loader.append(files, *bam.read_bam_files(spark, paths))
