@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from fraglens.session import start_session
+from fraglens.workspace import BROADCAST_LIMIT_SETTING
+from tests.odd_study import write_odd_study
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +14,7 @@ def spark(tmp_path_factory):
         "fraglens-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -23,6 +25,27 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = []
+
+    def change(setting: str, value: object) -> None:
+        changed.append(setting)
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting in changed:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Makes jobs take the way that they take for large tables."""
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample studies sf0.001, sf0.01 and sf0.1."""
@@ -34,6 +57,11 @@ def tables(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return write_odd_study(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

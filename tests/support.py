@@ -1,17 +1,20 @@
 """Builders for test input, and comparison of results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraglens.sources.tables import SCHEMAS
-from fraglens.workspace import literal_table
+from fraglens.features import FeatureMatrix
+from fraglens.sources.tables import RECORD_FIELDS, SCHEMAS
 
 PLAIN_RECORD = {
     "sample_id": "S",
@@ -36,16 +39,88 @@ def record(**fields) -> dict:
     return PLAIN_RECORD | fields
 
 
+def sam_line(**fields) -> str:
+    """The text form of `record(**fields)`."""
+    *mandatory, tags = (record(**fields)[name] for name in RECORD_FIELDS)
+    return "\t".join([*map(str, mandatory), *tags])
+
+
+def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
+    """Rows in the schema of the named study table. Columns that a row leaves out are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
-    """Rows in the schema of the named study table. Columns that a dict leaves out are null."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    return literal_table(spark, [tuple(map(row.get, schema.names)) if isinstance(row, dict) else row for row in rows], schema)
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 def alignments(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
     return table(spark, "alignments", records)
 
 
+def write_table(path: Path, name: str, rows: Iterable[dict | tuple]) -> str:
+    """Write one Parquet file in the schema of the named study table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), path)
+    return str(path)
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def published_text(folder: Path | str) -> str:
+    """The text of all part files in a folder that Spark wrote."""
+    return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """When each data file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def matrix_table(values: np.ndarray, statuses: Sequence[str | None], names: Sequence[str] | None = None) -> pa.Table:
+    """A wide feature matrix whose samples are called s0000, s0001 and so on."""
+    names = names or [f"f{number}" for number in range(values.shape[1])]
+    return pa.table(
+        {
+            "sample_id": pa.array([f"s{number:04d}" for number in range(len(values))], pa.string()),
+            **dict(zip(names, values.T, strict=True)),
+            "disease_status": pa.array(statuses, pa.string()),
+        }
+    )
+
+
+def matrix(
+    spark: SparkSession, values: np.ndarray, statuses: Sequence[str | None], names: Sequence[str] | None = None
+) -> FeatureMatrix:
+    return FeatureMatrix.from_columns(spark.createDataFrame(matrix_table(np.array(values, float), statuses, names)))
+
+
+def planted_cohort(n_samples: int, shifts: Sequence[float], seed: int = 0) -> tuple[np.ndarray, list[str]]:
+    """Normal features of unlike scales whose case means are shifted by so many deviations, and the statuses."""
+    random = np.random.default_rng(seed)
+    is_case = random.permutation(n_samples) < 0.45 * n_samples
+    standard = random.normal(size=(n_samples, len(shifts))) + np.outer(is_case, shifts)
+    scales = 10.0 ** random.integers(-3, 5, len(shifts))
+    return (standard + 20) * scales, ["als" if case else "ctrl" for case in is_case]
+
+
+def optimal_probabilities(training: np.ndarray, labels: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """The L2-regularized logistic regression on standardized `training` rows, found by plain gradient descent."""
+    scale = np.where(np.ptp(training, axis=0) > 0, training.std(axis=0), 1)
+    design, applied = (np.c_[np.ones(len(rows)), (rows - training.mean(axis=0)) / scale] for rows in (training, unseen))
+    weights, rate = np.zeros(design.shape[1]), 1 / (np.linalg.norm(design, 2) ** 2 / 4 + 1)
+    for _ in range(10_000):
+        weights -= rate * ((1 / (1 + np.exp(-design @ weights)) - labels) @ design + np.r_[0, weights[1:]])
+    return 1 / (1 + np.exp(-applied @ weights))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All rows as tuples in a fixed order, optionally of some columns only."""
     arrow = result.toArrow() if isinstance(result, DataFrame) else result
@@ -55,26 +130,23 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def _row_order(row: tuple) -> tuple:
     """Exact values come first, so that rounding error in the others can't change the order."""
-    exact = [(value is None, str(value) if isinstance(value, list) else value) for value in row if not _inexact(value)]
-    return [str(value) for value in exact], [value for value in row if isinstance(value, float)]
-
-
-def _inexact(value: object) -> bool:
-    return value is None or isinstance(value, float)
+    exact = [(place, value) for place, value in enumerate(row) if value is not None and not isinstance(value, float)]
+    comparable = [(place, str(value) if isinstance(value, list) else value) for place, value in exact]
+    return comparable, [value for value in row if isinstance(value, float)]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """Compare as multisets of rows, allowing for rounding error in doubles."""
     found = rows_of(actual)
     wanted = sorted(expected, key=_row_order) if isinstance(expected, list) else rows_of(expected)
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:20]}"
-    for found_row, wanted_row in zip(found, wanted, strict=True):
-        assert all(map(_close, found_row, wanted_row)) and len(found_row) == len(wanted_row), (found_row, wanted_row)
+    for found_row, wanted_row in zip(found, wanted, strict=False):
+        assert len(found_row) == len(wanted_row) and all(map(_close, found_row, wanted_row)), (found_row, wanted_row)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-7, abs_tol=1e-12 if wanted == 0 else 0)
+        return math.isclose(found, wanted, rel_tol=1e-7, abs_tol=1e-12 if 0 in (found, wanted) else 0)
     return found == wanted
 
 
