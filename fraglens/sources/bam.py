@@ -1,18 +1,21 @@
 """Binary alignment files (BAM), read in parallel byte ranges so that no task has to decode a deep file alone.
 
-Each range has to guess where its first record begins. The guess is confirmed if the range before it ended at
-that very place; otherwise the range is decoded again from there. The result is therefore always that of
-reading the file from its start.
+A first pass checks and counts the records of every range. A range has to guess where its first record begins.
+The guess is confirmed if the range before it ended at that very place; otherwise the range is checked again from
+there. A second pass then emits the records of the sound files, numbered as if each were read from its start.
 """
 
 import io
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, chain, count, groupby, repeat
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,27 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraglens.operators.joins import join_dimension
-from fraglens.sources.bam_format import DECODING_ERRORS, BamReader
+from fraglens.sources.bam_blocks import DECODING_ERRORS, BamReader
+from fraglens.sources.bam_records import decode_records
 from fraglens.sources.sam import sample_of_file
-from fraglens.sources.sinks import publish_table
 from fraglens.sources.storage import is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import RECORD_FIELDS, RECORD_SCHEMA, read_as
 from fraglens.workspace import materialize, new_folder, shuffle_width
 
 BAM_ENDING = ".bam"
 RANGE_BYTES = 32 << 20
+RANGES_PER_TASK = 4
 READ_AHEAD_BYTES = 4 << 20
-RECORDS_PER_BATCH = 10_000
+RECORDS_PER_BATCH = 5_000
 
 _RANGE_KEYS = ["file_name", "range_start"]
-_FILE_SCHEMA = "file_name string, size bigint, path string, content binary"
-# A range yields its records, numbered by `n`, and then one report: its count `n`, the virtual offsets at which
-# it began and ended, and the problem that stopped it, if any.
-_DECODED_SCHEMA = (
-    f"file_name string, range_start bigint, n bigint, is_report boolean, began bigint, ended bigint, "
-    f"problem string, {RECORD_SCHEMA}"
-)
+# What the first pass says of a range: its number of records, the virtual offsets at which it began and ended,
+# and the problem that stopped it, if any.
+_REPORT_SCHEMA = "file_name string, range_start bigint, n bigint, began bigint, ended bigint, problem string"
+_RECORDS_SCHEMA = f"file_name string, record_no bigint, {RECORD_SCHEMA}"
 
 
 class BamDelivery(NamedTuple):
@@ -55,133 +55,128 @@ def read_bam(spark: SparkSession, source: str, range_bytes: int = RANGE_BYTES) -
     if not is_parquet(source):
         return read_bam_files(spark, [source], range_bytes)
     packed = read_as(spark, source, "bam_files").where(F.col("file_name").endswith(BAM_ENDING))
-    files = packed.mapInArrow(partial(_unpack, range_bytes, new_folder(spark, "bam-files")), _FILE_SCHEMA)
-    return _decode_files(files, range_bytes)
+    files = packed.selectExpr("file_name", "bigint(length(file_bytes)) AS size", "file_bytes AS content")
+    total_bytes, n_large = files.agg(F.sum("size"), F.count_if(F.col("size") > range_bytes)).first()
+    if n_large:
+        unpack = partial(_unpack, new_folder(spark, "bam-files"))
+        large = _map_rows(files.where(F.col("size") > range_bytes), unpack, "file_name string, size long, path string")
+        files = files.where(F.col("size") <= range_bytes).unionByName(materialize(large), allowMissingColumns=True)
+    return _decode_files(files, total_bytes or 0, range_bytes)
 
 
 def read_bam_files(spark: SparkSession, paths: Sequence[str], range_bytes: int = RANGE_BYTES) -> BamDelivery:
     """Decode the `.bam` files among `paths` and in the folders among them."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{BAM_ENDING}").load(list(paths))
     listed = scan.select(source_file_name().alias("file_name"), F.col("length").alias("size"), "path")
-    files = with_empty_files(listed, scan).fillna(0, "size").withColumn("content", F.lit(b""))
-    return _decode_files(files, range_bytes)
+    files = materialize(with_empty_files(listed, scan).fillna(0, "size"))
+    return _decode_files(files, files.agg(F.sum("size")).first()[0] or 0, range_bytes)
 
 
-def _decode_files(files: DataFrame, range_bytes: int) -> BamDelivery:
+def _decode_files(files: DataFrame, total_bytes: int, range_bytes: int) -> BamDelivery:
     """Each of `files` has either its `path` or, if it fits one range, its `content`."""
-    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
-    ranges = files.withColumn("range_start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
-    decoded = _decode(ranges.withColumn("known_begin", F.lit(None).cast("bigint")), range_bytes)
-    while True:
-        reports = _chained_reports(decoded)
-        guessed_wrong = F.expr("known_begin IS NOT NULL AND NOT known_begin <=> began")
-        misplaced = reports.where(guessed_wrong).select(*_RANGE_KEYS, "known_begin")
-        if misplaced.isEmpty():
-            break
-        redone = _decode(ranges.join(misplaced, _RANGE_KEYS), range_bytes)
-        decoded = decoded.join(misplaced, _RANGE_KEYS, "left_anti").unionByName(redone)
-
-    sound_ranges = reports.where(F.col("file_problem").isNull()).select(*_RANGE_KEYS, "n_before")
-    records = join_dimension(decoded.where(~F.col("is_report")), sound_ranges, _RANGE_KEYS).select(
-        "file_name",
-        (F.col("n_before") + F.col("n")).alias("record_no"),
-        sample_of_file(BAM_ENDING).alias("sample_id"),
-        *RECORD_FIELDS,
-    )
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = files.withColumn("range_start", F.explode(starts))
+    ranges = ranges.withColumn("range_end", F.least(F.col("range_start") + range_bytes, "size"))
+    n_tasks = max(math.ceil(total_bytes / (RANGES_PER_TASK * range_bytes)), shuffle_width(files.sparkSession))
+
+    reports = _chained(_map_rows(ranges.repartition(n_tasks), _check_ranges, _REPORT_SCHEMA))
+    while not (misplaced := reports.where("known_begin IS NOT NULL AND NOT known_begin <=> began")).isEmpty():
+        again = ranges.join(misplaced.select(*_RANGE_KEYS, "known_begin"), _RANGE_KEYS).repartition(n_tasks)
+        redone = _map_rows(again, _check_ranges, _REPORT_SCHEMA)
+        reports = _chained(reports.join(misplaced, _RANGE_KEYS, "left_anti").select(*redone.columns).union(redone))
+
+    sound = reports.where("file_problem IS NULL AND n > 0").selectExpr(*_RANGE_KEYS, "began AS known_begin", "n_before")
+    records = _map_rows(ranges.join(sound, _RANGE_KEYS).repartition(n_tasks), _read_ranges, _RECORDS_SCHEMA)
     damaged = reports.where("range_start = 0 AND file_problem IS NOT NULL")
-    return BamDelivery(records, damaged.selectExpr("file_name", "file_problem AS problem"))
+    return BamDelivery(
+        records.select("file_name", "record_no", sample_of_file(BAM_ENDING).alias("sample_id"), *RECORD_FIELDS),
+        damaged.selectExpr("file_name", "file_problem AS problem"),
+    )
 
 
-def _chained_reports(decoded: DataFrame) -> DataFrame:
-    """Each range's report with the place where its predecessor ended and the number of records before it."""
+def _chained(reports: DataFrame) -> DataFrame:
+    """Add to each range's report where its predecessor ended, the records before it, and its file's first problem."""
     file = Window.partitionBy("file_name").orderBy("range_start")
     whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return materialize(
-        decoded.where("is_report").select(
-            *_RANGE_KEYS,
-            "began",
-            F.lag("ended").over(file).alias("known_begin"),
-            (F.sum("n").over(file) - F.col("n")).alias("n_before"),
-            F.first("problem", ignorenulls=True).over(whole_file).alias("file_problem"),
-        )
-    )
-
-
-def _unpack(range_bytes: int, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move files of more than one range to the shared folder, where several tasks can each read their part."""
-    for batch in batches:
-        sizes, paths, contents = [], [], []
-        for cell in batch["file_bytes"]:
-            content, path = cell.as_buffer(), None
-            if content.size > range_bytes:
-                path = f"{folder}/{uuid.uuid4().hex}{BAM_ENDING}"
-                file_system, location = _locate(path)
-                file_system.create_dir(location.rpartition("/")[0])
-                with file_system.open_output_stream(location) as file:
-                    file.write(content)
-            sizes.append(content.size)
-            paths.append(path)
-            contents.append(None if path else content.to_pybytes())
-        yield pa.record_batch(
+        reports.withColumns(
             {
-                "file_name": batch["file_name"],
-                "size": pa.array(sizes, pa.int64()),
-                "path": pa.array(paths, pa.string()),
-                "content": pa.array(contents, pa.binary()),
+                "known_begin": F.lag("ended").over(file),
+                "n_before": F.sum("n").over(file) - F.col("n"),
+                "file_problem": F.first("problem", ignorenulls=True).over(whole_file),
             }
         )
+    )
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a Hadoop path, for use inside tasks."""
-    scheme, authority = urlsplit(path)[:2]
-    if scheme in ("", "file"):
-        return LocalFileSystem(), path.removeprefix("file:")
-    file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
-    return file_system, root.rstrip("/") + path.removeprefix(f"{scheme}://{authority}")
+def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Turn the rows of each partition into the batches of named columns that `function` yields for them."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(row for batch in batches for row in batch.to_pylist()):
+            yield pa.record_batch(columns, arrow_schema)
 
-def _decode(ranges: DataFrame, range_bytes: int) -> DataFrame:
-    """Decode the ranges into a stored table, from which reports and records are then read separately."""
-    spark = ranges.sparkSession
-    schema = StructType.fromDDL(_DECODED_SCHEMA)
-    decoded = ranges.repartition(shuffle_width(spark), *_RANGE_KEYS).mapInArrow(
-        partial(_decode_ranges, range_bytes, to_arrow_schema(schema)), schema
-    )
-    return publish_table(decoded, new_folder(spark, "bam-ranges"))
+    return rows.mapInArrow(run, schema)
 
 
-def _decode_ranges(range_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for task in batch.to_pylist() for row in _decode_range(task, range_bytes))
-    for chunk in batched(rows, RECORDS_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=schema)
+def _check_ranges(parts: Iterator[dict]) -> Iterator[dict]:
+    for reports in batched(map(_report, parts), RECORDS_PER_BATCH):
+        yield {column: [report[column] for report in reports] for column in reports[0]}
 
 
-def _decode_range(task: dict, range_bytes: int) -> Iterator[tuple]:
-    """The records that begin in the blocks of one range, followed by the range's report."""
-    key = (task["file_name"], task["range_start"])
-    n_records, began, ended, problem = 0, None, None, None
-    with _open(task) as file:
+def _report(part: dict) -> dict:
+    n_records, began, ended, problem = 0, part.get("known_begin"), None, None
+    with _open(part) as file:
         try:
-            reader = BamReader(file, task["size"])
-            if task["known_begin"] is None:
-                reader.skip_to(task["range_start"])
-                began = reader.tell()
-            else:
-                began = task["known_begin"]
-                reader.seek(began)
-            end = min(task["range_start"] + range_bytes, task["size"]) << 16
-            while reader.tell() < end:
-                n_records += 1
-                yield (*key, n_records, False, None, None, None, *reader.read_record())
+            reader = BamReader(file, part["size"])
+            began = reader.guess_record(part["range_start"]) if began is None else began
+            for records in batched(reader.records(began, part["range_end"]), RECORDS_PER_BATCH):
+                n_records += len(decode_records(records, reader.contigs)["flag"])
             ended = reader.tell()
         except DECODING_ERRORS as error:
             problem = f"{type(error).__name__}: {error}"
-    yield (*key, n_records, True, began, ended, problem, *[None] * len(RECORD_FIELDS))
+    keys = {key: part[key] for key in _RANGE_KEYS}
+    return keys | {"n": n_records, "began": began, "ended": ended, "problem": problem}
 
 
-def _open(task: dict) -> BinaryIO:
-    if task["path"] is None:
-        return io.BytesIO(task["content"])
-    file_system, location = _locate(task["path"])
+def _read_ranges(parts: Iterator[dict]) -> Iterator[dict]:
+    """Shallow files that declare the same contigs share their batches."""
+    for contigs, alike in groupby(chain.from_iterable(map(_numbered_records, parts)), itemgetter(0)):
+        for batch in batched(alike, RECORDS_PER_BATCH):
+            _, file_names, numbers, records = zip(*batch, strict=True)
+            yield {"file_name": file_names, "record_no": numbers, **decode_records(records, contigs)}
+
+
+def _numbered_records(part: dict) -> Iterator[tuple[list[str], str, int, bytes]]:
+    with _open(part) as file:
+        reader = BamReader(file, part["size"])
+        records = reader.records(part["known_begin"], part["range_end"])
+        yield from zip(repeat(reader.contigs), repeat(part["file_name"]), count(part["n_before"] + 1), records)
+
+
+def _unpack(folder: str, files: Iterator[dict]) -> Iterator[dict]:
+    """Copy files of more than one range to the shared folder, where several tasks can each read their part."""
+    for packed in files:
+        path = f"{folder}/{uuid.uuid4().hex}{BAM_ENDING}"
+        file_system, location = _locate(path)
+        file_system.create_dir(location.rpartition("/")[0])
+        with file_system.open_output_stream(location) as file:
+            file.write(packed["content"])
+        yield {"file_name": [packed["file_name"]], "size": [packed["size"]], "path": [path]}
+
+
+def _open(part: dict) -> BinaryIO:
+    if part.get("path") is None:
+        return io.BytesIO(part.get("content"))
+    file_system, location = _locate(part["path"])
     return io.BufferedReader(file_system.open_input_file(location), READ_AHEAD_BYTES)
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's view of a Hadoop path, for use inside tasks."""
+    scheme, authority = urlsplit(path)[:2]
+    if scheme in ("", "file"):
+        return LocalFileSystem(), path.removeprefix("file:")
+    file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
+    return file_system, root.rstrip("/") + path.removeprefix(f"{scheme}://{authority}")

@@ -1,4 +1,4 @@
-"""Decoding of one byte range of a BAM file, after the public SAM/BAM format specification.
+"""Finding the records in one byte range of a BAM file, after the public SAM/BAM format specification.
 
 A BAM file is a series of separately compressed blocks, and records run across block boundaries. A place in
 it is a virtual offset: the file offset of a block, shifted left by 16 bits, plus the offset in its content.
@@ -6,8 +6,13 @@ it is a virtual offset: the file offset of a block, shifted left by 16 bits, plu
 
 import struct
 import zlib
+from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
+
+from fraglens.sources.bam_records import FIXED_FIELDS
+
 # Constants of the format: how blocks and the content begin, and the empty block that ends a file.
 BLOCK_MAGIC = b"\x1f\x8b\x08\x04"
 BLOCK_SIZE_FIELD = b"BC\x02\x00"
@@ -15,18 +20,8 @@ CONTENT_MAGIC = b"BAM\x01"
 END_OF_FILE_BLOCK = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
 MAX_BLOCK_BYTES = 65_536
 
-# The fixed part of a record, the codes of CIGAR operations and bases, and the numeric tag types.
-FIXED_FIELDS = "<iiBBHHHIiii"
-CIGAR_OPERATIONS = "MIDNSHP=X"
-BASE_CODES = "=ACMGRSVTWYHKDBN"
-NUMBER_FORMATS = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I", "f": "f"}
-
 DECODING_ERRORS = (ValueError, LookupError, struct.error, zlib.error)
 
-_FIXED_BYTES = struct.calcsize(FIXED_FIELDS)
-_HEX_TO_BASE = str.maketrans("0123456789abcdef", BASE_CODES)
-_QUALITY_TO_TEXT = bytes((quality + 33) % 256 for quality in range(256))
-
 
 class BamReader:
     """Reads records from any place in a file, holding a single block in memory. Damage raises a decoding error."""
@@ -39,9 +34,9 @@ class BamReader:
         if self._read(len(CONTENT_MAGIC)) != CONTENT_MAGIC:
             raise ValueError("no BAM header")
         self._read_sized()
-        self._contigs = {-1: "*"}
-        for number in range(self._read_count()):
-            self._contigs[number] = _terminated(self._read_sized())
+        self.contigs = []
+        for _ in range(self._read_count()):
+            self.contigs.append(_terminated(self._read_sized()))
             self._read_count()
 
     def tell(self) -> int:
@@ -50,55 +45,35 @@ class BamReader:
             self._load_block(self._next_block)
         return self._block << 16 | self._within
 
-    def seek(self, place: int) -> None:
-        if place >> 16 != self._block:
-            self._load_block(place >> 16)
-        self._within = place & 0xFFFF
-
-    def skip_to(self, file_offset: int) -> None:
-        """Move to what looks like the first record in a block at or after `file_offset`.
+    def guess_record(self, file_offset: int) -> int:
+        """The virtual offset of what looks like the first record in a block at or after `file_offset`.
 
-        The format has no record markers, so this is a guess that the caller has to confirm.
+        The format has no record markers, so the caller has to confirm it, unless it follows the header.
         """
         if self.tell() >= file_offset << 16:
-            return
+            return self.tell()
         self._find_block(file_offset)
-        while (place := self.tell()) < self._size << 16:
-            found = self._at_record()
-            self.seek(place)
-            if found:
-                return
+        while (place := self.tell()) < self._size << 16 and not self._at_record():
+            self._seek(place)
             self._within += 1
-
-    def read_record(self) -> tuple:
-        """The next record, as the eleven fields and the tag list of its SAM text form."""
-        record = self._read_sized()
-        contig, pos, name_bytes, mapq, _, n_operations, flag, n_bases, mate_contig, mate_pos, tlen = struct.unpack_from(
-            FIXED_FIELDS, record
-        )
-        cigar_at = _FIXED_BYTES + name_bytes
-        bases_at = cigar_at + 4 * n_operations
-        qualities_at = bases_at + (n_bases + 1) // 2
-        tags_at = qualities_at + n_bases
-        if tags_at > len(record):
-            raise ValueError("record is shorter than its fields")
-
-        operations = struct.unpack_from(f"<{n_operations}I", record, cigar_at)
-        qualities = record[qualities_at:tags_at]
-        return (
-            _terminated(record[_FIXED_BYTES:cigar_at]),
-            flag,
-            self._contigs[contig],
-            pos + 1,
-            mapq,
-            "".join([f"{code >> 4}{CIGAR_OPERATIONS[code & 15]}" for code in operations]) or "*",
-            "=" if mate_contig == contig != -1 else self._contigs[mate_contig],
-            mate_pos + 1,
-            tlen,
-            record[bases_at:qualities_at].hex()[:n_bases].translate(_HEX_TO_BASE) or "*",
-            "*" if qualities[:1] in (b"", b"\xff") else qualities.translate(_QUALITY_TO_TEXT).decode("latin-1"),
-            _decode_tags(record, tags_at),
-        )
+        return place
+
+    def records(self, begin: int, file_offset: int) -> Iterator[bytes]:
+        """The records from the virtual offset `begin` on that start in a block before `file_offset`."""
+        self._seek(begin)
+        while self.tell() < file_offset << 16:
+            content, at = self._content, self._within
+            while (end := at + 4 + int.from_bytes(content[at : at + 4], "little")) <= len(content):
+                yield content[at + 4 : end]
+                at = end
+            self._within = at
+            if at < len(content):
+                yield self._read_sized()
+
+    def _seek(self, place: int) -> None:
+        if place >> 16 != self._block:
+            self._load_block(place >> 16)
+        self._within = place & 0xFFFF
 
     def _raw(self, offset: int, n_bytes: int) -> bytes:
         self._file.seek(offset)
@@ -131,10 +106,10 @@ class BamReader:
     def _at_record(self) -> bool:
         """Whether the next bytes are a plausible fixed part and name of a record. Consumes them."""
         try:
-            n_bytes, fixed = self._read_count(), struct.unpack(FIXED_FIELDS, self._read(_FIXED_BYTES))
-            contig, pos, name_bytes, _, _, n_operations, _, n_bases, mate_contig, mate_pos, _ = fixed
-            tag_bytes = n_bytes - (_FIXED_BYTES + name_bytes + 4 * n_operations + (3 * n_bases + 1) // 2)
-            placed = contig in self._contigs and mate_contig in self._contigs and min(pos, mate_pos) >= -1
+            n_bytes, fixed = self._read_count(), np.frombuffer(self._read(FIXED_FIELDS.itemsize), FIXED_FIELDS)
+            contig, pos, name_bytes, _, _, n_operations, _, n_bases, mate_contig, mate_pos, _ = fixed.item()
+            tag_bytes = n_bytes - (fixed.nbytes + name_bytes + 4 * n_operations + (3 * n_bases + 1) // 2)
+            placed = max(contig, mate_contig) < len(self.contigs) and min(contig, mate_contig, pos, mate_pos) >= -1
             sized = name_bytes > 1 and 0 <= tag_bytes < MAX_BLOCK_BYTES + 16 * n_bases
             return placed and sized and _terminated(self._read(name_bytes)).isprintable()
         except DECODING_ERRORS:

@@ -52,7 +52,7 @@ def _encode_tag(tag: str) -> bytes:
         code, *numbers = value.split(",")
         layout = f"<I{len(numbers)}{_INTEGER_TYPES.get(code, 'f')}"
         values = map(float if code == "f" else int, numbers)
-        return f"{name}B{code}".encode() + struct.pack(layout, *values)
+        return f"{name}B{code}".encode() + struct.pack(layout, len(numbers), *values)
     return f"{name}{kind}{value}".encode() + (b"" if kind == "A" else b"\0")
 
 
