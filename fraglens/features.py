@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.labels import comparison_class
 from fraglens.functions.scalars import array_literal, is_finite
-from fraglens.workspace import shuffle_width
+from fraglens.workspace import core_count
 
 # Feature names by family, in matrix order. Motif features are named after the cohort's commonest motifs.
 INSERT_SIZE_FEATURES = (
@@ -111,7 +111,7 @@ class FeatureMatrix:
 
     def spread(self) -> Self:
         """Deal out a matrix that comes in a few files, before work that turns each row into dozens of cells."""
-        width = shuffle_width(self.rows.sparkSession)
+        width = core_count(self.rows.sparkSession)
         is_narrow = len(self.rows.inputFiles()) < width
         return self.with_rows(self.rows.repartition(width, "sample_id")) if is_narrow else self
 

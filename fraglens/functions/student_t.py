@@ -4,8 +4,6 @@ It equals the regularized incomplete beta function I(x; v/2, 1/2) at x = v / (v
 continued fraction of Abramowitz and Stegun 26.5.8. That keeps its relative accuracy far out in the tail.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,32 +13,31 @@ _FRACTION_DEPTH = 100
 _GAMMA_SHIFT = 16
 
 
-def two_sided_p_value(t: Column, degrees_of_freedom: Column) -> Column:
-    """P(|T| >= |t|), reported as 0 below 1e-300 and null for a null `t`."""
-    half_df, half = degrees_of_freedom / 2.0, F.lit(0.5)
-    odds = t * t / degrees_of_freedom
-    x, complement = 1 / (1 + odds), odds / (1 + odds)
-    density = F.exp(-half_df * F.log1p(odds)) * F.sqrt(complement) * _gamma_ratio(half_df) / math.sqrt(math.pi)
+def two_sided_p_value(t: str, degrees_of_freedom: str) -> Column:
+    """P(|T| >= |t|) for two SQL expressions, reported as 0 below 1e-300 and null for a null `t`."""
+    half_df, odds = f"(({degrees_of_freedom}) / 2D)", f"(pow({t}, 2) / ({degrees_of_freedom}))"
+    x, complement = f"(1 / (1 + {odds}))", f"({odds} / (1 + {odds}))"
+    density = f"exp(-{half_df} * log1p({odds})) * sqrt({complement} / pi()) * {_gamma_ratio(half_df)}"
     # The fraction converges quickly on one side of the mode; the other side follows from symmetry.
-    tail = density / (half_df * _continued_fraction(x, half_df, half))
-    centre = 1 - density / (half * _continued_fraction(complement, half, half_df))
-    p_value = F.when(x >= (half_df + 1) / (half_df + 2.5), centre).when(tail >= SMALLEST_P_VALUE, tail).otherwise(0.0)
-    return F.when(t.isNotNull(), p_value)
-
+    tail = f"{density} / ({half_df} * {_continued_fraction(x, half_df, '0.5D')})"
+    centre = f"1 - 2 * {density} / {_continued_fraction(complement, '0.5D', half_df)}"
+    return F.expr(f"""
+        CASE WHEN {t} IS NULL THEN NULL
+             WHEN {x} >= ({half_df} + 1) / ({half_df} + 2.5D) THEN {centre}
+             WHEN {tail} >= {SMALLEST_P_VALUE} THEN {tail}
+             ELSE 0D END
+    """)
 
-def _continued_fraction(x: Column, a: Column, b: Column) -> Column:
-    def enclose(inner: Column, m: Column) -> Column:
-        level = a + 2 * m
-        odd = (a + m) * (a + b + m) / (level * (level + 1))
-        even = (m + 1) * (b - m - 1) / ((level + 1) * (level + 2))
-        return 1 - odd * x / (1 + even * x / inner)
 
-    return F.aggregate(F.sequence(F.lit(_FRACTION_DEPTH), F.lit(0)), F.lit(1.0), enclose)
+def _continued_fraction(x: str, a: str, b: str) -> str:
+    odd = f"({a} + m) * ({a} + {b} + m) / (({a} + 2 * m) * ({a} + 2 * m + 1))"
+    even = f"(m + 1) * ({b} - m - 1) / (({a} + 2 * m + 1) * ({a} + 2 * m + 2))"
+    return f"aggregate(sequence({_FRACTION_DEPTH}, 0), 1D, (rest, m) -> 1 - {odd} * {x} / (1 + {even} * {x} / rest))"
 
 
-def _gamma_ratio(a: Column) -> Column:
+def _gamma_ratio(a: str) -> str:
     """Gamma(a + 1/2) / Gamma(a): an asymptotic series at a larger argument, brought down by recurrence."""
-    z = a + _GAMMA_SHIFT
-    shifted = F.sqrt(z) * F.exp(-1 / (8 * z) + z**-3 / 192 - z**-5 / 640 + z**-7 * (17 / 14336))
-    steps = F.sequence(F.lit(0), F.lit(_GAMMA_SHIFT - 1))
-    return F.aggregate(steps, shifted, lambda ratio, step: ratio * (a + step) / (a + step + 0.5))
+    z = f"({a} + {_GAMMA_SHIFT})"
+    series = f"sqrt({z}) * exp(-1 / (8 * {z}) + pow({z}, -3) / 192 - pow({z}, -5) / 640 + pow({z}, -7) * 17 / 14336)"
+    step_down = f"(ratio, step) -> ratio * ({a} + step) / ({a} + step + 0.5D)"
+    return f"aggregate(sequence(0, {_GAMMA_SHIFT - 1}), {series}, {step_down})"

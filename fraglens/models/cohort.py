@@ -1,8 +1,8 @@
 """The labelled, complete samples of a feature matrix, laid out for fitting and split into folds."""
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -108,6 +108,11 @@ class Cohort:
         rows = materialize(samples.repartition(n_partitions, "sample_id").sortWithinPartitions("sample_id"))
         return cls(matrix.features, rows, n_samples, n_cases, n_replicates, n_partitions)
 
+    def select(self, features: Sequence[str]) -> Self:
+        """The same samples and folds with only some of the features."""
+        narrowed = FeatureMatrix(self.features, self.rows).select(features)
+        return replace(self, features=narrowed.features, rows=narrowed.rows)
+
     @property
     def all_columns(self) -> tuple[int, ...]:
         return tuple(range(len(self.features)))

@@ -17,6 +17,19 @@ MAX_BINS = 32
 N_CHARTED_FEATURES = 20
 
 
+class _Forest(RandomForestClassificationModel):
+    """PySpark wraps every tree of a new forest in Python, at thousands of calls to the JVM. A property defers that."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Forest:
+        return _Forest(java_model)
+
+
 def features_per_split(n_features: int) -> int:
     return math.isqrt(n_features)
 
@@ -33,7 +46,7 @@ def _examples(cohort: Cohort, fit: Fit) -> DataFrame:
 
 def fit_forest(cohort: Cohort, fit: Fit) -> RandomForestClassificationModel:
     """Train on all samples but the held-out fold, with the seed of the fit's replicate."""
-    classifier = RandomForestClassifier(
+    classifier = _ForestClassifier(
         numTrees=N_TREES,
         maxDepth=MAX_DEPTH,
         maxBins=MAX_BINS,

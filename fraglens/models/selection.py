@@ -15,6 +15,7 @@ STUDY_ID = 1
 def _fold_confusions(cohort: Cohort, feature_lists: DataFrame, scale_per_fold: bool) -> DataFrame:
     """Cross-validate every combination that has features. Equal lists share their fits, and so their scores."""
     listed = sorted(feature_lists.where(F.size("features") > 0).select("combination_id", "features").collect())
+    cohort = cohort.select(sorted({feature for row in listed for feature in row.features}) or cohort.features)
     feature_sets = [tuple(map(cohort.features.index, row.features)) for row in listed]
     owners = [(set_no, STUDY_ID, row.combination_id) for set_no, row in enumerate(listed)]
     return cross_validate(cohort, feature_sets, scale_per_fold).join(

@@ -24,7 +24,7 @@ from fraglens.models.logistic import design_matrix, optimal_weights, probabiliti
 from fraglens.models.scaling import FoldMoments, Scaling
 from fraglens.models.task_forest import bin_features, forest_probabilities
 from fraglens.operators.scoring import FOREST, LOGISTIC
-from fraglens.workspace import broadcast_limit, literal_table, materialize, run_together
+from fraglens.workspace import broadcast_limit, core_count, literal_table, materialize, run_together
 
 FITS_PER_PASS = 100
 TASKS_PER_CORE = 3
@@ -137,7 +137,7 @@ def _spread_fits(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
 
     (batch,) = cohort.rows.select("label", "values", "folds").toArrow().combine_chunks().to_batches()
     samples = spark.sparkContext.broadcast(tuple(Block.from_arrow(batch)))
-    n_tasks = min(len(by_fold), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_tasks = min(len(by_fold), TASKS_PER_CORE * core_count(spark))
     run = partial(_run_folds, samples, list(by_fold.values()))
     confusions = materialize(spark.range(len(by_fold), numPartitions=n_tasks).mapInArrow(run, _CONFUSION_SCHEMA))
     samples.unpersist()

@@ -73,6 +73,7 @@ def binding_site_profile(
         .where(offset < flank)
         .select("sample_id", "factor", (offset - F.pmod(offset, F.lit(step))).cast("int").alias("offset_start"))
     )
+    # One row per class.
     class_depths = (
         _fragments_per_sample(alignments)
         .join(classes, "sample_id")
@@ -83,7 +84,7 @@ def binding_site_profile(
         join_dimension(hits, classes, ["sample_id"])
         .groupBy("factor", "class_name", "offset_start")
         .agg(F.count("*").alias("n"))
-        .join(class_depths, "class_name")
+        .join(F.broadcast(class_depths), "class_name")
         .withColumn("per_million", PER_MILLION * F.col("n") / F.col("n_fragments"))
         .select("factor", "class_name", "offset_start", "n", "per_million")
     )

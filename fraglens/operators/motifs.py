@@ -143,9 +143,10 @@ def frequent_motifs(alignments: DataFrame, k: int = 8, min_share: float = 0.0005
     Partial counts over 4^k motifs are no larger than a sketch of useful accuracy, so `n_estimate` is exact.
     """
     counts = cohort_motif_counts(alignments, k)
+    # One row per side.
     totals = counts.groupBy("side").agg(F.sum("n").alias("side_total"))
     return (
-        counts.join(totals, "side")
+        counts.join(F.broadcast(totals), "side")
         .where(F.col("n") / F.col("side_total") >= min_share)
         .select("side", "motif", F.col("n").alias("n_estimate"), "side_total")
     )

@@ -58,7 +58,7 @@ def t_tests(moments: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     t_stat = (F.col("ctrl_mean") - F.col("als_mean")) / (_pooled_deviation() * F.sqrt(n_als**-1 + n_ctrl**-1))
     return (
         moments.withColumn("t_stat", without_noise(t_stat))
-        .withColumn("p_value", two_sided_p_value(F.col("t_stat"), n_als + n_ctrl - 2))
+        .withColumn("p_value", two_sided_p_value("t_stat", "n_als + n_ctrl - 2"))
         .select(*keys, *TEST_COLUMNS)
     )
 

@@ -62,7 +62,7 @@ def publish_comparisons(spark: SparkSession, matrix: str, prefix: str) -> DataFr
 
 def _write_and_count(rows: DataFrame, name: str, path: str) -> DataFrame:
     write_csv(rows, path)
-    stored = read_fields(rows.sparkSession, path, [field.dataType for field in rows.schema])
+    stored = read_fields(rows.sparkSession, path, rows.schema)
     return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
 
 

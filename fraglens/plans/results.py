@@ -9,7 +9,7 @@ from fraglens.plans import layout
 from fraglens.sources.delimited import read_csv
 from fraglens.sources.feature_sets import publish_configs, read_combinations
 from fraglens.sources.matrix import read_matrix
-from fraglens.sources.sinks import publish_csv, replacing, write_csv
+from fraglens.sources.sinks import publish_csv, write_csv, write_result
 from fraglens.sources.tables import read_as
 from fraglens.workspace import materialize, run_together
 
@@ -42,7 +42,7 @@ def publish_classification(classification: DataFrame, output: str) -> DataFrame:
     run_together(
         table.sparkSession,
         lambda: _write_classification(table, output),
-        lambda: replacing(texts).partitionBy("study_id").text(f"{output}/{layout.CLASSIFICATION_REPORT}"),
+        lambda: write_result(texts, f"{output}/{layout.CLASSIFICATION_REPORT}", "text", by="study_id"),
     )
     return table
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraglens.sources.sinks import replacing
+from fraglens.sources.sinks import write_result
 from fraglens.sources.tables import SCHEMAS
 
 FOLDER = "sample_folder"
@@ -46,7 +46,7 @@ def publish_alignments(records: DataFrame, path: str, place: str) -> DataFrame:
 
     There is no shuffle here. Records that no longer come file by file should pass `gather_samples` first.
     """
-    replacing(_in_folders(records, place)).partitionBy(FOLDER).parquet(path)
+    write_result(_in_folders(records, place), path, "parquet", by=FOLDER)
     return read_alignments(records.sparkSession, path, records.schema)
 
 
@@ -61,7 +61,7 @@ def replace_samples(records: DataFrame, path: str) -> None:
     That takes a table without a shared folder, so only this function may write to it.
     """
     placed = gather_samples(records).withColumn(FOLDER, _own_folder())
-    replacing(placed).option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(path)
+    write_result(placed, path, "parquet", by=FOLDER, partitionOverwriteMode="dynamic")
 
 
 def _own_folder() -> Column:

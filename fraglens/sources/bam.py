@@ -28,7 +28,7 @@ from fraglens.sources.bam_records import decode_records
 from fraglens.sources.sam import sample_of_file
 from fraglens.sources.storage import is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import RECORD_FIELDS, RECORD_SCHEMA, read_as
-from fraglens.workspace import materialize, new_folder, shuffle_width
+from fraglens.workspace import core_count, materialize, new_folder
 
 BAM_ENDING = ".bam"
 RANGE_BYTES = 32 << 20
@@ -77,7 +77,7 @@ def _decode_files(files: DataFrame, total_bytes: int, range_bytes: int) -> BamDe
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
     ranges = files.withColumn("range_start", F.explode(starts))
     ranges = ranges.withColumn("range_end", F.least(F.col("range_start") + range_bytes, "size"))
-    n_tasks = max(math.ceil(total_bytes / (RANGES_PER_TASK * range_bytes)), shuffle_width(files.sparkSession))
+    n_tasks = max(math.ceil(total_bytes / (RANGES_PER_TASK * range_bytes)), core_count(files.sparkSession))
 
     reports = _chained(_map_rows(ranges.repartition(n_tasks), _check_ranges, _REPORT_SCHEMA))
     while not (misplaced := reports.where("known_begin IS NOT NULL AND NOT known_begin <=> began")).isEmpty():

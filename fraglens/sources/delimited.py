@@ -19,15 +19,18 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
     return next(csv.reader([first.value], delimiter=separator), []) if first else []
 
 
-def read_fields(spark: SparkSession, path: str, types: list[DataType], separator: str = ",") -> DataFrame:
-    """Read the rows below the header as `field_0`, `field_1` and so on. A malformed row fails the job.
+def read_fields(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
+    """Read files that have exactly the columns of `schema`. Another header or a malformed row fails the job.
 
     Quoted fields may hold separators and line breaks, so work is divided by file, not within one.
     """
-    schema = StructType([StructField(f"field_{place}", data_type) for place, data_type in enumerate(types)])
+    # Spark can't read by name if names differ only in case, as those of motifs may. Such files are read by place.
+    by_place = len({name.lower() for name in schema.names}) < len(schema) or "" in schema.names
+    placed = StructType([StructField(f"field_{place}", field.dataType) for place, field in enumerate(schema)])
     return spark.read.csv(
         path,
-        schema=schema,
+        schema=placed if by_place else schema,
+        enforceSchema=by_place,
         sep=separator,
         header=True,
         multiLine=True,
@@ -38,7 +41,7 @@ def read_fields(spark: SparkSession, path: str, types: list[DataType], separator
         negativeInf="-inf",
         mode="FAILFAST",
         **CSV_QUOTING,
-    )
+    ).toDF(*schema.names)
 
 
 def read_csv(
@@ -54,19 +57,18 @@ def read_csv(
     one numbers the rows in file order, which takes a single file.
     """
     declared = StructType.fromDDL(schema)
-    header = [name.lower() for name in read_header(spark, path)]
-    require_columns(path, header, [name for name in declared.names if name not in {*optional, row_number}])
+    header = read_header(spark, path)
+    names = [name.lower() for name in header]
+    require_columns(path, names, [name for name in declared.names if name not in {*optional, row_number}])
 
-    types = [declared[name].dataType if name in declared.names else StringType() for name in header]
-    fields = read_fields(spark, path, types)
-    columns = {name: F.col(f"field_{place}") for place, name in enumerate(header)}
-    if row_number and row_number not in header:
-        if len(fields.inputFiles()) > 1:
+    types = [declared[name].dataType if name in declared.names else StringType() for name in names]
+    rows = read_fields(spark, path, StructType(list(map(StructField, header, types)))).toDF(*names)
+    if row_number and row_number not in names:
+        if len(rows.inputFiles()) > 1:
             raise ValueError(f"{path} has several files, so it needs a column {row_number} to order its rows")
-        columns[row_number] = F.monotonically_increasing_id() + 1
-    return fields.select(
-        *(columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in declared)
-    )
+        rows = rows.withColumn(row_number, F.monotonically_increasing_id() + 1)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in rows.columns}
+    return rows.withColumns(absent).select(*declared.names)
 
 
 def require_columns(path: str, present: Collection[str], required: Collection[str]) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.scalars import array_literal, evaluated_once
-from fraglens.sources.sinks import replacing
+from fraglens.sources.sinks import write_result
 from fraglens.sources.storage import is_parquet
 from fraglens.sources.tables import SCHEMAS, read_as
 from fraglens.workspace import literal_table
@@ -101,5 +101,5 @@ def publish_configs(winners: DataFrame, path: str) -> DataFrame:
     configs = winners.selectExpr(
         "study_id", "combination_id", "combination", "features", "best_f1_mean AS f1_score_mean", "n_replicates"
     )
-    replacing(configs).json(path)
+    write_result(configs, path, "json")
     return winners.sparkSession.read.schema(configs.schema).json(path)

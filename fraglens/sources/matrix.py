@@ -1,7 +1,7 @@
 """Feature matrices and cohort summaries: one row per sample and one column per feature."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fraglens.features import NON_FEATURE_COLUMNS, FeatureMatrix
 from fraglens.sources.delimited import read_fields, read_header, require_columns
@@ -19,8 +19,8 @@ def read_matrix(spark: SparkSession, path: str, separator: str = ",") -> Feature
         return FeatureMatrix.from_columns(spark.read.parquet(path))
     header = read_header(spark, path, separator)
     require_columns(path, header, ["sample_id"])
-    types = [StringType() if name in NON_FEATURE_COLUMNS else DoubleType() for name in header]
-    return FeatureMatrix.from_columns(read_fields(spark, path, types, separator).toDF(*header))
+    fields = [StructField(name, StringType() if name in NON_FEATURE_COLUMNS else DoubleType()) for name in header]
+    return FeatureMatrix.from_columns(read_fields(spark, path, StructType(fields), separator))
 
 
 def publish_matrix(matrix: FeatureMatrix, path: str) -> FeatureMatrix:

@@ -1,8 +1,9 @@
 """Writers. Each result is a folder of part files that Spark commits as a whole, and a rerun replaces it."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraglens.sources.storage import is_replaceable
 from fraglens.workspace import materialize, shuffle_width
 
 SPLITS_PER_FILE = 8
@@ -10,26 +11,27 @@ SPLITS_PER_FILE = 8
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces the earlier result and marks the new one as complete, whatever the session's defaults."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    )
+def write_result(rows: DataFrame, path: str, file_format: str, by: str | None = None, **options: object) -> None:
+    """Write `rows` in place of an earlier result, in one folder per value of `by`, and mark them as complete.
+
+    Raises FileExistsError rather than replace anything that Spark didn't write, such as archived stage files.
+    """
+    if not is_replaceable(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that no job wrote there; choose another output folder")
+    settings = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    rows.write.save(path, file_format, "overwrite", by, **(settings | options))
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet and return them as read from there."""
-    replacing(rows).parquet(path)
+    write_result(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write RFC 4180 text with a header. Null is an empty field, and the empty string a quoted one."""
-    replacing(rows).csv(
-        path, sep=separator, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_QUOTING
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    write_result(rows, path, "csv", sep=separator, header=True, **untrimmed, **CSV_QUOTING)
 
 
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:

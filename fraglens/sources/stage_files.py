@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from fraglens.features import INSERT_SIZE_FEATURES, METHYLATION_FEATURES, POSITION_FEATURES
 from fraglens.functions.scalars import array_literal, evaluated_once, is_finite, without_suffix
-from fraglens.sources.sinks import cluster_by_sample, replacing
+from fraglens.sources.sinks import cluster_by_sample, write_result
 from fraglens.sources.storage import is_committed, is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import read_as
-from fraglens.workspace import shuffle_width
+from fraglens.workspace import literal_table, shuffle_width
 
 
 class Summary(NamedTuple):
@@ -70,6 +70,8 @@ def _read(spark: SparkSession, source: str, kind: str, whole: bool) -> DataFrame
     published = source if source.rstrip("/").endswith(f"/{kind}") else f"{source}/{kind}"
     if is_committed(spark, published):
         parts = spark.read.schema("text string, sample_id string").text(published, wholetext=whole, lineSep="\n")
+        if not parts.inputFiles():
+            parts = literal_table(spark, [], parts.schema)
         # Spark stores an empty partition value as null.
         return parts.fillna("", "sample_id").select("sample_id", "text")
 
@@ -186,7 +188,7 @@ def summary_values(checked: DataFrame) -> DataFrame:
 
 
 def _write(texts: DataFrame, output: str, kind: str) -> None:
-    replacing(cluster_by_sample(texts.select("sample_id", "text"))).partitionBy("sample_id").text(f"{output}/{kind}")
+    write_result(cluster_by_sample(texts.select("sample_id", "text")), f"{output}/{kind}", "text", by="sample_id")
 
 
 def _ordered_lines(order: Column | str, line: Column, condition: Column) -> Column:

@@ -10,6 +10,9 @@ from fraglens.workspace import literal_table
 
 COMMIT_MARKER = "_SUCCESS"
 
+# Part files, partition folders and the staging folders of a write.
+_WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|_temporary|__magic|\.spark-staging")
+
 
 def is_parquet(path: str) -> bool:
     """Inputs whose path ends in `.parquet` are tables; all others are in their delivery format."""
@@ -22,7 +25,7 @@ def literal_path(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -45,6 +48,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def is_replaceable(spark: SparkSession, path: str) -> bool:
+    """True if `path` is free, or holds what a finished or interrupted Spark write left there."""
+    return is_committed(spark, path) or all(map(_WRITTEN_BY_SPARK.match, child_names(spark, path)))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a few bytes of bookkeeping."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraglens.sources.sinks import replacing
+from fraglens.sources.sinks import write_result
 from fraglens.sources.storage import child_names, is_committed
 
 VERSION_PREFIX = "version="
@@ -29,7 +29,7 @@ class SnapshotTable:
         return next((version for version in self._versions() if is_committed(self.spark, self._folder(version))), None)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        replacing(rows.select(*self.schema.names)).parquet(self._folder(version))
+        write_result(rows.select(*self.schema.names), self._folder(version), "parquet")
 
     def read(self) -> DataFrame:
         return self.read_version(self.latest_version())

@@ -1,12 +1,34 @@
 """Running a stream into tables, with a checkpoint beside them."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fraglens.sources.versioned import KeyedTable, SnapshotTable
+from fraglens.workspace import SHUFFLE_WIDTH_SETTING, core_count, shuffle_width
 
 CHECKPOINTS = "_checkpoints"
+MAX_STATE_PARTITIONS = 256
+
+_width_lock = threading.Lock()
+
+
+@contextmanager
+def _narrow_state(spark: SparkSession) -> Iterator[None]:
+    """Start a query with few state partitions.
+
+    A query keeps the shuffle width that it starts with, and writes a state file per partition and batch. The
+    session's width is sized for records, whereas state holds only counts.
+    """
+    with _width_lock:
+        width = shuffle_width(spark)
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, min(width, core_count(spark), MAX_STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_WIDTH_SETTING, width)
 
 
 def run_stream(
@@ -18,7 +40,9 @@ def run_stream(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.option("checkpointLocation", f"{output}/{CHECKPOINTS}/{name}")
-    query = (writer if follow else writer.trigger(availableNow=True)).start()
+    is_stateless = output_mode == "append"
+    with nullcontext() if is_stateless else _narrow_state(stream.sparkSession):
+        query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_SETTING = "spark.fraglens.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 MAX_CONCURRENT_ACTIONS = 8
@@ -72,7 +73,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session wants for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
+
+
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def broadcast_limit(spark: SparkSession) -> int:

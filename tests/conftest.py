@@ -28,15 +28,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    changed = []
+    previous = {}
 
     def change(setting: str, value: object) -> None:
-        changed.append(setting)
+        previous.setdefault(setting, spark.conf.get(setting, None))
         spark.conf.set(setting, value)
 
     yield change
-    for setting in changed:
-        spark.conf.unset(setting)
+    for setting, value in previous.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
 
 
 @pytest.fixture

@@ -1,4 +1,5 @@
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -33,5 +34,7 @@ def test_an_analysis_is_shown_and_saved(spark, odd_tables, output, capsys, monke
         cli.main(["analyze", "class_count", odd_tables])
 
 
-def test_every_analysis_says_what_it_does():
-    assert all(map(inspect.getdoc, catalog.analyses().values()))
+def test_every_analysis_is_in_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs" / "analyses.md").read_text(encoding="utf-8")
+    for name, analysis in catalog.analyses().items():
+        assert f"| `{name}` | {inspect.getdoc(analysis)} |" in listing

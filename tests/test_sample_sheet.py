@@ -43,6 +43,17 @@ def test_several_files_need_row_ids(spark, tmp_path):
         read_sample_sheet(spark, folder)
 
 
+def test_files_whose_columns_stand_in_different_orders_are_refused(spark, tmp_path):
+    files = {"a.csv": "row_id,run,disease_status\n1,A,als", "b.csv": "row_id,disease_status,run\n2,ctrl,B"}
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_sample_sheet(spark, write_files(tmp_path, files)).collect()
+
+
+def test_unnamed_and_repeated_other_columns_are_ignored(spark, tmp_path):
+    write_files(tmp_path, {"sheet.csv": ",Run,x.y,X.Y,disease_status\n0,A,1,2,als"})
+    assert rows_of(read_sample_sheet(spark, f"{tmp_path}/sheet.csv"), "run", "disease_status") == [("A", "als")]
+
+
 def test_any_text_survives_a_round_trip_through_csv(spark, output):
     pieces = ["", "a", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\0", "é", "\ufeff", "\u2028", "😀"]
     texts = [None, "null", "x" * 20_000, *sorted({"".join(parts) for parts in product(pieces, repeat=3)})]

@@ -60,6 +60,29 @@ def test_published_files_read_back_as_what_was_written(spark, extracted):
     assert_same_rows(stage_files.parse_bin_files(bin_files), positions.bin_counts(reads))
 
 
+def test_an_extraction_without_samples_reads_back_empty(spark, output):
+    extraction.publish_position_bins(alignments(spark, []), output)
+    assert rows_of(stage_files.read_files(spark, output, stage_files.POSITION_BINS)) == []
+
+
+def test_archived_files_in_the_output_folder_are_never_replaced(spark, tmp_path):
+    reads = alignments(spark, RECORDS)
+    write_files(tmp_path / "end_motifs", {"A_end_motifs.txt": "archived"})
+    write_files(tmp_path, {layout.POSITION_SUMMARY: "archived"})
+    for publish in (extraction.publish_end_motifs, extraction.publish_position_summary):
+        with pytest.raises(FileExistsError, match="choose another output folder"):
+            publish(reads, str(tmp_path))
+    assert (tmp_path / "end_motifs/A_end_motifs.txt").read_text() == "archived"
+    assert (tmp_path / layout.POSITION_SUMMARY).read_text() == "archived"
+
+
+def test_what_an_interrupted_write_left_is_replaced(spark, tmp_path):
+    write_files(tmp_path / "position_bins/_temporary", {})
+    write_files(tmp_path / "position_bins/sample_id=stale", {"part-00000.txt": "1 1"})
+    extraction.publish_position_bins(alignments(spark, [record()]), str(tmp_path))
+    assert rows_of(stage_files.read_files(spark, str(tmp_path), stage_files.POSITION_BINS), "sample_id") == [("S",)]
+
+
 def test_the_matrix_from_published_files_equals_that_from_the_reads(spark, extracted, tmp_path, output, caplog):
     caplog.set_level("INFO", "fraglens")
     write_files(tmp_path, {"sheet.csv": "Run,disease_status\n007,als\nabsent,ctrl\n"})

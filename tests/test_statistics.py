@@ -3,7 +3,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fraglens.functions.student_t import two_sided_p_value
 from fraglens.models import cohort
@@ -24,9 +23,9 @@ def test_p_values_against_closed_forms_and_critical_values(spark):
         (3.390491311, 100, 0.001),
     ]
     tests = literal_table(spark, known, "t double, df bigint, expected double")
-    for t, df, expected, found in rows_of(tests.withColumn("p", two_sided_p_value(F.col("t"), F.col("df")))):
+    for t, df, expected, found in rows_of(tests.withColumn("p", two_sided_p_value("t", "df"))):
         assert found == pytest.approx(expected, rel=1e-5, abs=0), (t, df)
-    assert rows_of(spark.range(1).select(two_sided_p_value(F.lit(None).cast("double"), F.col("id")))) == [(None,)]
+    assert rows_of(spark.range(1).select(two_sided_p_value("double(NULL)", "id"))) == [(None,)]
 
 
 @pytest.mark.parametrize("limit", [0, 1_000])

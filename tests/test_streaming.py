@@ -55,6 +55,14 @@ def test_a_restart_neither_loses_nor_recounts_reads(spark, tmp_path, output, tab
     assert file_states(output) == written
 
 
+def test_state_does_not_follow_a_shuffle_width_meant_for_records(spark, tmp_path, output, configure):
+    configure("spark.sql.shuffle.partitions", 5_000)
+    write_table(tmp_path / "in/early.parquet", "alignments", EARLY)
+    watch.watch_reads(spark, f"{tmp_path}/in", output)
+    assert len(list(Path(output, CHECKPOINTS).glob("*/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_batch_writes_only_the_rows_that_it_changed(spark, tmp_path, output):
     for name, records in (("early", EARLY), ("late", LATE)):
         write_table(tmp_path / f"in/{name}.parquet", "alignments", records)
