@@ -2,7 +2,7 @@
 
 Work is spread over the cluster in one of two ways. Normally the samples are: every fit is a distributed job.
 But a replicated grid is thousands of fits, and a matrix of one row per sample is often only megabytes, where
-such jobs would be all overhead. Below a checked size the matrix is broadcast and the fits are spread instead.
+such jobs would be all overhead. Below a checked size the fits are spread instead, and each runs inside a task.
 """
 
 from collections import defaultdict
@@ -12,7 +12,6 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +23,12 @@ from fraglens.models.logistic import design_matrix, optimal_weights, probabiliti
 from fraglens.models.scaling import FoldMoments, Scaling
 from fraglens.models.task_forest import bin_features, forest_probabilities
 from fraglens.operators.scoring import FOREST, LOGISTIC
-from fraglens.workspace import broadcast_limit, core_count, literal_table, materialize, run_together
+from fraglens.workspace import core_count, literal_table, materialize, run_together
 
+# The size up to which a task may hold the training samples of its fits. It needs about five times that in memory.
+TASK_LIMIT_SETTING = "spark.fraglens.maxTrainingBytesPerTask"
+DEFAULT_TASK_LIMIT = 128 << 20
 FITS_PER_PASS = 100
-TASKS_PER_CORE = 3
 
 _PREDICTION_SCHEMA = "sample_id string, label int, probability double, fit_no int"
 _CONFUSION_SCHEMA = "fit_no bigint, model_name string, tp bigint, fp bigint, fn bigint, tn bigint"
@@ -107,7 +108,8 @@ def cross_validate(cohort: Cohort, feature_sets: Sequence[tuple[int, ...]], scal
         grid += [(fit, set_no) for fit in fits]
 
     matrix_bytes = cohort.n_samples * (8 * len(cohort.features) + 4 * cohort.n_replicates + 4)
-    spread = _spread_fits if scalings and matrix_bytes <= broadcast_limit(spark) else _spread_samples
+    task_limit = int(spark.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_LIMIT)))
+    spread = _spread_fits if scalings and matrix_bytes <= task_limit else _spread_samples
     fit_numbers = {fit: number for number, fit in enumerate(scalings)}
     labels = [(fit_numbers[fit], set_no, fit.replicate_no, fit.fold_no) for fit, set_no in grid]
     described = literal_table(spark, labels, "fit_no bigint, set_no int, replicate_no int, fold_no int")
@@ -129,28 +131,21 @@ def _spread_samples(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
 
 
 def _spread_fits(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
-    """Broadcast a cohort of checked size and deal its folds out to tasks, each with the fits that hold it out."""
-    spark = cohort.rows.sparkSession
+    """Deal the folds out to tasks, each with the fits that hold it out, and shuffle the samples to those tasks."""
     by_fold = defaultdict(list)
     for fit_no, (fit, scaling) in enumerate(scalings.items()):
         by_fold[fit.replicate_no, fit.fold_no].append((fit_no, fit, scaling))
+    folds = list(by_fold.values())
+    n_tasks = min(len(folds), core_count(cohort.rows.sparkSession))
 
-    (batch,) = cohort.rows.select("label", "values", "folds").toArrow().combine_chunks().to_batches()
-    samples = spark.sparkContext.broadcast(tuple(Block.from_arrow(batch)))
-    n_tasks = min(len(by_fold), TASKS_PER_CORE * core_count(spark))
-    run = partial(_run_folds, samples, list(by_fold.values()))
-    confusions = materialize(spark.range(len(by_fold), numPartitions=n_tasks).mapInArrow(run, _CONFUSION_SCHEMA))
-    samples.unpersist()
-    return confusions
-
+    def run(key: tuple, samples: pa.Table) -> pa.Table:
+        (batch,) = samples.sort_by("sample_id").combine_chunks().to_batches()
+        block, own_folds = Block.from_arrow(batch), folds[key[0].as_py() :: n_tasks]
+        return pa.Table.from_pylist([confusion for fits in own_folds for confusion in _run_fold(block, fits)])
 
-def _run_folds(
-    samples: Broadcast, folds: list[list[tuple[int, Fit, Scaling]]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    block = Block(*samples.value)
-    for batch in batches:
-        for number in batch["id"].to_pylist():
-            yield pa.RecordBatch.from_pylist(list(_run_fold(block, folds[number])))
+    task_no = F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))).alias("task_no")
+    dealt = cohort.rows.select(task_no, "sample_id", "label", "values", "folds").repartitionById(n_tasks, "task_no")
+    return materialize(dealt.groupBy("task_no").applyInArrow(run, _CONFUSION_SCHEMA))
 
 
 def _run_fold(samples: Block, fits: list[tuple[int, Fit, Scaling]]) -> Iterator[dict]:

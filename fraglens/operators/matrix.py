@@ -3,35 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraglens.features import FeatureMatrix, feature_group
+from fraglens.features import (
+    INSERT_SIZE_FEATURES,
+    METHYLATION_FEATURES,
+    POSITION_FEATURES,
+    REGION_COUNTS,
+    FeatureMatrix,
+    feature_group,
+)
 from fraglens.functions.display import feature_title
 from fraglens.functions.labels import comparison_class
+from fraglens.functions.reads import is_fragment, third_of
 from fraglens.functions.scalars import without_noise
-from fraglens.operators.insert_sizes import size_counts, summarize_sizes
-from fraglens.operators.methylation import summarize_methylation
+from fraglens.operators.insert_sizes import summarize_sizes
+from fraglens.operators.methylation import CALL_TOTALS, call_totals, methylation_features, records_and_calls
 from fraglens.operators.motifs import TOP_MOTIFS, motif_counts, motif_matrix
-from fraglens.operators.positions import summarize_positions
+from fraglens.operators.positions import region_counts
 from fraglens.workspace import materialize_all
 
 
+def summarize_samples(alignments: DataFrame) -> DataFrame:
+    """The insert-size, methylation and position features of every sample with a fragment, from a single scan."""
+    counted = F.col("is_record") & is_fragment()
+    counts = (
+        records_and_calls(alignments)
+        .withColumn("insert_size", F.when(counted, F.col("tlen")))
+        .groupBy("sample_id", "insert_size")
+        .agg(F.count("insert_size").alias("n"), *call_totals(), *region_counts(F.when(counted, third_of(F.col("pos")))))
+    )
+    return (
+        summarize_sizes(counts, totals=[*CALL_TOTALS, *REGION_COUNTS])
+        .where(F.col("n_fragments") > 0)
+        .withColumn("total_fragments", F.col("n_fragments"))
+        .select("sample_id", *INSERT_SIZE_FEATURES, *methylation_features(), *POSITION_FEATURES)
+    )
+
+
 def matrix_from_reads(alignments: DataFrame, top_n: int = TOP_MOTIFS) -> FeatureMatrix:
     """The insert-size, methylation, motif and position features of every sample with a fragment.
 
-    The four scans run side by side and share only the narrow key columns: sequences are read once, by the
-    motif scan, and tags once, by the methylation scan.
+    Two scans run side by side and share only the narrow key columns: one reads the tags, the other the sequences.
     """
-    sizes, methylation, motifs, positions = materialize_all(
-        summarize_sizes(size_counts(alignments)),
-        summarize_methylation(alignments),
-        motif_counts(alignments),
-        summarize_positions(alignments),
-    )
-    return FeatureMatrix.side_by_side(
-        FeatureMatrix.from_columns(sizes),
-        FeatureMatrix.from_columns(methylation),
-        motif_matrix(motifs, sizes, top_n),
-        FeatureMatrix.from_columns(positions),
-    )
+    summary, counts = materialize_all(summarize_samples(alignments), motif_counts(alignments))
+    motifs = motif_matrix(counts, summary, top_n)
+    merged = FeatureMatrix.side_by_side(FeatureMatrix.from_columns(summary), motifs)
+    return merged.select([*INSERT_SIZE_FEATURES, *METHYLATION_FEATURES, *motifs.features, *POSITION_FEATURES])
 
 
 def annotated_cells(matrix: FeatureMatrix) -> DataFrame:

@@ -18,6 +18,7 @@ GENOME_CONVERSION_TAG = "XG:Z:"
 
 # The call letter of each cytosine context: upper case if methylated, lower case if not.
 CONTEXT_LETTERS = {"cpg": "Z", "chg": "X", "chh": "H"}
+CALL_TOTALS = ("n_reads", *(f"{part}_{context}" for context in CONTEXT_LETTERS for part in ("methylated", "total")))
 
 # Rates beyond these point to a degraded sample and to incomplete bisulfite conversion.
 MIN_CPG_RATE = 0.4
@@ -32,7 +33,7 @@ def call_strings(alignments: DataFrame) -> DataFrame:
     return tagged.where(F.col("tag").startswith(CALLS_TAG)).withColumn("calls", _calls_of_tag())
 
 
-def _records_and_calls(alignments: DataFrame) -> DataFrame:
+def records_and_calls(alignments: DataFrame) -> DataFrame:
     """`call_strings`, with `calls` null in extra rows such that each record has one row marked `is_record`.
 
     This lets one scan count both the calls and the records, with or without calls.
@@ -54,7 +55,7 @@ def _occurrences(letter: str, calls: str = "calls") -> Column:
     return F.octet_length(calls) - F.octet_length(F.replace(calls, F.lit(letter)))
 
 
-def _call_totals() -> list[Column]:
+def call_totals() -> list[Column]:
     """Aggregates `methylated_<context>`, `total_<context>` and `n_reads`, the number of call strings."""
     totals = [F.count("calls").alias("n_reads")]
     for context, letter in CONTEXT_LETTERS.items():
@@ -63,7 +64,8 @@ def _call_totals() -> list[Column]:
     return totals
 
 
-def _features() -> list[Column]:
+def methylation_features() -> list[Column]:
+    """The eight methylation features of a row of `call_totals`."""
     methylated = {context: F.col(f"methylated_{context}") for context in CONTEXT_LETTERS}
     totals = {context: F.col(f"total_{context}") for context in CONTEXT_LETTERS}
     return [
@@ -76,7 +78,7 @@ def _features() -> list[Column]:
 
 def summarize_methylation(alignments: DataFrame) -> DataFrame:
     """The eight methylation features of every sample, all 0 for one without calls. Works on a stream too."""
-    return _records_and_calls(alignments).groupBy("sample_id").agg(*_call_totals()).select("sample_id", *_features())
+    return records_and_calls(alignments).groupBy("sample_id").agg(*call_totals()).select("sample_id", *methylation_features())
 
 
 def methylation_by_strand(alignments: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def methylation_by_strand(alignments: DataFrame) -> DataFrame:
     }
     keys = ["sample_id", *conversions]
     calls = call_strings(alignments.withColumns(conversions))
-    return calls.groupBy(*keys).agg(*_call_totals()).select(*keys, *_features())
+    return calls.groupBy(*keys).agg(*call_totals()).select(*keys, *methylation_features())
 
 
 def flag_samples(summary: DataFrame, labels: DataFrame) -> DataFrame:
@@ -114,10 +116,10 @@ def window_profiles(alignments: DataFrame) -> DataFrame:
     keys = ["sample_id", "rname", "bin_no"]
     size = F.when(F.col("is_record") & (F.col("tlen") > 0), F.col("tlen"))
     counts = (
-        _records_and_calls(alignments.where(is_proper_pair()))
+        records_and_calls(alignments.where(is_proper_pair()))
         .withColumns({"bin_no": bin_of("pos"), "insert_size": size})
         .groupBy(*keys, "insert_size")
-        .agg(F.count("insert_size").alias("n"), *_call_totals())
+        .agg(F.count("insert_size").alias("n"), *call_totals())
     )
     return summarize_sizes(counts, keys, totals=["methylated_cpg", "total_cpg"]).select(
         *keys,

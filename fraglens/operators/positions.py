@@ -51,14 +51,15 @@ def strand_bin_counts(alignments: DataFrame, width: int = BIN_WIDTH) -> DataFram
     )
 
 
-def _region_counts(region: Column) -> list[Column]:
+def region_counts(region: Column) -> list[Column]:
+    """Aggregates the number of rows in each third. Rows with a null `region` count in none."""
     return [F.count_if(region == number).alias(name) for number, name in enumerate(REGION_COUNTS, start=1)]
 
 
 def summarize_positions(alignments: DataFrame, contig_length: int = CHR21_LENGTH) -> DataFrame:
     """Fragment starts per third of the chromosome for every sample, all 0 for one without fragments."""
     region = F.when(is_fragment(), third_of(F.col("pos"), contig_length))
-    return alignments.groupBy("sample_id").agg(*_region_counts(region), F.count(region).alias("total_fragments"))
+    return alignments.groupBy("sample_id").agg(*region_counts(region), F.count(region).alias("total_fragments"))
 
 
 def contig_region_counts(records: DataFrame, contig_lengths: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def contig_region_counts(records: DataFrame, contig_lengths: DataFrame) -> DataF
         join_dimension(fragments, contig_lengths, ["file_name", "rname"], "left")
         .groupBy("sample_id", "rname")
         .agg(
-            *_region_counts(F.when(length.isNotNull(), third_of(F.col("pos"), length))),
+            *region_counts(F.when(length.isNotNull(), third_of(F.col("pos"), length))),
             F.count_if(length.isNull()).alias("n_no_length"),
             F.count("*").alias("total_fragments"),
         )

@@ -35,9 +35,8 @@ def _samples(alignments: DataFrame) -> DataFrame:
 
 def publish_insert_sizes(alignments: DataFrame, output: str) -> DataFrame:
     """Publish each sample's list of fragment lengths, and return the lengths."""
-    sizes = insert_sizes.fragment_sizes(alignments)
-    stage_files.write_size_lists(sizes, output)
-    return sizes
+    stage_files.write_size_lists(insert_sizes.size_counts(alignments), output)
+    return insert_sizes.fragment_sizes(alignments)
 
 
 def publish_insert_summary(alignments: DataFrame, output: str, per_sample: bool = True) -> DataFrame:

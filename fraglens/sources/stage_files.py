@@ -5,7 +5,7 @@ A source is a folder of files named `<sample>_<kind>.txt`, a Parquet table of su
 In a folder, Spark passes over names that begin with `_` or `.`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.features import INSERT_SIZE_FEATURES, METHYLATION_FEATURES, POSITION_FEATURES
+from fraglens.functions.reads import bin_of
 from fraglens.functions.scalars import array_literal, evaluated_once, is_finite, without_suffix
-from fraglens.sources.sinks import cluster_by_sample, write_result
+from fraglens.operators.order_statistics import with_ranks
+from fraglens.sources.sinks import write_result
 from fraglens.sources.storage import is_committed, is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import read_as
 from fraglens.workspace import literal_table, shuffle_width
@@ -42,6 +44,8 @@ MOTIF_LINE = "%7d %s"
 BIN_COMMENT = "# Position bins (1Mb windows)"
 BIN_LINE = "%d %d"
 
+SIZES_PER_PART = 2_000_000
+
 _BLANKS = " \t\r"
 _UNSIGNED_NUMBER = r"\A[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
 
@@ -187,8 +191,10 @@ def summary_values(checked: DataFrame) -> DataFrame:
     )
 
 
-def _write(texts: DataFrame, output: str, kind: str) -> None:
-    write_result(cluster_by_sample(texts.select("sample_id", "text")), f"{output}/{kind}", "text", by="sample_id")
+def _write(rows: DataFrame, text: Column, output: str, kind: str, parts: Sequence[str] = ()) -> None:
+    """Write a file per sample, or per sample and part. Creating files is the cost, so all tasks get their share."""
+    dealt = rows.repartition(shuffle_width(rows.sparkSession), "sample_id", *parts).withColumn("text", text)
+    write_result(dealt.select("sample_id", "text"), f"{output}/{kind}", "text", by="sample_id")
 
 
 def _ordered_lines(order: Column | str, line: Column, condition: Column) -> Column:
@@ -196,9 +202,18 @@ def _ordered_lines(order: Column | str, line: Column, condition: Column) -> Colu
     return F.sort_array(F.collect_list(F.when(condition, F.struct(order, line.alias("line")))))["line"]
 
 
-def write_size_lists(sizes: DataFrame, output: str) -> None:
-    """One length per line. The list of a deep sample comes in several parts."""
-    _write(sizes.withColumn("text", F.col("insert_size").cast("string")), output, INSERT_SIZES)
+def write_size_lists(counts: DataFrame, output: str) -> None:
+    """One line per fragment with its length, equal lengths together. A deep sample's list comes in several parts.
+
+    Only the counts per length are shuffled. They are spelled out as lines by the task that writes them.
+    """
+    end, part = F.col("cumulative_n"), F.col("part")
+    start = end - F.col("n")
+    parts = F.explode(F.sequence(bin_of(start, SIZES_PER_PART), bin_of(end - 1, SIZES_PER_PART)))
+    n_lines = F.least(end, (part + 1) * SIZES_PER_PART) - F.greatest(start, part * SIZES_PER_PART)
+    text = F.array_join(F.array_repeat(F.col("insert_size").cast("string"), n_lines.cast("int")), "\n")
+    runs = with_ranks(counts, ["sample_id"], "insert_size").withColumn("part", parts)
+    _write(runs, text, output, INSERT_SIZES, ["part"])
 
 
 def write_motif_files(ranked_counts: DataFrame, samples: DataFrame, output: str) -> None:
@@ -208,7 +223,8 @@ def write_motif_files(ranked_counts: DataFrame, samples: DataFrame, output: str)
     for side, section_line in SECTION_LINES.items():
         parts += [F.lit(section_line), _ordered_lines("motif_rank", line, F.col("side") == side)]
     entries = ranked_counts.unionByName(samples.select("sample_id"), allowMissingColumns=True)
-    _write(entries.groupBy("sample_id").agg(F.concat_ws("\n", *parts).alias("text")), output, END_MOTIFS)
+    texts = entries.groupBy("sample_id").agg(F.concat_ws("\n", *parts).alias("text"))
+    _write(texts, F.col("text"), output, END_MOTIFS)
 
 
 def write_bin_files(counts: DataFrame, samples: DataFrame, output: str) -> None:
@@ -216,10 +232,10 @@ def write_bin_files(counts: DataFrame, samples: DataFrame, output: str) -> None:
     lines = _ordered_lines("bin_no", F.format_string(BIN_LINE, "bin_no", "n"), F.col("n").isNotNull())
     entries = counts.unionByName(samples.select("sample_id"), allowMissingColumns=True)
     texts = entries.groupBy("sample_id").agg(F.concat_ws("\n", F.lit(BIN_COMMENT), lines).alias("text"))
-    _write(texts, output, POSITION_BINS)
+    _write(texts, F.col("text"), output, POSITION_BINS)
 
 
 def write_summary_lines(table: DataFrame, summary: Summary, output: str) -> None:
     """One single-line file per sample. A null becomes an empty field."""
     fields = [F.expr(f"coalesce(string({name}), '')") for name in summary.features]
-    _write(table.withColumn("text", F.concat_ws(" ", "sample_id", *fields)), output, summary.kind)
+    _write(table, F.concat_ws(" ", "sample_id", *fields), output, summary.kind)

@@ -14,7 +14,7 @@ from fraglens.models import forest, logistic, task_forest, validation
 from fraglens.models.cohort import Cohort, Fit, labelled_samples, stratified_folds
 from fraglens.models.scaling import FoldMoments
 from fraglens.models.site_validation import validate_across_sites
-from fraglens.workspace import BROADCAST_LIMIT_SETTING, literal_table
+from fraglens.workspace import literal_table
 from tests.support import assert_same_rows, matrix, optimal_probabilities, planted_cohort, rows_of
 
 SIGNAL, STATUSES = planted_cohort(603, shifts=[0, 2, 0, 1])
@@ -130,7 +130,7 @@ def test_spreading_the_fits_and_spreading_the_samples_agree(cohort, configure):
         return {key: rows[["tp", "fp", "fn", "tn"]].to_numpy() for key, rows in groups}
 
     in_tasks = confusions()
-    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure(validation.TASK_LIMIT_SETTING, 0)
     distributed = confusions()
     assert in_tasks[0, "RF"].sum() == distributed[0, "RF"].sum() == len(LABELS)
     assert (in_tasks[0, "RF"] == in_tasks[1, "RF"]).all()
@@ -138,6 +138,15 @@ def test_spreading_the_fits_and_spreading_the_samples_agree(cohort, configure):
     assert np.abs((in_tasks[0, "RF"] - distributed[0, "RF"]).sum(axis=0)).max() <= 0.02 * len(LABELS)
 
 
+def test_spread_fits_do_not_depend_on_the_number_of_cores(cohort, monkeypatch):
+    results = []
+    for n_cores in (2, 100):
+        monkeypatch.setattr(validation, "core_count", lambda _spark, n_cores=n_cores: n_cores)
+        results.append(rows_of(validation.cross_validate(cohort, [(0, 3), (2,)])))
+    assert len(results[0]) == 2 * 2 * 5
+    assert results[0] == results[1]
+
+
 def task_forest_probabilities(values: np.ndarray, labels: np.ndarray, n_training: int, seed: int = 1) -> np.ndarray:
     bins = task_forest.bin_features(values, np.arange(len(values)) < n_training)
     return task_forest.forest_probabilities(bins[:, :n_training], labels[:n_training], bins[:, n_training:], seed)

@@ -60,6 +60,15 @@ def test_published_files_read_back_as_what_was_written(spark, extracted):
     assert_same_rows(stage_files.parse_bin_files(bin_files), positions.bin_counts(reads))
 
 
+def test_the_list_of_a_deep_sample_is_written_in_parts_even_if_one_length_fills_them(spark, output, monkeypatch):
+    monkeypatch.setattr(stage_files, "SIZES_PER_PART", 10)
+    sizes = [5] * 10 + [7] + [150] * 95 + [170] * 4
+    extraction.publish_insert_sizes(alignments(spark, [record(tlen=size) for size in sizes]), output)
+    folder = Path(output, "insert_sizes/sample_id=S")
+    assert sorted(map(int, published_text(folder).splitlines())) == sizes
+    assert len(list(folder.glob("part-*"))) > 3
+
+
 def test_an_extraction_without_samples_reads_back_empty(spark, output):
     extraction.publish_position_bins(alignments(spark, []), output)
     assert rows_of(stage_files.read_files(spark, output, stage_files.POSITION_BINS)) == []
