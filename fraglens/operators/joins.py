@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraglens.workspace import broadcast_limit, shuffle_width
 
-MAX_LISTED_SAMPLES = 10_000
+MAX_LISTED_KEYS = 10_000
 SALTS = 32
 GRID_BLOCKS = 16
 
@@ -31,18 +31,19 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def short_list(samples: DataFrame) -> list[str] | None:
-    """The distinct sample ids if they are few enough to become a scan filter, else None."""
-    listed = samples.select("sample_id").distinct().take(MAX_LISTED_SAMPLES + 1)
-    return [row.sample_id for row in listed] if len(listed) <= MAX_LISTED_SAMPLES else None
+def short_list(keys: DataFrame) -> list[Row] | None:
+    """The distinct rows of `keys` if they are few enough to become a scan filter, else None."""
+    listed = keys.distinct().take(MAX_LISTED_KEYS + 1)
+    return listed if len(listed) <= MAX_LISTED_KEYS else None
 
 
 def restrict_to_samples(rows: DataFrame, samples: DataFrame) -> DataFrame:
     """Keep the rows of the given samples: by a filter that reaches the scan if they are few, else by a join."""
-    listed = short_list(samples)
+    wanted = samples.select("sample_id")
+    listed = short_list(wanted)
     if listed is not None:
-        return rows.where(F.col("sample_id").isin(listed))
-    return join_dimension(rows, samples.select("sample_id").distinct(), ["sample_id"]).select(*rows.columns)
+        return rows.where(F.col("sample_id").isin([row.sample_id for row in listed]))
+    return join_dimension(rows, wanted.distinct(), ["sample_id"]).select(*rows.columns)
 
 
 def dense_grid(samples: DataFrame, cells: DataFrame, cell_keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,10 @@ from fraglens.workspace import materialize_all
 
 
 def summarize_samples(alignments: DataFrame) -> DataFrame:
-    """The insert-size, methylation and position features of every sample with a fragment, from a single scan."""
+    """The insert-size, methylation and position features of every sample, from a single scan.
+
+    A sample without fragments has null size statistics.
+    """
     counted = F.col("is_record") & is_fragment()
     counts = (
         records_and_calls(alignments)
@@ -33,7 +36,6 @@ def summarize_samples(alignments: DataFrame) -> DataFrame:
     )
     return (
         summarize_sizes(counts, totals=[*CALL_TOTALS, *REGION_COUNTS])
-        .where(F.col("n_fragments") > 0)
         .withColumn("total_fragments", F.col("n_fragments"))
         .select("sample_id", *INSERT_SIZE_FEATURES, *methylation_features(), *POSITION_FEATURES)
     )
@@ -46,7 +48,7 @@ def matrix_from_reads(alignments: DataFrame, top_n: int = TOP_MOTIFS) -> Feature
     """
     summary, counts = materialize_all(summarize_samples(alignments), motif_counts(alignments))
     motifs = motif_matrix(counts, summary, top_n)
-    merged = FeatureMatrix.side_by_side(FeatureMatrix.from_columns(summary), motifs)
+    merged = FeatureMatrix.side_by_side(FeatureMatrix.from_columns(summary.where("n_fragments > 0")), motifs)
     return merged.select([*INSERT_SIZE_FEATURES, *METHYLATION_FEATURES, *motifs.features, *POSITION_FEATURES])
 
 

@@ -78,7 +78,8 @@ def methylation_features() -> list[Column]:
 
 def summarize_methylation(alignments: DataFrame) -> DataFrame:
     """The eight methylation features of every sample, all 0 for one without calls. Works on a stream too."""
-    return records_and_calls(alignments).groupBy("sample_id").agg(*call_totals()).select("sample_id", *methylation_features())
+    totals = records_and_calls(alignments).groupBy("sample_id").agg(*call_totals())
+    return totals.select("sample_id", *methylation_features())
 
 
 def methylation_by_strand(alignments: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def assemble_matrix(spark: SparkSession, source: str, sheet: str, output: str) -
 
 def audit_sample_set(spark: SparkSession, source: str, sheet: str, output: str) -> DataFrame:
     """Publish which samples a merge would lose or leave unlabelled, and why. Returns the audit table."""
-    files = stage_files.list_files(spark, source, REQUIRED_FILES.values())
+    files = stage_files.read_files(spark, source, *REQUIRED_FILES.values())
     audit = audit_samples(files, read_labels(spark, sheet), REQUIRED_FILES)
     audit = publish_table(audit, f"{output}/{layout.SAMPLE_AUDIT}")
     for verdict, n_samples in sorted(audit.groupBy("verdict").count().collect()):

@@ -1,12 +1,13 @@
 """Extracting the four feature families from an alignment table, and publishing their stage files."""
 
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraglens.features import FeatureMatrix
 from fraglens.operators import insert_sizes, methylation, motifs, positions
-from fraglens.operators.matrix import matrix_from_reads
+from fraglens.operators.matrix import matrix_from_reads, summarize_samples
 from fraglens.plans import layout
 from fraglens.plans.ingest import read_labels
 from fraglens.sources import stage_files
@@ -14,7 +15,7 @@ from fraglens.sources.alignments import read_alignments
 from fraglens.sources.matrix import publish_matrix
 from fraglens.sources.sinks import write_csv
 from fraglens.sources.stage_files import Summary
-from fraglens.workspace import materialize, run_together
+from fraglens.workspace import materialize, materialize_all, run_together
 
 
 def write_cohort_summary(table: DataFrame, summary: Summary, output: str) -> None:
@@ -69,23 +70,43 @@ def publish_end_motifs(alignments: DataFrame, output: str) -> DataFrame:
     return counts
 
 
-def _publish_motif_features(alignments: DataFrame, output: str) -> FeatureMatrix:
-    matrix = motifs.motif_matrix(publish_end_motifs(alignments, output), _samples(alignments))
-    return publish_matrix(matrix, f"{output}/{layout.MOTIF_FEATURES}")
+def _publish_all_families(alignments: DataFrame, output: str) -> None:
+    """What the publishers of the single families write, from shared scans, and the motif features."""
+    summary, motif_counts = materialize_all(summarize_samples(alignments), motifs.motif_counts(alignments))
+    tables = dict.fromkeys(stage_files.SUMMARIES, summary)
+    tables[stage_files.INSERT_SUMMARY] = summary.where("n_fragments > 0")
+    run_together(
+        alignments.sparkSession,
+        lambda: publish_matrix(motifs.motif_matrix(motif_counts, summary), f"{output}/{layout.MOTIF_FEATURES}"),
+        lambda: stage_files.write_motif_files(motifs.with_file_order(motif_counts), summary, output),
+        lambda: stage_files.write_size_lists(insert_sizes.size_counts(alignments), output),
+        lambda: stage_files.write_bin_files(positions.bin_counts(alignments), summary, output),
+        *(
+            partial(write, table, family, output)
+            for write in (stage_files.write_summary_lines, write_cohort_summary)
+            for family, table in tables.items()
+        ),
+    )
+
 
+FAMILY_PUBLISHERS = {
+    "all": [_publish_all_families],
+    "insert-sizes": [publish_insert_sizes, publish_insert_summary],
+    "end-motifs": [publish_end_motifs],
+    "methylation": [publish_methylation],
+    "positions": [publish_position_bins, publish_position_summary],
+}
 
-def extract_features(spark: SparkSession, alignments: str, output: str) -> None:
-    """Publish all per-sample stage files of an alignment table, the three cohort summaries and the motif features."""
+
+def extract_features(
+    spark: SparkSession,
+    alignments: str,
+    output: str,
+    family: Literal["all", "insert-sizes", "end-motifs", "methylation", "positions"] = "all",
+) -> None:
+    """Publish the per-sample stage files and cohort summaries of an alignment table, for all families or one."""
     records = read_alignments(spark, alignments)
-    stages = (
-        _publish_motif_features,
-        publish_insert_sizes,
-        publish_insert_summary,
-        publish_methylation,
-        publish_position_bins,
-        publish_position_summary,
-    )
-    run_together(spark, *(partial(publish, records, output) for publish in stages))
+    run_together(spark, *(partial(publish, records, output) for publish in FAMILY_PUBLISHERS[family]))
 
 
 def build_feature_matrix(spark: SparkSession, alignments: str, sheet: str, output: str) -> FeatureMatrix:

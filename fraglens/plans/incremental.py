@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraglens.operators import insert_sizes, methylation, motifs, positions
+from fraglens.operators import motifs, positions
 from fraglens.operators.joins import restrict_to_samples
+from fraglens.operators.matrix import summarize_samples
 from fraglens.plans import layout
 from fraglens.sources import sam
 from fraglens.sources.alignments import read_alignments, replace_samples
@@ -20,10 +21,8 @@ from fraglens.sources.versioned import KeyedTable
 from fraglens.workspace import materialize, new_folder, run_together
 
 RESULT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "insert_size": lambda records: insert_sizes.summarize_sizes(insert_sizes.size_counts(records)),
-    "methylation": methylation.summarize_methylation,
+    "summary": summarize_samples,
     "motif_counts": motifs.motif_counts,
-    "positions": positions.summarize_positions,
     "position_bins": positions.bin_counts,
 }
 
@@ -75,10 +74,13 @@ class ResultStore:
     def overview(self) -> DataFrame:
         """One row per stored sample with its record count, its summary features and its number of distinct motifs."""
         n_motifs = self._all_runs("motif_counts").groupBy(*_RESULT_KEYS).agg(F.count("*").alias("n_motifs"))
-        overview = self.ledger.read()
-        for table in (*map(self._all_runs, ("insert_size", "methylation", "positions")), n_motifs):
-            overview = overview.join(table, _RESULT_KEYS, "left")
-        return overview.fillna(0, ["n_fragments", "n_motifs"]).drop("run_id", "fingerprint")
+        return (
+            self.ledger.read()
+            .join(self._all_runs("summary"), _RESULT_KEYS)
+            .join(n_motifs, _RESULT_KEYS, "left")
+            .fillna(0, "n_motifs")
+            .drop("run_id", "fingerprint")
+        )
 
     def _compare(self, records: DataFrame) -> DataFrame:
         # A sum of record hashes ignores the order of records but not their repeats.

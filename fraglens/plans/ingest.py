@@ -19,7 +19,7 @@ def ingest_sam(spark: SparkSession, source: str, output: str) -> DataFrame:
     lines = sam.read_sam_lines(spark, source)
     records = sam.accepted_records(lines)
     if is_parquet(source):
-        records = gather_samples(records)
+        records = gather_samples(records, "line_no")
     table, _ = run_together(
         spark,
         lambda: publish_alignments(records, f"{output}/{layout.ALIGNMENTS}", "line_no"),

@@ -42,7 +42,7 @@ def publish_classification(classification: DataFrame, output: str) -> DataFrame:
     run_together(
         table.sparkSession,
         lambda: _write_classification(table, output),
-        lambda: write_result(texts, f"{output}/{layout.CLASSIFICATION_REPORT}", "text", by="study_id"),
+        lambda: write_result(texts, f"{output}/{layout.CLASSIFICATION_REPORT}", "text", by=["study_id"]),
     )
     return table
 

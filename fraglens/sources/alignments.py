@@ -2,15 +2,16 @@
 
 Deep samples each have a folder of their own. Thousands of shallow ones would make as many tiny files, so the
 first records of every delivered file go to one shared folder instead. Its files are sorted by sample, and their
-statistics let a reader skip the other samples.
+statistics let a reader skip the other samples. Within a folder, records are divided by the stretch of their file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraglens.functions.reads import bin_of
 from fraglens.sources.sinks import write_result
 from fraglens.sources.tables import SCHEMAS
 
@@ -18,13 +19,15 @@ FOLDER = "sample_folder"
 SHARED_FOLDER = "shared"
 OWN_FOLDER_PREFIX = "of-"
 SHARED_RECORDS_PER_FILE = 10_000
+STRETCH = "stretch"
+RECORDS_PER_STRETCH = 10_000_000
 
 
 def read_alignments(
     spark: SparkSession,
     path: str,
     schema: StructType | str = SCHEMAS["alignments"],
-    samples: Sequence[str] | None = None,
+    samples: Collection[str] | None = None,
 ) -> DataFrame:
     """Read an alignment table of any layout, or only its `samples`, leaving other samples' folders unopened."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -36,9 +39,14 @@ def read_alignments(
     return records.select(*schema.names)
 
 
-def gather_samples(records: DataFrame) -> DataFrame:
-    """Bring scattered records together by sample before a write. Spark splits the samples that are too large."""
-    return records.hint("rebalance", "sample_id")
+def stretch_of(place: str) -> Column:
+    """The partition that holds the records with this line or record number."""
+    return bin_of(place, RECORDS_PER_STRETCH).alias(STRETCH)
+
+
+def gather_samples(records: DataFrame, place: str) -> DataFrame:
+    """Bring scattered records together by sample and stretch before a write. Spark splits what is too large."""
+    return records.select("*", stretch_of(place)).hint("rebalance", "sample_id", STRETCH).drop(STRETCH)
 
 
 def publish_alignments(records: DataFrame, path: str, place: str) -> DataFrame:
@@ -46,13 +54,13 @@ def publish_alignments(records: DataFrame, path: str, place: str) -> DataFrame:
 
     There is no shuffle here. Records that no longer come file by file should pass `gather_samples` first.
     """
-    write_result(_in_folders(records, place), path, "parquet", by=FOLDER)
+    write_result(_in_folders(records, place), path, "parquet", by=[FOLDER, STRETCH])
     return read_alignments(records.sparkSession, path, records.schema)
 
 
 def append_alignments(records: DataFrame, path: str, place: str) -> None:
     """Add `records` to a table, in the layout of `publish_alignments`."""
-    _in_folders(records, place).write.mode("append").partitionBy(FOLDER).parquet(path)
+    _in_folders(records, place).write.mode("append").partitionBy(FOLDER, STRETCH).parquet(path)
 
 
 def replace_samples(records: DataFrame, path: str) -> None:
@@ -60,8 +68,8 @@ def replace_samples(records: DataFrame, path: str) -> None:
 
     That takes a table without a shared folder, so only this function may write to it.
     """
-    placed = gather_samples(records).withColumn(FOLDER, _own_folder())
-    write_result(placed, path, "parquet", by=FOLDER, partitionOverwriteMode="dynamic")
+    placed = records.hint("rebalance", "sample_id").withColumn(FOLDER, _own_folder())
+    write_result(placed, path, "parquet", by=[FOLDER], partitionOverwriteMode="dynamic")
 
 
 def _own_folder() -> Column:
@@ -70,4 +78,5 @@ def _own_folder() -> Column:
 
 def _in_folders(records: DataFrame, place: str) -> DataFrame:
     folder = F.when(F.col(place) > SHARED_RECORDS_PER_FILE, _own_folder()).otherwise(SHARED_FOLDER)
-    return records.withColumn(FOLDER, folder).sortWithinPartitions(FOLDER, "sample_id", place)
+    placed = records.select("*", folder.alias(FOLDER), stretch_of(place))
+    return placed.sortWithinPartitions(FOLDER, STRETCH, "sample_id", place)

@@ -15,7 +15,6 @@ from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from urllib.parse import urlsplit
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -138,30 +138,3 @@ def _terminated(text: bytes) -> str:
     if not text.endswith(b"\0"):
         raise ValueError("name is not terminated")
     return text[:-1].decode()
-
-
-def _decode_tags(record: bytes, at: int) -> list[str]:
-    tags = []
-    while at < len(record):
-        name, kind = record[at : at + 2].decode(), chr(record[at + 2])
-        at += 3
-        if kind in "ZH":
-            end = record.index(0, at)
-            value, at = record[at:end].decode(), end + 1
-        elif kind == "A":
-            value, at = chr(record[at]), at + 1
-        elif kind == "B":
-            element, (count,) = chr(record[at]), struct.unpack_from("<I", record, at + 1)
-            numbers, at = _decode_numbers(record, at + 5, element, count)
-            value = ",".join([element, *numbers])
-        else:
-            (value,), at = _decode_numbers(record, at, kind, 1)
-            kind = "f" if kind == "f" else "i"
-        tags.append(f"{name}:{kind}:{value}")
-    return tags
-
-
-def _decode_numbers(record: bytes, at: int, kind: str, count: int) -> tuple[list[str], int]:
-    layout = f"<{count}{NUMBER_FORMATS[kind]}"
-    style = "g" if kind == "f" else "d"
-    return [format(number, style) for number in struct.unpack_from(layout, record, at)], at + struct.calcsize(layout)

@@ -1,5 +1,7 @@
 """Writers. Each result is a folder of part files that Spark commits as a whole, and a rerun replaces it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fraglens.sources.storage import is_replaceable
@@ -9,15 +11,15 @@ from fraglens.workspace import materialize
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def write_result(rows: DataFrame, path: str, file_format: str, by: str | None = None, **options: object) -> None:
-    """Write `rows` in place of an earlier result, in one folder per value of `by`, and mark them as complete.
+def write_result(rows: DataFrame, path: str, file_format: str, by: Sequence[str] = (), **options: object) -> None:
+    """Write `rows` in place of an earlier result, partitioned `by` some columns, and mark them as complete.
 
     Raises FileExistsError rather than replace anything that Spark didn't write, such as archived stage files.
     """
     if not is_replaceable(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds files that no job wrote there; choose another output folder")
     settings = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    rows.write.save(path, file_format, "overwrite", by, **(settings | options))
+    rows.write.save(path, file_format, "overwrite", list(by) or None, **(settings | options))
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,8 +5,9 @@ A source is a folder of files named `<sample>_<kind>.txt`, a Parquet table of su
 In a folder, Spark passes over names that begin with `_` or `.`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,23 +55,35 @@ def name_ending(kind: str) -> str:
     return f"_{kind}.txt"
 
 
-def read_files(spark: SparkSession, source: str, kind: str) -> DataFrame:
-    """`sample_id` and whole `text` of each file of one kind, empty files included."""
-    return _read(spark, source, kind, whole=True)
+def read_files(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
+    """`sample_id`, whole `text` and `kind` of each file of the given kinds, empty files included."""
+    return _read(spark, source, kinds, whole=True)
 
 
-def read_lines(spark: SparkSession, source: str, kind: str) -> DataFrame:
-    """`sample_id` and `text` of each line of the files of one kind. Large files are read in parallel splits."""
-    return _read(spark, source, kind, whole=False)
+def read_lines(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
+    """Like `read_files`, with a row for each line. Large files are read in parallel splits."""
+    return _read(spark, source, kinds, whole=False)
 
 
-def _read(spark: SparkSession, source: str, kind: str, whole: bool) -> DataFrame:
-    ending = name_ending(kind)
+def _read(spark: SparkSession, source: str, kinds: Sequence[str], whole: bool) -> DataFrame:
     if is_parquet(source):
-        text = F.col("file_text") if whole else F.explode(F.split("file_text", "\n"))
-        files = read_as(spark, source, "stage_files").where(F.col("file_name").endswith(ending))
-        return files.select(without_suffix(F.col("file_name"), ending).alias("sample_id"), text.alias("text"))
+        return _read_table(spark, source, kinds, whole)
+    by_kind = [_read_folder(spark, source, kind, whole).withColumn("kind", F.lit(kind)) for kind in kinds]
+    return reduce(DataFrame.unionByName, by_kind)
+
+
+def _read_table(spark: SparkSession, source: str, kinds: Sequence[str], whole: bool) -> DataFrame:
+    name = F.col("file_name")
+    is_of = {kind: name.endswith(name_ending(kind)) for kind in kinds}
+    sample_id = F.coalesce(*(F.when(is_of[kind], without_suffix(name, name_ending(kind))) for kind in kinds))
+    own_kind = F.coalesce(*(F.when(is_of[kind], kind) for kind in kinds))
+    text = F.col("file_text") if whole else F.explode(F.split("file_text", "\n"))
+    files = read_as(spark, source, "stage_files").where(reduce(or_, is_of.values()))
+    return files.withColumns({"sample_id": sample_id, "kind": own_kind}).select("sample_id", text.alias("text"), "kind")
+
 
+def _read_folder(spark: SparkSession, source: str, kind: str, whole: bool) -> DataFrame:
+    ending = name_ending(kind)
     published = source if source.rstrip("/").endswith(f"/{kind}") else f"{source}/{kind}"
     if is_committed(spark, published):
         parts = spark.read.schema("text string, sample_id string").text(published, wholetext=whole, lineSep="\n")
@@ -87,12 +100,6 @@ def _read(spark: SparkSession, source: str, kind: str, whole: bool) -> DataFrame
     return files.select(without_suffix(F.col("file_name"), ending).alias("sample_id"), "text")
 
 
-def list_files(spark: SparkSession, source: str, kinds: Iterable[str]) -> DataFrame:
-    """`sample_id` and `kind` of every file of the given kinds."""
-    listings = [read_files(spark, source, kind).select("sample_id", F.lit(kind).alias("kind")) for kind in kinds]
-    return reduce(DataFrame.unionByName, listings)
-
-
 def parse_size_lists(lines: DataFrame) -> DataFrame:
     """Counts per sample and `insert_size`: `n` fragments, and under a null size `n_skipped` unreadable lines."""
     # A list repeats a few hundred different lines, so they are counted first and parsed once.
@@ -152,28 +159,31 @@ def parse_motif_files(files: DataFrame) -> DataFrame:
     )
 
 
-def check_summary_files(files: DataFrame, summary: Summary) -> DataFrame:
-    """Add each file's `fields` as text, an empty one meaning 0, and the `problem` that makes it invalid, if any."""
+def read_summary_files(spark: SparkSession, source: str, summaries: Sequence[Summary] = SUMMARIES) -> DataFrame:
+    """The one-line files of the given families in one table.
+
+    Each has its `fields` as text, an empty one meaning 0, and the `problem` that makes it invalid, if any.
+    """
+
+    def of_own_family(value: Callable[[Summary], str | int]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == summary.kind, value(summary)) for summary in summaries))
+
     tokens, fields = F.col("tokens"), F.col("fields")
     numeric = F.forall(fields, lambda field: field.rlike(_UNSIGNED_NUMBER) & is_finite(field.try_cast("double")))
     problem = (
-        F.when(F.size(fields) != len(summary.features), "wrong_field_count")
+        F.when(F.size(fields) != of_own_family(lambda summary: len(summary.features)), "wrong_field_count")
         .when(tokens[0] != F.col("sample_id"), "wrong_sample_id")
         .when(~numeric, "bad_number")
     )
     return (
-        files.withColumn("tokens", evaluated_once(F.split(F.rtrim("text", F.lit("\r\n")), " ")))
+        read_files(spark, source, *(summary.kind for summary in summaries))
+        .withColumn("tokens", evaluated_once(F.split(F.rtrim("text", F.lit("\r\n")), " ")))
         .withColumn("fields", F.expr("transform(slice(tokens, 2, size(tokens)), field -> if(field = '', '0', field))"))
-        .select("sample_id", F.lit(summary.name).alias("summary"), "text", "fields", problem.alias("problem"))
+        .withColumn("summary", of_own_family(lambda summary: summary.name))
+        .select("sample_id", "summary", "text", "fields", problem.alias("problem"))
     )
 
 
-def read_summary_files(spark: SparkSession, source: str, summaries: Iterable[Summary] = SUMMARIES) -> DataFrame:
-    """The checked one-line files of the given families in one table."""
-    checked = [check_summary_files(read_files(spark, source, summary.kind), summary) for summary in summaries]
-    return reduce(DataFrame.unionByName, checked)
-
-
 def summary_table(checked: DataFrame, summary: Summary, data_type: str = "double") -> DataFrame:
     """The valid files of one family, with a column per feature."""
     columns = [f"try_cast(get(fields, {no}) AS {data_type}) AS {name}" for no, name in enumerate(summary.features)]
@@ -194,7 +204,7 @@ def summary_values(checked: DataFrame) -> DataFrame:
 def _write(rows: DataFrame, text: Column, output: str, kind: str, parts: Sequence[str] = ()) -> None:
     """Write a file per sample, or per sample and part. Creating files is the cost, so all tasks get their share."""
     dealt = rows.repartition(shuffle_width(rows.sparkSession), "sample_id", *parts).withColumn("text", text)
-    write_result(dealt.select("sample_id", "text"), f"{output}/{kind}", "text", by="sample_id")
+    write_result(dealt.select("sample_id", "text"), f"{output}/{kind}", "text", by=["sample_id"])
 
 
 def _ordered_lines(order: Column | str, line: Column, condition: Column) -> Column:

@@ -1,7 +1,7 @@
 """Loading alignments as they arrive, either as whole files or as numbered lines of text.
 
 A record is stored once, however late it comes again. Remembering every record in stream state would grow without
-bound, so each batch is checked against the stored records of its own samples instead. That also makes a batch
+bound, so each batch is checked against the partitions of the table that it falls into. That also makes a batch
 that is repeated after a crash add only what is still missing.
 """
 
@@ -16,7 +16,7 @@ from fraglens.functions.reads import is_fragment
 from fraglens.operators.joins import short_list
 from fraglens.plans import layout
 from fraglens.sources import bam, sam
-from fraglens.sources.alignments import append_alignments, gather_samples, read_alignments
+from fraglens.sources.alignments import STRETCH, append_alignments, gather_samples, read_alignments, stretch_of
 from fraglens.sources.storage import literal_path, make_folder
 from fraglens.streaming.arrivals import arriving_paths
 from fraglens.streaming.runner import run_stream
@@ -44,16 +44,25 @@ class _Loader:
         make_folder(spark, self.records_path)
         make_folder(spark, self.set_aside_path)
 
-    def append(self, files: DataFrame, records: DataFrame, rejections: DataFrame) -> None:
-        """`files` is any table that is cheap to read and has the `file_name` of all the records."""
-        writers = partial(self._append_records, files, records), partial(self._append_rejections, rejections)
+    def append(self, origins: DataFrame, records: DataFrame, rejections: DataFrame) -> None:
+        """`origins` is cheap to read and has the `file_name` of all the records, and their place if it is known."""
+        writers = partial(self._append_records, origins, records), partial(self._append_rejections, rejections)
         run_together(records.sparkSession, *writers)
 
-    def _append_records(self, files: DataFrame, records: DataFrame) -> None:
-        samples = short_list(files.select(sam.sample_of_file(self.ending).alias("sample_id")))
-        stored = read_alignments(records.sparkSession, self.records_path, records.schema, samples)
-        missing = records.join(stored, ["file_name", self.place], "left_anti")
-        append_alignments(gather_samples(missing), self.records_path, self.place)
+    def _append_records(self, origins: DataFrame, records: DataFrame) -> None:
+        missing = records.join(self._stored_near(origins), ["file_name", self.place], "left_anti")
+        append_alignments(gather_samples(missing, self.place), self.records_path, self.place)
+
+    def _stored_near(self, origins: DataFrame) -> DataFrame:
+        """The keys of the stored records in the partitions that `origins` fall into."""
+        schema = f"sample_id string, file_name string, {self.place} bigint, {STRETCH} bigint"
+        sample = sam.sample_of_file(self.ending).alias("sample_id")
+        stretch = [stretch_of(self.place)] if self.place in origins.columns else []
+        touched = short_list(origins.select(sample, *stretch))
+        if touched is None:
+            return read_alignments(origins.sparkSession, self.records_path, schema)
+        stored = read_alignments(origins.sparkSession, self.records_path, schema, {row.sample_id for row in touched})
+        return stored.where(F.col(STRETCH).isin({row[STRETCH] for row in touched})) if stretch else stored
 
     def _append_rejections(self, rejections: DataFrame) -> None:
         keys = [name for name in ("file_name", self.place) if name in rejections.columns]

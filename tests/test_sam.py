@@ -7,7 +7,7 @@ from fraglens.plans import layout
 from fraglens.plans.ingest import ingest_sam, validate_sam
 from fraglens.sources import alignments
 from fraglens.sources.alignments import read_alignments
-from tests.support import rows_of, sam_line, write_files
+from tests.support import file_states, rows_of, sam_line, write_files
 
 # The damaged lines are made up for these tests.
 LINES = [
@@ -68,7 +68,7 @@ def test_reading_a_sample_opens_no_other_samples_folder(spark, tmp_path, output,
 
     table = Path(output, layout.ALIGNMENTS)
     assert {folder.name.partition("=")[2] for folder in table.glob("*=*")} == {"of-007", "of-other", "shared"}
-    for part in table.glob("*=of-other/part-*"):
+    for part in file_states(table / "sample_folder=of-other"):
         part.write_bytes(b"unreadable")
     chosen = read_alignments(spark, str(table), samples=["007", "shallow"])
     assert rows_of(chosen.groupBy("sample_id").agg(F.count("seq"))) == [("007", 5), ("shallow", 2)]

@@ -51,7 +51,7 @@ def test_lookup_tables_are_measured_by_their_content(spark):
 
 @pytest.mark.parametrize("limit", [1, 10])
 def test_restricting_to_samples_by_filter_or_by_join(skewed, lookup, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_LISTED_SAMPLES", limit)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", limit)
     assert_same_rows(joins.restrict_to_samples(skewed, lookup), skewed.where("sample_id IN ('hot', '1')"))
 
 

@@ -10,7 +10,16 @@ from fraglens.operators.matrix import matrix_from_reads
 from fraglens.plans import assembly, extraction, layout
 from fraglens.sources import stage_files
 from fraglens.sources.tables import table_path
-from tests.support import alignments, assert_same_rows, published_text, record, rows_of, write_files, write_table
+from tests.support import (
+    alignments,
+    assert_same_rows,
+    file_states,
+    published_text,
+    record,
+    rows_of,
+    write_files,
+    write_table,
+)
 
 RECORDS = [
     *(record(pos=5_000_000 + size, tlen=size, seq="ACGTT", tags=["XM:Z:Zzzz"]) for size in (100, 110, 130)),
@@ -60,6 +69,17 @@ def test_published_files_read_back_as_what_was_written(spark, extracted):
     assert_same_rows(stage_files.parse_bin_files(bin_files), positions.bin_counts(reads))
 
 
+def test_families_extracted_one_by_one_give_the_same_files(spark, extracted, tmp_path, output):
+    def contents(folder: str) -> set[tuple]:
+        parts = (part for part in file_states(folder) if part.parent.name != layout.MOTIF_FEATURES)
+        return {(part.parent.relative_to(folder), line) for part in parts for line in part.read_text().splitlines()}
+
+    reads = write_table(tmp_path / "reads.parquet", "alignments", RECORDS)
+    for family in ("insert-sizes", "end-motifs", "methylation", "positions"):
+        extraction.extract_features(spark, reads, output, family)
+    assert contents(output) == contents(extracted)
+
+
 def test_the_list_of_a_deep_sample_is_written_in_parts_even_if_one_length_fills_them(spark, output, monkeypatch):
     monkeypatch.setattr(stage_files, "SIZES_PER_PART", 10)
     sizes = [5] * 10 + [7] + [150] * 95 + [170] * 4

@@ -96,6 +96,19 @@ def test_a_line_is_stored_once_however_often_it_comes(spark, tmp_path, output):
     assert rows_of(watch.watch_lines(spark, f"{tmp_path}/in", output)) == [("A.sam", "A", 2, 1, 2, 300)]
 
 
+def test_a_batch_of_lines_is_not_checked_against_the_far_parts_of_a_deep_file(spark, tmp_path, output):
+    write_table(tmp_path / "in/1.parquet", "sam_lines", [("A.sam", 20_000, sam_line())])
+    watch.watch_lines(spark, f"{tmp_path}/in", output)
+    (early_part,) = file_states(f"{output}/{layout.ALIGNMENTS}")
+    content = early_part.read_bytes()
+
+    early_part.write_bytes(b"unreadable")
+    write_table(tmp_path / "in/2.parquet", "sam_lines", [("A.sam", 90_000_000, sam_line())])
+    watch.watch_lines(spark, f"{tmp_path}/in", output)
+    early_part.write_bytes(content)
+    assert rows_of(watch.watch_lines(spark, f"{tmp_path}/in", output), "n_records") == [(2,)]
+
+
 @pytest.mark.parametrize(("file_format", "set_aside"), [("sam", layout.QUARANTINE), ("bam", layout.DAMAGED_FILES)])
 def test_only_new_alignment_files_are_loaded(spark, tmp_path, output, file_format, set_aside):
     def run(files: dict) -> list[tuple]:
