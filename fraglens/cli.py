@@ -75,9 +75,17 @@ def build_parser() -> argparse.ArgumentParser:
         _session, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)
+        command.add_argument("--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text} is not KEY=VALUE")
+    return key, value
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
@@ -98,9 +106,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result if it has any."""
     options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+    command, settings = options.pop("command"), dict(options.pop("conf") or [])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fraglens").setLevel(logging.INFO)
-    result = COMMANDS[command](start_session(f"fraglens {command}"), **options)
+    result = COMMANDS[command](start_session(f"fraglens {command}", settings), **options)
     if isinstance(result, DataFrame):
         result.show()

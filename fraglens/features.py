@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.functions.labels import comparison_class
-from fraglens.functions.scalars import array_literal, is_finite
+from fraglens.functions.scalars import array_literal, double_array, is_finite
 from fraglens.workspace import core_count
 
 # Feature names by family, in matrix order. Motif features are named after the cohort's commonest motifs.
@@ -67,8 +67,8 @@ class FeatureMatrix:
         names = table.columns
         aliases = [name if name in NON_FEATURE_COLUMNS else f"feature_{place}" for place, name in enumerate(names)]
         carried = [name for name in names if name in NON_FEATURE_COLUMNS]
-        elements = ", ".join(f"double({alias})" for alias in aliases if alias not in carried)
-        rows = table.toDF(*aliases).selectExpr(*carried, f"CAST(array({elements}) AS array<double>) AS values")
+        values = double_array(alias for alias in aliases if alias not in carried)
+        rows = table.toDF(*aliases).select(*carried, values.alias("values"))
         return cls(tuple(name for name in names if name not in carried), rows)
 
     @classmethod
@@ -97,8 +97,7 @@ class FeatureMatrix:
 
     def select(self, features: Sequence[str]) -> Self:
         """Narrow the matrix to `features`, in that order and with repeats."""
-        elements = ", ".join(f"values[{place}]" for place in self.places_of(features))
-        rows = self.rows.withColumn("values", F.expr(f"CAST(array({elements}) AS array<double>)"))
+        rows = self.rows.withColumn("values", double_array(f"values[{place}]" for place in self.places_of(features)))
         return replace(self, features=tuple(features), rows=rows)
 
     def complete(self) -> Self:

@@ -30,6 +30,12 @@ def array_literal(values: Iterable, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def double_array(expressions: Iterable[str]) -> Column:
+    """An array of doubles from any number of SQL expressions, even none."""
+    elements = ", ".join(f"double({expression})" for expression in expressions)
+    return F.expr(f"array({elements})") if elements else F.array().cast("array<double>")
+
+
 def evaluated_once(value: Column) -> Column:
     """Select `value` so that later filters can't be pushed below it and compute it again per mention."""
     return F.explode(F.array(value))

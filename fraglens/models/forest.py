@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.functions.display import legend_family
+from fraglens.functions.scalars import double_array
 from fraglens.models.cohort import SEED, Cohort, Fit
 from fraglens.workspace import literal_table, materialize
 
@@ -35,12 +36,11 @@ def features_per_split(n_features: int) -> int:
 
 
 def _examples(cohort: Cohort, fit: Fit) -> DataFrame:
-    elements = ", ".join(f"values[{column}]" for column in fit.columns)
     return cohort.rows.select(
         "sample_id",
         F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         F.col("folds")[fit.replicate_no].alias("fold_no"),
-        array_to_vector(F.expr(f"array({elements})")).alias("features"),
+        array_to_vector(double_array(f"values[{column}]" for column in fit.columns)).alias("features"),
     )
 
 

@@ -5,7 +5,7 @@ Per-class statistics have at most two rows per matrix column, which is what make
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.features import METHYLATION_RATES, MOTIF_PREFIXES, SHORT_SIZE_NAMES, FeatureMatrix
@@ -113,19 +113,21 @@ def class_histograms(matrix: FeatureMatrix, ranked_features: Sequence[str], n_bi
 def most_different_motifs(matrix: FeatureMatrix, top_n: int = 10) -> DataFrame:
     """The motif features whose class means differ most. Ties go to the earlier column."""
     motifs = matrix.select([name for name in matrix.features if name.startswith(MOTIF_PREFIXES)])
-    order = [F.desc("abs_difference"), "feature_no"]
+    difference = F.abs(F.col("als_mean") - F.col("ctrl_mean"))
+    entry = F.struct((-difference).alias("closeness"), "feature_no", "feature", "als_mean", "ctrl_mean")
+    # The list has at most one entry per matrix column.
+    leading = F.slice(F.sort_array(F.collect_list(F.when(difference.isNotNull(), entry))), 1, top_n)
     return (
         feature_moments(motifs)
-        .withColumn("abs_difference", F.abs(F.col("als_mean") - F.col("ctrl_mean")))
-        .where(F.col("abs_difference").isNotNull())
-        .orderBy(*order)
-        .limit(top_n)
+        .agg(leading.alias("leading"))
+        .select(F.posexplode("leading").alias("place", "entry"))
+        .select("place", "entry.*")
         .select(
             "feature",
             motif_title(F.col("feature")).alias("display_name"),
-            F.row_number().over(Window.orderBy(*order)).alias("motif_rank"),
+            (F.col("place") + 1).alias("motif_rank"),
             "als_mean",
             "ctrl_mean",
-            "abs_difference",
+            difference.alias("abs_difference"),
         )
     )

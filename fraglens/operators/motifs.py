@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraglens.features import FeatureMatrix
 from fraglens.functions.reads import SECONDARY, SUPPLEMENTARY, good_quality_run, has_flag, is_fragment_end, mate_side
-from fraglens.functions.scalars import array_literal
+from fraglens.functions.scalars import array_literal, double_array
 from fraglens.workspace import materialize
 
 MOTIF_LENGTH = 4
@@ -98,9 +98,8 @@ def motif_matrix(counts: DataFrame, samples: DataFrame, top_n: int = TOP_MOTIFS)
         " + ".join(f"`{number}`" for number, name in enumerate(columns) if name.startswith(side)) + f" AS {side}_total"
         for side in SIDES
     ]
-    shares = ", ".join(f"coalesce(try_divide(`{number}`, {row.side}_total), 0D)" for number, row in enumerate(chosen))
-    values = f"CAST(array({shares}) AS array<double>) AS values"
-    return FeatureMatrix(features, wide.selectExpr("*", *side_totals).selectExpr("sample_id", values))
+    shares = double_array(f"zeroifnull(try_divide(`{number}`, {row.side}_total))" for number, row in enumerate(chosen))
+    return FeatureMatrix(features, wide.selectExpr("*", *side_totals).select("sample_id", shares.alias("values")))
 
 
 def motif_frequencies(matrix: FeatureMatrix) -> DataFrame:

@@ -17,7 +17,7 @@ from fraglens.functions.reads import (
 from fraglens.operators.joins import join_dimension
 from fraglens.operators.methylation import CALLS_TAG
 from fraglens.operators.motifs import MOTIF_LENGTH
-from fraglens.operators.order_statistics import value_at_rank, with_ranks
+from fraglens.operators.order_statistics import with_ranks
 from fraglens.workspace import materialize
 
 # 2^15 registers give a relative standard error of about 0.6%.
@@ -96,7 +96,9 @@ def downsample(alignments: DataFrame, target: int | None = None, seed: int = 42)
         with_ranks(names.groupBy("sample_id", "band").agg(F.count("*").alias("n")), ["sample_id"], "band")
     )
     if target is None:
-        target = _lower_median(bands.where("cumulative_n = total_n").selectExpr("total_n AS depth"))
+        # This holds a count per distinct depth, and even a trillion names make under two million of those.
+        median = F.expr("bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY total_n))")
+        target = bands.where("cumulative_n = total_n").agg(median).first()[0] or 0
     elif target < 1:
         raise ValueError("The target depth must be at least 1")
 
@@ -114,12 +116,3 @@ def downsample(alignments: DataFrame, target: int | None = None, seed: int = 42)
     )
     wins = F.col("last_winner").isNull() | (ticket <= F.col("last_winner"))
     return join_dimension(alignments, last_winners, ["sample_id"], "left").where(wins).select(*alignments.columns)
-
-
-def _lower_median(depths: DataFrame) -> int:
-    """The middle `depth`, the lower one of two, or 0 without any.
-
-    Distinct depths add up to no more than all names, so even a trillion names leave under two million to rank.
-    """
-    ranked = with_ranks(depths.groupBy("depth").agg(F.count("*").alias("n")), [], "depth")
-    return ranked.agg(value_at_rank("depth", F.ceil(F.col("total_n") / 2))).first()[0] or 0

@@ -1,19 +1,30 @@
 """The Spark session used by the command line. Library functions accept any session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from fraglens.workspace import SHUFFLE_WIDTH_SETTING, core_count, is_local
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # On one machine all tasks share this heap. Under spark-submit the JVM is already running, with its own size.
+    "spark.driver.memory": f"{1024 + 512 * (os.cpu_count() or 1)}m",
     # Recording the Python call site of every column expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(app_name: str = "fraglens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width come from spark-submit or `settings`."""
+    """Start or join a session. Master, memory and shuffle width come from spark-submit or `settings`.
+
+    On a single machine the shuffle width defaults to the number of cores.
+    """
     conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, core_count(spark))
+    return spark

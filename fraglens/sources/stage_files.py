@@ -143,7 +143,8 @@ def parse_motif_files(files: DataFrame) -> DataFrame:
 
     The compact files are shuffled instead of their entries; resolving repeats then needs no further shuffle.
     """
-    sections = F.split("text", rf"(?d)\n(?=.*?(?:{'|'.join(SECTION_LINES.values())}))")
+    # Skipping to a line's first '=' dismisses ordinary lines at once.
+    sections = F.split("text", rf"(?d)\n(?=[^=\n]*+.*?(?:{'|'.join(SECTION_LINES.values())}))")
     first_line = F.substring_index("section", "\n", 1)
     side = F.coalesce(*(F.when(first_line.contains(line), side) for side, line in SECTION_LINES.items()))
     entries = _two_token_lines(F.col("section"), "[0-9]{1,12}", r"[^ \n]++")
@@ -177,7 +178,7 @@ def read_summary_files(spark: SparkSession, source: str, summaries: Sequence[Sum
     )
     return (
         read_files(spark, source, *(summary.kind for summary in summaries))
-        .withColumn("tokens", evaluated_once(F.split(F.rtrim("text", F.lit("\r\n")), " ")))
+        .withColumn("tokens", evaluated_once(F.split(F.expr(r"trim(TRAILING '\r\n' FROM text)"), " ")))
         .withColumn("fields", F.expr("transform(slice(tokens, 2, size(tokens)), field -> if(field = '', '0', field))"))
         .withColumn("summary", of_own_family(lambda summary: summary.name))
         .select("sample_id", "summary", "text", "fields", problem.alias("problem"))

@@ -89,3 +89,12 @@ class KeyedTable(SnapshotTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         return rows.withColumn("age", age).where(F.col("age") == 1).select(*self.schema.names)
+
+
+def read_current(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    """The present state of a table that a job keeps, also while the job runs. Upserted tables need their `keys`."""
+    latest = SnapshotTable(spark, path, StructType()).latest_version()
+    if latest is None:
+        raise FileNotFoundError(f"{path} has no finished version yet")
+    schema = spark.read.parquet(f"{path}/{VERSION_PREFIX}{latest}").schema
+    return (KeyedTable(spark, path, schema, keys) if keys else SnapshotTable(spark, path, schema)).read()

@@ -25,6 +25,11 @@ MAX_CONCURRENT_ACTIONS = 8
 _folder_lock = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure that checkpoints go there.
 
@@ -34,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = _own_temporary_folder()
         if context.getCheckpointDir() is None:

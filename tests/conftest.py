@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "fraglens-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

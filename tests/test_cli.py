@@ -16,6 +16,7 @@ def test_job_parameters_become_arguments():
         "combinations": None,
         "replicates": 5,
         "scale_per_fold": True,
+        "conf": None,
     }
 
 
@@ -26,8 +27,10 @@ def test_wrong_arguments_are_refused_before_a_session_starts(arguments):
 
 
 def test_an_analysis_is_shown_and_saved(spark, odd_tables, output, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "start_session", lambda _name: spark)
-    cli.main(["analyze", "class_counts", odd_tables, "--output", output])
+    requested = []
+    monkeypatch.setattr(cli, "start_session", lambda _name, settings: requested.append(settings) or spark)
+    cli.main(["analyze", "class_counts", odd_tables, "--output", output, "--conf", "spark.any=a=b"])
+    assert requested == [{"spark.any": "a=b"}]
     assert "comparison" in capsys.readouterr().out
     assert spark.read.parquet(f"{output}/class_counts").count() == 3
     with pytest.raises(ValueError, match="Choose from: .*class_counts"):

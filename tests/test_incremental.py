@@ -93,6 +93,8 @@ def test_a_keyed_table_upserts_across_snapshots_and_ignores_unfinished_versions(
     schema = StructType.fromDDL("key string, value int")
     table, expected = KeyedTable(spark, output, schema, ("key",)), {}
     assert table.read().count() == 0
+    with pytest.raises(FileNotFoundError):
+        versioned.read_current(spark, output)
     changes = [{"a": 1, "b": 2}, {"b": None}, {"c": 3}, {"a": 4}]
     for version in (0, 1, 2, 2, 3, 3):
         table.write(literal_table(spark, changes[version].items(), schema), version)
@@ -101,5 +103,5 @@ def test_a_keyed_table_upserts_across_snapshots_and_ignores_unfinished_versions(
 
     write_files(Path(output, "version=4"), {"part-00000.parquet": "cut short"})
     assert table.latest_version() == 3
-    assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(versioned.read_current(spark, output, "key")) == sorted(expected.items())
     assert not any("version=1" in path for path in table.read().inputFiles())

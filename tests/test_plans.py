@@ -1,6 +1,7 @@
 """Properties of physical plans that results on small data don't show."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -51,6 +52,12 @@ def test_large_annotations_are_joined_on_keys_without_a_broadcast(plan_of, name)
     assert not re.search("Broadcast|Cartesian", plan_of(name))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert workspace.new_folder(spark, "anything").startswith(f"{folder}/")
