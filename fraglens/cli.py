@@ -87,20 +87,17 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
-        return
     option, annotation = f"--{parameter.name.replace('_', '-')}", parameter.annotation
-    if annotation is bool:
+    accepted = {
+        "type": int if int in (annotation, *get_args(annotation)) else str,
+        "choices": get_args(annotation) if get_origin(annotation) is Literal else None,
+    }
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **accepted)
+    elif annotation is bool:
         command.add_argument(option, action="store_true")
-        return
-    command.add_argument(
-        option,
-        default=parameter.default,
-        type=int if int in (annotation, *get_args(annotation)) else str,
-        choices=get_args(annotation) if get_origin(annotation) is Literal else None,
-        help="default: %(default)s",
-    )
+    else:
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **accepted)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

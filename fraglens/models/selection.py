@@ -1,5 +1,7 @@
 """Choosing a feature set by repeated cross-validation, and evaluating the chosen one."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,14 @@ from fraglens.workspace import literal_table
 # Results of a single study carry this id, so that they have the form of those rebuilt from a log of many.
 STUDY_ID = 1
 
+log = logging.getLogger(__name__)
+
 
 def _fold_confusions(cohort: Cohort, feature_lists: DataFrame, scale_per_fold: bool) -> DataFrame:
     """Cross-validate every combination that has features. Equal lists share their fits, and so their scores."""
+    if not cohort.can_cross_validate:
+        log.warning("Too few cases or controls to validate: %d cases of %d samples", cohort.n_cases, cohort.n_samples)
+    # The grid is a setting of the study, with one row per combination to try.
     listed = sorted(feature_lists.where(F.size("features") > 0).select("combination_id", "features").collect())
     cohort = cohort.select(sorted({feature for row in listed for feature in row.features}) or cohort.features)
     feature_sets = [tuple(map(cohort.features.index, row.features)) for row in listed]

@@ -14,6 +14,17 @@ from fraglens.sources.storage import is_parquet
 from fraglens.workspace import run_together
 
 
+def delivery_format(spark: SparkSession, source: str) -> str:
+    """'sam' or 'bam', whichever a folder or table holds. Raises ValueError for a folder with both or neither."""
+    if is_parquet(source):
+        return "bam" if "file_bytes" in spark.read.parquet(source).columns else "sam"
+    listing = spark.read.load(source, "binaryFile", pathGlobFilter="*.{sam,bam}")
+    formats = {path.rpartition(".")[2] for path in listing.inputFiles()}
+    if len(formats) != 1:
+        raise ValueError(f"{source} has to hold either .sam or .bam files, or the file format has to be given")
+    return formats.pop()
+
+
 def ingest_sam(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load `.sam` files into the alignment table, setting unreadable lines aside. Returns the table."""
     lines = sam.read_sam_lines(spark, source)

@@ -79,7 +79,7 @@ def _bam_loader(output: str) -> _Loader:
 
 
 def ingest_files(
-    spark: SparkSession, folder: str, output: str, file_format: Literal["sam", "bam"] = "sam", follow: bool = False
+    spark: SparkSession, folder: str, output: str, file_format: Literal["sam", "bam"], follow: bool = False
 ) -> None:
     """Append the alignment files that are new in a folder to the alignment table, setting bad input aside.
 

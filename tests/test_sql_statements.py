@@ -1,5 +1,8 @@
 """Every analysis whose result SQL can state gives the rows that DuckDB does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from fraglens.queries import catalog, sql
@@ -18,24 +21,37 @@ JOINING_LOOKUP_TABLES = [
 ]
 
 
-def assert_matches_statement(spark, folder: str, name: str) -> None:
-    actual, expected = ANALYSES[name](spark, folder).toArrow(), run_sql(folder, sql.statement(name))
+@pytest.fixture(scope="module")
+def studies(tables, odd_tables) -> dict[str, str]:
+    return {"sample": tables, "odd": odd_tables}
+
+
+@pytest.fixture(scope="module")
+def analysis_runs(request, spark, studies) -> dict[tuple[str, str], Future]:
+    """The analyses of the selected tests. They mostly wait for query planning, so they run side by side."""
+
+    def run(study: str, name: str) -> pa.Table:
+        return ANALYSES[name](spark, studies[study]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "analysis_runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["study"], case["name"]): pool.submit(run, **case) for case in cases}
+
+
+def assert_matches_statement(actual: pa.Table, folder: str, name: str) -> None:
+    expected = run_sql(folder, sql.statement(name))
     assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("study", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_study(spark, tables, name):
-    assert_matches_statement(spark, tables, name)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_tables, name):
-    assert_matches_statement(spark, odd_tables, name)
+def test_rows_match(analysis_runs, studies, name, study):
+    assert_matches_statement(analysis_runs[study, name].result(), studies[study], name)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("name", JOINING_LOOKUP_TABLES)
 def test_with_lookup_tables_too_large_to_broadcast(spark, odd_tables, name):
-    assert_matches_statement(spark, odd_tables, name)
+    assert_matches_statement(ANALYSES[name](spark, odd_tables).toArrow(), odd_tables, name)
