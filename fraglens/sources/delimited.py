@@ -53,12 +53,13 @@ def read_csv(
 ) -> DataFrame:
     """Read the columns that `schema` declares, wherever they stand and whatever their case. Others are ignored.
 
-    Columns in `optional` are null if the file lacks them. If it lacks the column named by `row_number`, that
-    one numbers the rows in file order, which takes a single file.
+    Of a repeated name the first counts. Columns in `optional` are null if the file lacks them. If it lacks the
+    column named by `row_number`, that one numbers the rows in file order, which takes a single file.
     """
     declared = StructType.fromDDL(schema)
     header = read_header(spark, path)
-    names = [name.lower() for name in header]
+    lowered = [name.lower() for name in header]
+    names = [name if lowered.index(name) == place else f"_repeat_{place}" for place, name in enumerate(lowered)]
     require_columns(path, names, [name for name in declared.names if name not in {*optional, row_number}])
 
     types = [declared[name].dataType if name in declared.names else StringType() for name in names]

@@ -1,4 +1,4 @@
-"""Properties of physical plans that results on small data don't show."""
+"""Properties of physical plans and intermediate results that results on small data don't show."""
 
 import re
 from types import SimpleNamespace
@@ -7,6 +7,7 @@ import pytest
 
 from fraglens import workspace
 from fraglens.queries import catalog
+from tests.support import rows_of
 
 ANALYSES = catalog.analyses()
 
@@ -62,3 +63,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert workspace.new_folder(spark, "anything").startswith(f"{folder}/")
     assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_an_intermediate_result_outlives_everything_that_executors_hold(spark):
+    drawn = workspace.materialize(spark.range(50).repartition(3).selectExpr("reflect('java.util.UUID', 'randomUUID')"))
+    before = rows_of(drawn)
+
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(drawn) == before

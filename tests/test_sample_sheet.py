@@ -49,9 +49,10 @@ def test_files_whose_columns_stand_in_different_orders_are_refused(spark, tmp_pa
         read_sample_sheet(spark, write_files(tmp_path, files)).collect()
 
 
-def test_unnamed_and_repeated_other_columns_are_ignored(spark, tmp_path):
-    write_files(tmp_path, {"sheet.csv": ",Run,x.y,X.Y,disease_status\n0,A,1,2,als"})
-    assert rows_of(read_sample_sheet(spark, f"{tmp_path}/sheet.csv"), "run", "disease_status") == [("A", "als")]
+def test_unnamed_and_repeated_columns_are_ignored(spark, tmp_path):
+    write_files(tmp_path, {"sheet.csv": ",Run,x.y,X.Y,AGE,Age,disease_status\n0,A,1,2,61,old,als"})
+    sheet = read_sample_sheet(spark, f"{tmp_path}/sheet.csv")
+    assert rows_of(sheet, "run", "age", "disease_status") == [("A", 61, "als")]
 
 
 def test_any_text_survives_a_round_trip_through_csv(spark, output):
