@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.cigar import aligned_blocks
@@ -11,6 +11,7 @@ from fraglens.functions.reads import bin_of, is_proper_pair, tag_value
 from fraglens.functions.scalars import ratio_or_zero
 from fraglens.operators.insert_sizes import summarize_sizes
 from fraglens.operators.intervals import join_positions
+from fraglens.workspace import materialize
 
 CALLS_TAG = "XM:Z:"
 READ_CONVERSION_TAG = "XR:Z:"
@@ -132,6 +133,39 @@ def window_profiles(alignments: DataFrame) -> DataFrame:
     )
 
 
+def normalize_by_cpg_density(alignments: DataFrame) -> DataFrame:
+    """Fragment starts `n` per sample and 1 Mb window, and `corrected_n` without the effect of CpG density.
+
+    A window's density is the cohort's CpG calls per 1,000 called bases, and null without any. The effect is the
+    least-squares slope of a sample's counts over all windows of the contig that have a density, empty ones too.
+    """
+    keys, letter = ["rname", "bin_no"], CONTEXT_LETTERS["cpg"]
+    counts = materialize(
+        records_and_calls(alignments.where(is_proper_pair()))
+        .groupBy("sample_id", "rname", bin_of("pos").alias("bin_no"))
+        .agg(
+            F.count_if(F.col("is_record") & (F.col("tlen") > 0)).alias("n"),
+            F.sum(_occurrences(letter) + _occurrences(letter.lower())).alias("n_cpg"),
+            F.sum(F.length("calls")).alias("n_bases"),
+        )
+    )
+    density, contig, excess = F.col("cpg_per_kb"), Window.partitionBy("rname"), F.col("excess")
+    varies = F.min(density).over(contig) < F.max(density).over(contig)
+    windows = (
+        counts.groupBy(*keys)
+        .agg(F.try_divide(1_000 * F.sum("n_cpg"), F.sum("n_bases")).alias("cpg_per_kb"))
+        .withColumn("excess", density - F.avg(density).over(contig))
+        .withColumn("squares", F.when(varies, F.sum(excess * excess).over(contig)))
+    )
+    # Empty windows add nothing to this sum, so they need no rows.
+    slope = ratio_or_zero(F.sum(F.col("n") * excess).over(Window.partitionBy("sample_id", "rname")), "squares")
+    return (
+        counts.where(F.col("n") > 0)
+        .join(windows, keys, "left")
+        .select("sample_id", *keys, "n", density, (F.col("n") - slope * excess).alias("corrected_n"))
+    )
+
+
 def cpg_calls(alignments: DataFrame) -> DataFrame:
     """Every CpG call with its place: `sample_id`, `rname`, `site_pos` and whether it is `methylated`.
 

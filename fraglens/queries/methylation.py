@@ -29,6 +29,11 @@ def bin_size_and_methylation(spark: SparkSession, tables: str) -> DataFrame:
     return methylation.window_profiles(folder.alignments(spark, tables))
 
 
+def cpg_normalized_bins(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sample's fragments per 1 Mb window, corrected for the CpG density that biases fragmentation."""
+    return methylation.normalize_by_cpg_density(folder.alignments(spark, tables))
+
+
 def cpg_site_methylation(spark: SparkSession, tables: str) -> DataFrame:
     """The cohort's methylated and unmethylated calls at every covered CpG position."""
     return methylation.site_levels(methylation.cpg_calls(folder.alignments(spark, tables)))
