@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOISE_LEVEL = 1e-9
+CHUNK_LENGTH = 1_024
 
 
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
@@ -41,6 +42,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def chunk_starts(length: Column) -> Column:
+    """A row for the 0-based start of each chunk of a non-empty text.
+
+    `substring` walks a text from its start, so work at every place of a long one stays cheap only in chunks.
+    """
+    return F.explode(F.sequence(F.lit(0), length - 1, F.lit(CHUNK_LENGTH)))
+
+
 def without_suffix(text: Column, suffix: str) -> Column:
     """Cut `suffix` off a text that is known to end in it."""
     return F.left(text, F.length(text) - len(suffix))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.reads import is_proper_pair
-from fraglens.functions.scalars import ratio_or_zero
+from fraglens.functions.scalars import CHUNK_LENGTH, chunk_starts, ratio_or_zero
 from fraglens.operators.motifs import MOTIF_LENGTH, TOP_MOTIFS, fragment_ends, top_motifs
 from fraglens.workspace import materialize
 
@@ -31,8 +31,11 @@ def _words(reads: DataFrame, key: str, sequence: Column, k: int, pooled_from: in
     pieces = (
         reads.select(key, sequence.alias("text"))
         .where(F.length(text) >= k)
+        .withColumn("skipped", chunk_starts(F.length(text) - (k - 1)))
+        .withColumn("text", F.substring(text, F.col("skipped") + 1, CHUNK_LENGTH + k - 1))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text) - k, F.lit(WORDS_PER_PIECE))))
-        .groupBy(key, pooled(at).alias("start"), F.substring(text, at + 1, k + WORDS_PER_PIECE - 1).alias("piece"))
+        .withColumn("start", pooled(F.col("skipped") + at))
+        .groupBy(key, "start", F.substring(text, at + 1, k + WORDS_PER_PIECE - 1).alias("piece"))
         .agg(F.count("*").alias("n"))
     )
     return pieces.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(piece) - k))).select(

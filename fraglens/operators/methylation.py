@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.cigar import aligned_blocks
 from fraglens.functions.reads import bin_of, is_proper_pair, tag_value
-from fraglens.functions.scalars import ratio_or_zero
+from fraglens.functions.scalars import CHUNK_LENGTH, chunk_starts, ratio_or_zero
 from fraglens.operators.insert_sizes import summarize_sizes
 from fraglens.operators.intervals import join_positions
 from fraglens.workspace import materialize
@@ -173,12 +173,14 @@ def cpg_calls(alignments: DataFrame) -> DataFrame:
     Only the calls become rows, not the bases between them.
     """
     letter = CONTEXT_LETTERS["cpg"]
-    calls = F.col("calls")
+    calls, skipped = F.col("calls"), F.col("skipped")
+    chunk_length = F.least(F.col("length") - skipped, F.lit(CHUNK_LENGTH))
     blocks = (
         call_strings(alignments)
         .where(calls.contains(letter) | calls.contains(letter.lower()))
         .select("sample_id", "rname", "pos", calls, F.inline(aligned_blocks(F.col("cigar"), F.length(calls))))
-        .withColumn("calls", F.substring(calls, F.col("read_offset") + 1, F.col("length")))
+        .withColumn("skipped", chunk_starts(F.col("length")))
+        .withColumn("calls", F.substring(calls, F.col("read_offset") + skipped + 1, chunk_length))
         .withColumn("sites", F.replace(calls, F.lit(letter.lower()), F.lit(letter)))
     )
     n_sites = _occurrences(letter, "sites")
@@ -188,7 +190,7 @@ def cpg_calls(alignments: DataFrame) -> DataFrame:
         .select(
             "sample_id",
             "rname",
-            (F.col("pos") + F.col("genome_offset") + F.col("offset")).alias("site_pos"),
+            (F.col("pos") + F.col("genome_offset") + skipped + F.col("offset")).alias("site_pos"),
             (F.substring(calls, F.col("offset") + 1, 1) == letter).alias("methylated"),
         )
     )

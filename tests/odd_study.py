@@ -66,6 +66,10 @@ def write_odd_study(folder: Path, seed: int = 0) -> str:
 
 def _alignments(random: Random) -> list[dict]:
     rows = [record(sample_id="improper", flag=65), record(sample_id="single"), record(sample_id="right", tlen=-9)]
+    for length in (1_023, 1_024, 1_025, 1_027, 1_028, 3_100):
+        seq, calls = ("".join(random.choices(letters, k=length)) for letters in ("ACGT", "Zz.h"))
+        for cigar in (f"{length}M", f"2S1M7D{length - 3}M"):
+            rows.append(record(sample_id="long", cigar=cigar, seq=seq, tags=[f"XM:Z:{calls}"]))
     for number in range(700):
         size = random.choice([0, 1, 2, 150, 150, 167, 170, 181, 9_000])
         shared = {
