@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.workspace import literal_table
+from fraglens.workspace import literal_table, locate
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -24,25 +24,20 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True if a Spark write to `folder` ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{COMMIT_MARKER}")
     return file_system.exists(marker)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, or none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -55,7 +50,7 @@ def is_replaceable(spark: SparkSession, path: str) -> bool:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a few bytes of bookkeeping."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -65,7 +60,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """What `write_note` stored, or None."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -1,16 +1,19 @@
 """Durable intermediate results and the settings that jobs take from their session."""
 
 import atexit
+import contextvars
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +26,9 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
 _folder_lock = threading.Lock()
+# The folders of intermediate data that this process made: outside any `staging` block, and in the innermost one.
+_kept_until_exit: list[tuple] = []
+_made_folders = contextvars.ContextVar("made_folders", default=_kept_until_exit)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -30,6 +36,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The session's Hadoop file system for `path`, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure that checkpoints go there.
 
@@ -54,14 +66,60 @@ def _own_temporary_folder() -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder inside the shared folder."""
+    """Name an unused folder inside the shared folder, for results that are meant to stay."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """Make a folder for intermediate data. Its name has a scheme, so no task can take it for a folder of its own."""
+    file_system, location = locate(spark, new_folder(spark, "staging"))
+    file_system.mkdirs(location)
+    _made_folders.get().append((file_system, location))
+    return file_system.makeQualified(location).toString()
+
+
+@contextmanager
+def staging() -> Iterator[None]:
+    """Remove the intermediate data made inside this block when it ends. All other is removed when the process ends.
+
+    Also works as a decorator, for jobs that return only what they have published.
+    """
+    made = []
+    outer = _made_folders.set(made)
+    try:
+        yield
+    finally:
+        _made_folders.reset(outer)
+        _release(made)
+
+
+def _release(made: list[tuple]) -> None:
+    # Leftovers do no harm, so a JVM or a store that is gone must not hide the outcome of the job.
+    with suppress(Py4JError, OSError):
+        while made:
+            file_system, location = made.pop()
+            file_system.delete(location, True)
+
+
+atexit.register(_release, _kept_until_exit)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _made_folders.get().append(locate(rows.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return stored
+
+
+def stage_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: readers skip the columns they don't need, and joins know the true size.
+
+    To keep the table beyond the current `staging` block, pass a `staging_folder` that was made before it.
+    """
+    table = f"{folder or staging_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -94,5 +152,6 @@ def broadcast_limit(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
