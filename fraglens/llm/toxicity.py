@@ -29,12 +29,19 @@ MAX_CUES = 4096
 # A cue occurs in several toxic documents, and this many times as often among them as among clean ones.
 MIN_CUE_DOCUMENTS = 2
 MIN_CUE_LIFT = 3.0
+# Counts prove a word toxic if they favour this share of toxic documents over mere chance by these log odds.
+CUE_PRECISION = 0.98
+PROOF_LOG_ODDS = 10.0
+# The chance that a proven word gives its sentence unless the labels ask for another. Two such words reach the threshold.
+PROVEN_CHANCE = 0.2
 
 SENTENCE_BIAS = -9.0
-L1_PENALTY = 0.2
+L1_PENALTY = 1.0
 N_STEPS = 400
 STEP_SIZE = 0.15
 
+# A feature's remainder by this is 0 for a whole word, and otherwise tells which of its stems it is.
+_FORMS = 4
 _RESULT = "score double, sentences array<struct<start: int, end: int, score: double>>"
 
 
@@ -76,7 +83,7 @@ def _read(texts: Ragged) -> _Reading:
 
     folded, words = LOWER_CASE.take(text.values), runs(kinds <= Kind.DIGIT, text.offsets)
     ends = [words.ends, *(np.minimum(words.ends, words.starts + length) for length in STEM_LENGTHS)]
-    features = [span_hashes(folded, words.starts, end).view(np.int64) ^ form for form, end in enumerate(ends)]
+    features = [span_hashes(folded, words.starts, end).view(np.int64) * _FORMS + form for form, end in enumerate(ends)]
     words_before = np.append(np.searchsorted(words.starts, sentences.starts), len(words.starts))
     return _Reading(text.offsets, sentences, owners_of(words_before), np.stack(features, axis=1))
 
@@ -103,18 +110,18 @@ def fit_toxicity(
     toxic, clean = F.col("toxic"), F.col("clean")
     lift = (toxic / n_toxic) / ((clean + 0.5) / (n_clean + 1))
     chosen = (
-        examples.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
+        examples.mapInArrow(_count_features, "feature bigint, context bigint, clean bigint")
         .groupBy("feature")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(F.count_distinct("context").alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= MIN_CUE_DOCUMENTS) & (lift >= MIN_CUE_LIFT))
         .orderBy(F.desc(toxic * F.log(lift)), "feature")
         .limit(MAX_CUES)
-        .select("feature", F.log(toxic / (clean + 1)).alias("log_odds"))
         .toArrow()
+        .to_pandas()
     )
     cues = chosen["feature"].to_numpy()
     hits = examples.mapInArrow(partial(_find_cues, cues), "doc_id bigint, label int, sentence bigint, cue bigint")
-    weights, leak = _fit_noisy_or(hits.toArrow().to_pandas(), chosen["log_odds"].to_numpy(), n_toxic, n_clean)
+    weights, leak = _fit_noisy_or(hits.toArrow().to_pandas(), chosen, n_toxic, n_clean)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -125,13 +132,22 @@ def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each block every feature occurs."""
+    """Per block, in how many `clean` documents each feature occurs, and its first `context` in each toxic one.
+
+    A context is the two neighbouring words. Copies of one document share it, so they count as one witness.
+    """
     for examples, reading in _readings(batches):
+        n_forms, whole_words = reading.features.shape[1], reading.features[:, 0]
         feature_no, features = pd.factorize(reading.features.ravel())
-        row = np.repeat(owners_of(reading.sentences.offsets)[reading.sentence_of_word], reading.features.shape[1])
-        feature_no, row = np.divmod(pd.unique(feature_no * len(examples) + row), len(examples))
-        counts = np.bincount(2 * feature_no + examples["label"].to_numpy()[row], minlength=2 * len(features))
-        yield pa.record_batch({"feature": features, "toxic": counts[1::2], "clean": counts[::2]})
+        row = np.repeat(owners_of(reading.sentences.offsets)[reading.sentence_of_word], n_forms)
+        firsts = np.flatnonzero(~pd.Index(feature_no * len(examples) + row).duplicated())
+        is_toxic = examples["label"].to_numpy()[row[firsts]] == 1
+
+        clean = np.bincount(feature_no[firsts[~is_toxic]], minlength=len(features))
+        yield pa.record_batch({"feature": features, "context": pa.nulls(len(features), pa.int64()), "clean": clean})
+        word = firsts[is_toxic] // n_forms
+        context = 3 * np.roll(whole_words, 1)[word] + np.roll(whole_words, -1)[word]
+        yield pa.record_batch({"feature": features[feature_no[firsts[is_toxic]]], "context": context, "clean": 0 * word})
 
 
 def _find_cues(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +164,18 @@ def _find_cues(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _fit_noisy_or(hits: pd.DataFrame, log_odds: np.ndarray, n_toxic: int, n_clean: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(hits: pd.DataFrame, cues: pd.DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, float]:
     """Maximize the likelihood of the labels by Adam steps, over non-negative weights with an L1 penalty.
 
-    Every cue starts as strong as it would be alone. The penalty wears down those that others explain away.
+    Every cue starts as strong as it would be alone. The penalty wears down those that others explain away. But it
+    spares a word that the counts alone prove toxic, since such words come in company and the company varies.
     """
+    toxic, clean, share = cues["toxic"].to_numpy(), cues["clean"].to_numpy(), (n_toxic + 1) / (n_toxic + n_clean + 2)
+    start = np.clip(np.log(toxic / (clean + 1)), SENTENCE_BIAS, 1.0) - SENTENCE_BIAS
+    log_bayes_factor = toxic * np.log(CUE_PRECISION / share) + clean * np.log((1 - CUE_PRECISION) / (1 - share))
+    is_proven = (log_bayes_factor >= PROOF_LOG_ODDS) & (cues["feature"] % _FORMS == 0)
+    anchor = np.where(is_proven, np.log(PROVEN_CHANCE / (1 - PROVEN_CHANCE)) - SENTENCE_BIAS, 0.0)
+
     hits = hits.sort_values(["doc_id", "sentence", "cue"])
     cue, sentence = hits["cue"].to_numpy(), hits.groupby(["doc_id", "sentence"]).ngroup().to_numpy()
     document = pd.factorize(hits.drop_duplicates(["doc_id", "sentence"])["doc_id"])[0]
@@ -166,10 +189,11 @@ def _fit_noisy_or(hits: pd.DataFrame, log_odds: np.ndarray, n_toxic: int, n_clea
         by_hazard = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_evidence = by_hazard[document] / (1 + np.exp(-SENTENCE_BIAS - evidence))
         by_leak = by_hazard.sum() + clean_without_cues - toxic_without_cues / np.expm1(leak)
-        return np.append(np.bincount(cue, by_evidence[sentence], len(weights)) + L1_PENALTY, by_leak * leak)
+        by_penalty = L1_PENALTY * np.where(weights >= anchor, 1.0, -1.0)
+        return np.append(np.bincount(cue, by_evidence[sentence], len(weights)) + by_penalty, by_leak * leak)
 
-    point = np.append(np.clip(log_odds, SENTENCE_BIAS, 1.0) - SENTENCE_BIAS, np.log(0.01))
-    lowest = np.append(np.zeros(len(log_odds)), -np.log(10.0 * (n_toxic + n_clean)))
+    point = np.append(start, np.log(0.01))
+    lowest = np.append(np.zeros(len(start)), -np.log(10.0 * (n_toxic + n_clean)))
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, N_STEPS + 1):
         slope = gradient(point[:-1], np.exp(point[-1]))
