@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraglens.llm.arrays import Ragged, mix, offsets_of, ranges
-from fraglens.llm.proximity_graph import MAX_SEARCHES, beam_search, build_graph, on_sphere
+from fraglens.llm.proximity_graph import MAX_SEARCHES, beam_search, build_graph
 from fraglens.llm.vectors import as_matrix, commonest_dimension, is_usable, unit_rows
 from fraglens.workspace import stage_table
 
@@ -26,7 +26,7 @@ MIN_SHARDS = 4
 DEGREE = 32
 BUILD_BEAM = 64
 RELAXATION = 1.2
-SEARCH_BEAM = 96
+SEARCH_BEAM = 128
 QUERIES_PER_BLOCK = 16_384
 
 _FOUND = "query_id bigint, vec_ids array<bigint>, scores array<double>"
@@ -86,8 +86,11 @@ def _build_shard(rows: pa.Table, degree: int, beam_width: int, relaxation: float
     rows = rows.sort_by("vec_id")
     ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
     _, firsts, copy_of, n_copies = np.unique(vectors, axis=0, return_index=True, return_inverse=True, return_counts=True)
-    order = np.argsort(mix(ids[firsts].view(np.uint64)), kind="stable")
-    edges = build_graph(on_sphere(vectors[firsts[order]]), degree, beam_width, relaxation)
+    directions = unit_rows(vectors[firsts])
+    # Long vectors win most searches, so they come first and become the entries. Those of like length are shuffled.
+    log_lengths = np.log((vectors[firsts] * directions).sum(axis=1)).round(2)
+    order = np.lexsort((mix(ids[firsts].view(np.uint64)), -log_lengths))
+    edges = build_graph(directions[order].astype(np.float32), degree, beam_width, relaxation)
     return pa.table(
         {
             "shard": rows["shard"][: len(order)],
@@ -122,13 +125,8 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
 
 
 def _by_beam_search(width: int, nodes: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    points, edges = on_sphere(vectors), as_matrix(nodes["edges"], np.int32)
-
-    def propose(queries: np.ndarray) -> np.ndarray:
-        directions = np.pad(unit_rows(queries), ((0, 0), (0, 1))).astype(np.float32)
-        return beam_search(points, edges, directions, width).nodes
-
-    return propose
+    points, edges = (vectors / np.abs(vectors).max()).astype(np.float32), as_matrix(nodes["edges"], np.int32)
+    return lambda queries: beam_search(points, edges, unit_rows(queries).astype(np.float32), width).nodes
 
 
 def _by_brute_force(width: int, nodes: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

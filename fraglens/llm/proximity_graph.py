@@ -1,14 +1,15 @@
 """The graph of one shard of a vector index: building it, and searching it for many queries at once.
 
-Points have length 1, so the largest inner product is the nearest point. `edges[node]` lists a node's
-neighbours. A node fills its unused places with itself, which a search passes over like any node it has seen.
+The graph is built on points of length 1, for which the largest inner product is the nearest point. A search may
+walk it with the points at their true lengths. `edges[node]` lists a node's neighbours. A node fills its unused
+places with itself, which a search passes over like any node it has seen.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-# Searches start from the first nodes, which are a random choice. Several starts keep a dense clump from trapping them.
+# Searches start from the first nodes. Several starts keep a dense clump from trapping them.
 N_ENTRIES = 32
 # So many of the best unexplored nodes of a beam are explored in each step.
 STRIDE = 4
@@ -26,13 +27,6 @@ class _Beams(NamedTuple):
     trail: np.ndarray
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Give all vectors length 1 by one more coordinate. For queries with a 0 there, inner products keep their order."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(axis=1, keepdims=True)
-    return (np.hstack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
-
-
 def build_graph(points: np.ndarray, degree: int, beam_width: int, relaxation: float) -> np.ndarray:
     """Insert points in batches that double in size: search for each, prune what was found, and link back.
 
