@@ -5,12 +5,15 @@ walk it with the points at their true lengths. `edges[node]` lists a node's neig
 places with itself, which a search passes over like any node it has seen.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-# Searches start from the first nodes. Several starts keep a dense clump from trapping them.
-N_ENTRIES = 32
+# Searches start from so many of the first nodes, and from as many spread over the rest.
+N_ENTRIES = 16
+# Nodes whose cosine with their mean direction exceeds this form a clump.
+CLUMP_COSINE = 0.8
 # So many of the best unexplored nodes of a beam are explored in each step.
 STRIDE = 4
 # Bound the searches that run together, by their number and by their marks for seen nodes.
@@ -27,6 +30,11 @@ class _Beams(NamedTuple):
     trail: np.ndarray
 
 
+def _products(located: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The inner products of each row's points with that row's vector."""
+    return (located @ vectors[:, :, None])[:, :, 0]
+
+
 def build_graph(points: np.ndarray, degree: int, beam_width: int, relaxation: float) -> np.ndarray:
     """Insert points in batches that double in size: search for each, prune what was found, and link back.
 
@@ -76,7 +84,7 @@ def robust_prune(
     is left, the rest get a second chance in which only a kept neighbour `relaxation` times nearer shadows them.
     """
     rows, located = np.arange(len(nodes)), points[candidates]
-    to_node = np.maximum(2 - 2 * (located @ points[nodes][:, :, None])[:, :, 0], 0)
+    to_node = np.maximum(2 - 2 * _products(located, points[nodes]), 0)
     to_node[candidates == nodes[:, None]] = np.inf
     to_kept = np.full_like(to_node, np.inf)
     kept = np.repeat(nodes[:, None], degree, axis=1)
@@ -88,25 +96,43 @@ def robust_prune(
         if not has_choice.any():
             break
         kept[has_choice, place] = candidates[rows, choice][has_choice]
-        to_kept = np.minimum(to_kept, 2 - 2 * (located @ located[rows, choice][:, :, None])[:, :, 0])
+        to_kept = np.minimum(to_kept, 2 - 2 * _products(located, located[rows, choice]))
         to_node[candidates == kept[:, place, None]] = np.inf
     return kept
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> _Beams:
-    """Keep exploring the best unexplored of the `width` best nodes seen, until none is left."""
-    step = max(min(MAX_SEARCHES, MAX_MARKS // len(points)), 1)
-    parts = [_search_together(points, edges, queries[start : start + step], width) for start in range(0, len(queries), step)]
+    """Keep exploring the best unexplored of the `width` best nodes seen, until none is left.
+
+    A clump of near copies can fill a beam and shut out the worse nodes that lead to better ones. Such a query is
+    searched a second time, around the clump.
+    """
+    lengths = np.maximum(np.linalg.norm(points, axis=1), np.finfo(np.float32).tiny)
+    step, parts = max(min(MAX_SEARCHES, MAX_MARKS // len(points)), 1), []
+    search = partial(_search_together, points, lengths, edges, max(width, STRIDE))
+    for some in (queries[start : start + step] for start in range(0, len(queries), step)):
+        nodes, trail = search(some)
+        centres = (points[nodes] / lengths[nodes][:, :, None]).mean(axis=1)
+        tightness, around = np.linalg.norm(centres, axis=1), nodes.copy()
+        if (stuck := tightness > CLUMP_COSINE).any():
+            around[stuck] = search(some[stuck], avoided=centres[stuck] / tightness[stuck, None]).nodes
+        parts.append((np.hstack([nodes, around]), trail))
     return _Beams(*map(np.vstack, zip(*parts, strict=True)))
 
 
-def _search_together(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> _Beams:
+def _search_together(
+    points: np.ndarray,
+    lengths: np.ndarray,
+    edges: np.ndarray,
+    width: int,
+    queries: np.ndarray,
+    avoided: np.ndarray | None = None,
+) -> _Beams:
     n_queries, rows = len(queries), np.arange(len(queries))[:, None]
-    width = max(width, STRIDE)
     nodes, scores = np.zeros((n_queries, width), np.int32), np.full((n_queries, width), -np.inf, np.float32)
     is_open, is_seen = np.zeros((n_queries, width), bool), np.zeros(n_queries * len(points), bool)
-    met = np.tile(np.arange(min(N_ENTRIES, len(points)), dtype=np.int32), (n_queries, 1))
-    trail = np.zeros((n_queries, 0), np.int32)
+    entries = np.append(np.arange(N_ENTRIES) % len(points), np.linspace(0, len(points) - 1, N_ENTRIES))
+    met, trail = np.tile(entries.astype(np.int32), (n_queries, 1)), np.zeros((n_queries, 0), np.int32)
 
     while True:
         met.sort(axis=1)
@@ -114,13 +140,16 @@ def _search_together(points: np.ndarray, edges: np.ndarray, queries: np.ndarray,
         is_new = ~is_seen.take(marks)
         is_new[:, 1:] &= met[:, 1:] != met[:, :-1]
         is_seen[marks] = True
-        met_scores = np.where(is_new, (points.take(met, axis=0) @ queries[:, :, None])[:, :, 0], -np.inf)
+        located = points.take(met, axis=0)
+        if avoided is not None:
+            is_new &= _products(located, avoided) <= CLUMP_COSINE * lengths[met]
+        met_scores = np.where(is_new, _products(located, queries), -np.inf)
 
         nodes, scores, is_open = np.hstack([nodes, met]), np.hstack([scores, met_scores]), np.hstack([is_open, is_new])
         best = np.argpartition(-scores, width - 1, axis=1)[:, :width]
         nodes, scores, is_open = nodes[rows, best], scores[rows, best], is_open[rows, best]
         if not is_open.any():
-            return _Beams(nodes, np.pad(trail, ((0, 0), (0, TRAIL_LENGTH - trail.shape[1])), "edge"))
+            return _Beams(nodes, np.pad(trail, ((0, 0), (0, TRAIL_LENGTH - trail.shape[1]))))
 
         explored = np.argpartition(np.where(is_open, -scores, np.inf), STRIDE - 1, axis=1)[:, :STRIDE]
         is_open[rows, explored] = False
