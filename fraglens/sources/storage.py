@@ -1,12 +1,12 @@
 """Small file operations through the session's Hadoop file systems. Nothing here deletes anything."""
 
 import re
-from urllib.parse import unquote
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.workspace import literal_table, locate
+from fraglens.workspace import locate
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -29,6 +29,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def partition_name(spark: SparkSession, column: str, value: object) -> str:
+    """The name of the folder in which Spark keeps the rows that have this value in a partition column."""
+    catalog = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return catalog.getPartitionPathString(column, str(value))
+
+
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those of the relative `names` that exist in `folder`, without listing it."""
+    file_system, location = locate(spark, folder)
+    return [f"{folder}/{name}" for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
+def result_state(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when a result is removed, written again, or loses or gains a file or a byte."""
+    if not is_committed(spark, folder):
+        return "absent"
+    file_system, location = locate(spark, folder)
+    content, marker = file_system.getContentSummary(location), location.suffix(f"/{COMMIT_MARKER}")
+    return f"{content.getFileCount()}:{content.getLength()}:{file_system.getFileStatus(marker).getModificationTime()}"
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True if a Spark write to `folder` ran to its end."""
     file_system, marker = locate(spark, f"{folder}/{COMMIT_MARKER}")
@@ -78,12 +99,29 @@ def listing_digest(spark: SparkSession, *paths: str) -> str:
 
 
 def source_file_name() -> Column:
-    """The name of the file that a row was read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    """The name of the file that a row was read from."""
+    return _decoded("_metadata.file_name")
+
+
+def _decoded(name: Column | str) -> Column:
+    """Spark reports the names of files percent-encoded."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def count_files(scan: DataFrame) -> int:
+    """The number of files that a scan has listed. The listing stays in the JVM."""
+    return len(scan._jdf.inputFiles())
 
 
 def with_empty_files(files: DataFrame, scan: DataFrame) -> DataFrame:
-    """Add a row of nulls for each empty file: a scan passes over those, but its listing has them."""
-    names = {unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()}
-    listed = literal_table(scan.sparkSession, [(name,) for name in sorted(names)], "file_name string")
-    return listed.join(files, "file_name", "left")
+    """Add a row of nulls for each empty file: a scan passes over those, but its listing has them.
+
+    The listing goes from the JVM straight to the executors, so it weighs on neither Python nor the plan.
+    """
+    spark = scan.sparkSession
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(getattr(spark._jvm, "scala.collection.JavaConverters").seqAsJavaList(listed))
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris.rdd(), strings).toDF(), spark)
+    names = listing.select(_decoded(F.substring_index("value", "/", -1)).alias("file_name")).distinct()
+    return names.join(files, "file_name", "left")

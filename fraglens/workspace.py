@@ -6,7 +6,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from functools import partial
@@ -122,6 +122,11 @@ def stage_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of finished steps now. Spark does so after a garbage collection, by itself half-hourly."""
+    getattr(spark._jvm, "java.lang.System").gc()
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
@@ -134,6 +139,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same cluster that differs in these settings, so that jobs in other threads don't see them."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    for key, value in (changed | dict(settings)).items():
+        own.conf.set(key, value)
+    return own
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session wants for a shuffle."""
     return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))

@@ -1,13 +1,14 @@
 """Properties of physical plans and intermediate results that results on small data don't show."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from fraglens import workspace
 from fraglens.queries import catalog
-from tests.support import rows_of
+from tests.support import file_states, rows_of
 
 ANALYSES = catalog.analyses()
 
@@ -74,3 +75,15 @@ def test_an_intermediate_result_outlives_everything_that_executors_hold(spark):
     for cached in context.getPersistentRDDs().values():
         cached.unpersist(True)
     assert rows_of(drawn) == before
+
+
+def test_a_staging_block_removes_what_was_made_in_it_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, kept = workspace.materialize(spark.range(3)), workspace.staging_folder(spark)
+    assert kept.startswith("file:")
+    before = file_states(shared)
+    with workspace.staging():
+        inner, _ = workspace.materialize_all(workspace.stage_table(earlier), earlier)
+        result = workspace.stage_table(inner, kept)
+    assert file_states(shared) == before | file_states(kept.removeprefix("file:"))
+    assert rows_of(result) == rows_of(earlier)
