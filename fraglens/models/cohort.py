@@ -18,6 +18,7 @@ from fraglens.workspace import materialize
 SEED = 42
 N_FOLDS = 5
 N_REPLICATES = 20
+MIN_DRAW = 100
 
 SAMPLES_PER_PARTITION = 10_000
 MIN_PARTITIONS = 2
@@ -132,6 +133,26 @@ class Cohort:
         replicates = range(self.n_replicates if self.can_cross_validate else 0)
         return [Fit(columns, replicate_no, fold_no) for replicate_no in replicates for fold_no in range(N_FOLDS)]
 
+    def draw(self, max_samples: int) -> Block:
+        """At most `max_samples` samples, by a seeded hash of their ids, with the labels in the cohort's proportion.
+
+        A rare label gets a tenth of the places if it can fill them, so that every training set has some of it.
+        """
+        if max_samples < MIN_DRAW:
+            raise ValueError(f"Training takes a bound of at least {MIN_DRAW} samples, not {max_samples}")
+        size, n_controls = min(max_samples, self.n_samples), self.n_samples - self.n_cases
+        n_cases = max(round(size * self.n_cases / self.n_samples), min(self.n_cases, size // 10))
+        n_cases = min(n_cases, size - min(n_controls, size // 10))
+        ticket = F.xxhash64(F.lit("draw"), F.lit(SEED), "sample_id") / 2.0**64 + 0.5
+
+        def of_label(label: int, quota: int, available: int) -> DataFrame:
+            # Thinning first keeps the rows that meet for the final choice near the quota.
+            likely = self.rows.where((F.col("label") == label) & (ticket <= (2 * quota + 100) / max(available, 1)))
+            return likely.select("sample_id", "label", "values", "folds").orderBy(ticket, "sample_id").limit(quota)
+
+        drawn = of_label(1, n_cases, self.n_cases).union(of_label(0, size - n_cases, n_controls))
+        return Block.from_arrow(drawn.toArrow().sort_by("sample_id").combine_chunks().to_batches()[0])
+
     def add_up(self, partial_sum: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
         """One pass over the samples: each partition reduces its blocks to a vector, and the vectors are summed."""
 

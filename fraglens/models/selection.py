@@ -1,4 +1,7 @@
-"""Choosing a feature set by repeated cross-validation, and evaluating the chosen one."""
+"""Choosing a feature set by repeated cross-validation, and evaluating the chosen one.
+
+The `options` of these functions are those of `cross_validate`.
+"""
 
 import logging
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.models.cohort import Cohort
-from fraglens.models.validation import cross_validate
+from fraglens.models.grid import cross_validate
 from fraglens.operators import scoring
 from fraglens.workspace import literal_table
 
@@ -16,7 +19,7 @@ STUDY_ID = 1
 log = logging.getLogger(__name__)
 
 
-def _fold_confusions(cohort: Cohort, feature_lists: DataFrame, scale_per_fold: bool) -> DataFrame:
+def _fold_confusions(cohort: Cohort, feature_lists: DataFrame, **options: int) -> DataFrame:
     """Cross-validate every combination that has features. Equal lists share their fits, and so their scores."""
     if not cohort.can_cross_validate:
         log.warning("Too few cases or controls to validate: %d cases of %d samples", cohort.n_cases, cohort.n_samples)
@@ -25,19 +28,19 @@ def _fold_confusions(cohort: Cohort, feature_lists: DataFrame, scale_per_fold: b
     cohort = cohort.select(sorted({feature for row in listed for feature in row.features}) or cohort.features)
     feature_sets = [tuple(map(cohort.features.index, row.features)) for row in listed]
     owners = [(set_no, STUDY_ID, row.combination_id) for set_no, row in enumerate(listed)]
-    return cross_validate(cohort, feature_sets, scale_per_fold).join(
+    return cross_validate(cohort, feature_sets, **options).join(
         literal_table(cohort.rows.sparkSession, owners, "set_no int, study_id bigint, combination_id bigint"), "set_no"
     )
 
 
-def rank_feature_sets(cohort: Cohort, feature_lists: DataFrame, scale_per_fold: bool = False) -> DataFrame:
+def rank_feature_sets(cohort: Cohort, feature_lists: DataFrame, **options: int) -> DataFrame:
     """The leaderboard of the combinations in `feature_lists`, by the mean fold F1 of both classifiers."""
-    return scoring.leaderboard(_fold_confusions(cohort, feature_lists, scale_per_fold), feature_lists)
+    return scoring.leaderboard(_fold_confusions(cohort, feature_lists, **options), feature_lists)
 
 
-def evaluate_feature_sets(cohort: Cohort, feature_lists: DataFrame, scale_per_fold: bool = False) -> DataFrame:
+def evaluate_feature_sets(cohort: Cohort, feature_lists: DataFrame, **options: int) -> DataFrame:
     """Both classifiers' pooled metrics for the combinations in `feature_lists`, with the cohort's class counts."""
-    metrics = scoring.classifier_metrics(_fold_confusions(cohort, feature_lists, scale_per_fold))
+    metrics = scoring.classifier_metrics(_fold_confusions(cohort, feature_lists, **options))
     return metrics.join(feature_lists, "combination_id").select(
         "study_id",
         "classifier",

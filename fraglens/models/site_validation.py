@@ -11,8 +11,10 @@ from fraglens.functions import metrics
 from fraglens.functions.scalars import array_literal
 from fraglens.models.cohort import Cohort, Fit
 from fraglens.models.scaling import FoldMoments
-from fraglens.models.validation import FITS_PER_PASS, logistic_predictions
-from fraglens.workspace import literal_table
+from fraglens.models.validation import logistic_predictions
+from fraglens.workspace import staging_folder
+
+SITES_PER_PASS = 100
 
 
 def validate_across_sites(matrix: FeatureMatrix, labels: DataFrame) -> DataFrame:
@@ -28,10 +30,12 @@ def validate_across_sites(matrix: FeatureMatrix, labels: DataFrame) -> DataFrame
         .where((F.col("n_cases") < cohort.n_cases) & (F.col("n_controls") < cohort.n_samples - cohort.n_cases))
     )
 
+    # Each pass leaves only its predictions behind, so neither memory nor the plan grows with the number of sites.
+    folder = staging_folder(labels.sparkSession)
+    for names in batched((row.site for row in testable.toLocalIterator()), SITES_PER_PASS):
+        _predict_sites(cohort, names).write.mode("append").parquet(folder)
     schema = "site string, true_label int, probability double, predicted_label int"
-    predictions = literal_table(labels.sparkSession, [], schema)
-    for names in batched((row.site for row in testable.toLocalIterator()), FITS_PER_PASS):
-        predictions = predictions.unionByName(_predict_sites(cohort, names).select(*predictions.columns))
+    predictions = labels.sparkSession.read.schema(schema).parquet(folder)
 
     return (
         predictions.groupBy("site")

@@ -1,10 +1,12 @@
-"""The study's random forest as a few array operations, for the fits of a grid that each run inside one task.
+"""The study's random forest as a few array operations, for the thousand small fits of a replicated grid.
 
 It has the settings of `fraglens.models.forest`. Trees grow level by level, several at a time. A node's
 children are 2n and 2n + 1, and a node that doesn't split passes all its samples to the first.
 Binned samples are indexed by feature, then by sample.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from fraglens.models.forest import MAX_BINS, MAX_DEPTH, N_TREES, features_per_split
@@ -17,10 +19,36 @@ MAX_TREES_PER_GROUP = 20
 _UP_TO_BIN = np.triu(np.ones((MAX_BINS, MAX_BINS), np.float32))
 
 
-def bin_features(values: np.ndarray, training: np.ndarray) -> np.ndarray:
-    """Replace all `values` by bin numbers. The bin edges are learned on the rows that `training` marks."""
+class Forest(NamedTuple):
+    """Per level, each node's split feature and the last bin that goes left; and each leaf's share of cases."""
+
+    features: list[np.ndarray]
+    thresholds: list[np.ndarray]
+    leaves: np.ndarray
+
+    def probabilities(self, bins: np.ndarray) -> np.ndarray:
+        """The averaged leaf probability of label 1 for binned samples."""
+        bins, (node, sample) = np.ascontiguousarray(bins), np.indices((N_TREES, bins.shape[1]), sparse=True)
+        for feature, threshold in zip(self.features, self.thresholds, strict=True):
+            node = _descend(bins, feature.astype(np.intp), threshold, node, sample)
+        return _pick(self.leaves, node).mean(axis=0, dtype=float)
+
+
+def learn_bins(values: np.ndarray) -> np.ndarray:
+    """The bin edges of each feature, filled up with infinity."""
+    edges = np.full((values.shape[1], MAX_BINS - 1), np.inf)
+    for row, own in zip(edges, map(_bin_edges, values.T), strict=True):
+        row[: len(own)] = own
+    return edges
+
+
+def bin_features(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Replace all `values` by bin numbers."""
     columns = np.ascontiguousarray(values.T)
-    return np.array([(column > _bin_edges(column[training])[:, None]).sum(0, np.uint8) for column in columns])
+    bins = np.zeros(columns.shape, np.uint8)
+    for edge in edges.T:
+        bins += columns > edge[:, None]
+    return bins
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
@@ -33,31 +61,26 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     return (ordered[steps] + ordered[steps + 1]) / 2
 
 
-def forest_probabilities(training: np.ndarray, labels: np.ndarray, held_out: np.ndarray, seed: int) -> np.ndarray:
-    """Grow a forest on binned samples and return its averaged leaf probability of label 1 for the held-out ones."""
-    random = np.random.default_rng(seed)
-    training, held_out = np.ascontiguousarray(training), np.ascontiguousarray(held_out)
-    group_size = min(max(SAMPLES_PER_GROUP // len(labels), 1), MAX_TREES_PER_GROUP)
-    votes = (
-        _grow_and_vote(training, labels, held_out, min(group_size, N_TREES - grown), random)
-        for grown in range(0, N_TREES, group_size)
-    )
-    return sum(votes) / N_TREES
+def grow_forest(bins: np.ndarray, labels: np.ndarray, seed: int) -> Forest:
+    """Train on binned samples."""
+    random, bins = np.random.default_rng(seed), np.ascontiguousarray(bins)
+    size = min(max(SAMPLES_PER_GROUP // len(labels), 1), MAX_TREES_PER_GROUP)
+    groups = [_grow_trees(bins, labels, min(size, N_TREES - grown), random) for grown in range(0, N_TREES, size)]
+    features, thresholds, leaves = zip(*groups, strict=True)
+    by_level = ([np.concatenate(level) for level in zip(*part, strict=True)] for part in (features, thresholds))
+    return Forest(*by_level, np.concatenate(leaves))
 
 
-def _grow_and_vote(
-    bins: np.ndarray, labels: np.ndarray, held_out_bins: np.ndarray, n_trees: int, random: np.random.Generator
-) -> np.ndarray:
-    """The summed leaf probabilities of `n_trees` bootstrapped trees."""
-    (n_features, n_samples), n_held_out = bins.shape, held_out_bins.shape[1]
+def _grow_trees(bins: np.ndarray, labels: np.ndarray, n_trees: int, random: np.random.Generator) -> Forest:
+    n_features, n_samples = bins.shape
     draws = random.integers(n_samples, size=(n_trees, n_samples)) + np.arange(n_trees)[:, None] * n_samples
     times_drawn = np.bincount(draws.ravel())
     drawn = np.flatnonzero(times_drawn > 0)
     node = drawn // n_samples
     sample = drawn - node * n_samples
     weight, label = _pick(times_drawn, drawn).astype(float), _pick(labels, sample)
-    held_out_node, held_out_sample = np.indices((n_trees, n_held_out)).reshape(2, -1)
 
+    features, thresholds = [], []
     for depth in range(MAX_DEPTH):
         n_nodes = n_trees << depth
         tried = random.random((n_nodes, n_features)).argsort()[:, : features_per_split(n_features)].T
@@ -68,10 +91,11 @@ def _grow_and_vote(
         choice, threshold = _best_splits(histograms)
         feature = tried[choice, np.arange(n_nodes)]
         node = _descend(bins, feature, threshold, node, sample)
-        held_out_node = _descend(held_out_bins, feature, threshold, held_out_node, held_out_sample)
+        features.append(feature.astype(np.min_scalar_type(n_features)))
+        thresholds.append(threshold)
 
     cases, everyone = (np.bincount(node, counted, n_trees << MAX_DEPTH) for counted in (weight * label, weight))
-    return _pick(cases / np.maximum(everyone, 1), held_out_node).reshape(n_trees, n_held_out).sum(axis=0)
+    return Forest(features, thresholds, (cases / np.maximum(everyone, 1)).astype(np.float32))
 
 
 def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:

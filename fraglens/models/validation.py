@@ -1,37 +1,20 @@
-"""Cross-validation of the two classifiers.
+"""Held-out predictions of the two classifiers for one set of folds, with every fit distributed over all samples."""
 
-Work is spread over the cluster in one of two ways. Normally the samples are: every fit is a distributed job.
-But a replicated grid is thousands of fits, and a matrix of one row per sample is often only megabytes, where
-such jobs would be all overhead. Below a checked size the fits are spread instead, and each runs inside a task.
-"""
-
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.functions import metrics
 from fraglens.functions.scalars import array_literal
 from fraglens.models import forest, logistic
-from fraglens.models.cohort import N_FOLDS, SEED, Block, Cohort, Fit
-from fraglens.models.logistic import design_matrix, optimal_weights, probabilities
+from fraglens.models.cohort import N_FOLDS, Cohort, Fit
 from fraglens.models.scaling import FoldMoments, Scaling
-from fraglens.models.task_forest import bin_features, forest_probabilities
 from fraglens.operators.scoring import FOREST, LOGISTIC
-from fraglens.workspace import core_count, literal_table, materialize, run_together
-
-# The size up to which a task may hold the training samples of its fits. It needs about five times that in memory.
-TASK_LIMIT_SETTING = "spark.fraglens.maxTrainingBytesPerTask"
-DEFAULT_TASK_LIMIT = 128 << 20
-FITS_PER_PASS = 100
+from fraglens.workspace import literal_table, run_together
 
 _PREDICTION_SCHEMA = "sample_id string, label int, probability double, fit_no int"
-_CONFUSION_SCHEMA = "fit_no bigint, model_name string, tp bigint, fp bigint, fn bigint, tn bigint"
 
 
 def logistic_predictions(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
@@ -90,77 +73,3 @@ def forest_confusion_matrix(cohort: Cohort) -> DataFrame:
         .selectExpr("*", cells)
         .select("true_label", "predicted_label", "n", n_true, metrics.accuracy())
     )
-
-
-def cross_validate(cohort: Cohort, feature_sets: Sequence[tuple[int, ...]], scale_per_fold: bool = False) -> DataFrame:
-    """A confusion matrix per feature set, model, replicate and fold. `set_no` is a place in `feature_sets`.
-
-    All sets and both models share the cohort's folds, and equal sets share their fits. Features are
-    standardized once over the whole cohort, or with `scale_per_fold` on each training set alone.
-    """
-    spark = cohort.rows.sparkSession
-    moments = FoldMoments(cohort, cohort.n_replicates if scale_per_fold else 1)
-    scalings, grid = {}, []
-    for set_no, columns in enumerate(feature_sets):
-        fits = cohort.fold_fits(columns)
-        shared = moments.cohort_scaling(columns) if fits else None
-        scalings |= {fit: moments.training_scaling(fit) if scale_per_fold else shared for fit in fits}
-        grid += [(fit, set_no) for fit in fits]
-
-    matrix_bytes = cohort.n_samples * (8 * len(cohort.features) + 4 * cohort.n_replicates + 4)
-    task_limit = int(spark.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_LIMIT)))
-    spread = _spread_fits if scalings and matrix_bytes <= task_limit else _spread_samples
-    fit_numbers = {fit: number for number, fit in enumerate(scalings)}
-    labels = [(fit_numbers[fit], set_no, fit.replicate_no, fit.fold_no) for fit, set_no in grid]
-    described = literal_table(spark, labels, "fit_no bigint, set_no int, replicate_no int, fold_no int")
-    return spread(cohort, scalings).join(described, "fit_no").drop("fit_no")
-
-
-def _spread_samples(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
-    """Fit over distributed samples, a bounded number of models at a time. Finished batches are stored."""
-    confusions = literal_table(cohort.rows.sparkSession, [], _CONFUSION_SCHEMA)
-    for batch_no, fits in enumerate(batched(scalings, FITS_PER_PASS)):
-        predictions = logistic_predictions(cohort, {fit: scalings[fit] for fit in fits})
-        counted = (
-            predictions.unionByName(forest_predictions(cohort, fits))
-            .groupBy((F.col("fit_no") + batch_no * FITS_PER_PASS).alias("fit_no"), "model_name")
-            .agg(*metrics.confusion_counts())
-        )
-        confusions = confusions.unionByName(materialize(counted))
-    return confusions
-
-
-def _spread_fits(cohort: Cohort, scalings: dict[Fit, Scaling]) -> DataFrame:
-    """Deal the folds out to tasks, each with the fits that hold it out, and shuffle the samples to those tasks."""
-    by_fold = defaultdict(list)
-    for fit_no, (fit, scaling) in enumerate(scalings.items()):
-        by_fold[fit.replicate_no, fit.fold_no].append((fit_no, fit, scaling))
-    folds = list(by_fold.values())
-    n_tasks = min(len(folds), core_count(cohort.rows.sparkSession))
-
-    def run(key: tuple, samples: pa.Table) -> pa.Table:
-        (batch,) = samples.sort_by("sample_id").combine_chunks().to_batches()
-        block, own_folds = Block.from_arrow(batch), folds[key[0].as_py() :: n_tasks]
-        return pa.Table.from_pylist([confusion for fits in own_folds for confusion in _run_fold(block, fits)])
-
-    task_no = F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))).alias("task_no")
-    dealt = cohort.rows.select(task_no, "sample_id", "label", "values", "folds").repartitionById(n_tasks, "task_no")
-    return materialize(dealt.groupBy("task_no").applyInArrow(run, _CONFUSION_SCHEMA))
-
-
-def _run_fold(samples: Block, fits: list[tuple[int, Fit, Scaling]]) -> Iterator[dict]:
-    """Both models' confusion matrices for fits that hold out the same fold. Scaling doesn't matter to trees."""
-    held_out = samples.held_out(fits[0][1])
-    training = ~held_out
-    labels, bins = samples.labels[training].astype(np.intp), bin_features(samples.values, training)
-    training_bins, held_out_bins = bins[:, training], bins[:, held_out]
-    for fit_no, fit, scaling in fits:
-        columns, design = list(fit.columns), design_matrix(scaling, samples.values)
-        seed = SEED + fit.replicate_no
-        by_model = {
-            LOGISTIC: probabilities(design[held_out], optimal_weights(design[training], labels)),
-            FOREST: forest_probabilities(training_bins[columns], labels, held_out_bins[columns], seed),
-        }
-        for model_name, probability in by_model.items():
-            tn, fp, fn, tp = np.bincount(2 * samples.labels[held_out] + (probability > 0.5), minlength=4).tolist()
-            yield {"fit_no": fit_no, "model_name": model_name, "tp": tp, "fp": fp, "fn": fn, "tn": tn}

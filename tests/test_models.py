@@ -10,11 +10,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fraglens.models import cohort as cohorts
-from fraglens.models import forest, logistic, task_forest, validation
+from fraglens.models import forest, grid, logistic, task_forest, validation
 from fraglens.models.cohort import Cohort, Fit, labelled_samples, stratified_folds
 from fraglens.models.scaling import FoldMoments
 from fraglens.models.site_validation import validate_across_sites
 from fraglens.workspace import literal_table
+from tests.exact_forest import exact_forest
 from tests.support import assert_same_rows, matrix, optimal_probabilities, planted_cohort, rows_of
 
 SIGNAL, STATUSES = planted_cohort(603, shifts=[0, 2, 0, 1])
@@ -123,33 +124,71 @@ def test_the_confusion_matrix_counts_the_held_out_forest_predictions(cohort, hel
     assert_same_rows(validation.forest_confusion_matrix(cohort), expected)
 
 
-def test_spreading_the_fits_and_spreading_the_samples_agree(cohort, configure):
-    def confusions() -> dict:
-        table = validation.cross_validate(cohort, [(0, 1, 2, 3)] * 2, scale_per_fold=True).toPandas()
-        groups = table.sort_values("fold_no").groupby(["set_no", "model_name"])
-        return {key: rows[["tp", "fp", "fn", "tn"]].to_numpy() for key, rows in groups}
+def confusions(cohort: Cohort, feature_sets: list[tuple], **options: int) -> dict:
+    table = grid.cross_validate(cohort, feature_sets, **options).toPandas()
+    groups = table.sort_values("fold_no").groupby(["set_no", "model_name"])
+    return {key: rows[["tp", "fp", "fn", "tn"]].to_numpy() for key, rows in groups}
 
-    in_tasks = confusions()
-    configure(validation.TASK_LIMIT_SETTING, 0)
-    distributed = confusions()
-    assert in_tasks[0, "RF"].sum() == distributed[0, "RF"].sum() == len(LABELS)
-    assert (in_tasks[0, "RF"] == in_tasks[1, "RF"]).all()
-    assert (in_tasks[0, "LR"] == distributed[0, "LR"]).all()
-    assert np.abs((in_tasks[0, "RF"] - distributed[0, "RF"]).sum(axis=0)).max() <= 0.02 * len(LABELS)
 
+def mean_fold_f1(cells: np.ndarray) -> float:
+    tp, fp, fn, _ = cells.T
+    return np.mean(2 * tp / (2 * tp + fp + fn))
 
-def test_spread_fits_do_not_depend_on_the_number_of_cores(cohort, monkeypatch):
+
+def cells_by_fold(folds: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount((3 - LABELS - 2 * predicted)[folds == fold_no], minlength=4) for fold_no in range(5)])
+
+
+def test_the_grid_agrees_with_distributed_fits_and_with_an_exact_split_forest(cohort, held_out):
+    found = confusions(cohort, [cohort.all_columns] * 2, scale_per_fold=True)
+    folds = held_out["LR"].fold_no.to_numpy()
+    assert (found[0, "RF"] == found[1, "RF"]).all()
+    assert (found[0, "LR"] == cells_by_fold(folds, held_out["LR"].predicted_label.to_numpy())).all()
+    distributed = cells_by_fold(folds, held_out["RF"].predicted_label.to_numpy())
+    assert np.abs((found[0, "RF"] - distributed).sum(axis=0)).max() <= 0.02 * len(LABELS)
+
+    predicted = np.zeros(len(LABELS), int)
+    for own in (folds == fold_no for fold_no in range(5)):
+        predicted[own] = exact_forest(VALUES[~own], LABELS[~own], VALUES[own]).probabilities > 0.5
+    assert mean_fold_f1(found[0, "RF"]) == pytest.approx(mean_fold_f1(cells_by_fold(folds, predicted)), abs=0.02)
+
+
+def test_importances_are_those_of_an_exact_split_forest(cohort):
+    found = [importance for _, importance in sorted(forest.rank_features(cohort))]
+    expected = exact_forest(VALUES, LABELS, VALUES[:0]).importances
+    # How two copies of a feature share their importance is chance.
+    assert found[1] + found[5] == pytest.approx(expected[1] + expected[5], abs=0.05)
+    assert [found[0], *found[2:5]] == pytest.approx([expected[0], *expected[2:5]], abs=0.05)
+
+
+def test_every_sample_is_scored_when_training_is_bounded_below_the_cohort(cohort):
+    draw = cohort.draw(200)
+    assert (len(draw.labels), draw.labels.sum()) == (200, round(200 * LABELS.mean()))
+    bounded, whole = confusions(cohort, [(1, 3)], max_training_samples=200), confusions(cohort, [(1, 3)])
+    for key, cells in bounded.items():
+        assert cells.sum(axis=1).tolist() == whole[key].sum(axis=1).tolist()
+        assert cells.sum() == len(LABELS)
+        assert mean_fold_f1(cells) == pytest.approx(mean_fold_f1(whole[key]), abs=0.05)
+
+
+def test_a_draw_keeps_a_rare_label(spark):
+    rare = Cohort.of(matrix(spark, VALUES, ["als"] * 8 + ["ctrl"] * (len(VALUES) - 8)), n_replicates=1)
+    assert np.bincount(rare.draw(100).labels).tolist() == [92, 8]
+
+
+def test_the_grid_does_not_depend_on_the_number_of_cores_or_passes(cohort, monkeypatch):
     results = []
-    for n_cores in (2, 100):
-        monkeypatch.setattr(validation, "core_count", lambda _spark, n_cores=n_cores: n_cores)
-        results.append(rows_of(validation.cross_validate(cohort, [(0, 3), (2,)])))
+    for n_cores, fits_per_pass in ((2, 100), (20, 7)):
+        monkeypatch.setattr(grid, "core_count", lambda _spark, n_cores=n_cores: n_cores)
+        monkeypatch.setattr(grid, "FITS_PER_PASS", fits_per_pass)
+        results.append(rows_of(grid.cross_validate(cohort, [(0, 3), (2,)])))
     assert len(results[0]) == 2 * 2 * 5
     assert results[0] == results[1]
 
 
 def task_forest_probabilities(values: np.ndarray, labels: np.ndarray, n_training: int, seed: int = 1) -> np.ndarray:
-    bins = task_forest.bin_features(values, np.arange(len(values)) < n_training)
-    return task_forest.forest_probabilities(bins[:, :n_training], labels[:n_training], bins[:, n_training:], seed)
+    bins = task_forest.bin_features(values, task_forest.learn_bins(values[:n_training]))
+    return task_forest.grow_forest(bins[:, :n_training], labels[:n_training], seed).probabilities(bins[:, n_training:])
 
 
 def test_the_task_forest_learns_an_interaction_and_depends_only_on_its_seed():
@@ -204,6 +243,6 @@ def test_a_site_that_has_all_the_cases_cannot_be_held_out(spark):
 
 def test_nothing_is_validated_with_under_five_samples_of_a_label(spark):
     small = Cohort.of(matrix(spark, VALUES[:20], ["als"] * 4 + ["ctrl"] * 16), n_replicates=2)
-    assert validation.cross_validate(small, [small.all_columns]).count() == 0
+    assert grid.cross_validate(small, [small.all_columns]).count() == 0
     assert validation.out_of_fold_predictions(small).count() == 0
     assert validation.forest_confusion_matrix(small).count() == 0
