@@ -13,12 +13,11 @@ from fraglens.operators import motifs, positions
 from fraglens.operators.joins import restrict_to_samples
 from fraglens.operators.matrix import summarize_samples
 from fraglens.plans import layout
-from fraglens.sources import sam
 from fraglens.sources.alignments import read_alignments, replace_samples
-from fraglens.sources.sinks import publish_table
+from fraglens.sources.sam import read_sam
 from fraglens.sources.tables import RECORD_FIELDS
 from fraglens.sources.versioned import KeyedTable
-from fraglens.workspace import materialize, new_folder, run_together
+from fraglens.workspace import materialize, run_together, stage_table, staging, staging_folder
 
 RESULT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "summary": summarize_samples,
@@ -130,6 +129,8 @@ def store_cohort(spark: SparkSession, alignments: str, output: str) -> DataFrame
 
 def merge_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge newly delivered `.sam` files into the stored cohort. Returns its overview, with the `action` taken."""
-    delivery = sam.accepted_records(sam.read_sam_lines(spark, source)).select("sample_id", *RECORD_FIELDS)
-    actions = merge_records(publish_table(delivery, new_folder(spark, "delivery")), output)
+    kept = staging_folder(spark)
+    with staging():
+        delivery = stage_table(read_sam(spark, source).records.select("sample_id", *RECORD_FIELDS))
+        actions = stage_table(merge_records(delivery, output), kept)
     return actions.join(ResultStore(spark, output).overview(), "sample_id")

@@ -5,54 +5,51 @@ from pyspark.sql import DataFrame, SparkSession
 from fraglens.operators.read_qc import downsample
 from fraglens.operators.samples import current_entries
 from fraglens.plans import layout
-from fraglens.sources import sam
-from fraglens.sources.alignments import gather_samples, publish_alignments, read_alignments
+from fraglens.sources.alignments import publish_by_sample, read_alignments
 from fraglens.sources.bam import read_bam
+from fraglens.sources.sam import read_sam
 from fraglens.sources.sample_sheet import OPTIONAL_COLUMNS, read_sample_sheet
 from fraglens.sources.sinks import publish_table
-from fraglens.sources.storage import is_parquet
-from fraglens.workspace import run_together
+from fraglens.sources.storage import count_files, is_parquet
+from fraglens.workspace import run_together, staging
 
 
 def delivery_format(spark: SparkSession, source: str) -> str:
     """'sam' or 'bam', whichever a folder or table holds. Raises ValueError for a folder with both or neither."""
     if is_parquet(source):
         return "bam" if "file_bytes" in spark.read.parquet(source).columns else "sam"
-    listing = spark.read.load(source, "binaryFile", pathGlobFilter="*.{sam,bam}")
-    formats = {path.rpartition(".")[2] for path in listing.inputFiles()}
+    scans = {name: spark.read.load(source, "binaryFile", pathGlobFilter=f"*.{name}") for name in ("sam", "bam")}
+    formats = [name for name, scan in scans.items() if count_files(scan)]
     if len(formats) != 1:
         raise ValueError(f"{source} has to hold either .sam or .bam files, or the file format has to be given")
-    return formats.pop()
+    return formats[0]
 
 
-def ingest_sam(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load `.sam` files into the alignment table, setting unreadable lines aside. Returns the table."""
-    lines = sam.read_sam_lines(spark, source)
-    records = sam.accepted_records(lines)
-    if is_parquet(source):
-        records = gather_samples(records, "line_no")
+def _publish_delivery(records: DataFrame, set_aside: DataFrame, set_aside_name: str, output: str) -> DataFrame:
     table, _ = run_together(
-        spark,
-        lambda: publish_alignments(records, f"{output}/{layout.ALIGNMENTS}", "line_no"),
-        lambda: publish_table(sam.rejected_lines(lines), f"{output}/{layout.QUARANTINE}"),
+        records.sparkSession,
+        lambda: publish_by_sample(records, f"{output}/{layout.ALIGNMENTS}"),
+        lambda: publish_by_sample(set_aside, f"{output}/{set_aside_name}"),
     )
     return table
 
 
+@staging()
+def ingest_sam(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load `.sam` files into the alignment table, setting unreadable lines aside. Returns the table."""
+    return _publish_delivery(*read_sam(spark, source), layout.QUARANTINE, output)
+
+
+@staging()
 def validate_sam(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Check `.sam` files without loading them. Returns the quarantine table of unreadable lines."""
-    return publish_table(sam.rejected_lines(sam.read_sam_lines(spark, source)), f"{output}/{layout.QUARANTINE}")
+    return publish_by_sample(read_sam(spark, source).rejected, f"{output}/{layout.QUARANTINE}").drop("sample_id")
 
 
+@staging()
 def ingest_bam(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load `.bam` files into the alignment table, listing damaged files instead of loading them. Returns the table."""
-    delivery = read_bam(spark, source)
-    table, _ = run_together(
-        spark,
-        lambda: publish_alignments(delivery.records, f"{output}/{layout.ALIGNMENTS}", "record_no"),
-        lambda: publish_table(delivery.damaged, f"{output}/{layout.DAMAGED_FILES}"),
-    )
-    return table
+    return _publish_delivery(*read_bam(spark, source), layout.DAMAGED_FILES, output)
 
 
 def read_labels(spark: SparkSession, sheet: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The typed alignment table: Parquet that can be read sample by sample.
 
-Deep samples each have a folder of their own. Thousands of shallow ones would make as many tiny files, so the
-first records of every delivered file go to one shared folder instead. Its files are sorted by sample, and their
-statistics let a reader skip the other samples. Within a folder, records are divided by the stretch of their file.
+Each sample has a folder of its own, however deep or shallow it is. Within it, records are divided by the stretch
+of their file. Batch loads, streams and replacements all write this layout, and so do the tables of what they set aside.
 """
 
 from collections.abc import Collection
@@ -12,15 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraglens.functions.reads import bin_of
+from fraglens.operators.joins import join_dimension
 from fraglens.sources.sinks import write_result
+from fraglens.sources.storage import existing, literal_path, make_folder, partition_name
 from fraglens.sources.tables import SCHEMAS
+from fraglens.workspace import literal_table, materialize
 
 FOLDER = "sample_folder"
-SHARED_FOLDER = "shared"
-OWN_FOLDER_PREFIX = "of-"
-SHARED_RECORDS_PER_FILE = 10_000
+# The prefix keeps ids such as '007' and '' from being read as a number or as null.
+FOLDER_PREFIX = "of-"
 STRETCH = "stretch"
 RECORDS_PER_STRETCH = 10_000_000
+# The columns that number a record in its file. Rows without any are in stretch 0.
+PLACES = ("line_no", "record_no")
 
 
 def read_alignments(
@@ -35,48 +38,75 @@ def read_alignments(
     if samples is not None:
         records = records.where(F.col("sample_id").isin(list(samples)))
         if FOLDER in records.columns:
-            records = records.where(F.col(FOLDER).isin(SHARED_FOLDER, *(OWN_FOLDER_PREFIX + name for name in samples)))
+            records = records.where(F.col(FOLDER).isin([FOLDER_PREFIX + name for name in samples]))
     return records.select(*schema.names)
 
 
-def stretch_of(place: str) -> Column:
-    """The partition that holds the records with this line or record number."""
-    return bin_of(place, RECORDS_PER_STRETCH).alias(STRETCH)
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, partitions: Collection[tuple[str, int | None]]
+) -> DataFrame:
+    """Read only some (sample, stretch) partitions, without even listing the others. No stretch means all of them."""
+    names = [
+        partition_name(spark, FOLDER, FOLDER_PREFIX + sample) + ("" if stretch is None else f"/{STRETCH}={stretch}")
+        for sample, stretch in partitions
+    ]
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*map(literal_path, existing(spark, path, names)))
+
+
+def place_columns(rows: DataFrame) -> list[str]:
+    return [name for name in PLACES if name in rows.columns]
 
 
-def gather_samples(records: DataFrame, place: str) -> DataFrame:
-    """Bring scattered records together by sample and stretch before a write. Spark splits what is too large."""
-    return records.select("*", stretch_of(place)).hint("rebalance", "sample_id", STRETCH).drop(STRETCH)
+def stretch_of(rows: DataFrame) -> Column:
+    """The partition that holds each of these rows."""
+    return F.coalesce(*(bin_of(place, RECORDS_PER_STRETCH) for place in place_columns(rows)), F.lit(0)).alias(STRETCH)
 
 
-def publish_alignments(records: DataFrame, path: str, place: str) -> DataFrame:
-    """Write `records` as the whole table and return them as read from there. `place` numbers them in their file.
+def publish_by_sample(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as the whole table and return them as read from there.
 
-    There is no shuffle here. Records that no longer come file by file should pass `gather_samples` first.
+    There is no shuffle here, so rows should come file by file.
     """
-    write_result(_in_folders(records, place), path, "parquet", by=[FOLDER, STRETCH])
-    return read_alignments(records.sparkSession, path, records.schema)
+    write_result(_in_folders(rows), path, "parquet", by=[FOLDER, STRETCH])
+    return read_alignments(rows.sparkSession, path, rows.schema)
 
 
-def append_alignments(records: DataFrame, path: str, place: str) -> None:
-    """Add `records` to a table, in the layout of `publish_alignments`."""
-    _in_folders(records, place).write.mode("append").partitionBy(FOLDER, STRETCH).parquet(path)
+def append_by_sample(rows: DataFrame, path: str) -> None:
+    """Add `rows` to a table."""
+    _in_folders(rows).write.mode("append").partitionBy(FOLDER, STRETCH).parquet(path)
 
 
 def replace_samples(records: DataFrame, path: str) -> None:
     """Replace the samples that occur in `records` whole, without touching the files of any other.
 
-    That takes a table without a shared folder, so only this function may write to it.
+    A write replaces only the partitions that it has rows for, so the new records are dealt over all the stretches
+    that their sample had. Raises ValueError, before anything is written, if they are too few for that.
     """
-    placed = records.hint("rebalance", "sample_id").withColumn(FOLDER, _own_folder())
-    write_result(placed, path, "parquet", by=[FOLDER], partitionOverwriteMode="dynamic")
+    keys, stretches = [FOLDER, STRETCH], _later_stretches(records.sparkSession, path)
+    placed = join_dimension(records.withColumn(FOLDER, _folder()), stretches, [FOLDER], "left")
+    turn = F.pmod(F.xxhash64("qname", "flag", "pos"), F.size("had")).cast("int")
+    placed = placed.withColumn(STRETCH, F.zeroifnull(F.get(F.sort_array("had"), turn)))
+    if not stretches.isEmpty():
+        filled = placed.groupBy(FOLDER, "had").agg(F.count_distinct(STRETCH).alias("n_filled"))
+        if short := filled.where(F.col("n_filled") < F.size("had")).first():
+            raise ValueError(f"Too few records to replace all {len(short.had)} stretches of {path}/{short[FOLDER]}")
+    write_result(placed.drop("had").hint("rebalance", *keys), path, "parquet", keys, partitionOverwriteMode="dynamic")
+
+
+def _later_stretches(spark: SparkSession, path: str) -> DataFrame:
+    """The stretches that each sample folder `had`, for those that have more than the first. No file is opened."""
+    make_folder(spark, path)
+    files = spark.read.load(path, "binaryFile")
+    if STRETCH not in files.columns:
+        return literal_table(spark, [], f"{FOLDER} string, had array<int>")
+    return materialize(files.groupBy(FOLDER).agg(F.collect_set(STRETCH).alias("had")).where("array_max(had) > 0"))
 
 
-def _own_folder() -> Column:
-    return F.concat(F.lit(OWN_FOLDER_PREFIX), "sample_id")
+def _folder() -> Column:
+    return F.concat(F.lit(FOLDER_PREFIX), "sample_id")
 
 
-def _in_folders(records: DataFrame, place: str) -> DataFrame:
-    folder = F.when(F.col(place) > SHARED_RECORDS_PER_FILE, _own_folder()).otherwise(SHARED_FOLDER)
-    placed = records.select("*", folder.alias(FOLDER), stretch_of(place))
-    return placed.sortWithinPartitions(FOLDER, STRETCH, "sample_id", place)
+def _in_folders(rows: DataFrame) -> DataFrame:
+    placed = rows.select("*", _folder().alias(FOLDER), stretch_of(rows))
+    return placed.sortWithinPartitions(FOLDER, STRETCH, *place_columns(rows))

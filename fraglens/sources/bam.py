@@ -1,8 +1,8 @@
 """Binary alignment files (BAM), read in parallel byte ranges so that no task has to decode a deep file alone.
 
-A first pass checks and counts the records of every range. A range has to guess where its first record begins.
-The guess is confirmed if the range before it ended at that very place; otherwise the range is checked again from
-there. A second pass then emits the records of the sound files, numbered as if each were read from its start.
+Every range is decoded once, into a staging table that also gets a report on it. A range has to guess where its
+first record begins. The guess is confirmed if the range before it ended at that very place; otherwise the range is
+decoded again from there. The reports then tell which records belong to sound files, and how many came before them.
 """
 
 import io
@@ -10,11 +10,11 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, count, groupby, repeat
-from operator import itemgetter
+from itertools import chain, count
 from typing import BinaryIO, NamedTuple
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fraglens.operators.joins import join_dimension
 from fraglens.sources.bam_blocks import DECODING_ERRORS, BamReader
 from fraglens.sources.bam_records import decode_records
 from fraglens.sources.sam import sample_of_file
 from fraglens.sources.storage import is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import RECORD_FIELDS, RECORD_SCHEMA, read_as
-from fraglens.workspace import core_count, materialize, new_folder
+from fraglens.workspace import core_count, materialize, stage_table, staging_folder
 
 BAM_ENDING = ".bam"
 RANGE_BYTES = 32 << 20
@@ -36,10 +37,14 @@ READ_AHEAD_BYTES = 4 << 20
 RECORDS_PER_BATCH = 5_000
 
 _RANGE_KEYS = ["file_name", "range_start"]
-# What the first pass says of a range: its number of records, the virtual offsets at which it began and ended,
-# and the problem that stopped it, if any.
-_REPORT_SCHEMA = "file_name string, range_start bigint, n bigint, began bigint, ended bigint, problem string"
-_RECORDS_SCHEMA = f"file_name string, record_no bigint, {RECORD_SCHEMA}"
+_ATTEMPT_KEYS = [*_RANGE_KEYS, "attempt_no"]
+# A report gives a range's number of records, the virtual offsets at which it began and ended, and the problem that
+# stopped it, if any. A record has its `ordinal` in the range instead.
+_REPORT_COLUMNS = [*_ATTEMPT_KEYS, "n", "began", "ended", "problem"]
+_STAGED_SCHEMA = (
+    "file_name string, range_start bigint, n bigint, began bigint, ended bigint, problem string, ordinal bigint, "
+    f"{RECORD_SCHEMA}"
+)
 
 
 class BamDelivery(NamedTuple):
@@ -57,7 +62,7 @@ def read_bam(spark: SparkSession, source: str, range_bytes: int = RANGE_BYTES) -
     files = packed.selectExpr("file_name", "bigint(length(file_bytes)) AS size", "file_bytes AS content")
     total_bytes, n_large = files.agg(F.sum("size"), F.count_if(F.col("size") > range_bytes)).first()
     if n_large:
-        unpack = partial(_unpack, new_folder(spark, "bam-files"))
+        unpack = partial(_unpack, staging_folder(spark))
         large = _map_rows(files.where(F.col("size") > range_bytes), unpack, "file_name string, size long, path string")
         files = files.where(F.col("size") <= range_bytes).unionByName(materialize(large), allowMissingColumns=True)
     return _decode_files(files, total_bytes or 0, range_bytes)
@@ -78,18 +83,27 @@ def _decode_files(files: DataFrame, total_bytes: int, range_bytes: int) -> BamDe
     ranges = ranges.withColumn("range_end", F.least(F.col("range_start") + range_bytes, "size"))
     n_tasks = max(math.ceil(total_bytes / (RANGES_PER_TASK * range_bytes)), core_count(files.sparkSession))
 
-    reports = _chained(_map_rows(ranges.repartition(n_tasks), _check_ranges, _REPORT_SCHEMA))
+    def decoded(parts: DataFrame, attempt_no: int) -> DataFrame:
+        rows = stage_table(_map_rows(parts.repartition(n_tasks), _decode_range, _STAGED_SCHEMA))
+        return rows.withColumn("attempt_no", F.lit(attempt_no))
+
+    def reports_in(rows: DataFrame) -> DataFrame:
+        return rows.where("n IS NOT NULL").select(*_REPORT_COLUMNS)
+
+    staged, attempt_nos = decoded(ranges, 0), count(1)
+    reports = _chained(reports_in(staged))
     while not (misplaced := reports.where("known_begin IS NOT NULL AND NOT known_begin <=> began")).isEmpty():
-        again = ranges.join(misplaced.select(*_RANGE_KEYS, "known_begin"), _RANGE_KEYS).repartition(n_tasks)
-        redone = _map_rows(again, _check_ranges, _REPORT_SCHEMA)
-        reports = _chained(reports.join(misplaced, _RANGE_KEYS, "left_anti").select(*redone.columns).union(redone))
+        redone = decoded(ranges.join(misplaced.select(*_RANGE_KEYS, "known_begin"), _RANGE_KEYS), next(attempt_nos))
+        staged = staged.union(redone)
+        reports = _chained(reports_in(reports.join(misplaced, _RANGE_KEYS, "left_anti")).union(reports_in(redone)))
 
-    sound = reports.where("file_problem IS NULL AND n > 0").selectExpr(*_RANGE_KEYS, "began AS known_begin", "n_before")
-    records = _map_rows(ranges.join(sound, _RANGE_KEYS).repartition(n_tasks), _read_ranges, _RECORDS_SCHEMA)
+    sound = reports.where("file_problem IS NULL").select(*_ATTEMPT_KEYS, "n_before")
+    records = join_dimension(staged.where("ordinal IS NOT NULL"), sound, _ATTEMPT_KEYS)
     damaged = reports.where("range_start = 0 AND file_problem IS NOT NULL")
+    sample_id = sample_of_file(BAM_ENDING).alias("sample_id")
     return BamDelivery(
-        records.select("file_name", "record_no", sample_of_file(BAM_ENDING).alias("sample_id"), *RECORD_FIELDS),
-        damaged.selectExpr("file_name", "file_problem AS problem"),
+        records.select("file_name", F.expr("n_before + ordinal AS record_no"), sample_id, *RECORD_FIELDS),
+        damaged.select("file_name", F.col("file_problem").alias("problem"), sample_id),
     )
 
 
@@ -108,61 +122,62 @@ def _chained(reports: DataFrame) -> DataFrame:
     )
 
 
-def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Turn the rows of each partition into the batches of named columns that `function` yields for them."""
+def _map_rows(rows: DataFrame, function: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Turn each row into the batches of named columns that `function` yields for it. Other columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def completed(columns: dict) -> pa.RecordBatch:
+        size = len(columns["file_name"])
+        absent = {field.name: pa.nulls(size, field.type) for field in arrow_schema if field.name not in columns}
+        return pa.record_batch(columns | absent, arrow_schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(row for batch in batches for row in batch.to_pylist()):
-            yield pa.record_batch(columns, arrow_schema)
+        parts = (completed(columns) for batch in batches for row in batch.to_pylist() for columns in function(row))
+        yield from map(pa.concat_batches, _bundled(parts))
 
     return rows.mapInArrow(run, schema)
 
 
-def _check_ranges(parts: Iterator[dict]) -> Iterator[dict]:
-    for reports in batched(map(_report, parts), RECORDS_PER_BATCH):
-        yield {column: [report[column] for report in reports] for column in reports[0]}
+def _bundled(parts: Iterator[Sequence]) -> Iterator[list[Sequence]]:
+    """Consecutive parts that have about `RECORDS_PER_BATCH` items together."""
+    bundle, size = [], 0
+    for part in parts:
+        bundle.append(part)
+        size += len(part)
+        if size >= RECORDS_PER_BATCH:
+            yield bundle
+            bundle, size = [], 0
+    if size:
+        yield bundle
 
 
-def _report(part: dict) -> dict:
+def _decode_range(part: dict) -> Iterator[dict]:
+    """The records of a range as far as they can be read, and then its report."""
     n_records, began, ended, problem = 0, part.get("known_begin"), None, None
     with _open(part) as file:
         try:
             reader = BamReader(file, part["size"])
             began = reader.guess_record(part["range_start"]) if began is None else began
-            for records in batched(reader.records(began, part["range_end"]), RECORDS_PER_BATCH):
-                n_records += len(decode_records(records, reader.contigs)["flag"])
+            for blocks in _bundled(reader.records(began, part["range_end"])):
+                records = list(chain.from_iterable(blocks))
+                keys = {key: pa.repeat(part[key], len(records)) for key in _RANGE_KEYS}
+                ordinals = n_records + 1 + np.arange(len(records))
+                yield keys | {"ordinal": ordinals} | decode_records(records, reader.contigs)
+                n_records += len(records)
             ended = reader.tell()
         except DECODING_ERRORS as error:
             problem = f"{type(error).__name__}: {error}"
-    keys = {key: part[key] for key in _RANGE_KEYS}
-    return keys | {"n": n_records, "began": began, "ended": ended, "problem": problem}
+    keys = {key: [part[key]] for key in _RANGE_KEYS}
+    yield keys | {"n": [n_records], "began": [began], "ended": [ended], "problem": [problem]}
 
 
-def _read_ranges(parts: Iterator[dict]) -> Iterator[dict]:
-    """Shallow files that declare the same contigs share their batches."""
-    for contigs, alike in groupby(chain.from_iterable(map(_numbered_records, parts)), itemgetter(0)):
-        for batch in batched(alike, RECORDS_PER_BATCH):
-            _, file_names, numbers, records = zip(*batch, strict=True)
-            yield {"file_name": file_names, "record_no": numbers, **decode_records(records, contigs)}
-
-
-def _numbered_records(part: dict) -> Iterator[tuple[list[str], str, int, bytes]]:
-    with _open(part) as file:
-        reader = BamReader(file, part["size"])
-        records = reader.records(part["known_begin"], part["range_end"])
-        yield from zip(repeat(reader.contigs), repeat(part["file_name"]), count(part["n_before"] + 1), records)
-
-
-def _unpack(folder: str, files: Iterator[dict]) -> Iterator[dict]:
-    """Copy files of more than one range to the shared folder, where several tasks can each read their part."""
-    for packed in files:
-        path = f"{folder}/{uuid.uuid4().hex}{BAM_ENDING}"
-        file_system, location = _locate(path)
-        file_system.create_dir(location.rpartition("/")[0])
-        with file_system.open_output_stream(location) as file:
-            file.write(packed["content"])
-        yield {"file_name": [packed["file_name"]], "size": [packed["size"]], "path": [path]}
+def _unpack(folder: str, packed: dict) -> Iterator[dict]:
+    """Copy a file of more than one range to the shared folder, where several tasks can each read their part."""
+    path = f"{folder}/{uuid.uuid4().hex}{BAM_ENDING}"
+    file_system, location = _locate(path)
+    with file_system.open_output_stream(location) as file:
+        file.write(packed["content"])
+    yield {"file_name": [packed["file_name"]], "size": [packed["size"]], "path": [path]}
 
 
 def _open(part: dict) -> BinaryIO:

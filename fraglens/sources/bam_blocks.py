@@ -58,17 +58,18 @@ class BamReader:
             self._within += 1
         return place
 
-    def records(self, begin: int, file_offset: int) -> Iterator[bytes]:
-        """The records from the virtual offset `begin` on that start in a block before `file_offset`."""
+    def records(self, begin: int, file_offset: int) -> Iterator[list[bytes]]:
+        """The records from the virtual offset `begin` on that start in a block before `file_offset`, block by block."""
         self._seek(begin)
         while self.tell() < file_offset << 16:
-            content, at = self._content, self._within
-            while (end := at + 4 + int.from_bytes(content[at : at + 4], "little")) <= len(content):
-                yield content[at + 4 : end]
+            content, at, records = self._content, self._within, []
+            while at + 4 <= len(content) and (end := at + 4 + struct.unpack_from("<I", content, at)[0]) <= len(content):
+                records.append(content[at + 4 : end])
                 at = end
             self._within = at
             if at < len(content):
-                yield self._read_sized()
+                records.append(self._read_sized())
+            yield records
 
     def _seek(self, place: int) -> None:
         if place >> 16 != self._block:

@@ -1,20 +1,23 @@
 """Alignment text (SAM): numbered lines, typed records, rejected lines and declared contig lengths."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraglens.functions.reads import bin_of
 from fraglens.functions.scalars import evaluated_once, without_suffix
 from fraglens.operators.joins import join_dimension
-from fraglens.sources.sinks import publish_table
 from fraglens.sources.storage import is_parquet, source_file_name
 from fraglens.sources.tables import RECORD_FIELDS, read_as
-from fraglens.workspace import new_folder
+from fraglens.workspace import core_count, materialize, session_with
 
 SAM_ENDING = ".sam"
 # What upstream processing appends to a sample id in file names.
 PROCESSING_SUFFIX = ".deduplicated.sorted_ds10mill_chr21"
+# The lines of a deep file are gathered in chunks of this many, each in one task.
+LINES_PER_CHUNK = 1_000_000
 
 _MANDATORY_FIELDS = [name for name in RECORD_FIELDS if name != "tags"]
 _INTEGER_FIELDS = [name for name in _MANDATORY_FIELDS if RECORD_FIELDS[name] != "string"]
@@ -29,13 +32,17 @@ def sample_of_file(ending: str) -> Column:
     return F.replace(without_suffix(F.col("file_name"), ending), F.lit(PROCESSING_SUFFIX))
 
 
-def read_sam_lines(spark: SparkSession, source: str) -> DataFrame:
-    """`file_name`, `line_no` and `line_text` of all `.sam` files in a folder, or in a Parquet table of lines.
+class SamDelivery(NamedTuple):
+    """The typed `records` and the `rejected` lines of some files. Each line comes once, next to its neighbours."""
 
-    A line that the table holds several times comes once.
-    """
+    records: DataFrame
+    rejected: DataFrame
+
+
+def read_sam(spark: SparkSession, source: str) -> SamDelivery:
+    """Parse all `.sam` files in a folder, or in a Parquet table of their lines."""
     if is_parquet(source):
-        return lines_of_sam_files(read_as(spark, source, "sam_lines")).distinct()
+        return parse_scattered_lines(lines_of_sam_files(read_as(spark, source, "sam_lines")))
     return read_sam_files(spark, [source])
 
 
@@ -44,26 +51,37 @@ def lines_of_sam_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").endswith(SAM_ENDING)).select("file_name", "line_no", "line_text")
 
 
-def read_sam_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read large files in parallel splits, and number each line by the line counts of the splits before it.
+def parse_scattered_lines(lines: DataFrame) -> SamDelivery:
+    """Parse numbered lines that come in any order and repeatedly. One shuffle gathers them and drops repeats."""
+    chunk = Window.partitionBy("file_name", bin_of("line_no", LINES_PER_CHUNK)).orderBy("line_no")
+    is_repeat = F.lag("line_no").over(chunk).eqNullSafe(F.col("line_no"))
+    marked = (rows.withColumn("is_repeat", is_repeat) for rows in _parsed(lines))
+    return SamDelivery(*(rows.where("NOT is_repeat").drop("is_repeat") for rows in marked))
+
 
-    Row ids only hold within one scan, so the scan is stored before it is both counted and numbered.
-    """
+def read_sam_files(spark: SparkSession, paths: Sequence[str]) -> SamDelivery:
+    """Parse large files in parallel splits, without a shuffle. A pass that only counts lines tells their numbers."""
+    # Both passes must cut the files alike, even if the cluster changes its size between them.
+    pinned = session_with(spark, {"spark.sql.files.minPartitionNum": core_count(spark)})
     keys = ["file_name", "split_start"]
-    scanned = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=f"*{SAM_ENDING}").select(
+    lines = pinned.read.text(list(paths), lineSep="\n", pathGlobFilter=f"*{SAM_ENDING}").select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
-    lines = publish_table(scanned, new_folder(spark, "sam-lines"))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    splits = (
+    splits = materialize(
         lines.groupBy(*keys)
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
         .select(*keys, (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return join_dimension(lines, splits, keys).selectExpr("file_name", "row_id + shift AS line_no", "line_text")
+    return _parsed(join_dimension(lines, splits, keys).withColumn("line_no", F.col("row_id") + F.col("shift")))
+
+
+def _parsed(lines: DataFrame) -> SamDelivery:
+    rejected = rejected_lines(lines).withColumn("sample_id", sample_of_file(SAM_ENDING))
+    return SamDelivery(accepted_records(lines), rejected)
 
 
 def _checked(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 import gzip
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from fraglens.plans import layout
 from fraglens.plans.ingest import ingest_sam, validate_sam
 from fraglens.sources import alignments
-from fraglens.sources.alignments import read_alignments
-from tests.support import file_states, rows_of, sam_line, write_files
+from fraglens.sources.alignments import read_alignments, replace_samples
+from fraglens.sources.sam import read_sam
+from tests.support import file_states, record, rows_of, sam_line, table, write_files, write_table
 
 # The damaged lines are made up for these tests.
 LINES = [
@@ -55,23 +57,48 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path,
         f"{sample}.sam": "\n".join(sam_line(pos=no, seq="A" * (9_000 if no == 50 else 8)) for no in range(1, n + 1))
         for sample, n in lengths.items()
     }
-    table = ingest_sam(spark, write_files(tmp_path / "delivery", files), output)
+    loaded = ingest_sam(spark, write_files(tmp_path / "delivery", files), output)
     expected = sorted((sample, no, no) for sample, n in lengths.items() for no in range(1, n + 1))
-    assert rows_of(table, "sample_id", "line_no", "pos") == expected
+    assert rows_of(loaded, "sample_id", "line_no", "pos") == expected
 
 
-def test_reading_a_sample_opens_no_other_samples_folder(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(alignments, "SHARED_RECORDS_PER_FILE", 2)
-    lengths = {"007": 5, "other": 4, "shallow": 2}
+def test_reading_a_shallow_sample_opens_no_other_samples_folder(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(alignments, "RECORDS_PER_STRETCH", 3)
+    lengths = {"007": 5, "other": 2, "shallow": 1}
     files = {f"{sample}.sam": "\n".join([sam_line()] * n) for sample, n in lengths.items()}
     ingest_sam(spark, write_files(tmp_path / "delivery", files), output)
 
-    table = Path(output, layout.ALIGNMENTS)
-    assert {folder.name.partition("=")[2] for folder in table.glob("*=*")} == {"of-007", "of-other", "shared"}
-    for part in file_states(table / "sample_folder=of-other"):
+    stored = Path(output, layout.ALIGNMENTS)
+    assert {folder.name.partition("=")[2] for folder in stored.glob("*=*")} == {"of-007", "of-other", "of-shallow"}
+    for part in file_states(stored / "sample_folder=of-other"):
         part.write_bytes(b"unreadable")
-    chosen = read_alignments(spark, str(table), samples=["007", "shallow"])
-    assert rows_of(chosen.groupBy("sample_id").agg(F.count("seq"))) == [("007", 5), ("shallow", 2)]
+    chosen = read_alignments(spark, str(stored), samples=["007", "shallow"])
+    assert rows_of(chosen.groupBy("sample_id").agg(F.count("seq"))) == [("007", 5), ("shallow", 1)]
+
+
+def test_samples_of_a_loaded_table_can_be_replaced_whole(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(alignments, "RECORDS_PER_STRETCH", 3)
+    files = {"deep.sam": "\n".join([sam_line()] * 8), "shallow.sam": sam_line(), "kept.sam": sam_line()}
+    ingest_sam(spark, write_files(tmp_path / "delivery", files), output)
+    path = f"{output}/{layout.ALIGNMENTS}"
+
+    with pytest.raises(ValueError, match="all 3 stretches"):
+        replace_samples(table(spark, "alignments", [record(sample_id="deep")]), path)
+    new = [record(sample_id=sample, qname=f"r{no}", tlen=7) for sample in ("deep", "shallow") for no in range(40)]
+    replace_samples(table(spark, "alignments", new), path)
+    counts = read_alignments(spark, path).groupBy("sample_id", "tlen").count()
+    assert rows_of(counts) == [("deep", 7, 40), ("kept", 150, 1), ("shallow", 7, 40)]
+
+
+def test_records_are_shuffled_once_from_a_table_and_never_from_files(spark, tmp_path, capsys):
+    lines = write_table(tmp_path / "lines.parquet", "sam_lines", [("A.sam", 1, sam_line())] * 2)
+    for source, n_shuffles in ((lines, 1), (write_files(tmp_path / "delivery", {"A.sam": sam_line()}), 0)):
+        records = read_sam(spark, source).records
+        records.explain()
+        plan = capsys.readouterr().out
+        assert (plan.count("Exchange hashpartitioning"), plan.count("FileScan")) == (n_shuffles, 1)
+        assert "staging" not in str(records.inputFiles())
+        assert rows_of(records, "line_no") == [(1,)]
 
 
 def test_a_folder_without_alignment_text_gives_empty_tables(spark, tmp_path, output):
