@@ -7,50 +7,58 @@ from fraglens.queries import _study_folder as folder
 from fraglens.sources.tables import SCHEMAS, table_path
 from fraglens.streaming import ingest, monitors
 from fraglens.streaming.arrivals import replay
-from fraglens.workspace import new_folder
+from fraglens.streaming.runner import state_session
+from fraglens.workspace import new_folder, staging
 
 
 def _replayed(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return replay(spark, table_path(tables, name), SCHEMAS[name])
+    return replay(state_session(spark), table_path(tables, name), SCHEMAS[name])
 
 
 def _replayed_reads(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     fields = StructType.fromDDL(SCHEMAS["alignments"])
     needed = StructType([fields[name] for name in ("sample_id", "flag", *columns)])
-    return replay(spark, table_path(tables, "alignments"), needed)
+    return replay(state_session(spark), table_path(tables, "alignments"), needed)
 
 
+@staging()
 def stream_sam_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load alignment text batch by batch, and count per file what ended up stored and rejected."""
     return ingest.ingest_lines(_replayed(spark, tables, "sam_lines"), new_folder(spark, "sam-stream"))
 
 
+@staging()
 def stream_insert_size_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Each sample's insert-size features, updated after every batch of reads."""
     return monitors.monitor_insert_sizes(_replayed_reads(spark, tables, "tlen"), new_folder(spark, "size-stream"))
 
 
+@staging()
 def stream_methylation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Each sample's methylation features, updated after every batch of reads."""
     return monitors.monitor_methylation(_replayed_reads(spark, tables, "tags"), new_folder(spark, "methylation-stream"))
 
 
+@staging()
 def stream_top_motifs(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 commonest motifs of each side, published anew after every batch of reads."""
     return monitors.monitor_top_motifs(_replayed_reads(spark, tables, "tlen", "seq"), new_folder(spark, "motif-stream"))
 
 
+@staging()
 def stream_class_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """The case and control coverage tracks, published anew after every batch of reads."""
     reads = _replayed_reads(spark, tables, "tlen", "pos")
     return monitors.monitor_coverage(reads, folder.labels(spark, tables), new_folder(spark, "coverage-stream"))
 
 
+@staging()
 def stream_label_upserts(spark: SparkSession, tables: str) -> DataFrame:
     """The label table after all additions, corrections and withdrawals, in whatever order they arrived."""
     return monitors.monitor_labels(_replayed(spark, tables, "sample_sheet"), new_folder(spark, "label-stream"))
 
 
+@staging()
 def stream_daily_yield(spark: SparkSession, tables: str) -> DataFrame:
     """Records, fragments and mean length per sample and sequencing day, however late the reads arrived."""
     reads = _replayed_reads(spark, tables, "tlen", "sequenced_at")

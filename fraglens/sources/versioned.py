@@ -6,7 +6,7 @@ therefore leaves the previous state intact, and writing the same version again c
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from fraglens.sources.storage import child_names, is_committed
 
 VERSION_PREFIX = "version="
 SNAPSHOT_INTERVAL = 16
+BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class SnapshotTable:
 
     def read_version(self, version: int | None) -> DataFrame:
         """The rows that were written as one version. No version has no rows."""
-        return self._scan([] if version is None else [version]).drop("version")
+        return self._scan([] if version is None else [version]).select(*self.schema.names)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION_PREFIX}{version}"
@@ -57,27 +58,41 @@ class SnapshotTable:
 class KeyedTable(SnapshotTable):
     """A table of which each version holds only the rows that changed; the newest row of a key counts.
 
-    Every `SNAPSHOT_INTERVAL`th version is a complete copy, so a read never merges more versions than that.
+    Every `SNAPSHOT_INTERVAL`th version is a complete copy, so a read never merges more versions than that. With
+    `n_buckets`, versions are divided by a hash of the first key, and a read of some keys opens only their buckets.
     """
 
     keys: tuple[str, ...]
+    n_buckets: int = 0
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Insert `rows`, replacing stored rows with the same keys."""
+        rows = rows.select(*self.schema.names)
         if version and version % SNAPSHOT_INTERVAL == 0:
-            changes = rows.select(*self.schema.names, F.lit(version).alias("version"))
-            rows = self._newest(self._scan(self._needed_versions(before=version)).unionByName(changes))
-        super().write(rows, version)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those that agree with a row of `matching`, a table of key columns."""
-        versions = self._needed_versions()
+            changes = rows.withColumn("version", F.lit(version))
+            rows = self._newest(self._scan(self._needed_versions(version)).select(*changes.columns).union(changes))
+        if self.n_buckets:
+            rows = rows.select("*", self._bucket()).hint("rebalance", BUCKET)
+        write_result(rows, self._folder(version), "parquet", by=[BUCKET] if self.n_buckets else [])
+
+    def read(self, matching: DataFrame | None = None, before: float = float("inf")) -> DataFrame:
+        """The rows as they were `before` a version, by default the current ones.
+
+        With `matching`, a table of the leading key columns, only the rows that agree with one of it.
+        """
+        versions = self._needed_versions(before)
         rows = self._scan(versions)
         if matching is not None:
+            if self.n_buckets and BUCKET in rows.columns:
+                buckets = matching.select(self._bucket()).distinct().collect()
+                rows = rows.where(F.col(BUCKET).isin([bucket for (bucket,) in buckets]))
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._newest(rows) if len(versions) > 1 else rows.select(*self.schema.names)
 
-    def _needed_versions(self, before: float = float("inf")) -> list[int]:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets)).alias(BUCKET)
+
+    def _needed_versions(self, before: float) -> list[int]:
         needed = []
         for version in self._versions():
             if version < before and is_committed(self.spark, self._folder(version)):

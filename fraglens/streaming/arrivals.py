@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraglens.workspace import new_folder
+from fraglens.sources.storage import count_files
+from fraglens.workspace import staging_folder
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
@@ -39,9 +40,9 @@ def replay(spark: SparkSession, table: str, schema: StructType | str, n_batches:
     are first dealt out to new files. No streaming job here depends on the order of its input.
     """
     rows = spark.read.schema(schema).parquet(table)
-    if len(rows.inputFiles()) < max(n_batches, 2):
-        table = new_folder(spark, "replay")
+    if count_files(rows) < max(n_batches, 2):
+        table = f"{staging_folder(spark)}/deliveries"
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches)
         dealt.write.partitionBy("delivery").parquet(table)
         rows = spark.read.schema(schema).parquet(table)
-    return read_arrivals(spark, table, schema, max(math.ceil(len(rows.inputFiles()) / n_batches), 1))
+    return read_arrivals(spark, table, schema, max(math.ceil(count_files(rows) / n_batches), 1))

@@ -1,8 +1,8 @@
 """Loading alignments as they arrive, either as whole files or as numbered lines of text.
 
 A record is stored once, however late it comes again. Remembering every record in stream state would grow without
-bound, so each batch is checked against the partitions of the table that it falls into. That also makes a batch
-that is repeated after a crash add only what is still missing.
+bound, so each batch is checked against the partitions that it falls into, and no others are even listed. That
+also makes a batch that is repeated after a crash add only what is still missing.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.functions.reads import is_fragment
-from fraglens.operators.joins import short_list
 from fraglens.plans import layout
 from fraglens.sources import bam, sam
-from fraglens.sources.alignments import STRETCH, append_alignments, gather_samples, read_alignments, stretch_of
+from fraglens.sources.alignments import append_by_sample, place_columns, read_alignments, read_partitions, stretch_of
 from fraglens.sources.storage import literal_path, make_folder
 from fraglens.streaming.arrivals import arriving_paths
 from fraglens.streaming.runner import run_stream
@@ -29,7 +28,6 @@ class _Loader:
 
     output: str
     ending: str
-    place: str
     set_aside: str
 
     @property
@@ -45,37 +43,27 @@ class _Loader:
         make_folder(spark, self.set_aside_path)
 
     def append(self, origins: DataFrame, records: DataFrame, rejections: DataFrame) -> None:
-        """`origins` is cheap to read and has the `file_name` of all the records, and their place if it is known."""
-        writers = partial(self._append_records, origins, records), partial(self._append_rejections, rejections)
-        run_together(records.sparkSession, *writers)
-
-    def _append_records(self, origins: DataFrame, records: DataFrame) -> None:
-        missing = records.join(self._stored_near(origins), ["file_name", self.place], "left_anti")
-        append_alignments(gather_samples(missing, self.place), self.records_path, self.place)
-
-    def _stored_near(self, origins: DataFrame) -> DataFrame:
-        """The keys of the stored records in the partitions that `origins` fall into."""
-        schema = f"sample_id string, file_name string, {self.place} bigint, {STRETCH} bigint"
-        sample = sam.sample_of_file(self.ending).alias("sample_id")
-        stretch = [stretch_of(self.place)] if self.place in origins.columns else []
-        touched = short_list(origins.select(sample, *stretch))
-        if touched is None:
-            return read_alignments(origins.sparkSession, self.records_path, schema)
-        stored = read_alignments(origins.sparkSession, self.records_path, schema, {row.sample_id for row in touched})
-        return stored.where(F.col(STRETCH).isin({row[STRETCH] for row in touched})) if stretch else stored
-
-    def _append_rejections(self, rejections: DataFrame) -> None:
-        keys = [name for name in ("file_name", self.place) if name in rejections.columns]
-        stored = rejections.sparkSession.read.schema(rejections.schema).parquet(self.set_aside_path)
-        rejections.join(stored, keys, "left_anti").write.mode("append").parquet(self.set_aside_path)
+        """`origins` is cheap to read and has the `file_name` of all the rows, and their place if it is known."""
+        stretch = stretch_of(origins) if place_columns(origins) else F.lit(None)
+        # One entry per partition that this batch writes to.
+        touched = origins.select(sam.sample_of_file(self.ending), stretch).distinct().collect()
+        tables = {self.records_path: records, self.set_aside_path: rejections}
+        run_together(origins.sparkSession, *(partial(_append_missing, *table, touched) for table in tables.items()))
+
+
+def _append_missing(path: str, rows: DataFrame, partitions: list[tuple[str, int | None]]) -> None:
+    keys = rows.select("file_name", *place_columns(rows))
+    stored = read_partitions(rows.sparkSession, path, keys.schema, partitions)
+    missing = rows.join(stored, keys.columns, "left_anti").withColumn("_stretch", stretch_of(rows))
+    append_by_sample(missing.hint("rebalance", "sample_id", "_stretch").drop("_stretch"), path)
 
 
 def _sam_loader(output: str) -> _Loader:
-    return _Loader(output, sam.SAM_ENDING, "line_no", layout.QUARANTINE)
+    return _Loader(output, sam.SAM_ENDING, layout.QUARANTINE)
 
 
 def _bam_loader(output: str) -> _Loader:
-    return _Loader(output, bam.BAM_ENDING, "record_no", layout.DAMAGED_FILES)
+    return _Loader(output, bam.BAM_ENDING, layout.DAMAGED_FILES)
 
 
 def ingest_files(
@@ -87,16 +75,14 @@ def ingest_files(
     With `follow` the job keeps waiting for more.
     """
     loader = _bam_loader(output) if file_format == "bam" else _sam_loader(output)
+    read_files = bam.read_bam_files if file_format == "bam" else sam.read_sam_files
 
     def store(batch: DataFrame, _batch_no: int) -> None:
         # A batch names a bounded number of files, and repeats them if one name looks like a pattern.
         paths = sorted({literal_path(row.path) for row in batch.collect()})
         files = batch.select(F.substring_index("path", "/", -1).alias("file_name"))
-        if paths and file_format == "bam":
-            loader.append(files, *bam.read_bam_files(spark, paths))
-        elif paths:
-            lines = sam.read_sam_files(spark, paths)
-            loader.append(files, sam.accepted_records(lines), sam.rejected_lines(lines))
+        if paths:
+            loader.append(files, *read_files(spark, paths))
 
     loader.create_tables(spark)
     run_stream(arriving_paths(spark, folder, loader.ending), "append", store, output, f"{file_format}_files", follow)
@@ -111,8 +97,7 @@ def ingest_lines(lines: DataFrame, output: str, follow: bool = False) -> DataFra
 
     def store(batch: DataFrame, _batch_no: int) -> None:
         delivered = sam.lines_of_sam_files(batch)
-        once = delivered.distinct()
-        loader.append(delivered, sam.accepted_records(once), sam.rejected_lines(once))
+        loader.append(delivered, *sam.parse_scattered_lines(delivered))
 
     loader.create_tables(spark)
     run_stream(lines, "append", store, output, "sam_lines", follow)

@@ -14,21 +14,29 @@ from fraglens.sources.versioned import KeyedTable
 from fraglens.streaming.runner import maintain_report, maintain_rows, run_stream
 from fraglens.workspace import materialize
 
+HISTOGRAM_BUCKETS = 256
+
 
 def monitor_insert_sizes(alignments: DataFrame, output: str, follow: bool = False) -> DataFrame:
-    """Keep each sample's insert-size features, and the length histogram behind its exact quartiles."""
+    """Keep each sample's insert-size features, and the length histogram behind its exact quartiles.
+
+    The histogram table is the only state. A batch adds its counts to what earlier batches left of its samples.
+    """
     spark = alignments.sparkSession
     counts = insert_sizes.size_counts(alignments)
-    histograms = KeyedTable(spark, f"{output}/insert_size_counts", counts.schema, ("sample_id", "insert_size"))
+    keys = ("sample_id", "insert_size")
+    histograms = KeyedTable(spark, f"{output}/insert_size_counts", counts.schema, keys, HISTOGRAM_BUCKETS)
     summary_schema = insert_sizes.summarize_sizes(counts).schema
     summaries = KeyedTable(spark, f"{output}/insert_size_summary", summary_schema, ("sample_id",))
 
-    def store(changed_counts: DataFrame, batch_no: int) -> None:
-        histograms.write(changed_counts, batch_no)
-        changed = histograms.read(matching=histograms.read_version(batch_no).select("sample_id").distinct())
-        summaries.write(insert_sizes.summarize_sizes(changed), batch_no)
+    def store(batch: DataFrame, batch_no: int) -> None:
+        added = materialize(insert_sizes.size_counts(batch))
+        earlier = histograms.read(matching=added.select("sample_id").distinct(), before=batch_no)
+        histograms.write(added.unionByName(earlier).groupBy(*keys).agg(F.sum("n").alias("n")), batch_no)
+        summaries.write(insert_sizes.summarize_sizes(histograms.read_version(batch_no)), batch_no)
 
-    run_stream(counts, "update", store, output, "insert_size_summary", follow)
+    fragments = alignments.where(is_fragment()).select("sample_id", "flag", "tlen")
+    run_stream(fragments, "append", store, output, "insert_sizes", follow)
     return summaries.read()
 
 

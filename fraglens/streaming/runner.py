@@ -1,34 +1,23 @@
 """Running a stream into tables, with a checkpoint beside them."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraglens.sources.versioned import KeyedTable, SnapshotTable
-from fraglens.workspace import SHUFFLE_WIDTH_SETTING, core_count, shuffle_width
+from fraglens.workspace import SHUFFLE_WIDTH_SETTING, session_with, shuffle_width, staging
 
 CHECKPOINTS = "_checkpoints"
-MAX_STATE_PARTITIONS = 256
+STATE_WIDTH_SETTING = "spark.fraglens.statePartitions"
 
-_width_lock = threading.Lock()
 
+def state_session(spark: SparkSession) -> SparkSession:
+    """The session in which to open a stream that will be aggregated.
 
-@contextmanager
-def _narrow_state(spark: SparkSession) -> Iterator[None]:
-    """Start a query with few state partitions.
-
-    A query keeps the shuffle width that it starts with, and writes a state file per partition and batch. The
-    session's width is sized for records, whereas state holds only counts.
+    A query keeps for good the shuffle width that it starts with, and writes a state file per partition and batch.
+    State holds only counts, so `spark.fraglens.statePartitions` can make it narrower than the session's width.
     """
-    with _width_lock:
-        width = shuffle_width(spark)
-        spark.conf.set(SHUFFLE_WIDTH_SETTING, min(width, core_count(spark), MAX_STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_WIDTH_SETTING, width)
+    return session_with(spark, {SHUFFLE_WIDTH_SETTING: spark.conf.get(STATE_WIDTH_SETTING, str(shuffle_width(spark)))})
 
 
 def run_stream(
@@ -38,11 +27,9 @@ def run_stream(
 
     After a crash the last batch comes again under the same number, so `store` has to be idempotent.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(staging()(store))
     writer = writer.option("checkpointLocation", f"{output}/{CHECKPOINTS}/{name}")
-    is_stateless = output_mode == "append"
-    with nullcontext() if is_stateless else _narrow_state(stream.sparkSession):
-        query = (writer if follow else writer.trigger(availableNow=True)).start()
+    query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:

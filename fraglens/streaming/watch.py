@@ -12,6 +12,7 @@ from fraglens.sources.tables import SCHEMAS
 from fraglens.streaming import monitors
 from fraglens.streaming.arrivals import read_arrivals
 from fraglens.streaming.ingest import ingest_lines
+from fraglens.streaming.runner import state_session
 
 READ_MONITORS = {
     "insert-sizes": monitors.monitor_insert_sizes,
@@ -34,15 +35,15 @@ def watch_reads(
     follow: bool = False,
 ) -> DataFrame:
     """Keep one table of features or yields current while alignment records arrive."""
-    return READ_MONITORS[table](read_arrivals(spark, folder, SCHEMAS["alignments"]), output, follow)
+    return READ_MONITORS[table](read_arrivals(state_session(spark), folder, SCHEMAS["alignments"]), output, follow)
 
 
 def watch_coverage(spark: SparkSession, folder: str, sheet: str, output: str, follow: bool = False) -> DataFrame:
     """Keep the case and control coverage tracks current while alignment records arrive."""
-    records = read_arrivals(spark, folder, SCHEMAS["alignments"])
+    records = read_arrivals(state_session(spark), folder, SCHEMAS["alignments"])
     return monitors.monitor_coverage(records, read_labels(spark, sheet), output, follow)
 
 
 def watch_sheet(spark: SparkSession, folder: str, output: str, follow: bool = False) -> DataFrame:
     """Keep the label table current while rows of the sample sheet arrive."""
-    return monitors.monitor_labels(read_arrivals(spark, folder, SCHEMAS["sample_sheet"]), output, follow)
+    return monitors.monitor_labels(read_arrivals(state_session(spark), folder, SCHEMAS["sample_sheet"]), output, follow)

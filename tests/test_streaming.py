@@ -1,6 +1,8 @@
 """Restarts, repeated batches and late input. That streams end at the batch results is tested against SQL."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from fraglens.sources.tables import SCHEMAS
 from fraglens.streaming import monitors, watch
 from fraglens.streaming.arrivals import replay
 from fraglens.streaming.ingest import ingest_files
-from fraglens.streaming.runner import CHECKPOINTS
+from fraglens.streaming.runner import CHECKPOINTS, STATE_WIDTH_SETTING
 from tests.bam_writer import bam_file
 from tests.support import file_states, record, rows_of, sam_line, write_files, write_table
 
@@ -55,14 +57,36 @@ def test_a_restart_neither_loses_nor_recounts_reads(spark, tmp_path, output, tab
     assert file_states(output) == written
 
 
-def test_state_does_not_follow_a_shuffle_width_meant_for_records(spark, tmp_path, output, configure):
+def test_the_width_of_state_is_a_setting_of_its_own(spark, tmp_path, output, configure):
     configure("spark.sql.shuffle.partitions", 5_000)
+    configure(STATE_WIDTH_SETTING, 11)
     write_table(tmp_path / "in/early.parquet", "alignments", EARLY)
     watch.watch_reads(spark, f"{tmp_path}/in", output)
-    assert len(list(Path(output, CHECKPOINTS).glob("*/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert len(list(Path(output, CHECKPOINTS).glob("*/state/0/[0-9]*"))) == 11
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Spoil the data files that are now under a folder, so that a job fails if it opens one."""
+    contents = {part: part.read_bytes() for part in file_states(folder)}
+    assert contents
+    for part in contents:
+        part.write_bytes(b"unreadable")
+    yield
+    for part, content in contents.items():
+        part.write_bytes(content)
+
+
+def test_a_late_batch_opens_only_the_histograms_of_its_own_samples(spark, tmp_path, output):
+    write_table(tmp_path / "in/early.parquet", "alignments", EARLY[1:])
+    watch.watch_reads(spark, f"{tmp_path}/in", output, "insert-sizes")
+    write_table(tmp_path / "in/late.parquet", "alignments", LATE)
+    with unreadable(f"{output}/insert_size_counts"):
+        summary = watch.watch_reads(spark, f"{tmp_path}/in", output, "insert-sizes")
+    assert rows_of(summary, "sample_id", "n_fragments") == [("S", 3), ("quiet", 1)]
+
+
 def test_a_batch_writes_only_the_rows_that_it_changed(spark, tmp_path, output):
     for name, records in (("early", EARLY), ("late", LATE)):
         write_table(tmp_path / f"in/{name}.parquet", "alignments", records)
@@ -96,17 +120,17 @@ def test_a_line_is_stored_once_however_often_it_comes(spark, tmp_path, output):
     assert rows_of(watch.watch_lines(spark, f"{tmp_path}/in", output)) == [("A.sam", "A", 2, 1, 2, 300)]
 
 
-def test_a_batch_of_lines_is_not_checked_against_the_far_parts_of_a_deep_file(spark, tmp_path, output):
-    write_table(tmp_path / "in/1.parquet", "sam_lines", [("A.sam", 20_000, sam_line())])
-    watch.watch_lines(spark, f"{tmp_path}/in", output)
-    (early_part,) = file_states(f"{output}/{layout.ALIGNMENTS}")
-    content = early_part.read_bytes()
+def test_a_late_batch_opens_only_its_own_partitions_of_records_and_quarantine(spark, tmp_path, output):
+    def lines(file_name: str, first_no: int) -> list[tuple]:
+        return [(file_name, first_no, sam_line()), (file_name, first_no + 1, "cut")]
 
-    early_part.write_bytes(b"unreadable")
-    write_table(tmp_path / "in/2.parquet", "sam_lines", [("A.sam", 90_000_000, sam_line())])
+    write_table(tmp_path / "in/1.parquet", "sam_lines", lines("A.sam", 1))
     watch.watch_lines(spark, f"{tmp_path}/in", output)
-    early_part.write_bytes(content)
-    assert rows_of(watch.watch_lines(spark, f"{tmp_path}/in", output), "n_records") == [(2,)]
+    write_table(tmp_path / "in/2.parquet", "sam_lines", lines("A.sam", 90_000_000) + lines("B.sam", 1))
+    with unreadable(f"{output}/{layout.ALIGNMENTS}"), unreadable(f"{output}/{layout.QUARANTINE}"):
+        watch.watch_lines(spark, f"{tmp_path}/in", output)
+    counts = watch.watch_lines(spark, f"{tmp_path}/in", output)
+    assert rows_of(counts, "sample_id", "n_records", "n_rejected") == [("A", 2, 2), ("B", 1, 1)]
 
 
 @pytest.mark.parametrize(("file_format", "set_aside"), [("sam", layout.QUARANTINE), ("bam", layout.DAMAGED_FILES)])
