@@ -11,6 +11,7 @@ from fraglens.functions.reads import bin_of, is_proper_pair, tag_value
 from fraglens.functions.scalars import CHUNK_LENGTH, chunk_starts, ratio_or_zero
 from fraglens.operators.insert_sizes import summarize_sizes
 from fraglens.operators.intervals import join_positions
+from fraglens.operators.joins import join_dimension
 from fraglens.workspace import materialize
 
 CALLS_TAG = "XM:Z:"
@@ -25,6 +26,9 @@ CALL_TOTALS = ("n_reads", *(f"{part}_{context}" for context in CONTEXT_LETTERS f
 MIN_CPG_RATE = 0.4
 MAX_CHH_RATE = 0.1
 
+# No window is expected to get less than this share of a sample's mean count.
+MIN_EXPECTED_SHARE = 0.05
+
 REGULATORY_KINDS = ("cpg_island", "promoter", "enhancer")
 
 
@@ -134,10 +138,12 @@ def window_profiles(alignments: DataFrame) -> DataFrame:
 
 
 def normalize_by_cpg_density(alignments: DataFrame) -> DataFrame:
-    """Fragment starts `n` per sample and 1 Mb window, and `corrected_n` without the effect of CpG density.
+    """Fragment starts `n` per sample and 1 Mb window, against the `expected_n` from the window's CpG density.
 
-    A window's density is the cohort's CpG calls per 1,000 called bases, and null without any. The effect is the
-    least-squares slope of a sample's counts over all windows of the contig that have a density, empty ones too.
+    A sample gets every window that the cohort covers on its contigs, empty ones too. A window's density is the
+    cohort's CpG calls per 1,000 called bases; without any it is null and counts as the contig's mean. Expected
+    counts follow the sample's least-squares line on the contig, are kept above a small share of its mean, and
+    are scaled to its total there. `coverage_ratio` is the corrected signal, 1 where density explains everything.
     """
     keys, letter = ["rname", "bin_no"], CONTEXT_LETTERS["cpg"]
     counts = materialize(
@@ -151,18 +157,23 @@ def normalize_by_cpg_density(alignments: DataFrame) -> DataFrame:
     )
     density, contig, excess = F.col("cpg_per_kb"), Window.partitionBy("rname"), F.col("excess")
     varies = F.min(density).over(contig) < F.max(density).over(contig)
-    windows = (
+    windows = materialize(
         counts.groupBy(*keys)
         .agg(F.try_divide(1_000 * F.sum("n_cpg"), F.sum("n_bases")).alias("cpg_per_kb"))
-        .withColumn("excess", density - F.avg(density).over(contig))
-        .withColumn("squares", F.when(varies, F.sum(excess * excess).over(contig)))
+        .withColumn("excess", F.zeroifnull(F.when(varies, density - F.avg(density).over(contig))))
     )
-    # Empty windows add nothing to this sum, so they need no rows.
-    slope = ratio_or_zero(F.sum(F.col("n") * excess).over(Window.partitionBy("sample_id", "rname")), "squares")
+    covered = counts.where(F.col("n") > 0).select("sample_id", "rname").distinct()
+    own, n = Window.partitionBy("sample_id", "rname"), F.col("n")
+    slope = ratio_or_zero(F.sum(n * excess).over(own), F.sum(excess * excess).over(own))
+    line = F.greatest(F.avg(n).over(own) + slope * excess, MIN_EXPECTED_SHARE * F.avg(n).over(own))
+    expected = F.col("line") * F.sum(n).over(own) / F.sum("line").over(own)
     return (
-        counts.where(F.col("n") > 0)
-        .join(windows, keys, "left")
-        .select("sample_id", *keys, "n", density, (F.col("n") - slope * excess).alias("corrected_n"))
+        join_dimension(covered, windows, ["rname"])
+        .join(counts, ["sample_id", *keys], "left")
+        .fillna(0, "n")
+        .withColumn("line", line)
+        .select("sample_id", *keys, n, density, expected.alias("expected_n"))
+        .withColumn("coverage_ratio", n / F.col("expected_n"))
     )
 
 
