@@ -36,6 +36,11 @@ NON_FEATURE_COLUMNS = ("sample_id", "disease_status")
 CELL_COLUMNS = ("sample_id", "feature", "feature_no", "value", "disease_status")
 
 
+def published_names(features: Sequence[str], legacy_headers: bool) -> tuple[str, ...]:
+    """The features' own names, or with `legacy_headers` those that consumers of older result files read."""
+    return tuple(SHORT_SIZE_NAMES.get(name, name) if legacy_headers else name for name in features)
+
+
 def feature_group(feature: str) -> str | None:
     """The group under which feature selection offers a feature; `total_fragments` is in none."""
     if feature in INSERT_SIZE_FEATURES or feature in SHORT_SIZE_NAMES.values():

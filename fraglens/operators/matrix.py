@@ -1,6 +1,9 @@
 """Building the feature matrix from reads, and reshaping it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.features import (
@@ -13,45 +16,66 @@ from fraglens.features import (
 )
 from fraglens.functions.display import feature_title
 from fraglens.functions.labels import comparison_class
-from fraglens.functions.reads import is_fragment, third_of
+from fraglens.functions.reads import CHR21_LENGTH, is_fragment, third_of
 from fraglens.functions.scalars import without_noise
 from fraglens.operators.insert_sizes import summarize_sizes
 from fraglens.operators.methylation import CALL_TOTALS, call_totals, methylation_features, records_and_calls
-from fraglens.operators.motifs import TOP_MOTIFS, motif_counts, motif_matrix
+from fraglens.operators.motifs import MOTIF_LENGTH, TOP_MOTIFS, motif_counts, motif_matrix
 from fraglens.operators.positions import region_counts
 from fraglens.workspace import materialize_all
 
 
-def summarize_samples(alignments: DataFrame) -> DataFrame:
-    """The insert-size, methylation and position features of every sample, from a single scan.
+class FeatureSettings(NamedTuple):
+    """The length of the contig that is cut into thirds, the bases per motif, and the motifs kept per side."""
+
+    contig_length: int = CHR21_LENGTH
+    motif_length: int = MOTIF_LENGTH
+    motif_count: int = TOP_MOTIFS
+
+
+def summarize_samples(
+    alignments: DataFrame, contig_length: Column | int = CHR21_LENGTH, keys: Sequence[str] = ("sample_id",)
+) -> DataFrame:
+    """The insert-size, methylation and position features of every sample, or other group, from a single scan.
 
     A sample without fragments has null size statistics.
     """
     counted = F.col("is_record") & is_fragment()
+    region = F.when(counted, third_of(F.col("pos"), contig_length))
     counts = (
         records_and_calls(alignments)
         .withColumn("insert_size", F.when(counted, F.col("tlen")))
-        .groupBy("sample_id", "insert_size")
-        .agg(F.count("insert_size").alias("n"), *call_totals(), *region_counts(F.when(counted, third_of(F.col("pos")))))
+        .groupBy(*keys, "insert_size")
+        .agg(F.count("insert_size").alias("n"), *call_totals(), *region_counts(region))
     )
     return (
-        summarize_sizes(counts, totals=[*CALL_TOTALS, *REGION_COUNTS])
+        summarize_sizes(counts, keys, totals=[*CALL_TOTALS, *REGION_COUNTS])
         .withColumn("total_fragments", F.col("n_fragments"))
-        .select("sample_id", *INSERT_SIZE_FEATURES, *methylation_features(), *POSITION_FEATURES)
+        .select(*keys, *INSERT_SIZE_FEATURES, *methylation_features(), *POSITION_FEATURES)
     )
 
 
-def matrix_from_reads(alignments: DataFrame, top_n: int = TOP_MOTIFS) -> FeatureMatrix:
-    """The insert-size, methylation, motif and position features of every sample with a fragment.
+def count_reads(alignments: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
+    """The stored results of `summarize_samples` and of `motif_counts`.
 
     Two scans run side by side and share only the narrow key columns: one reads the tags, the other the sequences.
     """
-    summary, counts = materialize_all(summarize_samples(alignments), motif_counts(alignments))
-    motifs = motif_matrix(counts, summary, top_n)
+    summary = summarize_samples(alignments, settings.contig_length)
+    return materialize_all(summary, motif_counts(alignments, settings.motif_length))
+
+
+def merge_families(summary: DataFrame, motifs: FeatureMatrix) -> FeatureMatrix:
+    """The insert-size, methylation, motif and position features of the summarized samples that have a fragment."""
     merged = FeatureMatrix.side_by_side(FeatureMatrix.from_columns(summary.where("n_fragments > 0")), motifs)
     return merged.select([*INSERT_SIZE_FEATURES, *METHYLATION_FEATURES, *motifs.features, *POSITION_FEATURES])
 
 
+def matrix_from_reads(alignments: DataFrame, settings: FeatureSettings = FeatureSettings()) -> FeatureMatrix:
+    """All features of every sample with a fragment, for the cohort's commonest motifs."""
+    summary, counts = count_reads(alignments, settings)
+    return merge_families(summary, motif_matrix(counts, summary, settings.motif_count))
+
+
 def annotated_cells(matrix: FeatureMatrix) -> DataFrame:
     """Every cell with its feature's group and display name, and the feature's mean in the sample's class."""
     keys = ["feature_no", "disease_status"]

@@ -4,6 +4,8 @@ Motifs are taken as stored: case and N are kept, and nothing is reverse-compleme
 before any shuffle, so windows run over a vocabulary whose size depends on the motif length, not the depth.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def fragment_ends(alignments: DataFrame, k: int = MOTIF_LENGTH) -> DataFrame:
     )
 
 
-def motif_counts(alignments: DataFrame, k: int = MOTIF_LENGTH) -> DataFrame:
-    """The number `n` of records per sample, side and motif."""
-    return fragment_ends(alignments, k).groupBy("sample_id", "side", "motif").agg(F.count("*").alias("n"))
+def motif_counts(alignments: DataFrame, k: int = MOTIF_LENGTH, keys: Sequence[str] = ("sample_id",)) -> DataFrame:
+    """The number `n` of records per sample, or other group of `keys`, and per side and motif."""
+    return fragment_ends(alignments, k).groupBy(*keys, "side", "motif").agg(F.count("*").alias("n"))
 
 
 def cohort_motif_counts(alignments: DataFrame, k: int = MOTIF_LENGTH) -> DataFrame:
@@ -69,16 +71,21 @@ def top_motifs(cohort_counts: DataFrame, top_n: int = TOP_MOTIFS) -> DataFrame:
 
 
 def motif_matrix(counts: DataFrame, samples: DataFrame, top_n: int = TOP_MOTIFS) -> FeatureMatrix:
-    """The frequencies of the cohort's commonest start and end motifs, with a row for each of `samples`.
+    """The `frequency_matrix` of the cohort's commonest start and end motifs.
 
-    A frequency is relative to all of the sample's motifs on that side, kept or not, and 0 without any.
     `counts` is read twice. Only the 2 * `top_n` chosen names are collected.
     """
     totals = counts.groupBy("side", "motif").agg(F.sum("n").alias("n"))
     chosen = top_motifs(totals, top_n).select("side", "motif", "motif_rank").collect()
     chosen.sort(key=lambda row: (SIDES.index(row.side), row.motif_rank))
-    features = tuple(f"{row.side}_{row.motif}" for row in chosen)
+    return frequency_matrix(counts, samples, tuple(f"{row.side}_{row.motif}" for row in chosen))
+
 
+def frequency_matrix(counts: DataFrame, samples: DataFrame, features: tuple[str, ...]) -> FeatureMatrix:
+    """The frequencies of motif features such as 'start_ACGT', with a row for each of `samples`.
+
+    A frequency is relative to all of the sample's motifs on that side, listed or not, and 0 without any.
+    """
     # Each chosen motif gets its own column, and all other motifs of a side share one.
     columns = [*features, *SIDES]
     feature = F.concat_ws("_", "side", "motif")
@@ -98,7 +105,8 @@ def motif_matrix(counts: DataFrame, samples: DataFrame, top_n: int = TOP_MOTIFS)
         " + ".join(f"`{number}`" for number, name in enumerate(columns) if name.startswith(side)) + f" AS {side}_total"
         for side in SIDES
     ]
-    shares = double_array(f"zeroifnull(try_divide(`{number}`, {row.side}_total))" for number, row in enumerate(chosen))
+    sides = (name.partition("_")[0] for name in features)
+    shares = double_array(f"zeroifnull(try_divide(`{number}`, {side}_total))" for number, side in enumerate(sides))
     return FeatureMatrix(features, wide.selectExpr("*", *side_totals).select("sample_id", shares.alias("values")))
 
 

@@ -10,6 +10,8 @@ from fraglens.functions.scalars import array_literal, is_finite
 from fraglens.operators.joins import dense_grid, join_dimension
 from fraglens.workspace import materialize
 
+RESIDUAL_DECIMALS = 6
+
 
 def fragment_intervals(alignments: DataFrame) -> DataFrame:
     """Every fragment as a half-open interval, with the windows of both ends and the third of its start."""
@@ -134,3 +136,33 @@ def normalize_by_mappability(contig_counts: DataFrame, genome_bins: DataFrame) -
         .select("sample_id", *keys, F.zeroifnull("n").alias("n"), expected.alias("expected_n"))
         .withColumn("coverage_ratio", F.try_divide("n", "expected_n"))
     )
+
+
+def coverage_artifacts(counts: DataFrame) -> DataFrame:
+    """How far each sample's window counts stray from the cohort's profile, and in which window most.
+
+    A residual is (count - expected) / sqrt(expected), over all windows that any sample covers. `dispersion` is their
+    mean square, which is near 1 if counting noise is all there is.
+    """
+    counts = materialize(counts.groupBy("sample_id", "bin_no").agg(F.sum("n").alias("n")).where(F.col("n") > 0))
+    totals = counts.groupBy("sample_id").agg(F.sum("n").alias("total_fragments"))
+    pooled = counts.groupBy("bin_no").agg(F.sum(F.col("n").cast("double")).alias("pooled_n"))
+    share = F.col("pooled_n") / pooled.agg(F.sum("pooled_n")).scalar()
+    profile = materialize(pooled.select("bin_no", share.alias("share")))
+
+    expected, residual = F.col("share") * F.col("total_fragments"), F.col("residual")
+    signed = (F.col("n") - expected) / F.sqrt(expected)
+    window = F.struct(-F.round(F.abs(residual), RESIDUAL_DECIMALS), "bin_no", "n", expected.alias("expected"), residual)
+    return (
+        dense_grid(totals, profile, ["bin_no"])
+        .join(counts, ["sample_id", "bin_no"], "left")
+        .fillna(0, "n")
+        .withColumn("residual", F.when(F.abs(signed) < 10.0**-RESIDUAL_DECIMALS, 0.0).otherwise(signed))
+        .groupBy("sample_id", "total_fragments")
+        .agg(F.avg(residual * residual).alias("dispersion"), F.min(window).alias("worst"))
+        .selectExpr(
+            "* EXCEPT (worst)",
+            "worst.bin_no AS worst_bin",
+            *(f"worst.{name} AS worst_{name}" for name in ("n", "expected", "residual")),
+        )
+    )

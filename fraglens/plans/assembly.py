@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fraglens.features import FeatureMatrix
 from fraglens.operators.insert_sizes import summarize_sizes
 from fraglens.operators.motifs import TOP_MOTIFS, motif_matrix
+from fraglens.operators.positions import coverage_artifacts
 from fraglens.operators.samples import audit_samples
 from fraglens.plans import layout
 from fraglens.plans.extraction import write_cohort_summary
@@ -16,7 +17,7 @@ from fraglens.plans.ingest import read_labels
 from fraglens.sources import stage_files
 from fraglens.sources.matrix import publish_matrix, read_matrix
 from fraglens.sources.sinks import publish_table
-from fraglens.workspace import materialize, run_together
+from fraglens.workspace import materialize, run_together, staging
 
 # The files that a sample needs to get into the combined matrix, by the audit column that reports them.
 REQUIRED_FILES = {
@@ -29,25 +30,23 @@ REQUIRED_FILES = {
 log = logging.getLogger(__name__)
 
 
-def summarize_size_lists(spark: SparkSession, source: str, output: str) -> DataFrame:
+def summarize_size_lists(spark: SparkSession, source: str, output: str, legacy_headers: bool = False) -> DataFrame:
     """Publish the insert-size summary of per-sample length lists. Returns it with unreadable lines counted."""
     counts = stage_files.parse_size_lists(stage_files.read_lines(spark, source, stage_files.INSERT_SIZES))
     table = materialize(summarize_sizes(counts, totals=["n_skipped"]).where(F.col("n_fragments") > 0))
-    write_cohort_summary(table, stage_files.INSERT_SUMMARY, output)
+    write_cohort_summary(table, stage_files.INSERT_SUMMARY, output, legacy_headers)
     return table
 
 
-def collect_summaries(spark: SparkSession, source: str, output: str) -> DataFrame:
+def collect_summaries(spark: SparkSession, source: str, output: str, legacy_headers: bool = False) -> DataFrame:
     """Gather the one-line stage files into three cohort summaries, setting invalid files aside. Returns all values."""
     checked = materialize(stage_files.read_summary_files(spark, source))
     invalid = checked.where(F.col("problem").isNotNull()).drop("fields")
+    tables = {summary: stage_files.summary_table(checked, summary, "string") for summary in stage_files.SUMMARIES}
     run_together(
         spark,
         partial(publish_table, invalid, f"{output}/{layout.INVALID_STAGE_FILES}"),
-        *(
-            partial(write_cohort_summary, stage_files.summary_table(checked, summary, "string"), summary, output)
-            for summary in stage_files.SUMMARIES
-        ),
+        *(partial(write_cohort_summary, table, summary, output, legacy_headers) for summary, table in tables.items()),
     )
     return stage_files.summary_values(checked)
 
@@ -85,9 +84,20 @@ def combine_published(spark: SparkSession, sheet: str, output: str) -> FeatureMa
     return combine_features(spark, *(f"{output}/{name}" for name in names), sheet, output)
 
 
-def assemble_matrix(spark: SparkSession, source: str, sheet: str, output: str) -> FeatureMatrix:
+def assemble_matrix(
+    spark: SparkSession,
+    source: str,
+    sheet: str,
+    output: str,
+    motif_count: int = TOP_MOTIFS,
+    legacy_headers: bool = False,
+) -> FeatureMatrix:
     """Go from stage files to the labelled matrix, publishing the summaries and motif features on the way."""
-    run_together(spark, *(partial(stage, spark, source, output) for stage in (collect_summaries, build_motif_features)))
+    run_together(
+        spark,
+        partial(collect_summaries, spark, source, output, legacy_headers),
+        partial(build_motif_features, spark, source, output, motif_count),
+    )
     return combine_published(spark, sheet, output)
 
 
@@ -99,3 +109,10 @@ def audit_sample_set(spark: SparkSession, source: str, sheet: str, output: str)
     for verdict, n_samples in sorted(audit.groupBy("verdict").count().collect()):
         log.info("Audit verdict %s: %d samples", verdict, n_samples)
     return audit
+
+
+@staging()
+def scan_coverage(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Publish how far each sample's position bins stray from the cohort's, to find artifacts and enrichment bias."""
+    counts = stage_files.parse_bin_files(stage_files.read_files(spark, source, stage_files.POSITION_BINS))
+    return publish_table(coverage_artifacts(counts), f"{output}/{layout.COVERAGE_QUALITY}")

@@ -17,9 +17,18 @@ from fraglens.sources import stage_files
 from fraglens.sources.delimited import read_fields
 from fraglens.sources.matrix import read_matrix
 from fraglens.sources.sinks import publish_csv, write_csv
-from fraglens.workspace import run_together
+from fraglens.sources.storage import is_parquet
+from fraglens.workspace import materialize, run_together
 
 N_HISTOGRAM_FEATURES = 6
+COMPARISON_TABLES = (
+    "feature_importances",
+    "top_feature_histograms",
+    "forest_confusion_matrix",
+    "methylation_comparison",
+    "insert_size_comparison",
+    "discriminative_motifs",
+)
 
 
 def leading_feature_histograms(matrix: FeatureMatrix, ranking: list[tuple[str, float]]) -> DataFrame:
@@ -37,6 +46,8 @@ def publish_importances(spark: SparkSession, matrix: str, prefix: str) -> DataFr
 def publish_comparisons(spark: SparkSession, matrix: str, prefix: str) -> DataFrame:
     """Write the six case/control tables of a matrix as `<prefix><name>.csv`. Returns their names and row counts."""
     samples = read_matrix(spark, matrix)
+    # The tables make a dozen passes over the matrix, so its text is parsed once.
+    samples = samples if is_parquet(matrix) else samples.with_rows(materialize(samples.rows))
     cohort = Cohort.of(samples, n_replicates=1)
 
     def importance_tables() -> dict[str, DataFrame]:

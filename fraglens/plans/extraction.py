@@ -1,13 +1,15 @@
 """Extracting the four feature families from an alignment table, and publishing their stage files."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraglens.features import FeatureMatrix
+from fraglens.features import FeatureMatrix, published_names
+from fraglens.functions.reads import CHR21_LENGTH
 from fraglens.operators import insert_sizes, methylation, motifs, positions
-from fraglens.operators.matrix import matrix_from_reads, summarize_samples
+from fraglens.operators.matrix import FeatureSettings, count_reads, matrix_from_reads
 from fraglens.plans import layout
 from fraglens.plans.ingest import read_labels
 from fraglens.sources import stage_files
@@ -15,18 +17,34 @@ from fraglens.sources.alignments import read_alignments
 from fraglens.sources.matrix import publish_matrix
 from fraglens.sources.sinks import write_csv
 from fraglens.sources.stage_files import Summary
-from fraglens.workspace import materialize, materialize_all, run_together
+from fraglens.workspace import materialize, run_together, staging
 
 
-def write_cohort_summary(table: DataFrame, summary: Summary, output: str) -> None:
+def write_cohort_summary(table: DataFrame, summary: Summary, output: str, legacy_headers: bool = False) -> None:
     """Write a family's features as space-separated text with a header and one row per sample."""
-    write_csv(table.select("sample_id", *summary.features), f"{output}/{layout.COHORT_SUMMARIES[summary.name]}", " ")
+    columns = ["sample_id", *summary.features]
+    rows = table.select(*columns).toDF(*published_names(columns, legacy_headers))
+    write_csv(rows, f"{output}/{layout.COHORT_SUMMARIES[summary.name]}", " ")
 
 
-def _publish_summary(table: DataFrame, summary: Summary, output: str, per_sample: bool = True) -> DataFrame:
+def family_tables(summary: DataFrame) -> dict[Summary, DataFrame]:
+    """The rows of `summarize_samples` that each family publishes. Only samples with fragments have sizes."""
+    sized = summary.where("n_fragments > 0")
+    return dict.fromkeys(stage_files.SUMMARIES, summary) | {stage_files.INSERT_SUMMARY: sized}
+
+
+def _summary_writers(table: DataFrame, summary: Summary, output: str, legacy_headers: bool) -> list[Callable]:
+    """The writer for the cohort, and the one for the single samples."""
+    cohort_writer = partial(write_cohort_summary, table, summary, output, legacy_headers)
+    return [cohort_writer, partial(stage_files.write_summary_lines, table, summary, output)]
+
+
+def _publish_summary(
+    table: DataFrame, summary: Summary, output: str, per_sample: bool = True, legacy_headers: bool = False
+) -> DataFrame:
     table = materialize(table)
-    writers = [write_cohort_summary, stage_files.write_summary_lines] if per_sample else [write_cohort_summary]
-    run_together(table.sparkSession, *(partial(write, table, summary, output) for write in writers))
+    writers = _summary_writers(table, summary, output, legacy_headers)
+    run_together(table.sparkSession, *(writers if per_sample else writers[:1]))
     return table
 
 
@@ -40,10 +58,12 @@ def publish_insert_sizes(alignments: DataFrame, output: str) -> DataFrame:
     return insert_sizes.fragment_sizes(alignments)
 
 
-def publish_insert_summary(alignments: DataFrame, output: str, per_sample: bool = True) -> DataFrame:
+def publish_insert_summary(
+    alignments: DataFrame, output: str, per_sample: bool = True, legacy_headers: bool = False
+) -> DataFrame:
     """Publish and return the insert-size features, for the cohort and if asked also per sample."""
     table = insert_sizes.summarize_sizes(insert_sizes.size_counts(alignments))
-    return _publish_summary(table, stage_files.INSERT_SUMMARY, output, per_sample)
+    return _publish_summary(table, stage_files.INSERT_SUMMARY, output, per_sample, legacy_headers)
 
 
 def publish_methylation(alignments: DataFrame, output: str) -> DataFrame:
@@ -51,9 +71,10 @@ def publish_methylation(alignments: DataFrame, output: str) -> DataFrame:
     return _publish_summary(methylation.summarize_methylation(alignments), stage_files.METHYLATION_SUMMARY, output)
 
 
-def publish_position_summary(alignments: DataFrame, output: str) -> DataFrame:
+def publish_position_summary(alignments: DataFrame, output: str, contig_length: int = CHR21_LENGTH) -> DataFrame:
     """Publish and return the region counts, per sample and for the cohort."""
-    return _publish_summary(positions.summarize_positions(alignments), stage_files.POSITION_SUMMARY, output)
+    table = positions.summarize_positions(alignments, contig_length)
+    return _publish_summary(table, stage_files.POSITION_SUMMARY, output)
 
 
 def publish_position_bins(alignments: DataFrame, output: str) -> DataFrame:
@@ -63,53 +84,66 @@ def publish_position_bins(alignments: DataFrame, output: str) -> DataFrame:
     return counts
 
 
-def publish_end_motifs(alignments: DataFrame, output: str) -> DataFrame:
+def publish_end_motifs(alignments: DataFrame, output: str, motif_length: int = motifs.MOTIF_LENGTH) -> DataFrame:
     """Publish each sample's motif count file, and return the counts with their place in it."""
-    counts = materialize(motifs.with_file_order(motifs.motif_counts(alignments)))
+    counts = materialize(motifs.with_file_order(motifs.motif_counts(alignments, motif_length)))
     stage_files.write_motif_files(counts, _samples(alignments), output)
     return counts
 
 
-def _publish_all_families(alignments: DataFrame, output: str) -> None:
+def _publish_all_families(alignments: DataFrame, output: str, settings: FeatureSettings, legacy_headers: bool) -> None:
     """What the publishers of the single families write, from shared scans, and the motif features."""
-    summary, motif_counts = materialize_all(summarize_samples(alignments), motifs.motif_counts(alignments))
-    tables = dict.fromkeys(stage_files.SUMMARIES, summary)
-    tables[stage_files.INSERT_SUMMARY] = summary.where("n_fragments > 0")
+    summary, motif_counts = count_reads(alignments, settings)
+    motif_features = f"{output}/{layout.MOTIF_FEATURES}"
     run_together(
         alignments.sparkSession,
-        lambda: publish_matrix(motifs.motif_matrix(motif_counts, summary), f"{output}/{layout.MOTIF_FEATURES}"),
+        lambda: publish_matrix(motifs.motif_matrix(motif_counts, summary, settings.motif_count), motif_features),
         lambda: stage_files.write_motif_files(motifs.with_file_order(motif_counts), summary, output),
         lambda: stage_files.write_size_lists(insert_sizes.size_counts(alignments), output),
         lambda: stage_files.write_bin_files(positions.bin_counts(alignments), summary, output),
         *(
-            partial(write, table, family, output)
-            for write in (stage_files.write_summary_lines, write_cohort_summary)
-            for family, table in tables.items()
+            write
+            for family, table in family_tables(summary).items()
+            for write in _summary_writers(table, family, output, legacy_headers)
         ),
     )
 
 
-FAMILY_PUBLISHERS = {
-    "all": [_publish_all_families],
-    "insert-sizes": [publish_insert_sizes, publish_insert_summary],
-    "end-motifs": [publish_end_motifs],
-    "methylation": [publish_methylation],
-    "positions": [publish_position_bins, publish_position_summary],
-}
-
-
+@staging()
 def extract_features(
     spark: SparkSession,
     alignments: str,
     output: str,
     family: Literal["all", "insert-sizes", "end-motifs", "methylation", "positions"] = "all",
+    contig_length: int = CHR21_LENGTH,
+    motif_length: int = motifs.MOTIF_LENGTH,
+    motif_count: int = motifs.TOP_MOTIFS,
+    legacy_headers: bool = False,
 ) -> None:
     """Publish the per-sample stage files and cohort summaries of an alignment table, for all families or one."""
+    settings = FeatureSettings(contig_length, motif_length, motif_count)
+    publishers = {
+        "all": [partial(_publish_all_families, settings=settings, legacy_headers=legacy_headers)],
+        "insert-sizes": [publish_insert_sizes, partial(publish_insert_summary, legacy_headers=legacy_headers)],
+        "end-motifs": [partial(publish_end_motifs, motif_length=motif_length)],
+        "methylation": [publish_methylation],
+        "positions": [publish_position_bins, partial(publish_position_summary, contig_length=contig_length)],
+    }
     records = read_alignments(spark, alignments)
-    run_together(spark, *(partial(publish, records, output) for publish in FAMILY_PUBLISHERS[family]))
+    run_together(spark, *(partial(publish, records, output) for publish in publishers[family]))
 
 
-def build_feature_matrix(spark: SparkSession, alignments: str, sheet: str, output: str) -> FeatureMatrix:
+def build_feature_matrix(
+    spark: SparkSession,
+    alignments: str,
+    sheet: str,
+    output: str,
+    contig_length: int = CHR21_LENGTH,
+    motif_length: int = motifs.MOTIF_LENGTH,
+    motif_count: int = motifs.TOP_MOTIFS,
+    legacy_headers: bool = False,
+) -> FeatureMatrix:
     """Publish the labelled feature matrix of an alignment table directly, without stage files."""
-    matrix = matrix_from_reads(read_alignments(spark, alignments)).labelled(read_labels(spark, sheet))
-    return publish_matrix(matrix, f"{output}/{layout.FEATURE_MATRIX}")
+    settings = FeatureSettings(contig_length, motif_length, motif_count)
+    matrix = matrix_from_reads(read_alignments(spark, alignments), settings).labelled(read_labels(spark, sheet))
+    return publish_matrix(matrix, f"{output}/{layout.FEATURE_MATRIX}", legacy_headers)

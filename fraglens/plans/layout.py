@@ -19,6 +19,8 @@ COHORT_SUMMARIES = {
 }
 INVALID_STAGE_FILES = "invalid_stage_files"
 SAMPLE_AUDIT = "sample_audit"
+COVERAGE_QUALITY = "coverage_quality"
+CONTIGS = "contigs"
 
 MOTIF_FEATURES = "motif_features.csv"
 FEATURE_MATRIX = "all_features_combined.csv"
@@ -30,6 +32,8 @@ CLASSIFICATION = "classification_results.csv"
 CLASSIFICATION_REPORT = "classification_output.txt"
 PREDICTIONS = "out_of_fold_predictions"
 LOGISTIC_MODEL = "logistic_model"
+MODEL_SETTINGS = "model_settings"
+TRAINING_SAMPLES = "training_samples"
 SCORES = "scores"
 
 CHART_PREFIX = "charts/"

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.features import is_complete
+from fraglens.features import FeatureMatrix, is_complete
 from fraglens.functions.labels import CASE, CONTROL, comparison_class
 from fraglens.models import logistic, selection, validation
 from fraglens.models.cohort import N_REPLICATES, Cohort, Fit, labelled_samples, stratified_folds
+from fraglens.models.grid import MAX_TRAINING_SAMPLES
 from fraglens.models.scaling import FoldMoments
 from fraglens.operators.combinations import feature_lists
 from fraglens.plans import layout, results
@@ -34,11 +35,16 @@ def select_features(
     combinations: str | None = None,
     replicates: int = N_REPLICATES,
     scale_per_fold: bool = False,
+    max_training_samples: int = MAX_TRAINING_SAMPLES,
 ) -> DataFrame:
-    """Rank feature-set combinations by cross-validated F1, and publish the leaderboard and the winner's JSON."""
+    """Rank feature-set combinations by cross-validated F1, and publish the leaderboard and the winner's JSON.
+
+    Every sample is scored, and no fit trains on more than `max_training_samples`.
+    """
+    options = {"scale_per_fold": scale_per_fold, "max_training_samples": max_training_samples}
     cohort = Cohort.of(read_matrix(spark, matrix), replicates)
     candidates = feature_lists(read_combinations(spark, combinations), cohort.features)
-    board = materialize(selection.rank_feature_sets(cohort, candidates, scale_per_fold))
+    board = materialize(selection.rank_feature_sets(cohort, candidates, **options))
     writers = (results.write_leaderboard, results.publish_winners)
     run_together(spark, *(partial(write, board, output) for write in writers))
     return board
@@ -51,15 +57,23 @@ def classify(
     output: str,
     replicates: int = N_REPLICATES,
     scale_per_fold: bool = False,
+    max_training_samples: int = MAX_TRAINING_SAMPLES,
+    study_id: int | None = None,
+    legacy_headers: bool = False,
 ) -> DataFrame:
-    """Evaluate both classifiers on the newest saved feature set that fits the matrix, and publish the results."""
+    """Evaluate both classifiers on the newest saved feature set that fits the matrix, and publish the results.
+
+    Where `feature_sets` holds the winners of several studies, `study_id` says whose to take.
+    """
     cohort = Cohort.of(read_matrix(spark, matrix), replicates)
-    usable = check_configs(read_configs(spark, feature_sets), cohort.features).where(F.col("verdict") == "ok")
+    usable = check_configs(read_configs(spark, feature_sets, study_id), cohort.features).where("verdict = 'ok'")
     newest = usable.select("config_id", "combination", "features").orderBy(F.desc("config_id")).take(1)
     if not newest:
         log.warning("%s holds no feature set that fits the matrix", feature_sets)
     chosen = literal_table(spark, newest, "combination_id bigint, combination string, features array<string>")
-    return results.publish_classification(selection.evaluate_feature_sets(cohort, chosen, scale_per_fold), output)
+    options = {"scale_per_fold": scale_per_fold, "max_training_samples": max_training_samples}
+    evaluated = selection.evaluate_feature_sets(cohort, chosen, **options)
+    return results.publish_classification(evaluated, output, legacy_headers)
 
 
 def predict_out_of_fold(spark: SparkSession, matrix: str, output: str) -> DataFrame:
@@ -74,8 +88,12 @@ def train_logistic(spark: SparkSession, matrix: str, output: str, known_only: bo
     Samples that are neither case nor control count as controls, or with `known_only` take no part.
     """
     samples = read_matrix(spark, matrix)
-    cohort = Cohort.of(samples.cases_and_controls() if known_only else samples)
-    model = None
+    return publish_logistic(samples.cases_and_controls() if known_only else samples, output)
+
+
+def publish_logistic(samples: FeatureMatrix, output: str) -> DataFrame:
+    """Fit and save the logistic regression of a labelled matrix. It has no terms unless both labels occur."""
+    spark, cohort, model = samples.rows.sparkSession, Cohort.of(samples), None
     if cohort.can_fit:
         fit = Fit(cohort.all_columns)
         model = logistic.fit_logistic(cohort, {fit: FoldMoments(cohort).training_scaling(fit)})[fit]
@@ -91,12 +109,15 @@ def score_unlabelled(spark: SparkSession, matrix: str, model: str, output: str)
     Samples with a missing feature get no score, and nobody does if the model could not be trained.
     """
     samples = read_matrix(spark, matrix)
-    loaded = logistic.model_from_terms(spark.read.schema(logistic.TERM_SCHEMA).parquet(model), samples.features)
+    scores = apply_logistic(samples.with_rows(samples.rows.where(comparison_class().isNull())), model)
+    return publish_table(scores, f"{output}/{layout.SCORES}")
+
+
+def apply_logistic(samples: FeatureMatrix, model: str) -> DataFrame:
+    """The rows of a matrix with a saved model's `probability` and `predicted_status` in place of their values."""
+    terms = samples.rows.sparkSession.read.schema(logistic.TERM_SCHEMA).parquet(model)
+    loaded = logistic.model_from_terms(terms, samples.features)
     probability = logistic.probability_of_case([loaded] if loaded else [], F.lit(0))
     verdict = F.when(F.col("probability") > 0.5, CASE).when(F.col("probability") <= 0.5, CONTROL)
-    scores = (
-        samples.rows.where(comparison_class().isNull())
-        .select("sample_id", "disease_status", F.when(is_complete(), probability).alias("probability"))
-        .withColumn("predicted_status", verdict)
-    )
-    return publish_table(scores, f"{output}/{layout.SCORES}")
+    scored = samples.rows.withColumn("probability", F.when(is_complete(), probability))
+    return scored.withColumn("predicted_status", verdict).drop("values")

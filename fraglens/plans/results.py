@@ -1,7 +1,10 @@
 """Publishing leaderboards, winners and final metrics, and rebuilding them from logged predictions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fraglens.features import published_names
 from fraglens.models.selection import STUDY_ID
 from fraglens.operators import reports, scoring
 from fraglens.operators.combinations import feature_lists
@@ -19,10 +22,29 @@ _CLASSIFICATION_SCHEMA = (
     "study_id bigint, classifier string, combination string, n_features int, n_samples bigint, n_als bigint, "
     f"{_METRICS_SCHEMA}, n_replicates int"
 )
+# The header under which consumers of older result files read the final metrics.
+LEGACY_CLASSIFICATION_HEADER = {
+    "classifier": "Classifier",
+    "combination": "Feature_Combination",
+    "n_features": "N_Features",
+    "accuracy_mean": "Accuracy_Mean",
+    "accuracy_sd": "Accuracy_SD",
+    "precision_mean": "Precision_Mean",
+    "precision_sd": "Precision_SD",
+    "sensitivity_mean": "Sensitivity_Mean",
+    "sensitivity_sd": "Sensitivity_SD",
+    "f1_mean": "F1_Mean",
+    "f1_sd": "F1_SD",
+    "n_replicates": "N_Replicates",
+}
+
+
+def _descriptions(board: DataFrame) -> list[str]:
+    return [name for name in ("combination", "n_features") if name in board.columns]
 
 
 def write_leaderboard(board: DataFrame, output: str) -> None:
-    described = [name for name in ("combination", "n_features") if name in board.columns]
+    described = _descriptions(board)
     table = board.select(*scoring.COMBINATION_KEYS, *described, "n_replicates", *scoring.SCORE_COLUMNS, "best_model")
     write_csv(table.sortWithinPartitions(*scoring.COMBINATION_KEYS), f"{output}/{layout.LEADERBOARD}")
 
@@ -31,25 +53,37 @@ def publish_winners(board: DataFrame, output: str) -> DataFrame:
     return publish_configs(scoring.winners(board), f"{output}/{layout.BEST_FEATURES}")
 
 
-def _write_classification(table: DataFrame, output: str) -> None:
-    write_csv(table.sortWithinPartitions("study_id", "classifier"), f"{output}/{layout.CLASSIFICATION}")
+def _write_classification(table: DataFrame, output: str, legacy_headers: bool = False) -> None:
+    """The legacy header has no study id, so each study then gets a file of its own."""
+    path = f"{output}/{layout.CLASSIFICATION}"
+    rows = table.repartition("study_id").sortWithinPartitions("study_id", "classifier")
+    if not legacy_headers:
+        write_csv(rows, path)
+        return
+    rows = rows.selectExpr("study_id", *(f"{own} AS {legacy}" for own, legacy in LEGACY_CLASSIFICATION_HEADER.items()))
+    if table.isEmpty():
+        write_csv(rows.drop("study_id"), path)
+    else:
+        write_csv(rows, path, by=["study_id"])
 
 
-def publish_classification(classification: DataFrame, output: str) -> DataFrame:
+def publish_classification(classification: DataFrame, output: str, legacy_headers: bool = False) -> DataFrame:
     """Publish final metrics as CSV and as a text report per study, and return them."""
     table = materialize(classification)
     texts = reports.report_texts(table)
     run_together(
         table.sparkSession,
-        lambda: _write_classification(table, output),
+        lambda: _write_classification(table, output, legacy_headers),
         lambda: write_result(texts, f"{output}/{layout.CLASSIFICATION_REPORT}", "text", by=["study_id"]),
     )
     return table
 
 
 def read_classification(spark: SparkSession, path: str) -> DataFrame:
+    """Read final metrics that were published under either header."""
     optional = ("study_id", "combination", "n_features", "n_samples", "n_als", "n_replicates")
-    return read_csv(spark, path, _CLASSIFICATION_SCHEMA, optional).fillna(STUDY_ID, "study_id")
+    synonyms = {legacy.lower(): own for own, legacy in LEGACY_CLASSIFICATION_HEADER.items()}
+    return read_csv(spark, path, _CLASSIFICATION_SCHEMA, optional, synonyms=synonyms).fillna(STUDY_ID, "study_id")
 
 
 def summarize_runs(spark: SparkSession, leaderboard: str, classification: str, output: str) -> DataFrame:
@@ -68,9 +102,9 @@ def _described_grid(spark: SparkSession, combinations: str | None, matrix: str)
 
 
 def _winner_metrics(confusions: DataFrame, board: DataFrame) -> DataFrame:
-    winners = scoring.winners(board).select(*scoring.COMBINATION_KEYS, "combination")
+    winners = scoring.winners(board).select(*scoring.COMBINATION_KEYS, *_descriptions(board))
     metrics = scoring.classifier_metrics(confusions).join(winners, scoring.COMBINATION_KEYS)
-    return metrics.select("study_id", "classifier", "combination", *scoring.METRIC_COLUMNS, "n_replicates")
+    return metrics.select("study_id", "classifier", *_descriptions(board), *scoring.METRIC_COLUMNS, "n_replicates")
 
 
 def rebuild_leaderboards(
@@ -98,6 +132,18 @@ def rebuild_reports(spark: SparkSession, predictions: str, output: str, combinat
     return publish_classification(_winner_metrics(confusions, board), output)
 
 
+def rebuild_legacy_results(
+    spark: SparkSession, predictions: str, matrix: str, output: str, combinations: str | None = None
+) -> DataFrame:
+    """Publish the winner and the final metrics of every study in a prediction log under the legacy names."""
+    features = published_names(read_matrix(spark, matrix).features, legacy_headers=True)
+    grid = feature_lists(read_combinations(spark, combinations), features)
+    confusions = materialize(_logged_confusions(spark, predictions))
+    board = materialize(scoring.leaderboard(confusions, grid))
+    metrics = partial(publish_classification, _winner_metrics(confusions, board), output, legacy_headers=True)
+    return run_together(spark, metrics, partial(publish_winners, board, output))[0]
+
+
 def rebuild_summaries(
     spark: SparkSession, predictions: str, matrix: str, output: str, combinations: str | None = None
 ) -> DataFrame:

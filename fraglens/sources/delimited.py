@@ -2,7 +2,7 @@
 
 import csv
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +19,30 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
     return next(csv.reader([first.value], delimiter=separator), []) if first else []
 
 
-def read_fields(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
+def has_one_row_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether no quoted field holds a line break. Such a field would leave a line with an odd number of quotes."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).count() == 0
+
+
+def read_fields(
+    spark: SparkSession, path: str, schema: StructType, separator: str = ",", in_splits: bool = False
+) -> DataFrame:
     """Read files that have exactly the columns of `schema`. Another header or a malformed row fails the job.
 
-    Quoted fields may hold separators and line breaks, so work is divided by file, not within one.
+    Quoted fields may hold line breaks, so work is divided by file. `in_splits` divides it within files too, which
+    takes files with one row per line. The columns of any partition folders follow those of `schema`.
     """
     # Spark can't read by name if names differ only in case, as those of motifs may. Such files are read by place.
     by_place = len({name.lower() for name in schema.names}) < len(schema) or "" in schema.names
     placed = StructType([StructField(f"field_{place}", field.dataType) for place, field in enumerate(schema)])
-    return spark.read.csv(
+    rows = spark.read.csv(
         path,
         schema=placed if by_place else schema,
         enforceSchema=by_place,
         sep=separator,
         header=True,
-        multiLine=True,
+        multiLine=not in_splits,
         nullValue=_UNUSED_NULL_MARKER,
         # How Python and C spell these. Spark's own 'NaN' and 'Infinity' are read as well.
         nanValue="nan",
@@ -41,7 +50,8 @@ def read_fields(spark: SparkSession, path: str, schema: StructType, separator: s
         negativeInf="-inf",
         mode="FAILFAST",
         **CSV_QUOTING,
-    ).toDF(*schema.names)
+    )
+    return rows.toDF(*schema.names, *rows.columns[len(schema) :])
 
 
 def read_csv(
@@ -50,26 +60,29 @@ def read_csv(
     schema: str,
     optional: Collection[str] = (),
     row_number: str | None = None,
+    synonyms: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read the columns that `schema` declares, wherever they stand and whatever their case. Others are ignored.
 
     Of a repeated name the first counts. Columns in `optional` are null if the file lacks them. If it lacks the
-    column named by `row_number`, that one numbers the rows in file order, which takes a single file.
+    column named by `row_number`, that one numbers the rows in file order, which takes a single file. `synonyms`
+    maps other lower-case names to declared ones.
     """
     declared = StructType.fromDDL(schema)
     header = read_header(spark, path)
-    lowered = [name.lower() for name in header]
+    lowered = [(synonyms or {}).get(name.lower(), name.lower()) for name in header]
     names = [name if lowered.index(name) == place else f"_repeat_{place}" for place, name in enumerate(lowered)]
     require_columns(path, names, [name for name in declared.names if name not in {*optional, row_number}])
 
     types = [declared[name].dataType if name in declared.names else StringType() for name in names]
-    rows = read_fields(spark, path, StructType(list(map(StructField, header, types)))).toDF(*names)
+    rows = read_fields(spark, path, StructType(list(map(StructField, header, types))))
+    rows = rows.toDF(*names, *rows.columns[len(names) :])
     if row_number and row_number not in names:
         if len(rows.inputFiles()) > 1:
             raise ValueError(f"{path} has several files, so it needs a column {row_number} to order its rows")
         rows = rows.withColumn(row_number, F.monotonically_increasing_id() + 1)
     absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in rows.columns}
-    return rows.withColumns(absent).select(*declared.names)
+    return rows.withColumns(absent).select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
 def require_columns(path: str, present: Collection[str], required: Collection[str]) -> None:

@@ -44,16 +44,22 @@ def read_combinations(spark: SparkSession, path: str | None = None) -> DataFrame
     return literal_table(spark, rows, SCHEMAS["feature_combinations"])
 
 
-def read_configs(spark: SparkSession, path: str) -> DataFrame:
+def read_configs(spark: SparkSession, path: str, study_id: int | None = None) -> DataFrame:
     """`config_id` and `json_text` of saved feature sets, the newest having the greatest id.
 
     `path` is a JSON file, a folder of them or a Parquet table of their texts. A file may span any number of lines.
+    In a folder of published winners, `study_id` picks one study's.
     """
     if is_parquet(path):
         return read_as(spark, path, "feature_configs")
-    age = Window.orderBy("_metadata.file_modification_time", "_metadata.file_path")
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
-    return files.select(F.row_number().over(age).cast("bigint").alias("config_id"), F.col("value").alias("json_text"))
+    files = _json_files(spark, path if study_id is None else f"{path}/study_id={study_id}")
+    ages = files.select("file_path", F.row_number().over(Window.orderBy("modified", "file_path")).alias("age"))
+    return files.join(ages, "file_path").select(F.col("age").cast("bigint").alias("config_id"), "json_text")
+
+
+def _json_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path", "_metadata.file_modification_time AS modified", "value AS json_text")
 
 
 def check_configs(configs: DataFrame, known_features: Sequence[str]) -> DataFrame:
@@ -97,9 +103,11 @@ def _parse(wrapper: str, config_type: str) -> Column:
 
 
 def publish_configs(winners: DataFrame, path: str) -> DataFrame:
-    """Write one JSON object per winning leaderboard row, and return the objects as read from there."""
+    """Write each study's winner as a JSON file under `study_id=<id>`, and return the objects as read from there."""
     configs = winners.selectExpr(
         "study_id", "combination_id", "combination", "features", "best_f1_mean AS f1_score_mean", "n_replicates"
     )
-    write_result(configs, path, "json")
-    return winners.sparkSession.read.schema(configs.schema).json(path)
+    write_result(configs, path, "json", by=["study_id"])
+    study_id = F.regexp_extract("file_path", r"/study_id=([^/]*)/[^/]*\z", 1).cast("bigint").alias("study_id")
+    config = F.from_json("json_text", configs.drop("study_id").schema).alias("config")
+    return _json_files(winners.sparkSession, path).select(study_id, config).select("study_id", "config.*")

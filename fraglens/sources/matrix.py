@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from fraglens.features import NON_FEATURE_COLUMNS, FeatureMatrix
-from fraglens.sources.delimited import read_fields, read_header, require_columns
+from fraglens.features import NON_FEATURE_COLUMNS, FeatureMatrix, published_names
+from fraglens.sources.delimited import has_one_row_per_line, read_fields, read_header, require_columns
 from fraglens.sources.sinks import write_csv
 from fraglens.sources.storage import is_parquet
 from fraglens.workspace import materialize
@@ -20,11 +20,13 @@ def read_matrix(spark: SparkSession, path: str, separator: str = ",") -> Feature
     header = read_header(spark, path, separator)
     require_columns(path, header, ["sample_id"])
     fields = [StructField(name, StringType() if name in NON_FEATURE_COLUMNS else DoubleType()) for name in header]
-    return FeatureMatrix.from_columns(read_fields(spark, path, StructType(fields), separator))
+    rows = read_fields(spark, path, StructType(fields), separator, in_splits=has_one_row_per_line(spark, path))
+    return FeatureMatrix.from_columns(rows)
 
 
-def publish_matrix(matrix: FeatureMatrix, path: str) -> FeatureMatrix:
-    """Write a matrix as CSV, ordered by sample, and return it without the work that led to it."""
+def publish_matrix(matrix: FeatureMatrix, path: str, legacy_headers: bool = False) -> FeatureMatrix:
+    """Write a matrix as CSV, ordered by sample, and return it as published without the work that led to it."""
+    matrix = FeatureMatrix(published_names(matrix.features, legacy_headers), matrix.rows)
     rows = materialize(matrix.rows)
     write_csv(matrix.with_rows(rows.orderBy("sample_id")).to_columns(), path)
     return matrix.with_rows(rows)

@@ -28,10 +28,10 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
+def write_csv(rows: DataFrame, path: str, separator: str = ",", by: Sequence[str] = ()) -> None:
     """Write RFC 4180 text with a header. Null is an empty field, and the empty string a quoted one."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    write_result(rows, path, "csv", sep=separator, header=True, **untrimmed, **CSV_QUOTING)
+    write_result(rows, path, "csv", by, sep=separator, header=True, **untrimmed, **CSV_QUOTING)
 
 
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fraglens.functions.reads import bin_of
 from fraglens.functions.scalars import array_literal, evaluated_once, is_finite, without_suffix
 from fraglens.operators.order_statistics import with_ranks
 from fraglens.sources.sinks import write_result
-from fraglens.sources.storage import is_committed, is_parquet, source_file_name, with_empty_files
+from fraglens.sources.storage import count_files, is_committed, is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import read_as
 from fraglens.workspace import literal_table, shuffle_width
 
@@ -38,6 +38,7 @@ INSERT_SUMMARY = Summary("insert_size", "insert_stats", INSERT_SIZE_FEATURES)
 METHYLATION_SUMMARY = Summary("methylation", "methylation", METHYLATION_FEATURES)
 POSITION_SUMMARY = Summary("positions", "position_stats", POSITION_FEATURES)
 SUMMARIES = (INSERT_SUMMARY, METHYLATION_SUMMARY, POSITION_SUMMARY)
+KINDS = (INSERT_SIZES, END_MOTIFS, POSITION_BINS, *(summary.kind for summary in SUMMARIES))
 
 # The fixed lines and line formats of motif count files and position bin files.
 SECTION_LINES = {"start": "=== START MOTIFS ===", "end": "=== END MOTIFS ==="}
@@ -82,12 +83,17 @@ def _read_table(spark: SparkSession, source: str, kinds: Sequence[str], whole: b
     return files.withColumns({"sample_id": sample_id, "kind": own_kind}).select("sample_id", text.alias("text"), "kind")
 
 
+def _published_folder(spark: SparkSession, source: str, kind: str) -> str | None:
+    """Where an extraction has put its files of this kind, if `source` is the output of one."""
+    folder = source if source.rstrip("/").endswith(f"/{kind}") else f"{source}/{kind}"
+    return folder if not is_parquet(source) and is_committed(spark, folder) else None
+
+
 def _read_folder(spark: SparkSession, source: str, kind: str, whole: bool) -> DataFrame:
     ending = name_ending(kind)
-    published = source if source.rstrip("/").endswith(f"/{kind}") else f"{source}/{kind}"
-    if is_committed(spark, published):
+    if published := _published_folder(spark, source, kind):
         parts = spark.read.schema("text string, sample_id string").text(published, wholetext=whole, lineSep="\n")
-        if not parts.inputFiles():
+        if not count_files(parts):
             parts = literal_table(spark, [], parts.schema)
         # Spark stores an empty partition value as null.
         return parts.fillna("", "sample_id").select("sample_id", "text")
@@ -163,23 +169,28 @@ def parse_motif_files(files: DataFrame) -> DataFrame:
 def read_summary_files(spark: SparkSession, source: str, summaries: Sequence[Summary] = SUMMARIES) -> DataFrame:
     """The one-line files of the given families in one table.
 
-    Each has its `fields` as text, an empty one meaning 0, and the `problem` that makes it invalid, if any.
+    Each has its `fields` as text, and the `problem` that makes it invalid, if any. An empty field is null in the
+    output of an extraction, which writes nulls so. In archived files it is a counter of 0.
     """
 
     def of_own_family(value: Callable[[Summary], str | int]) -> Column:
         return F.coalesce(*(F.when(F.col("kind") == summary.kind, value(summary)) for summary in summaries))
 
     tokens, fields = F.col("tokens"), F.col("fields")
-    numeric = F.forall(fields, lambda field: field.rlike(_UNSIGNED_NUMBER) & is_finite(field.try_cast("double")))
+    present = F.array_compact(fields)
+    numeric = F.forall(present, lambda field: field.rlike(_UNSIGNED_NUMBER) & is_finite(field.try_cast("double")))
     problem = (
         F.when(F.size(fields) != of_own_family(lambda summary: len(summary.features)), "wrong_field_count")
         .when(tokens[0] != F.col("sample_id"), "wrong_sample_id")
         .when(~numeric, "bad_number")
     )
+    archived = [summary.kind for summary in summaries if not _published_folder(spark, source, summary.kind)]
+    empty = F.when(F.col("kind").isin(archived), "0")
+    values = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda field: F.when(field == "", empty).otherwise(field))
     return (
         read_files(spark, source, *(summary.kind for summary in summaries))
         .withColumn("tokens", evaluated_once(F.split(F.expr(r"trim(TRAILING '\r\n' FROM text)"), " ")))
-        .withColumn("fields", F.expr("transform(slice(tokens, 2, size(tokens)), field -> if(field = '', '0', field))"))
+        .withColumn("fields", values)
         .withColumn("summary", of_own_family(lambda summary: summary.name))
         .select("sample_id", "summary", "text", "fields", problem.alias("problem"))
     )

@@ -21,6 +21,7 @@ RECORD_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in RECORD_FI
 
 SCHEMAS = {
     "alignments": f"sample_id string, {RECORD_SCHEMA}, sequenced_at timestamp_ntz",
+    "panel_alignments": "sample_id string, qname string, flag int, rname string, pos bigint, tlen int",
     "sam_lines": "file_name string, line_no bigint, line_text string",
     "bam_files": "file_name string, file_bytes binary",
     "sample_sheet": (

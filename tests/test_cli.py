@@ -16,6 +16,7 @@ def test_job_parameters_become_arguments():
         "combinations": None,
         "replicates": 5,
         "scale_per_fold": True,
+        "max_training_samples": 50_000,
         "conf": None,
     }
 

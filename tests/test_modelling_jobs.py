@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pyarrow.csv
 import pytest
+from pyspark.sql import functions as F
 
 from fraglens.features import FeatureMatrix
 from fraglens.plans import charts, layout, modelling, results
@@ -55,6 +56,15 @@ def test_a_matrix_survives_csv_with_odd_names_and_values(spark, output):
     assert repr(rows_of(restored.rows)) == repr(rows_of(written.rows))
 
 
+@pytest.mark.parametrize(("status", "is_split"), [('a,"b"', True), ("two\nlines", False)])
+def test_one_matrix_file_is_read_in_splits_unless_a_field_spans_lines(spark, tmp_path, configure, status, is_split):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    statuses = [*STATUSES[:-1], status]
+    restored = read_matrix(spark, write_matrix(tmp_path / "matrix.csv", VALUES, statuses, NAMES)).rows
+    assert (restored.select(F.spark_partition_id()).distinct().count() > 5) == is_split
+    assert rows_of(restored) == rows_of(matrix(spark, VALUES, statuses, NAMES).rows)
+
+
 def test_families_that_share_a_column_name_are_refused(spark):
     family = matrix(spark, [[1, 2]], ["als"], ["total", "other"])
     with pytest.raises(ValueError, match="share column names: total"):
@@ -68,7 +78,7 @@ def test_selection_hands_its_winner_to_classification(spark, matrix_csv, output)
     assert board.rf_f1_mean[9] == board.rf_f1_mean[10]
     assert len(published_rows(f"{output}/{layout.LEADERBOARD}")) == 11
 
-    winner = json.loads(published_text(f"{output}/{layout.BEST_FEATURES}"))
+    winner = json.loads(published_text(f"{output}/{layout.BEST_FEATURES}/study_id=1"))
     assert winner["f1_score_mean"] == board.best_f1_mean.max()
     assert "region2_count" in winner["features"] and winner["n_replicates"] == 2
 
@@ -81,6 +91,34 @@ def test_selection_hands_its_winner_to_classification(spark, matrix_csv, output)
     assert report.count(" ± ") == 8
 
 
+def test_the_winner_of_each_logged_study_can_be_classified(spark, matrix_csv, tmp_path, output):
+    winners = {5: 4, 6: 3}
+    log = [
+        (study, combination, model, 0, 0, f"s{label}", label, label if combination == winner else 0)
+        for study, winner in winners.items()
+        for combination in winners.values()
+        for model in ("RF", "LR")
+        for label in (0, 1)
+    ]
+    logged = write_table(tmp_path / "log.parquet", "fold_predictions", log)
+    published = results.rebuild_winners(spark, logged, matrix_csv, output)
+    expected = [(5, "Positions Only", 1.0), (6, "Methylation Only", 1.0)]
+    assert rows_of(published, "study_id", "combination", "f1_score_mean") == expected
+
+    saved = f"{output}/{layout.BEST_FEATURES}"
+    assert rows_of(check_configs(read_configs(spark, saved), NAMES), "verdict") == [("ok",), ("ok",)]
+    for study, name, _ in expected:
+        final = modelling.classify(spark, matrix_csv, saved, output, replicates=1, study_id=study, legacy_headers=True)
+        assert rows_of(final, "classifier", "combination") == [("Logistic Regression", name), ("Random Forest", name)]
+
+    path = f"{output}/{layout.CLASSIFICATION}"
+    header, first, _ = published_text(f"{path}/study_id=1").splitlines()
+    assert header.startswith("Classifier,Feature_Combination,N_Features,Accuracy_Mean,") and header.count(",") == 11
+    assert first.startswith("Logistic Regression,Methylation Only,8,")
+    kept = ["study_id", *results.LEGACY_CLASSIFICATION_HEADER]
+    assert rows_of(results.read_classification(spark, path), *kept) == rows_of(final, *kept)
+
+
 def test_a_tie_goes_to_the_earlier_combination_and_reruns_agree(spark, matrix_csv, tmp_path, output):
     rows = [(7, "Later", ["positions"]), (5, "Earlier", ["positions"]), (1, "Empty", ["unknown"])]
     grid = write_table(tmp_path / "grid.parquet", "feature_combinations", rows)

@@ -125,6 +125,30 @@ def test_the_matrix_from_published_files_equals_that_from_the_reads(spark, extra
     assert header == ",".join(["sample_id", *direct.features, "disease_status"])
 
 
+def test_null_quartiles_of_shallow_samples_survive_extraction_and_assembly(spark, tmp_path, output):
+    records = [record(sample_id=f"has{n}", tlen=100 + size) for n in (1, 2, 3, 4) for size in range(n)]
+    extraction.extract_features(spark, write_table(tmp_path / "reads.parquet", "alignments", records), output)
+    write_files(tmp_path, {"sheet.csv": "Run,disease_status\n"})
+    assembled = assembly.assemble_matrix(spark, output, f"{tmp_path}/sheet.csv", f"{tmp_path}/assembled")
+    assert rows_of(assembled.rows, "sample_id", "values") == rows_of(matrix_from_reads(alignments(spark, records)).rows)
+    assert rows_of(assembled.complete().rows, "sample_id") == [("has4",)]
+
+
+@pytest.mark.parametrize("families", [["all"], ["insert-sizes", "end-motifs", "positions"]])
+def test_extraction_follows_its_settings(spark, tmp_path, output, families):
+    records = [record(pos=pos, seq=seq) for pos, seq in ((99, "ACG"), (100, "ACT"), (199, "TTT"), (200, "A"))]
+    reads = write_table(tmp_path / "reads.parquet", "alignments", records)
+    settings = {"contig_length": 300, "motif_length": 2, "motif_count": 1, "legacy_headers": True}
+    for family in families:
+        extraction.extract_features(spark, reads, output, family, **settings)
+    assert published_text(f"{output}/position_stats/sample_id=S") == "S 1 2 1 4\n"
+    assert published_text(f"{output}/end_motifs/sample_id=S").split()[4:8] == ["2", "AC", "1", "TT"]
+    header = published_text(f"{output}/{layout.INSERT_SIZE_SUMMARY}").splitlines()[0]
+    assert header == "sample_id mean median stddev min max q25 q75 n_fragments"
+    if families == ["all"]:
+        assert published_text(f"{output}/{layout.MOTIF_FEATURES}").splitlines() == ["sample_id,start_AC", f"S,{2 / 3}"]
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_a_folder_of_named_files_reads_like_a_table_of_them(spark, odd_tables, tmp_path, kind):
     files = {f"run {name}": text for name, text in rows_of(pq.read_table(table_path(odd_tables, "stage_files")))}
@@ -147,3 +171,11 @@ def test_invalid_summary_files_are_listed_with_their_problem(spark, tmp_path, ou
         ("moved", "wrong_sample_id"),
         ("nan", "bad_number"),
     ]
+
+
+def test_the_listing_of_a_folder_stays_out_of_the_plan(spark, tmp_path, capsys):
+    source = write_files(tmp_path, {"A_end_motifs.txt": "", "B_end_motifs.txt": "x"})
+    files = stage_files.read_files(spark, source, stage_files.END_MOTIFS)
+    files.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out
+    assert rows_of(files, "sample_id", "text") == [("A", ""), ("B", "x")]
