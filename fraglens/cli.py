@@ -8,7 +8,19 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraglens.plans import assembly, charts, extraction, incremental, ingest, modelling, results, study
+from fraglens.plans import (
+    assembly,
+    charts,
+    consumers,
+    deployment,
+    extraction,
+    genome_wide,
+    incremental,
+    ingest,
+    modelling,
+    results,
+    study,
+)
 from fraglens.queries import catalog
 from fraglens.session import start_session
 from fraglens.sources.sinks import publish_table
@@ -34,6 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "downsample": ingest.downsample_alignments,
     "extract": extraction.extract_features,
     "build-matrix": extraction.build_feature_matrix,
+    "extract-genome": genome_wide.extract_by_contig,
     "resume-extraction": incremental.resume_extraction,
     "store-cohort": incremental.store_cohort,
     "merge-delivery": incremental.merge_delivery,
@@ -43,12 +56,15 @@ COMMANDS: dict[str, Callable] = {
     "combine": assembly.combine_features,
     "assemble": assembly.assemble_matrix,
     "audit": assembly.audit_sample_set,
+    "scan-coverage": assembly.scan_coverage,
     "assign-folds": modelling.assign_folds,
     "select": modelling.select_features,
     "classify": modelling.classify,
     "predict": modelling.predict_out_of_fold,
     "train": modelling.train_logistic,
     "score": modelling.score_unlabelled,
+    "freeze-model": deployment.freeze_model,
+    "score-delivery": deployment.score_delivery,
     "importances": charts.publish_importances,
     "compare": charts.publish_comparisons,
     "coverage-track": charts.publish_coverage_track,
@@ -57,6 +73,7 @@ COMMANDS: dict[str, Callable] = {
     "rebuild-leaderboards": results.rebuild_leaderboards,
     "rebuild-winners": results.rebuild_winners,
     "rebuild-reports": results.rebuild_reports,
+    "publish-legacy": consumers.publish_legacy_tables,
     "watch-files": ingest_files,
     "watch-lines": watch.watch_lines,
     "watch-reads": watch.watch_reads,

@@ -64,3 +64,8 @@ def stage_file_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     values = stage_files.summary_values(stage_files.read_summary_files(spark, _files(tables)))
     bins = stage_files.parse_bin_files(stage_files.read_files(spark, _files(tables), stage_files.POSITION_BINS))
     return reconciliation.reconcile_totals(values, motif_file_counts(spark, tables), bins)
+
+
+def coverage_artifact_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each archived sample's window counts stray from the cohort's profile, and where most."""
+    return assembly.scan_coverage(spark, _files(tables), new_folder(spark, "coverage-quality"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fraglens.models import forest, site_validation, validation
 from fraglens.models.cohort import Cohort
 from fraglens.operators.scoring import SCORE_COLUMNS
-from fraglens.plans import charts, layout, modelling
+from fraglens.plans import charts, deployment, layout, modelling
 from fraglens.queries import _study_folder as folder
 from fraglens.sources.tables import table_path
 from fraglens.workspace import new_folder
@@ -68,6 +68,13 @@ def score_unlabeled_samples(spark: SparkSession, tables: str) -> DataFrame:
     return modelling.score_unlabelled(spark, _matrix(tables), f"{output}/{layout.LOGISTIC_MODEL}", output)
 
 
+def score_new_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Freeze motifs, scaling and classifier on the sequenced cohort, and predict each newly delivered sample."""
+    model = new_folder(spark, "frozen-model")
+    deployment.freeze_model(spark, table_path(tables, "alignments"), table_path(tables, "sample_sheet"), model)
+    return deployment.score_delivery(spark, model, table_path(tables, "sam_lines"), new_folder(spark, "scores"))
+
+
 def external_site_validation(spark: SparkSession, tables: str) -> DataFrame:
     """How well the logistic regression does on each collecting site when it has seen only the others."""
     return site_validation.validate_across_sites(folder.matrix(spark, tables), folder.labels(spark, tables))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraglens.features import CELL_COLUMNS
 from fraglens.operators import combinations, matrix
-from fraglens.plans import extraction, ingest, layout
+from fraglens.plans import consumers, extraction, genome_wide, ingest, layout
 from fraglens.queries import _study_folder as folder
 from fraglens.sources import feature_sets
 from fraglens.sources.tables import read_table, table_path
@@ -28,6 +28,19 @@ def _matrix_cells(spark: SparkSession, alignments: str, tables: str, output: str
     return built.to_cells().select(*CELL_COLUMNS)
 
 
+def genome_wide_extraction(spark: SparkSession, tables: str) -> DataFrame:
+    """The cells of a feature matrix for each contig, with its own length and its 30 commonest five-base motifs."""
+    inputs = (table_path(tables, name) for name in ("alignments", "genome_bins", "sample_sheet"))
+    return genome_wide.extract_by_contig(spark, *inputs, new_folder(spark, "contigs"), motif_length=5, motif_count=30)
+
+
+def publish_for_consumers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cell of the size summary, the matrix and the final metrics, as read back under their legacy headers."""
+    names = ("alignments", "sample_sheet", "fold_predictions", "cohort_features", "feature_combinations")
+    *inputs, grid = (table_path(tables, name) for name in names)
+    return consumers.publish_legacy_tables(spark, *inputs, new_folder(spark, "legacy"), grid)
+
+
 def feature_long_table(spark: SparkSession, tables: str) -> DataFrame:
     """One row per sample and feature, with the group, display name and class mean that dashboards need."""
     return matrix.annotated_cells(folder.matrix(spark, tables))

@@ -7,7 +7,7 @@ from fraglens.plans import extraction
 from fraglens.queries import _study_folder as folder
 from fraglens.sources import sam
 from fraglens.sources.tables import read_table
-from fraglens.workspace import new_folder
+from fraglens.workspace import materialize, new_folder
 
 
 def position_bins(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,7 +33,7 @@ def fragment_strand_bins(spark: SparkSession, tables: str) -> DataFrame:
 def contig_region_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Fragment starts per third of every contig in delivered text, by the lengths in each file's own header."""
     lines = sam.lines_of_sam_files(read_table(spark, tables, "sam_lines"))
-    return positions.contig_region_counts(sam.accepted_records(lines), sam.declared_contig_lengths(lines))
+    return positions.contig_region_counts(sam.accepted_records(lines), materialize(sam.declared_contig_lengths(lines)))
 
 
 def bin_class_tests(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,3 +67,8 @@ def binding_site_coverage(spark: SparkSession, tables: str) -> DataFrame:
 def nucleosome_positions(spark: SparkSession, tables: str) -> DataFrame:
     """The nucleosomes of cases and of controls, called from peaks of fragment midpoints, with their spacing."""
     return nucleosomes.call_nucleosomes(folder.alignments(spark, tables), folder.classes(spark, tables))
+
+
+def panel_nucleosome_positions(spark: SparkSession, tables: str) -> DataFrame:
+    """The nucleosomes of both classes at the deeply sequenced panel loci, where single ones can be resolved."""
+    return nucleosomes.call_nucleosomes(read_table(spark, tables, "panel_alignments"), folder.classes(spark, tables))

@@ -2,8 +2,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraglens.operators.nucleosomes import call_nucleosomes
+from fraglens.queries import genome
 from fraglens.workspace import literal_table
 from tests.support import alignments, assert_same_rows, record, rows_of
 
@@ -66,3 +68,9 @@ def test_calls_equal_a_brute_force_search_whatever_the_tiles(spark, classes, til
     reads = alignments(spark, [centred("als0", midpoint) for midpoint in midpoints])
     calls = call_nucleosomes(reads, classes, tile_width=tile_width)
     assert_same_rows(calls.select("dyad_pos", "n_fragments", "score", "enrichment"), brute_force(midpoints))
+
+
+def test_the_panel_loci_show_the_usual_spacing(spark, data_root):
+    calls = genome.panel_nucleosome_positions(spark, str(data_root / "sf0.1")).where("has_neighbour")
+    spacings = dict(rows_of(calls.groupBy("class_name").agg(F.median("spacing"))))
+    assert spacings == pytest.approx({"als": 190, "ctrl": 190}, abs=15)
