@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root"))
     edges = stage_table(edges.where(F.col("id") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = stage_table(_skip_generation(_hook(edges)).distinct())
+        lowest = stage_table(edges.groupBy("id").agg(F.min("root").alias("lowest")))
+        edges = stage_table(_skip_generation(_hook(edges, lowest), lowest).distinct())
     return edges
 
 
@@ -27,19 +28,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.agg(F.count_if((F.col("is_member") == 1) & (F.col("n_edges") > 1))).first()[0] == 0
 
 
-def _lowest_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("id").agg(F.min("root").alias("lowest"))
-
-
-def _hook(edges: DataFrame) -> DataFrame:
-    """Point every id and all its other roots at the lowest of them."""
+def _hook(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Point every id and all its other roots at the `lowest` of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("id")).otherwise(F.col("root"))
-    return edges.join(_lowest_roots(edges), "id").select(moved.alias("id"), F.col("lowest").alias("root"))
+    return edges.join(lowest, "id").select(moved.alias("id"), F.col("lowest").alias("root"))
 
 
-def _skip_generation(edges: DataFrame) -> DataFrame:
-    """Replace every root by its own lowest root. Adaptive execution splits this join where a root is hot."""
-    above = _lowest_roots(edges).withColumnRenamed("id", "root")
+def _skip_generation(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Replace every root by its own lowest root. As that table is stored, Spark can split the join at a hot root."""
+    above = lowest.withColumnRenamed("id", "root")
     return edges.join(above, "root", "left").select("id", F.coalesce("lowest", "root").alias("root"))
 
 
