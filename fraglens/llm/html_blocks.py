@@ -13,6 +13,7 @@ BLOCK_TAGS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 PROSE_TAGS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+HEADING_RANKS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
@@ -28,8 +29,11 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 
+# A comment, a declaration, or a tag with its slash, name and attributes. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*+)>?""", re.S
+    r"""(?sx) <!-- (?: -?> | .*? (?:-->|\Z) )
+    | <[!?] [^>]* >?
+    | < (/?) ([a-zA-Z][^\s/>]*) ( (?: =\s*"[^"]*" | =\s*'[^']*' | [^>=]+ | = )*+ ) >?"""
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A class like "has-sidebar" tells what lies next to an element, not what the element is.
@@ -40,18 +44,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 class Block(NamedTuple):
     """A run of text between block-level tags, with white space collapsed and character references decoded.
 
-    `in_core` tells whether it lies in the element that holds most of the page's running text, and
-    `core_is_marked` whether the markup calls that element an article or the like.
+    `in_core` tells whether it lies in the element that holds most of the page's running text. `markup_hint` is 1 if
+    the markup places it in an article or the like, -1 if outside or in furniture, and 0 if the markup doesn't say.
     """
 
     text: str
     n_words: int
     link_density: float
-    is_prose: bool
-    is_headline: bool
-    in_furniture: bool
+    heading_rank: int
     in_core: bool
-    core_is_marked: bool
+    markup_hint: int
 
 
 @dataclass(eq=False)
@@ -87,11 +89,15 @@ def page_blocks(html: str) -> list[Block]:
     core = _core(elements, runs)
     for element in elements:
         element.in_core = element is core or (element.parent is not None and element.parent.in_core)
-    return [
-        Block(*run[:3], at.block_tag in PROSE_TAGS, at.block_tag == "h1", at.is_furniture, at.in_core, core.is_content)
-        for run in runs
-        for at in [run.element]
-    ]
+
+    def described(run: _Run) -> Block:
+        owner = run.element
+        # A headline often stands just before the element that holds the article.
+        is_outside = core.is_content and not owner.in_core and owner.block_tag != "h1"
+        hint = -1 if owner.is_furniture or is_outside else int(core.is_content and owner.in_core)
+        return Block(*run[:3], HEADING_RANKS.get(owner.block_tag, 0), owner.in_core, hint)
+
+    return list(map(described, runs))
 
 
 def _scan(html: str) -> tuple[list[_Element], list[_Run]]:
@@ -138,7 +144,7 @@ def _scan(html: str) -> tuple[list[_Element], list[_Run]]:
 
 def _decoded(text: str) -> str:
     """Python refuses to read very long numbers, so those in references are cut to what decides their meaning."""
-    return unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 
 def _opened(tag: str, attribute_text: str, parent: _Element) -> _Element:

@@ -7,6 +7,7 @@ expression over each page's array of blocks, so extraction needs no shuffle.
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from importlib import resources
 from typing import NamedTuple
 
@@ -20,14 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from fraglens.llm.arrays import Ragged
 from fraglens.llm.html_blocks import Block, page_blocks
 from fraglens.llm.texts import map_texts, strings
-from fraglens.workspace import literal_table, materialize, staging
+from fraglens.workspace import literal_table, materialize, run_together, staging
 
-MAX_DEPTH = 6
-MIN_BLOCKS_PER_LEAF = 2
+MAX_DEPTH = 8
 # Starts the text of each block of the article in the bundled labelled pages.
 ARTICLE_MARK = "¶"
 
 _OWN_FEATURES = Block._fields[1:]
+_HINT = _OWN_FEATURES.index("markup_hint")
 _NEIGHBOUR_FEATURES = ("n_words", "link_density")
 _ARROW_TYPES = {str: pa.string(), int: pa.int64(), float: pa.float64(), bool: pa.bool_()}
 _BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()}))
@@ -56,7 +57,8 @@ def bundled_labelled_pages(spark: SparkSession) -> DataFrame:
 def fit_block_classifier(labelled_pages: DataFrame, max_depth: int = MAX_DEPTH) -> Split | bool:
     """Learn from pages with their `html` and main `text`. A block belongs to the article if it is a line of that text.
 
-    Pages without any block give a classifier that keeps every block.
+    The tree first tests the markup hint, so that what it learns from unmarked pages can't cost a marked article its
+    short blocks. A branch without any example keeps its blocks unless the markup speaks against them.
     """
 
     def example(block: Column, place: Column) -> Column:
@@ -65,11 +67,20 @@ def fit_block_classifier(labelled_pages: DataFrame, max_depth: int = MAX_DEPTH)
 
     pages = labelled_pages.select("text", _blocks("html").alias("blocks"))
     table = materialize(pages.select(F.inline(F.transform("blocks", example))))
-    if table.isEmpty():
-        return True
+    fits = (partial(_fit, table, hint, max_depth) for hint in (-1, 0, 1))
+    against, silent, in_favour = run_together(table.sparkSession, *fits)
+    return Split(_HINT, -0.5, against, Split(_HINT, 0.5, silent, in_favour))
+
+
+def _fit(table: DataFrame, hint: int, max_depth: int) -> Split | bool:
+    """The branch for the blocks with one markup hint."""
+    examples = table.where(F.col("values")[_HINT] == hint)
+    labels = examples.select("label").distinct().collect()
+    if len(labels) < 2:
+        return bool(labels[0].label) if labels else hint >= 0
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    tree = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=MIN_BLOCKS_PER_LEAF, seed=0)
-    model = tree.fit(table.select(array_to_vector("values").alias("features"), label))
+    tree = DecisionTreeClassifier(maxDepth=max_depth, impurity="entropy", seed=0)
+    model = tree.fit(examples.select(array_to_vector("values").alias("features"), label))
     return _read_tree(iter(model.toDebugString.splitlines()[1:]))
 
 

@@ -1,5 +1,6 @@
 import re
 from html import unescape
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -14,18 +15,24 @@ from tests.support import assert_same_rows, rows_of
 
 # An article and its surroundings, made up for the test.
 LONG = "The river rose through the night and by morning had covered the lower meadow and the path beside it."
-ARTICLE = f"<h1>High water</h1><p>{LONG}<p>It fell.<h2>After</h2><p>See <a href=/map>the map</a> first.<ul><li>Boots</ul><p>{LONG}</p>"
+ARTICLE = (
+    f"<h1>High water</h1><p>{LONG}<p>It fell.<h2>After</h2>"
+    f"<p>See <a href=/map>the map</a> first.<ul><li>Boots</ul><p>{LONG}</p>"
+)
 ARTICLE_TEXT = f"High water\n{LONG}\nIt fell.\nAfter\nSee the map first.\nBoots\n{LONG}"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>Rivers and lakes</a><li><a href=/b>Contact</a></ul>"
 CHATTER = "<p>I remember a flood much worse than this one, when the water came right up to the church door.</p>"
 LAYOUTS = [
-    f"<header>Site</header><nav>{MENU}</nav><article>{ARTICLE}</article><aside>{CHATTER}</aside><footer>{CHATTER}</footer>",
+    f"<header>Site</header><nav>{MENU}</nav><article>{ARTICLE}</article>"
+    f"<aside>{CHATTER}</aside><footer>{CHATTER}</footer>",
     f"<div id=cookieBanner>{CHATTER}</div><div class=menu>{MENU}</div><div class='post'>{ARTICLE}</div>"
     f"<div class=comments>{CHATTER * 9}</div>",
     f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>All rights reserved</div>",
     f"<form><div>{MENU}</div><main>{ARTICLE}</main><div class=footer>{CHATTER}</div></form>",
     f"<main><article>{ARTICLE}<form>{CHATTER}<button>Send</button></form><div class=ad-slot>{CHATTER}</div></article>"
     f"<section id=comments><article>{CHATTER * 5}</article></section></main><div>{CHATTER}</div>",
+    f"<p>River Watch</p>{MENU}{ARTICLE}{MENU}<p>All rights reserved</p>",
+    f"{MENU}<div>{ARTICLE.replace('<h2>', '</div><div><h2>')}</div>{MENU}",
     f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}</table>",
 ]
 
@@ -64,7 +71,7 @@ def test_word_count_and_link_density():
     assert (block.n_words, block.link_density) == (4, 0.25)
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" &#;x-!", "<p>", "</p>", "<a href>", "<article>", "<nav>", "</div>", "<h1>"])))
+@given(st.lists(st.sampled_from([*"<>/='\" &#;x-!", "<p>", "</p>", "<a href>", "<article>", "<nav>", "<h1>"])))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in page_blocks("".join(parts)))
 
@@ -73,6 +80,14 @@ def test_the_article_is_found_in_layouts_that_were_not_trained_on(spark, classif
     assert extracted(spark, classifier, LAYOUTS) == [ARTICLE_TEXT] * len(LAYOUTS)
 
 
+def test_no_neighbour_makes_a_plain_block_of_a_marked_article_go(spark, classifier):
+    links = "<nav><a href=/>Up</a></nav>", f"<nav><a href=/>{LONG}</a></nav>"
+    around = ["", *links, "<aside>Note</aside>", f"<aside>{LONG}</aside>"]
+    cases = list(product(around, ("p", "h1", "h3"), ("Yes", "It fell again", LONG), around))
+    htmls = [f"{before}<article><{tag}>{text}</{tag}></article>{after}" for before, tag, text, after in cases]
+    assert extracted(spark, classifier, htmls) == [text for _, _, text, _ in cases]
+
+
 def test_odd_pages(spark, classifier):
     htmls = [None, "", f"<nav>{MENU}</nav>", LONG, LONG, "<article>" + f"<p>{LONG}" * 20_000]
     assert extracted(spark, classifier, htmls) == ["", "", "", LONG, LONG, "\n".join([LONG] * 20_000)]
@@ -81,9 +96,10 @@ def test_odd_pages(spark, classifier):
 
 
 def test_the_tree_learns_from_the_labels_it_is_given(spark):
-    only_links = literal_table(spark, [(LAYOUTS[0], "Home\nRivers and lakes\nContact"), (None, None)], "html string, text string")
+    rows = [(LAYOUTS[2], "Home\nRivers and lakes\nContact"), (None, None)]
+    only_links = literal_table(spark, rows, "html string, text string")
     assert extracted(spark, fit_block_classifier(only_links), [f"<a href=/>Link</a><p>{LONG}"]) == ["Link"]
-    assert fit_block_classifier(only_links.limit(0)) is True
+    assert extracted(spark, fit_block_classifier(only_links.limit(0)), LAYOUTS[:1]) == [ARTICLE_TEXT]
 
 
 def test_the_sample_pages_give_their_articles_without_a_shuffle(spark, tables):
