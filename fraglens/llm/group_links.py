@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraglens.llm.arrays import offsets_of
+from fraglens.llm.texts import blocks
 from fraglens.operators.joins import join_dimension
 from fraglens.workspace import shuffle_width, stage_table
 
@@ -44,11 +46,12 @@ def spanning_links(members: DataFrame, relation: Relation, block_weight: int) ->
         F.lit(True).alias("asks"),
         is_seed.alias("leads"),
     )
-    links = _link_tiles(tiles, relation)
+    links = _link_tiles(tiles, relation, block_weight)
     if crowded.isEmpty():
         return links.drop("group")
     links = stage_table(links)
-    return links.unionByName(_link_tiles(_straggler_tiles(members, crowded, links), relation)).drop("group")
+    late_links = _link_tiles(_straggler_tiles(members, crowded, links), relation, block_weight)
+    return links.unionByName(late_links).drop("group")
 
 
 def _dealt(count: str, purpose: str) -> Column:
@@ -88,14 +91,15 @@ def _straggler_tiles(members: DataFrame, crowded: DataFrame, links: DataFrame) -
     return asking.unionByName(placed(classed, _dealt("n_blocks", "block"), F.explode(_all_below("n_visits")), False))
 
 
-def _link_tiles(tiles: DataFrame, relation: Relation) -> DataFrame:
+def _link_tiles(tiles: DataFrame, relation: Relation, block_weight: int) -> DataFrame:
     dealt = tiles.repartition(shuffle_width(tiles.sparkSession), *_TILE)
     ordered = dealt.sortWithinPartitions(*_TILE, F.desc("leads"), "id")
-    return ordered.mapInArrow(partial(_link_partition, relation), "group bigint, id bigint, root bigint")
+    return ordered.mapInArrow(partial(_link_partition, relation, block_weight), "group bigint, id bigint, root bigint")
 
 
-def _link_partition(relation: Relation, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in _whole_tiles(batches):
+def _link_partition(relation: Relation, weight: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (batch[rows] for batch in batches for rows in blocks(offsets_of(batch["weight"].to_numpy()), weight))
+    for rows, bounds in _whole_tiles(parts):
         ids, asks, related_to = rows["id"].to_numpy(), rows["asks"].to_numpy(zero_copy_only=False), relation(rows)
         roots = ids.copy()
         for start, stop in pairwise(bounds):
