@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fraglens.llm.arrays import GOLDEN_RATIO, Ragged, offsets_of
 from fraglens.llm.texts import blocks, map_batches, map_texts, strings

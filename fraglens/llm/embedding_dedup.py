@@ -87,7 +87,9 @@ def near_duplicate_vectors(
         return stage_table(_per_row(rows, distinct, tallies), result)
 
 
-def drop_near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, within: str | None = None) -> DataFrame:
+def drop_near_duplicate_vectors(
+    vectors: DataFrame, threshold: float = THRESHOLD, within: str | None = None
+) -> DataFrame:
     """The rows, with all their columns, that `near_duplicate_vectors` keeps."""
     dropped = near_duplicate_vectors(vectors, threshold, within).where(~F.col("kept"))
     return vectors.join(dropped, vectors["vec_id"] == dropped["vec_id"], "left_anti")
@@ -146,7 +148,8 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
         carried = [*_CELL, *_FINGERPRINT, "id", "n_copies", "home", "embedding", cells.alias("cells")]
         return rows.select(*carried, resident_block.alias("resident_block"), guest_block.alias("guest_block"))
 
-    residents = dealt(guests.where("cell = home"), F.col("cells"), one_of("n_resident_blocks"), each_of("n_guest_blocks"))
+    at_home = guests.where("cell = home")
+    residents = dealt(at_home, F.col("cells"), one_of("n_resident_blocks"), each_of("n_guest_blocks"))
     return residents.unionByName(dealt(guests, F.lit(None), each_of("n_resident_blocks"), one_of("n_guest_blocks")))
 
 

@@ -185,7 +185,7 @@ def _colliding(signatures: np.ndarray, min_collisions: int, row: int, others: np
 
 def _confirmed_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     weight = F.zeroifnull(F.octet_length("text")) + BYTES_PER_DOCUMENT
-    members = candidates.select("group", F.col("doc_id").alias("id"), weight.alias("weight"), utf8("text").alias("text"))
+    members = candidates.select("group", "doc_id", weight, utf8("text")).toDF("group", "id", "weight", "text")
     return spanning_links(stage_table(members), partial(_by_full_sets, similarity), TEXT_BYTES_PER_BLOCK)
 
 

@@ -85,7 +85,8 @@ def build_index(
 def _build_shard(rows: pa.Table, degree: int, beam_width: int, relaxation: float) -> pa.Table:
     rows = rows.sort_by("vec_id")
     ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
-    _, firsts, copy_of, n_copies = np.unique(vectors, axis=0, return_index=True, return_inverse=True, return_counts=True)
+    _, firsts, copy_of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+    copies = Ragged(ids[np.argsort(copy_of, kind="stable")], offsets_of(np.bincount(copy_of)))
     directions = unit_rows(vectors[firsts])
     # Long vectors win most searches, so they come first and become the entries. Those of like length are shuffled.
     log_lengths = np.log((vectors[firsts] * directions).sum(axis=1)).round(2)
@@ -95,7 +96,7 @@ def _build_shard(rows: pa.Table, degree: int, beam_width: int, relaxation: float
         {
             "shard": rows["shard"][: len(order)],
             "node": np.arange(len(order), dtype=np.int32),
-            "vec_ids": Ragged(ids[np.argsort(copy_of, kind="stable")], offsets_of(n_copies)).take(order).to_lists(),
+            "vec_ids": copies.take(order).to_lists(),
             "edges": Ragged(edges.ravel(), np.arange(len(edges) + 1) * edges.shape[1]).to_lists(),
             "embedding": rows["embedding"].take(firsts[order]),
         }

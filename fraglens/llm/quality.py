@@ -150,8 +150,11 @@ def fit_quality(
     known, folds = sample["label"].to_numpy(), np.arange(len(sample)) % N_FOLDS
 
     def error(shrinkages: tuple[float, float]) -> float:
-        fits = ((QualityModel.of(points[folds != no], known[folds != no], *shrinkages), folds == no) for no in range(N_FOLDS))
-        return sum(((model.scores(points[held_out]) - known[held_out]) ** 2).sum() for model, held_out in fits)
+        scores = np.zeros(len(known))
+        for held_out in (folds == fold_no for fold_no in range(N_FOLDS)):
+            model = QualityModel.of(points[~held_out], known[~held_out], *shrinkages)
+            scores[held_out] = model.scores(points[held_out])
+        return ((scores - known) ** 2).sum()
 
     return QualityModel.of(points, known, *min(product(POOLINGS, RIDGES), key=error))
 

@@ -42,8 +42,8 @@ def _in_fold(n_folds: int, fold_no: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column, score: Column, threshold: float, *more: Column) -> DataFrame:
-    predicted = (score >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"), *more)
+    predicted = (score >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted, *more)
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:

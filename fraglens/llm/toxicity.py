@@ -32,7 +32,7 @@ MIN_CUE_LIFT = 3.0
 # Counts prove a word toxic if they favour this share of toxic documents over mere chance by these log odds.
 CUE_PRECISION = 0.98
 PROOF_LOG_ODDS = 10.0
-# The chance that a proven word gives its sentence unless the labels ask for another. Two such words reach the threshold.
+# The chance that a proven word gives its sentence unless the labels ask for another. Two reach the threshold.
 PROVEN_CHANCE = 0.2
 
 SENTENCE_BIAS = -9.0
@@ -102,7 +102,8 @@ def fit_toxicity(
     Spark picks the cues and finds them. Only their sparse occurrences are collected for the fit. Without any toxic
     example the model scores everything 0.
     """
-    examples = materialize(labelled_sample(documents, labels, label_column, max_documents).withColumn("text", utf8("text")))
+    sample = labelled_sample(documents, labels, label_column, max_documents)
+    examples = materialize(sample.withColumn("text", utf8("text")))
     n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not n_toxic:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
@@ -145,9 +146,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
         clean = np.bincount(feature_no[firsts[~is_toxic]], minlength=len(features))
         yield pa.record_batch({"feature": features, "context": pa.nulls(len(features), pa.int64()), "clean": clean})
-        word = firsts[is_toxic] // n_forms
+        word, feature = firsts[is_toxic] // n_forms, features[feature_no[firsts[is_toxic]]]
         context = 3 * np.roll(whole_words, 1)[word] + np.roll(whole_words, -1)[word]
-        yield pa.record_batch({"feature": features[feature_no[firsts[is_toxic]]], "context": context, "clean": 0 * word})
+        yield pa.record_batch({"feature": feature, "context": context, "clean": np.zeros_like(word)})
 
 
 def _find_cues(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,8 +231,6 @@ def _score(model: ToxicityModel, threshold: float, texts: Ragged) -> pa.Array:
     worst = np.zeros(len(texts))
     np.maximum.at(worst, row, chances)
     shown = np.flatnonzero((scores[row] >= threshold) & (chances >= np.minimum(worst[row], threshold)) & (chances > 0))
-    origin = reading.text_offsets[row[shown]]
-    spans = struct_of(
-        start=(starts[shown] - origin).astype(np.int32), end=(ends[shown] - origin).astype(np.int32), score=chances[shown]
-    )
-    return struct_of(score=scores, sentences=pa.ListArray.from_arrays(np.searchsorted(shown, offsets).astype(np.int32), spans))
+    start, end = ((places[shown] - reading.text_offsets[row[shown]]).astype(np.int32) for places in (starts, ends))
+    spans, span_offsets = struct_of(start=start, end=end, score=chances[shown]), np.searchsorted(shown, offsets)
+    return struct_of(score=scores, sentences=pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans))

@@ -10,7 +10,7 @@ from fraglens.workspace import literal_table
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 # Names that the operators use for their own intermediate columns.
-CLASHING_NAMES = ["row", "rest", "group", "id", "root", "lines", "blocks", "document", "key", "count", "_stretch", "a.b"]
+CLASHING_NAMES = "row group id root lines blocks document key count place score weight _stretch a.b".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:

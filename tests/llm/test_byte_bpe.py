@@ -53,7 +53,8 @@ def test_lists_with_unknown_ids_decode_to_null(spark):
 
 
 def test_other_columns_and_empty_tables_pass_through(spark, vocabulary):
-    assert_clashing_columns_survive(encode_documents(with_clashing_columns(documents(spark, [(None, "x")])), vocabulary))
+    table = with_clashing_columns(documents(spark, [(None, "x")]))
+    assert_clashing_columns_survive(encode_documents(table, vocabulary))
     assert rows_of(encode_documents(documents(spark, []), vocabulary)) == []
 
 

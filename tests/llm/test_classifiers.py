@@ -21,11 +21,13 @@ def insult(rng: random.Random) -> str:
 
 def junk(rng: random.Random) -> str:
     some = words(rng, rng.randint(30, 200))
-    return " ".join(rng.choice([[f"{word.upper()}!!" for word in some], some[:2] * 40, [f"{word} | 1" for word in some]]))
+    kinds = [f"{word.upper()}!!" for word in some], some[:2] * 40, [f"{word} | 1" for word in some]
+    return " ".join(rng.choice(kinds))
 
 
 def labels_of(spark, values: list[int]):
-    return literal_table(spark, [(no, value, value) for no, value in enumerate(values)], "doc_id long, toxic int, quality int")
+    rows = [(doc_id, value, value) for doc_id, value in enumerate(values)]
+    return literal_table(spark, rows, "doc_id bigint, toxic int, quality int")
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,7 @@ def quality_model(spark):
 def test_document_labels_are_enough_to_locate_the_offending_sentences(spark, toxicity_model):
     rng = random.Random(1)
     planted = [[insult(rng) for _ in range(number % 3)] for number in range(60)]
-    texts = [" ".join(["Ünï 😀.", *(f"{prose(rng, 3)} {sentence}" for sentence in own), prose(rng, 2)]) for own in planted]
+    texts = [" ".join(["Ünï 😀.", *(f"{prose(rng, 3)} {one}" for one in own), prose(rng, 2)]) for own in planted]
     scored = sorted(score_toxicity(documents(spark, enumerate(texts)), toxicity_model).collect())
     for row, own in zip(scored, planted, strict=True):
         assert [row.text[span.start : span.end] for span in row.toxicity.sentences] == own
@@ -109,10 +111,12 @@ def test_empty_tables_stay_empty(spark):
     assert rows_of(score_quality(score_toxicity(table, fit_toxicity(table, labels)), fit_quality(table, labels))) == []
 
 
-@pytest.mark.parametrize(("query", "label", "least_f1"), [("toxicity_scores", "toxic", 0.9), ("quality_scores", "quality", 0.99)])
+@pytest.mark.parametrize(
+    ("query", "label", "least_f1"), [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.99)]
+)
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root, query, label, least_f1):
     tables = str(data_root / "sf0.1")
-    scored = getattr(queries, query)(spark, tables).where("held_out").join(queries.read(spark, tables, "labels"), "doc_id")
+    scored = query(spark, tables).where("held_out").join(queries.read(spark, tables, "labels"), "doc_id")
     predicted, truth = np.array(rows_of(scored, "predicted", label)).T
     assert 2 * (predicted & truth).sum() / (predicted.sum() + truth.sum()) >= least_f1
 

@@ -47,7 +47,8 @@ def test_exactly_the_clean_text_is_packed(spark, corpus):
     tokenizer, packed = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER)), {}
     for doc_id, _, ids in rows_of(corpus_pipeline.run(spark, tables), "doc_id", "start", "token_ids"):
         packed.setdefault(doc_id, []).extend(np.frombuffer(ids, "<u4").tolist())
-    assert packed == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in clean.items()}
+    encoded = {doc_id: tokenizer.encode(text, add_special_tokens=False) for doc_id, text in clean.items()}
+    assert packed == {doc_id: [*encoding.ids, 1] for doc_id, encoding in encoded.items()}
 
 
 @pytest.mark.parametrize(
@@ -62,7 +63,7 @@ def test_exactly_the_clean_text_is_packed(spark, corpus):
 def test_a_stage_returns_the_columns_it_got_whatever_the_rows(spark, corpus, name, expected_ids):
     tables, clean = corpus
     rows = documents(spark, [(None, clean[5]), (1, None), (2, ""), (3, clean[6]), (3, clean[6]), (4, clean[6])])
-    docs = with_clashing_columns(rows.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}))
+    docs = with_clashing_columns(rows.selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars"))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables).cache()
     assert result.dtypes == docs.dtypes
     assert_clashing_columns_survive(result)

@@ -13,13 +13,15 @@ def crowded_rows() -> list[tuple]:
     spread = random.normal(size=(500, 6)) * random.lognormal(size=(500, 1))
     points = np.vstack([spread, 1 + 0.2 * random.normal(size=(300, 6)), spread[random.integers(20, size=100)]])
     labels = random.choice(3, len(points), p=[0.7, 0.2, 0.1])
-    return list(zip(random.permutation(2000)[: len(points)].tolist(), points.astype(np.float32).tolist(), labels.tolist()))
+    ids = random.permutation(2000)[: len(points)]
+    return list(zip(ids.tolist(), points.astype(np.float32).tolist(), labels.tolist(), strict=True))
 
 
 def by_brute_force(rows: list[tuple], by_label: bool) -> list[tuple]:
     ids, points, labels = map(np.array, zip(*rows, strict=True))
     points = points / np.linalg.norm(points, axis=1, keepdims=True)
-    linked = (points @ points.T >= 0.93) & ~np.eye(len(ids), dtype=bool) & ((labels[:, None] == labels) | (not by_label))
+    compared = (ids[:, None] != ids) & ((labels[:, None] == labels) | (not by_label))
+    linked = compared & (points @ points.T >= 0.93)
     roots = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
     return [(one, int(count), roots[one], roots[one] == one) for one, count in zip(ids.tolist(), linked.sum(axis=1))]
 

@@ -5,7 +5,13 @@ import pytest
 
 from fraglens.llm import minhash, queries, sql
 from fraglens.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import assert_clashing_columns_survive, documents, smallest_reachable, with_clashing_columns, words
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    documents,
+    smallest_reachable,
+    with_clashing_columns,
+    words,
+)
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -80,7 +86,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_match_threshold_follows_the_similarity():
-    assert Similarity(threshold=0.5).min_collisions < Similarity().min_collisions < Similarity(threshold=1).min_collisions
+    assert [Similarity(threshold=threshold).min_collisions for threshold in (0.5, 0.8, 1)] == [15, 36, 64]
     with pytest.raises(ValueError, match="enough coordinates"):
         Similarity(threshold=0.05)
 

@@ -69,9 +69,9 @@ def test_pruning_prefers_another_direction_to_a_shadowed_neighbour():
 
 def test_odd_rows_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
-    rows = [(20, [1.0, 0.0], None), (20, [1.0, 0.0], None), (21, [2.0, 1.0], 1), (22, [-1.0, 4.0], 1), (None, [9.0, 9.0], 1)]
+    rows = [*[(20, [1.0, 0.0], None)] * 2, (21, [2.0, 1.0], 1), (22, [-1.0, 4.0], 1), (None, [9.0, 9.0], 1)]
     table = with_clashing_columns(vectors(spark, rows + [(no, vector, 1) for no, vector in enumerate(unusable)]))
-    expected = [(20, 1, 21, 2.0), (20, 2, 22, -1.0), (21, 1, 20, 2.0), (21, 2, 22, 2.0), (22, 1, 21, 2.0), (22, 2, 20, -1.0)]
+    expected = [(20, 1, 21, 2), (20, 2, 22, -1), (21, 1, 20, 2), (21, 2, 22, 2), (22, 1, 21, 2), (22, 2, 20, -1)]
     assert rows_of(search(build_index(table), table)) == expected
 
 

@@ -50,7 +50,7 @@ def test_forgetting_words_changes_no_ids(encoder, library_ids, monkeypatch):
 
 def test_pieces_are_the_binary_digits_of_each_document(spark, tokenizer_file, library_ids, output):
     rng = random.Random(0)
-    texts = [None, "", " \n", "a " * 63, "a " * 64, "a " * 127, prose(rng, 3000), *(prose(rng, n) for n in range(1, 20))]
+    texts = [None, "", " \n", "a " * 63, "a " * 64, "a " * 127, *(prose(rng, n) for n in (3000, *range(1, 20)))]
     write_buckets(pack_documents(with_clashing_columns(documents(spark, enumerate(texts))), tokenizer_file, 64), output)
     sequences = sorted(spark.read.parquet(output).collect(), key=lambda row: row.sequence_id)
 

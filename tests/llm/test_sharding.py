@@ -14,7 +14,8 @@ N_KEYS = 18_000
 
 def moves(spark, before: list[Bay], after: list[Bay]) -> Counter:
     """How many keys go from each shard of one layout to each of another."""
-    return Counter(rows_of(spark.range(N_KEYS).select(shard_of("id", before).alias("a"), shard_of("id", after).alias("b"))))
+    shards = spark.range(N_KEYS).select(shard_of("id", before), shard_of("id", after))
+    return Counter(rows_of(shards.toDF("before", "after")))
 
 
 @pytest.mark.parametrize("n_shards", [1, 8, 15])
@@ -41,7 +42,7 @@ def test_a_heavier_shard_draws_rows_only_towards_itself_and_gets_its_share(spark
 
 
 def test_odd_rows_get_gapless_slots(spark, output):
-    rows = [(None, "a"), (None, None), (1, ""), (1, ""), (2, "x" * 1_000_000), *((number, "b") for number in range(3, 60))]
+    rows = [(None, "a"), (None, None), (1, ""), (1, ""), (2, "x" * 1_000_000), *((no, "b") for no in range(3, 60))]
     write_shards(with_clashing_columns(documents(spark, rows)), even_layout(3), output)
     placed = spark.read.parquet(output)
     assert_clashing_columns_survive(placed)
