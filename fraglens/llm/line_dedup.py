@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraglens.functions.scalars import evaluated_once
 from fraglens.llm.arrays import GOLDEN_RATIO, mix
-from fraglens.workspace import shuffle_width, stage_table
+from fraglens.workspace import release_shuffles, shuffle_width, stage_table
 
 MAX_EDITS = 1
 MIN_NEAR_LENGTH = 10
@@ -46,10 +47,12 @@ def dedup_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_near_lengt
     if max_edits < 0:
         raise ValueError(f"The number of edits can't be {max_edits}")
     identity = F.struct("doc_id", F.xxhash64("text").alias("digest"))
-    rows = documents.select(identity.alias("document"), "text", F.struct("*").withField("text", F.lit("")).alias("rest"))
+    rows = documents.select(identity.alias("document"), F.struct("*").alias("row"))
     earliest = stage_table(_earliest_occurrences(rows, max_edits, max(min_near_length, max_edits + 1)))
+    suspected = stage_table(_sharing_a_segment(earliest))
+    release_shuffles(documents.sparkSession)
 
-    suspects = _with_line_text(_sharing_a_segment(earliest), rows)
+    suspects = _with_line_text(suspected, rows)
     near_repeats = _verified(_candidate_pairs(_variants(suspects, max_edits), max_edits), suspects, max_edits)
     kept = _by_document(earliest.select("place").join(near_repeats, "place", "left_anti"))
     return _rebuilt(rows.join(kept, "document", "left"))
@@ -60,10 +63,10 @@ def _trimmed(line: Column) -> Column:
 
 
 def _earliest_occurrences(rows: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
-    """The earliest `place` of each distinct line, with its `segments`. Tasks reduce their repeats before the shuffle."""
+    """The earliest `place` of each distinct line, with its `segments`. Repeats are reduced before the shuffle."""
     line, length = F.col("line"), F.col("length")
     return (
-        rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        rows.select("document", F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
         .select(F.struct("document", "line_no").alias("place"), _trimmed(line).alias("line"))
         .where(line != "")
         .withColumn("length", F.length(line))
@@ -122,8 +125,13 @@ def _with_line_text(places: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _with_lines(rows: DataFrame) -> DataFrame:
-    """A generator keeps Spark from moving the split into the functions that look up each single line."""
-    return rows.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    """Split the text of each row, behind two screens against optimizations that would cost more than they save.
+
+    An array of one row that depends on `line_nos` keeps the row whole until after the join, so that both joins share
+    one shuffle of the rows. The generator keeps the split out of the functions that look up single lines.
+    """
+    text = F.array_repeat("row", F.least(F.array_size("line_nos"), F.lit(1)))[0]["text"]
+    return rows.withColumn("lines", evaluated_once(F.split(text, "\n")))
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -207,8 +215,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
         return pa.array([within_edits(one, other, max_edits) for one, other in zip(*decoded, strict=True)], pa.bool_())
 
     for side in ("earlier", "later"):
-        pairs = pairs.join(lines.select(F.col("place").alias(side), F.col("line").cast("binary").alias(f"{side}_line")), side)
-    return pairs.where(F.arrow_udf(are_near, "boolean")("earlier_line", "later_line")).select(F.col("later").alias("place"))
+        pairs = pairs.join(lines.select("place", F.col("line").cast("binary")).toDF(side, f"{side}_line"), side)
+    is_near = F.arrow_udf(are_near, "boolean")("earlier_line", "later_line")
+    return pairs.where(is_near).select(F.col("later").alias("place"))
 
 
 def within_edits(first: str, second: str, max_edits: int) -> bool:
@@ -228,5 +237,5 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
     staying = F.sort_array(F.concat(blank, F.coalesce("line_nos", none)))
     text = F.array_join(F.transform("staying", lambda line_no: F.col("lines")[line_no]), "\n")
     removed = F.coalesce(F.array_except(every, "staying"), none)
-    row = F.col("rest").withField("text", text).withField("removed_lines", removed)
+    row = F.col("row").withField("text", text).withField("removed_lines", removed)
     return _with_lines(rows).withColumn("staying", staying).select(row.alias("row")).select("row.*")

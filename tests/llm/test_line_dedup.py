@@ -98,8 +98,14 @@ def test_an_empty_table_stays_empty(spark):
     assert rows_of(dedup_lines(documents(spark, []))) == []
 
 
-def test_the_sample_corpus_matches_its_sql_and_its_texts_are_shuffled_once(spark, data_root, no_broadcasts):
-    tables = str(data_root / "sf0.001")
-    result = queries.deduplicated_lines(spark, tables)
-    assert len(re.findall(r"FileScan parquet \[doc_id\S*,text", final_plan(result))) == 1
-    assert_same_rows(result, run_sql(tables, sql.statement("deduplicated_lines")))
+@pytest.mark.usefixtures("no_broadcasts")
+def test_finding_near_repeats_and_rebuilding_share_one_shuffle_of_the_texts(spark, output):
+    rows = [(1, "A line that comes again"), (2, "A line that comes again!\nand one that stays")]
+    with_clashing_columns(documents(spark, rows)).write.parquet(output)
+    plan = final_plan(dedup_lines(spark.read.parquet(output)))
+    assert "MapInArrow" in plan
+    assert len(re.findall(r"FileScan parquet \[doc_id", plan)) == 1
+
+
+def test_the_sample_corpus_matches_its_sql(spark, tables):
+    assert_same_rows(queries.deduplicated_lines(spark, tables), run_sql(tables, sql.statement("deduplicated_lines")))
