@@ -88,15 +88,17 @@ def _below_winner(nodes: Column, key: Column | str, attempt: Column) -> Column:
     return F.array_min(F.transform(nodes, timed))["below"]
 
 
-def assign_shards(rows: DataFrame, layout: Sequence[Bay], key: str = "doc_id") -> DataFrame:
-    """Add each row's `shard`, and its `slot` there: gapless from 0, in an order shuffled by the key.
+def assign_shards(rows: DataFrame, layout: Sequence[Bay], key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
+    """Add each row's `shard`, by its `key`, and its `slot` there: gapless from 0, in an order shuffled by `row_id`.
 
-    Every row is returned, and an empty table stays empty. Rows with equal keys, or null ones, share a shard and
-    get neighbouring slots. Other columns pass through whatever they hold; `shard` and `slot` are replaced.
+    Rows with equal keys, or null ones, share a shard, and many tasks number them however many they are. Rows that
+    also have equal ids get neighbouring slots. Every row is returned, and an empty table stays empty. Other columns
+    pass through whatever they hold; `shard` and `slot` are replaced.
     """
-    return with_row_numbers(rows.withColumn("shard", shard_of(key, layout)), "slot", [key], group=F.col("shard"))
+    return with_row_numbers(rows.withColumn("shard", shard_of(key, layout)), "slot", [row_id], group=F.col("shard"))
 
 
-def write_shards(rows: DataFrame, layout: Sequence[Bay], folder: str, key: str = "doc_id") -> None:
-    """Write the rows as Parquet under `shard=<number>` in a new `folder`. Many tasks write each shard."""
-    assign_shards(rows, layout, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(rows: DataFrame, layout: Sequence[Bay], folder: str, **columns: str) -> None:
+    """Write the result of `assign_shards` as Parquet under `shard=<number>` in a new `folder`, by many tasks each."""
+    placed = assign_shards(rows, layout, **columns)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraglens.llm import queries
 from fraglens.llm.sharding import Bay, assign_shards, even_layout, shard_of, write_shards
@@ -53,6 +54,15 @@ def test_odd_rows_get_gapless_slots(spark, output):
     assert rows_of(assign_shards(documents(spark, []), even_layout(3))) == []
 
 
+def test_a_hot_key_stays_on_one_shard_but_not_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(2_000).selectExpr("id AS doc_id", "'hot' AS source")
+    placed = rows_of(assign_shards(rows, even_layout(8), key="source").select("slot", "shard", F.spark_partition_id()))
+    slots, shards, tasks = zip(*placed, strict=True)
+    assert slots == tuple(range(2_000)) and len(set(shards)) == 1
+    assert max(Counter(tasks).values()) < 700
+
+
 def test_unusable_layouts_are_refused():
     with pytest.raises(ValueError, match="1 to 16"):
         even_layout(17)
