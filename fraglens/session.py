@@ -16,15 +16,18 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_FOLDERS_LISTED_WITHOUT_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def start_session(app_name: str = "fraglens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width come from spark-submit or `settings`.
 
-    On a single machine the shuffle width defaults to the number of cores.
+    On a single machine the shuffle width defaults to the number of cores, and folders are listed without a job.
     """
     conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    if is_local(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_WIDTH_SETTING, core_count(spark))
+    local_defaults = {SHUFFLE_WIDTH_SETTING: core_count(spark), _FOLDERS_LISTED_WITHOUT_JOB: 100_000}
+    for setting, value in local_defaults.items():
+        if is_local(spark) and spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark

@@ -28,7 +28,7 @@ from fraglens.sources.bam_records import decode_records
 from fraglens.sources.sam import sample_of_file
 from fraglens.sources.storage import is_parquet, source_file_name, with_empty_files
 from fraglens.sources.tables import RECORD_FIELDS, RECORD_SCHEMA, read_as
-from fraglens.workspace import core_count, materialize, stage_table, staging_folder
+from fraglens.workspace import core_count, materialize, staging_folder
 
 BAM_ENDING = ".bam"
 RANGE_BYTES = 32 << 20
@@ -84,7 +84,7 @@ def _decode_files(files: DataFrame, total_bytes: int, range_bytes: int) -> BamDe
     n_tasks = max(math.ceil(total_bytes / (RANGES_PER_TASK * range_bytes)), core_count(files.sparkSession))
 
     def decoded(parts: DataFrame, attempt_no: int) -> DataFrame:
-        rows = stage_table(_map_rows(parts.repartition(n_tasks), _decode_range, _STAGED_SCHEMA))
+        rows = materialize(_map_rows(parts.repartition(n_tasks), _decode_range, _STAGED_SCHEMA))
         return rows.withColumn("attempt_no", F.lit(attempt_no))
 
     def reports_in(rows: DataFrame) -> DataFrame:
