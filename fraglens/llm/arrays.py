@@ -1,5 +1,6 @@
 """The array operations that text operators share inside their tasks."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -12,7 +13,7 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
@@ -37,6 +38,10 @@ class Ragged:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def from_rows(cls, rows: Sequence[np.ndarray]) -> Self:
+        return cls(np.concatenate(rows), offsets_of(list(map(len, rows))))
+
     @classmethod
     def from_binary(cls, column: pa.Array) -> Self:
         """The bytes of each string of a column without nulls."""

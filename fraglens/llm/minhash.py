@@ -23,12 +23,15 @@ from fraglens.llm.arrays import GOLDEN_RATIO, Ragged, is_ascii_space, mix, offse
 from fraglens.llm.components import connected_components
 from fraglens.llm.group_links import spanning_links
 from fraglens.llm.texts import blocks, map_texts, struct_of, utf8
+from fraglens.operators.joins import join_dimension
 from fraglens.workspace import stage_table, staging, staging_folder
 
 POSTINGS_PER_BLOCK = 2_000
 TEXT_BYTES_PER_BLOCK = 2 << 20
 # Each document counts this much more in a block, which bounds the pairs of a block of short ones.
 BYTES_PER_DOCUMENT = 2_000
+# From this many blocks on, counting a group's shingles costs less than comparing members that can't be linked.
+MIN_BLOCKS_TO_SCREEN = 8
 
 _FINGERPRINT = ["set_key", "set_check"]
 _SIGNED = "n_shingles bigint, set_key bigint, set_check bigint, signature array<bigint>, sketch binary"
@@ -73,7 +76,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     with staging():
         signed = stage_table(rows.select("doc_id", signed.alias("signed")).select("doc_id", "signed.*"))
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        firsts = stage_table(linkable.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("doc_id")))
+        firsts = stage_table(linkable.groupBy(*_FINGERPRINT, "n_shingles").agg(F.min("doc_id").alias("doc_id")))
 
         groups = _candidate_groups(linkable, similarity)
         near = _confirmed_links(firsts.join(groups, "set_key").join(rows, "doc_id"), similarity)
@@ -135,7 +138,7 @@ def _signatures(sets: list[np.ndarray], n_coordinates: int) -> np.ndarray:
 def _sign(similarity: Similarity, texts: Ragged) -> pa.Array:
     """A 128-bit fingerprint of each set, its signature, and its sketch: the lowest byte of each coordinate."""
     sets = _shingle_sets(texts, similarity.shingle_words)
-    shingles = Ragged(np.concatenate(sets), offsets_of(list(map(len, sets))))
+    shingles = Ragged.from_rows(sets)
     signatures = _signatures(sets, similarity.n_coordinates).ravel()
     offsets = np.arange(len(sets) + 1) * similarity.n_coordinates
     return struct_of(
@@ -184,9 +187,43 @@ def _colliding(signatures: np.ndarray, min_collisions: int, row: int, others: np
 
 
 def _confirmed_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    weight = F.zeroifnull(F.octet_length("text")) + BYTES_PER_DOCUMENT
-    members = candidates.select("group", "doc_id", weight, utf8("text")).toDF("group", "id", "weight", "text")
-    return spanning_links(stage_table(members), partial(_by_full_sets, similarity), TEXT_BYTES_PER_BLOCK)
+    weight = (F.zeroifnull(F.octet_length("text")) + BYTES_PER_DOCUMENT).alias("weight")
+    members = candidates.select("group", F.col("doc_id").alias("id"), weight, "n_shingles", utf8("text").alias("text"))
+    members = _without_loners(stage_table(members), similarity)
+    return spanning_links(members, partial(_by_full_sets, similarity), TEXT_BYTES_PER_BLOCK)
+
+
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out of very large groups the members with too many shingles of their own to be linked with anyone.
+
+    Pages made from one template are all candidates of each other, and would otherwise all have to be compared.
+    """
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("total"), F.min("n_shingles").alias("smallest"))
+    large = stage_table(sizes.where(F.col("total") >= MIN_BLOCKS_TO_SCREEN * TEXT_BYTES_PER_BLOCK))
+    if large.count() == 0:
+        return members
+
+    member, n_own = F.xxhash64("group", "id", "text"), F.col("count")
+    n_shared = F.col("size") - n_own
+    # The best partner would have all shared shingles, and as few others as any set of the group allows.
+    best_similarity = n_shared / (n_own + F.greatest(n_shared, "smallest"))
+    loners = (
+        join_dimension(members, large, ["group"])
+        .withColumn("set", map_texts("text", partial(_shingle_lists, similarity.shingle_words), "array<bigint>"))
+        .select("group", "smallest", member.alias("member"), F.size("set").alias("size"), "set")
+        .withColumn("shingle", F.explode("set"))
+        .groupBy("group", "smallest", "shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("member").alias("member"), F.min("size").alias("size"))
+        .where(F.col("n_holders") == 1)
+        .groupBy("member", "size", "smallest")
+        .count()
+        .where(best_similarity < similarity.threshold)
+    )
+    return stage_table(members.join(loners.select("member"), member == F.col("member"), "left_anti"))
+
+
+def _shingle_lists(shingle_words: int, texts: Ragged) -> pa.Array:
+    return Ragged.from_rows([hashes.view(np.int64) for hashes in _shingle_sets(texts, shingle_words)]).to_lists()
 
 
 def _by_full_sets(similarity: Similarity, members: pa.RecordBatch) -> Callable:
@@ -194,7 +231,7 @@ def _by_full_sets(similarity: Similarity, members: pa.RecordBatch) -> Callable:
     for rows in blocks(Ragged.from_binary(texts).offsets):
         sets += _shingle_sets(Ragged.from_binary(texts[rows]), similarity.shingle_words)
     signatures, min_collisions = _signatures(sets, similarity.n_coordinates), similarity.min_collisions
-    shingles = Ragged(np.concatenate(sets), offsets_of(list(map(len, sets))))
+    shingles = Ragged.from_rows(sets)
     threshold = Fraction(str(similarity.threshold))
 
     def linked(row: int, others: np.ndarray) -> np.ndarray:

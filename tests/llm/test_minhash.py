@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from fraglens.llm import minhash, queries, sql
+from fraglens.llm.group_links import spanning_links
 from fraglens.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -59,6 +60,22 @@ def test_no_link_is_lost_when_lists_and_groups_outgrow_their_blocks(spark, monke
     assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(4)), by_brute_force(rows, 4))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, n_compared = random.Random(3), []
+    template = words(rng, 100)
+    texts = [" ".join(template + words(rng, 18)) for _ in range(200)]
+    rows = list(enumerate([*texts, f"{texts[0]} again"]))
+
+    def counting_links(members, *arguments):
+        n_compared.append(members.count())
+        return spanning_links(members, *arguments)
+
+    monkeypatch.setattr(minhash, "TEXT_BYTES_PER_BLOCK", 30_000)
+    monkeypatch.setattr(minhash, "spanning_links", counting_links)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), by_brute_force(rows, 5))
+    assert n_compared[-1] == 2
+
+
 def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     texts = ["a b c d", "A\tb\x0bc \n D e", "p q r", "p q r s", "É", "é", "x y", "x y"]
     found = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(shingle_words=1))
