@@ -4,6 +4,9 @@ Each vector lives in the cell of its nearest centre. Two linked vectors of diffe
 the border between them, so one of the two is within half the threshold's angle of it. A vector therefore also
 visits every cell whose border is that near, and no link is lost, however poor the centres are. Cells are
 compared in blocks of bounded size, which report link counts and a spanning forest instead of pairs.
+
+Vectors within half that angle of their centre are all linked with each other. They form the cell's core, which
+counts as a cell of its own and is only compared with its visitors. So a huge clump of near copies costs linear time.
 """
 
 import math
@@ -32,6 +35,8 @@ N_KMEANS_STEPS = 10
 VECTORS_PER_BLOCK = 4096
 PRODUCTS_PER_STEP = 1 << 20
 
+# Every bound on a cosine is moved this much to its safe side.
+_ROUNDING = 1e-7
 _FINGERPRINT = ["key", "check"]
 _CELL = ["scope", "cell"]
 _TALLY = "key bigint, check bigint, n_links bigint, id bigint, root bigint"
@@ -78,12 +83,12 @@ def near_duplicate_vectors(
             .groupBy(*_FINGERPRINT, "scope")
             .agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies"), F.first("embedding").alias("embedding"))
         )
-        centres = fit_centres(distinct, n_cells or _default_cell_count(distinct))
-        margin = reach * math.sin(math.acos(threshold) / 2)
-        place = map_batches("embedding", partial(_place, centres, margin), "home int, cells array<int>")
+        centres = fit_centres(distinct, n_cells or _default_cell_count(distinct), threshold)
+        place = map_batches("embedding", partial(_place, centres, threshold, reach), "home int, cells array<int>")
         placed = stage_table(distinct.withColumn("place", place).select(*distinct.columns, "place.*"))
         tiles = _tiles(placed, block_size).groupBy(*_CELL, "resident_block", "guest_block")
-        tallies = stage_table(tiles.applyInArrow(lambda tile: _compare(tile, threshold), _TALLY))
+        compared = tiles.applyInArrow(lambda tile: _compare(tile, threshold), _TALLY)
+        tallies = stage_table(compared.unionByName(_within_cores(placed.where(F.col("home") >= len(centres)))))
         return stage_table(_per_row(rows, distinct, tallies), result)
 
 
@@ -100,13 +105,17 @@ def _default_cell_count(distinct: DataFrame) -> int:
     return min(math.ceil(math.sqrt(largest_scope) / 4), MAX_CELLS)
 
 
-def fit_centres(distinct: DataFrame, n_cells: int) -> np.ndarray:
-    """Spherical k-means on a sample of at most `MAX_SAMPLE` vectors. A centre that attracts nothing stays put."""
+def fit_centres(distinct: DataFrame, n_cells: int, threshold: float) -> np.ndarray:
+    """Spherical k-means on a sample of at most `MAX_SAMPLE` vectors. A centre that attracts nothing stays put.
+
+    No two starting centres are near copies, so that a clump is not divided among cells.
+    """
     sample = hash_sample(distinct, "key", min(SAMPLE_PER_CELL * n_cells, MAX_SAMPLE)).select("embedding").toArrow()
     if not len(sample):
         return np.empty((0, 0))
     points = unit_rows(as_matrix(sample["embedding"]))
-    centres = points[:n_cells].copy()
+    centres = points[:n_cells]
+    centres = centres[[(centres[:number] @ centre < threshold).all() for number, centre in enumerate(centres)]]
     for _ in range(N_KMEANS_STEPS):
         sums = np.zeros_like(centres)
         for some in np.array_split(points, math.ceil(len(points) * len(centres) / PRODUCTS_PER_STEP)):
@@ -116,41 +125,52 @@ def fit_centres(distinct: DataFrame, n_cells: int) -> np.ndarray:
     return centres
 
 
-def _place(centres: np.ndarray, margin: float, vectors: pa.Array) -> Iterator[pa.Array]:
-    """Each vector's `home`, and all its `cells`: the home, and those whose border is within `margin`."""
-    step = max(PRODUCTS_PER_STEP // len(centres), 1)
+def _place(centres: np.ndarray, threshold: float, reach: float, vectors: pa.Array) -> Iterator[pa.Array]:
+    """Each vector's `home`, and the `cells` in which it is a guest. Cores are numbered after all ordinary cells."""
+    half_angle, step = math.acos(threshold) / 2, max(PRODUCTS_PER_STEP // len(centres), 1)
     for start in range(0, len(vectors), step):
         cosines = unit_rows(as_matrix(vectors[start : start + step])) @ centres.T
-        home = cosines.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart + 1e-7
-        cells = Ragged(np.nonzero(is_near)[1].astype(np.int32), offsets_of(is_near.sum(axis=1)))
-        yield struct_of(home=home.astype(np.int32), cells=cells.to_lists())
+        nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
+        in_core = best > math.cos(half_angle) + _ROUNDING
+
+        apart = np.sqrt(np.maximum(2 - 2 * centres[nearest] @ centres.T, 0))
+        near_border = best[:, None] - cosines <= reach * math.sin(half_angle) * apart + _ROUNDING
+        near_core = cosines >= math.cos(3 * half_angle) - _ROUNDING
+        near_border[in_core] = False
+        near_core[in_core, nearest[in_core]] = False
+        is_guest = np.hstack([near_border, near_core])
+        cells = Ragged(np.nonzero(is_guest)[1].astype(np.int32), offsets_of(is_guest.sum(axis=1)))
+        yield struct_of(home=(nearest + len(centres) * in_core).astype(np.int32), cells=cells.to_lists())
+
+
+def _within_cores(members: DataFrame) -> DataFrame:
+    """The tallies of the links inside each core, which need no comparing."""
+    cores = members.groupBy("scope", "home").agg(F.sum("n_copies").alias("n_rows"), F.min("id").alias("root"))
+    n_links = (F.col("n_rows") - F.col("n_copies")).alias("n_links")
+    return join_dimension(members, cores, ["scope", "home"]).select(*_FINGERPRINT, n_links, "id", "root")
 
 
 def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Bring each block of a cell's residents together with each block of its guests, which include the residents."""
-    guests = placed.withColumn("cell", F.explode("cells"))
-    n_blocks = {
-        "n_resident_blocks": F.ceil(F.count_if(F.col("cell") == F.col("home")) / block_size),
-        "n_guest_blocks": F.ceil(F.count("*") / block_size),
-    }
-    sizes = guests.groupBy(*_CELL).agg(*(count.alias(name) for name, count in n_blocks.items()))
-    guests = join_dimension(guests, stage_table(sizes.where("n_guest_blocks > 1")), _CELL, "left")
-
-    def one_of(count: str) -> Column:
-        return F.pmod("check", F.coalesce(count, F.lit(1)))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1))
-
-    def dealt(rows: DataFrame, cells: Column, resident_block: Column, guest_block: Column) -> DataFrame:
-        carried = [*_CELL, *_FINGERPRINT, "id", "n_copies", "home", "embedding", cells.alias("cells")]
-        return rows.select(*carried, resident_block.alias("resident_block"), guest_block.alias("guest_block"))
-
-    at_home = guests.where("cell = home")
-    residents = dealt(at_home, F.col("cells"), one_of("n_resident_blocks"), each_of("n_guest_blocks"))
-    return residents.unionByName(dealt(guests, F.lit(None), each_of("n_resident_blocks"), one_of("n_guest_blocks")))
+    """Bring each block of a cell's residents together with each block of its guests. Only residents keep `cells`."""
+    guests = placed.withColumn("cell", F.explode("cells")).withColumn("cells", F.lit(None))
+    roles, is_resident = placed.withColumn("cell", F.col("home")).unionByName(guests), F.col("cells").isNotNull()
+    sizes = roles.groupBy(*_CELL).agg(
+        F.ceil(F.count_if(is_resident) / block_size).alias("n_resident_blocks"),
+        F.ceil(F.count_if(~is_resident) / block_size).alias("n_guest_blocks"),
+    )
+    crowded = stage_table(sizes.where("greatest(n_resident_blocks, n_guest_blocks) > 1"))
+
+    def blocks(count: str, is_own_side: Column) -> Column:
+        """One block of a row's own side, and every block of the other."""
+        n_blocks = F.greatest(count, F.lit(1))
+        own, every = F.array(F.pmod("check", n_blocks)), F.sequence(F.lit(0), n_blocks - 1)
+        return F.explode(F.when(is_own_side, own).otherwise(every))
+
+    return (
+        join_dimension(roles, crowded, _CELL, "left")
+        .withColumn("resident_block", blocks("n_resident_blocks", is_resident))
+        .withColumn("guest_block", blocks("n_guest_blocks", ~is_resident))
+    )
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from fraglens.llm import queries, sql
+from fraglens.llm import embedding_dedup, queries, sql
 from fraglens.llm.embedding_dedup import drop_near_duplicate_vectors, near_duplicate_vectors
 from tests.llm.support import assert_clashing_columns_survive, smallest_reachable, vectors, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -33,6 +33,21 @@ def test_links_and_groups_are_those_of_brute_force(spark, within, n_cells, block
     assert_same_rows(found, by_brute_force(rows, within is not None))
 
 
+def test_a_tight_clump_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    random, n_dealt, deal = np.random.default_rng(1), [], embedding_dedup._tiles
+    points = np.vstack([1 + 0.05 * random.normal(size=(3_000, 32)), random.normal(size=(100, 32))])
+
+    def counting_tiles(*arguments):
+        n_dealt.append((tiles := deal(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting_tiles)
+    table = vectors(spark, [(number, point, 0) for number, point in enumerate(points.tolist())])
+    expected = [(one, 2_999, 0, one == 0) if one < 3_000 else (one, 0, one, True) for one in range(len(points))]
+    assert rows_of(near_duplicate_vectors(table, block_size=100)) == expected
+    assert n_dealt[0] < 2 * len(points)
+
+
 def test_without_reach_only_links_across_borders_are_lost(spark):
     rows = crowded_rows()
     found = dict(rows_of(near_duplicate_vectors(vectors(spark, rows), n_cells=7, reach=0), "vec_id", "n_links"))
