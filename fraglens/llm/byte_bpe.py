@@ -87,7 +87,10 @@ class Vocabulary:
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace `token_ids`, the ids of each row's whole `text`. All rows and other columns pass through."""
+    """Add or replace `token_ids`, the ids of each row's whole `text`, which are none for a null or empty one.
+
+    Rows are encoded independently, so repeated ones agree and an empty table stays empty. Other columns pass through.
+    """
     return documents.withColumn("token_ids", encode("text", vocabulary))
 
 

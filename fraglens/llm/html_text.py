@@ -98,7 +98,7 @@ def extract_main_text(pages: DataFrame, classifier: Split | bool) -> DataFrame:
 
     Character references are decoded, and white space within a block becomes one space. A line break tag ends a
     block. The text is empty if the page is null, empty or has no article. Broken markup is read as far as it goes.
-    Pages are handled independently; all rows and other columns pass through.
+    Pages are handled independently, so repeated ones agree and an empty table stays empty. Other columns pass through.
     """
     blocks = F.col("blocks")
     article = F.filter(blocks, lambda _, place: _decision(classifier, _features(blocks, place)))

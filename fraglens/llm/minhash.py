@@ -68,13 +68,14 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     Ids are integers. Words are runs of anything but ASCII white space, with A-Z in lower case, and whole texts
     count. A text of fewer words than a shingle is one shingle. A null text or one without words has none and links
     with nothing, nor does a row with a null id; such rows are kept. Every row is returned, also a repeated one. If
-    an id has several texts, the links of all of them count for it. Other columns are ignored.
+    an id has several texts, the links of all of them count for it. Other columns are ignored, and an empty table
+    stays empty.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    signed = map_texts("text", partial(_sign, similarity), _SIGNED)
+    signing = map_texts("text", partial(_sign, similarity), _SIGNED)
     result = staging_folder(documents.sparkSession)
     with staging():
-        signed = stage_table(rows.select("doc_id", signed.alias("signed")).select("doc_id", "signed.*"))
+        signed = stage_table(rows.select("doc_id", signing.alias("signed")).select("doc_id", "signed.*"))
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         firsts = stage_table(linkable.groupBy(*_FINGERPRINT, "n_shingles").agg(F.min("doc_id").alias("doc_id")))
 
@@ -112,7 +113,8 @@ def _shingle_sets(texts: Ragged, shingle_words: int) -> list[np.ndarray]:
         shingles = mix(shingles + padded[word_no : word_no + len(shingles)])
 
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    return [_sorted_distinct(shingles[start : start + count]) for start, count in zip(offsets, counts)]
+    spans = zip(offsets[:-1], offsets[:-1] + counts, strict=True)
+    return [_sorted_distinct(shingles[start:end]) for start, end in spans]
 
 
 def _sorted_distinct(hashes: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ class GraphIndex:
     dimension: int
 
     @classmethod
-    def of(cls, nodes: DataFrame) -> "GraphIndex":
+    def of(cls, nodes: DataFrame) -> Self:
         """The index whose `nodes` were saved earlier."""
         last_shard, dimension = nodes.agg(F.max("shard"), F.max(F.size("embedding"))).first()
         return cls(nodes, (last_shard or 0) + 1, dimension or 0)

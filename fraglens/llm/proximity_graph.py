@@ -23,7 +23,7 @@ MAX_MARKS = 1 << 24
 TRAIL_LENGTH = 24
 
 
-class _Beams(NamedTuple):
+class Beams(NamedTuple):
     """Per query, the best `nodes` found and the `trail` that led there. Both may list a node several times."""
 
     nodes: np.ndarray
@@ -101,7 +101,7 @@ def robust_prune(
     return kept
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> _Beams:
+def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> Beams:
     """Keep exploring the best unexplored of the `width` best nodes seen, until none is left.
 
     A clump of near copies can fill a beam and shut out the worse nodes that lead to better ones. Such a query is
@@ -117,7 +117,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, widt
         if (stuck := tightness > CLUMP_COSINE).any():
             around[stuck] = search(some[stuck], avoided=centres[stuck] / tightness[stuck, None]).nodes
         parts.append((np.hstack([nodes, around]), trail))
-    return _Beams(*map(np.vstack, zip(*parts, strict=True)))
+    return Beams(*map(np.vstack, zip(*parts, strict=True)))
 
 
 def _search_together(
@@ -127,7 +127,7 @@ def _search_together(
     width: int,
     queries: np.ndarray,
     avoided: np.ndarray | None = None,
-) -> _Beams:
+) -> Beams:
     n_queries, rows = len(queries), np.arange(len(queries))[:, None]
     nodes, scores = np.zeros((n_queries, width), np.int32), np.full((n_queries, width), -np.inf, np.float32)
     is_open, is_seen = np.zeros((n_queries, width), bool), np.zeros(n_queries * len(points), bool)
@@ -149,7 +149,7 @@ def _search_together(
         best = np.argpartition(-scores, width - 1, axis=1)[:, :width]
         nodes, scores, is_open = nodes[rows, best], scores[rows, best], is_open[rows, best]
         if not is_open.any():
-            return _Beams(nodes, np.pad(trail, ((0, 0), (0, TRAIL_LENGTH - trail.shape[1]))))
+            return Beams(nodes, np.pad(trail, ((0, 0), (0, TRAIL_LENGTH - trail.shape[1]))))
 
         explored = np.argpartition(np.where(is_open, -scores, np.inf), STRIDE - 1, axis=1)[:, :STRIDE]
         is_open[rows, explored] = False

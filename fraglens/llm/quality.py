@@ -166,8 +166,8 @@ def _statistics_as_lists(texts: Ragged) -> pa.Array:
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace `quality_score`, the chance from 0 to 1 that the whole `text` is of good quality.
 
-    A null text or one without words scores 0. Rows are scored independently and by their text alone; all rows
-    and other columns pass through.
+    A null text or one without words scores 0. Rows are scored independently and by their text alone, so repeated
+    ones agree and an empty table stays empty. Other columns pass through whatever they hold.
     """
     return documents.withColumn("quality_score", _score(model))
 

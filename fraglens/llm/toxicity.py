@@ -211,7 +211,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     These are the sentences that reach `threshold`, or the worst ones if only their sum does. Each has its `score`,
     and its `start` and `end` in characters from 0. A null or empty text gets the model's lowest score and no
-    sentences. Rows are scored independently and by their text alone; all rows and other columns pass through.
+    sentences. Rows are scored independently and by their text alone, so repeated ones agree and an empty table stays
+    empty. Other columns pass through whatever they hold.
     """
     return documents.withColumn("toxicity", map_texts("text", partial(_score, model, threshold), _RESULT))
 

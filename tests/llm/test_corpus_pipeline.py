@@ -70,6 +70,20 @@ def test_a_stage_returns_the_columns_it_got_whatever_the_rows(spark, corpus, nam
     assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == expected_ids
 
 
+@pytest.mark.parametrize("name", ["toxicity", "quality", "line_dedup", "near_dedup"])
+def test_a_stage_reads_very_long_texts_whole(spark, corpus, name):
+    rng = random.Random(9)
+    long = prose(rng, 10_000)
+    spoilt = {
+        "toxicity": f"{long} Zorch.",
+        "quality": long[:5_000] + " SPAM$$$" * 100_000,
+        "line_dedup": f"{long}.",
+        "near_dedup": f"{prose(rng, 200)} {long}",
+    }
+    docs = documents(spark, [(1, long[:1_000] if name == "quality" else long), (2, spoilt[name])])
+    assert rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus[0]), "doc_id") == [(1,)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus, tmp_path):
     for name in ("documents", "labels"):
         queries.read(spark, corpus[0], name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
