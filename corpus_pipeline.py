@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, remove repeats, and pack.
 
 Each stage takes the documents that the one before it kept, and the folder of tables. The two classifiers learn
-from the `documents` and `labels` of that folder. All stages but the last return the columns they were given.
+from the `documents` and `labels` of that folder. All stages but the last return the columns they were given,
+whatever their names and values. Texts of any length count whole, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -46,7 +47,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids. A null or empty text gives just the closing id."""
+    """One row per training sequence, with its token ids. A null or empty text gives just the closing id.
+
+    Repeated rows and rows without an id are packed like any other.
+    """
     return packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
