@@ -6,12 +6,14 @@ from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.llm.arrays import Ragged, offsets_of
 
 BLOCK_SIZE = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 LAST_BASIC_CHARACTER = 0xFFFF
 
 
@@ -55,7 +57,14 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_SIZE) -> Iterator[slice]:
 def map_texts(
     text: Column | str, kernel: Callable[[Ragged], pa.Array], result_type: str, block_size: int = BLOCK_SIZE
 ) -> Column:
-    """Apply `kernel`, which maps the UTF-8 bytes of some texts to one value each. Null texts are empty."""
+    """Apply `kernel`, which maps the UTF-8 bytes of some texts to one value each. Null texts are empty.
+
+    A task holds several copies of an Arrow batch outside the heap, so batches are made small, unless the session
+    has chosen their size.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def in_blocks(batch: pa.Array) -> Iterator[pa.Array]:
         for rows in blocks(Ragged.from_binary(batch).offsets, block_size):
