@@ -124,6 +124,8 @@ def stage_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Free the shuffle files of finished steps now. Spark does so after a garbage collection, by itself half-hourly."""
+    # Listeners hold on to the plan of the last query, and with it to its shuffles, until another one has run.
+    spark.range(1, numPartitions=1).collect()
     getattr(spark._jvm, "java.lang.System").gc()
 
 
