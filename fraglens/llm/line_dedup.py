@@ -83,7 +83,7 @@ def _earliest_occurrences(rows: DataFrame, max_edits: int, min_near_length: int)
 
 
 def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Hashes of the line's own segments, and of each stretch where a segment of a near line no longer may lie.
+    """Hashes of the line's segments, and of each stretch that could be a segment of a near line of at most its length.
 
     Some intact segment has at most as many edits before it as segments, and likewise after it. That bounds its shift.
     """
@@ -100,7 +100,8 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
 
 def _sharing_a_segment(earliest: DataFrame) -> DataFrame:
     segments = earliest.select("place", F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").count().where(F.col("count") > 1)
+    # With this side stored, Spark can split the join at a segment that very many lines share.
+    shared = stage_table(segments.groupBy("segment").count().where(F.col("count") > 1))
     return segments.join(shared.hint("shuffle_hash"), "segment", "left_semi").select("place")
 
 
