@@ -47,7 +47,9 @@ def build_graph(points: np.ndarray, degree: int, beam_width: int, relaxation: fl
     while inserted < len(points):
         batch = nodes[inserted : inserted + min(inserted, MAX_SEARCHES)]
         found = beam_search(points[:inserted], edges, points[batch], beam_width)
-        edges[batch, :degree] = robust_prune(points, batch, np.hstack(found), degree, relaxation)
+        # Searches can't find the other nodes of the batch, which may hold a whole clump.
+        mates = batch[np.argsort(-points[batch] @ points[batch].T, axis=1)[:, :degree]]
+        edges[batch, :degree] = robust_prune(points, batch, np.hstack([*found, mates]), degree, relaxation)
         _link_back(points, edges, batch, degree, relaxation)
         inserted += len(batch)
     return np.column_stack([np.roll(nodes, -1), edges])
