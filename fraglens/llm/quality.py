@@ -102,10 +102,15 @@ class _Gaussian(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The Gaussians of the two classes."""
+    """The Gaussians of the two classes, and the range of each statistic in training.
+
+    Statistics are clipped to that range. Far outside it, an unusual length alone would decide for the wider class.
+    """
 
     poor: _Gaussian
     good: _Gaussian
+    lowest: np.ndarray | float = 0.0
+    highest: np.ndarray | float = 0.0
 
     @classmethod
     def of(cls, statistics: np.ndarray, labels: np.ndarray, pooling: float, ridge: float) -> Self:
@@ -127,11 +132,12 @@ class QualityModel:
             factor = np.linalg.cholesky((1 - ridge) * ((1 - pooling) * own + pooling * pooled) + ridge * identity)
             log_peak = log_prior - np.log(factor.diagonal()).sum()
             gaussians.append(_Gaussian(members.mean(axis=0), np.linalg.inv(factor), log_peak))
-        return cls(*gaussians)
+        return cls(*gaussians, statistics.min(axis=0), statistics.max(axis=0))
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         """The posterior chance of label 1."""
-        return 0.5 + 0.5 * np.tanh(0.5 * (self.good.log_density(statistics) - self.poor.log_density(statistics)))
+        points = np.clip(statistics, self.lowest, self.highest)
+        return 0.5 + 0.5 * np.tanh(0.5 * (self.good.log_density(points) - self.poor.log_density(points)))
 
 
 @staging()
