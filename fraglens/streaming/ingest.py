@@ -82,7 +82,8 @@ def ingest_files(
         paths = sorted({literal_path(row.path) for row in batch.collect()})
         files = batch.select(F.substring_index("path", "/", -1).alias("file_name"))
         if paths:
-            loader.append(files, *read_files(spark, paths))
+            records, rejections, *_ = read_files(spark, paths)
+            loader.append(files, records, rejections)
 
     loader.create_tables(spark)
     run_stream(arriving_paths(spark, folder, loader.ending), "append", store, output, f"{file_format}_files", follow)
@@ -97,7 +98,8 @@ def ingest_lines(lines: DataFrame, output: str, follow: bool = False) -> DataFra
 
     def store(batch: DataFrame, _batch_no: int) -> None:
         delivered = sam.lines_of_sam_files(batch)
-        loader.append(delivered, *sam.parse_scattered_lines(delivered))
+        parsed = sam.parse_scattered_lines(delivered)
+        loader.append(delivered, parsed.records, parsed.rejected)
 
     loader.create_tables(spark)
     run_stream(lines, "append", store, output, "sam_lines", follow)

@@ -1,6 +1,7 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from fraglens.plans.ingest import ingest_sam, validate_sam
 from fraglens.sources import alignments
 from fraglens.sources.alignments import read_alignments, replace_samples
 from fraglens.sources.sam import read_sam
+from fraglens.streaming.ingest import ingest_files
 from tests.support import file_states, record, rows_of, sam_line, table, write_files, write_table
 
 # The damaged lines are made up for these tests.
@@ -105,3 +107,53 @@ def test_a_folder_without_alignment_text_gives_empty_tables(spark, tmp_path, out
     source = write_files(tmp_path / "delivery", {"notes.txt": "nothing yet"})
     assert ingest_sam(spark, source, output).count() == 0
     assert validate_sam(spark, source, output).count() == 0
+
+
+def shallow_delivery() -> dict[str, str]:
+    """Many samples of one record, each with an unreadable line that is made up for these tests."""
+    return {f"{sample}.sam": f"{sam_line()}\nunreadable" for sample in ["Ü+1 %", *(f"{no:03d}" for no in range(79))]}
+
+
+@pytest.mark.parametrize("packed", [False, True], ids=["folder", "table"])
+def test_many_shallow_samples_share_files_and_are_still_read_one_by_one(spark, tmp_path, output, monkeypatch, packed):
+    monkeypatch.setattr(alignments, "RECORDS_PER_OWN_FOLDER", 50)
+    files = shallow_delivery() | {"deep.sam": "\n".join([sam_line()] * 50)}
+    lines = [(name, no, line) for name, text in files.items() for no, line in enumerate(text.splitlines(), start=1)]
+    source = write_files(tmp_path / "delivery", files)
+    if packed:
+        source = write_table(tmp_path / "lines.parquet", "sam_lines", lines)
+    loaded = rows_of(ingest_sam(spark, source, output), "file_name", "line_no")
+    assert loaded == sorted((name, no) for name, no, line in lines if line != "unreadable")
+
+    stored, quarantine = Path(output, layout.ALIGNMENTS), Path(output, layout.QUARANTINE)
+    assert [folder.name for folder in stored.glob("*=of-*")] == ["sample_folder=of-deep"]
+    assert len(file_states(stored)) <= 33 and len(file_states(quarantine)) <= 32
+    assert rows_of(spark.read.parquet(str(quarantine)), "file_name") == sorted(zip(shallow_delivery()))
+
+    assert read_alignments(spark, str(stored), samples=["deep"]).count() == 50
+    for part in file_states(stored):
+        if not {"007", "Ü+1 %"} & set(pq.ParquetFile(part).read()["sample_id"].to_pylist()):
+            part.write_bytes(b"unreadable")
+    chosen = read_alignments(spark, str(stored), samples=["007", "Ü+1 %"])
+    assert rows_of(chosen.groupBy("sample_id").agg(F.count("seq"))) == [("007", 1), ("Ü+1 %", 1)]
+
+
+def test_replacing_a_sample_keeps_those_that_share_its_folder(spark, tmp_path, output):
+    loaded = ingest_sam(spark, write_files(tmp_path / "delivery", shallow_delivery()), output)
+    path, kept = f"{output}/{layout.ALIGNMENTS}", rows_of(loaded.where("sample_id != '007'"))
+    before = file_states(path)
+    for tlen in (7, 8):
+        replace_samples(table(spark, "alignments", [record(sample_id=own, tlen=tlen) for own in ("007", "new")]), path)
+    stored, is_replaced = read_alignments(spark, path, loaded.schema), F.col("sample_id").isin("007", "new")
+    assert rows_of(stored.where(is_replaced), "sample_id", "tlen") == [("007", 8), ("new", 8)]
+    assert rows_of(stored.where(~is_replaced)) == kept
+    assert len(before.items() - file_states(path).items()) == 1
+
+
+def test_a_stream_does_not_store_again_what_lies_in_shared_folders(spark, tmp_path, output):
+    files = shallow_delivery()
+    ingest_sam(spark, write_files(tmp_path / "delivery", files), output)
+    arriving = write_files(tmp_path / "arriving", dict.fromkeys(["007.sam", "new.sam"], files["007.sam"]))
+    ingest_files(spark, arriving, output, "sam")
+    for name in (layout.ALIGNMENTS, layout.QUARANTINE):
+        assert rows_of(spark.read.parquet(f"{output}/{name}"), "file_name") == sorted(zip([*files, "new.sam"]))

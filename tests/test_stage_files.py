@@ -10,6 +10,7 @@ from fraglens.operators.matrix import matrix_from_reads
 from fraglens.plans import assembly, extraction, layout
 from fraglens.sources import stage_files
 from fraglens.sources.tables import table_path
+from fraglens.workspace import core_count, shuffle_width
 from tests.support import (
     alignments,
     assert_same_rows,
@@ -179,3 +180,29 @@ def test_the_listing_of_a_folder_stays_out_of_the_plan(spark, tmp_path, capsys):
     files.explain()
     assert "LocalTableScan" not in capsys.readouterr().out
     assert rows_of(files, "sample_id", "text") == [("A", ""), ("B", "x")]
+
+
+def test_the_files_of_many_samples_are_written_by_all_tasks(spark, output):
+    reads = alignments(spark, [record(sample_id=f"S{no}") for no in range(60)])
+    extraction.publish_end_motifs(reads, output)
+    extraction.publish_position_bins(reads, output)
+    for kind in (stage_files.END_MOTIFS, stage_files.POSITION_BINS):
+        writers = [part.name.split("-")[1] for part in file_states(f"{output}/{kind}")]
+        assert (len(writers), len(set(writers))) == (60, shuffle_width(spark))
+
+
+def test_the_folders_of_many_samples_are_listed_by_few_tasks(spark, tmp_path, configure):
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 32)
+    n_samples, context = 40 + core_count(spark), spark.sparkContext
+    for no in range(n_samples):
+        write_files(tmp_path / f"position_bins/sample_id=S{no}", {"part-00000.txt": "1 1"})
+    write_files(tmp_path / "position_bins", {"_SUCCESS": ""})
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        files = stage_files.read_files(spark, str(tmp_path), stage_files.POSITION_BINS)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert files.count() == n_samples
+    tracker = context.statusTracker()
+    (stage,) = (stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(stage).numTasks == core_count(spark)
