@@ -82,7 +82,7 @@ def ingest_files(
         paths = sorted({literal_path(row.path) for row in batch.collect()})
         files = batch.select(F.substring_index("path", "/", -1).alias("file_name"))
         if paths:
-            records, rejections, *_ = read_files(spark, paths)
+            records, rejections, _ = read_files(spark, paths)
             loader.append(files, records, rejections)
 
     loader.create_tables(spark)

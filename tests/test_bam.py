@@ -1,5 +1,6 @@
 import gzip
 import struct
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from fraglens.queries import features, loading
 from fraglens.sources.bam import read_bam
 from fraglens.sources.tables import RECORD_FIELDS, table_path
 from tests.bam_writer import bam_file, compress, encode_record, header
-from tests.support import assert_same_rows, record, rows_of, write_files, write_table
+from tests.support import assert_same_rows, file_states, record, rows_of, write_files, write_table
 
 ODD_RECORDS = [
     record(tags=[f"X{no}:i:{value}" for no, value in enumerate((-1, 200, -300, 60_000, -70_000, 4_000_000_000))]),
@@ -93,6 +94,17 @@ def test_the_matrix_from_bam_files_equals_that_from_their_records(spark, tmp_pat
     assert_same_rows(features.feature_matrix_from_bam(spark, str(tmp_path)), from_records)
 
 
+def test_the_matrix_of_many_shallow_bam_files_is_built_from_few_stored_files(spark, tmp_path, output, monkeypatch):
+    sizes = {f"S{no:02d}": 100 + no for no in range(80)}
+    files = [(f"{name}.bam", bam_file([record(tlen=size)])) for name, size in sizes.items()]
+    write_table(tmp_path / "bam_files.parquet", "bam_files", files)
+    write_table(tmp_path / "sample_sheet.parquet", "sample_sheet", [(1, "S00", "als")])
+    monkeypatch.setattr(features, "new_folder", lambda *_: output)
+    cells = features.feature_matrix_from_bam(spark, str(tmp_path))
+    assert rows_of(cells.where("feature = 'insert_mean'"), "sample_id", "value") == list(sizes.items())
+    assert 0 < len(file_states(Path(output, layout.ALIGNMENTS))) <= 32
+
+
 def count_records(file_bytes: bytes) -> int:
     """Walk a whole file from its start. A file that is cut or doesn't inflate has none."""
     try:
