@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from fraglens.operators import insert_sizes, motifs, positions
 from fraglens.operators.matrix import matrix_from_reads
@@ -206,3 +207,12 @@ def test_the_folders_of_many_samples_are_listed_by_few_tasks(spark, tmp_path, co
     tracker = context.statusTracker()
     (stage,) = (stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds)
     assert tracker.getStageInfo(stage).numTasks == core_count(spark)
+
+
+def test_published_files_are_read_in_a_session_that_was_joined_with_its_own_shared_folder(spark, tmp_path):
+    settings = {"spark.checkpoint.dir": str(tmp_path / "shared")}
+    joined = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), settings)
+    write_files(tmp_path / "position_bins/sample_id=S", {"part-00000.txt": "1 1"})
+    write_files(tmp_path / "position_bins", {"_SUCCESS": ""})
+    files = stage_files.read_files(joined, str(tmp_path), stage_files.POSITION_BINS)
+    assert rows_of(files, "sample_id", "text") == [("S", "1 1")]
