@@ -9,7 +9,9 @@ import pytest
 from fraglens.plans import layout
 from fraglens.plans.ingest import ingest_bam
 from fraglens.queries import features, loading
+from fraglens.sources import bam
 from fraglens.sources.bam import read_bam
+from fraglens.sources.bam_records import decode_records
 from fraglens.sources.tables import RECORD_FIELDS, table_path
 from tests.bam_writer import bam_file, compress, encode_record, header
 from tests.support import assert_same_rows, file_states, record, rows_of, write_files, write_table
@@ -83,6 +85,35 @@ def test_bytes_that_only_look_like_records_do_not_mislead_a_range(spark, tmp_pat
     assert rows_of(read_bam(spark, source, range_bytes=1_500).records) == numbered("A.bam", "A", records)
 
 
+def test_small_files_are_decoded_in_few_bounded_batches(monkeypatch):
+    content, batch_sizes = bam_file(ODD_RECORDS), []
+
+    def counted(records, contigs):
+        batch_sizes.append(len(records))
+        return decode_records(records, contigs)
+
+    monkeypatch.setattr(bam, "decode_records", counted)
+    monkeypatch.setattr(bam, "SMALL_FILE_BYTES", 40 * len(content))
+    whole = {"size": len(content), "content": content, "range_start": 0, "range_end": len(content)}
+    list(bam._decode_ranges(whole | {"file_name": f"{no}.bam"} for no in range(100)))
+    assert batch_sizes == [n_files * len(ODD_RECORDS) for n_files in (40, 40, 20)]
+
+
+def test_small_files_keep_their_own_numbers_contigs_and_damage(spark, tmp_path):
+    samples = {f"S{no}": [*random_records(no % 3), *ODD_RECORDS[: no % 8]] for no in range(120)}
+    files = {f"{name}.bam": bam_file(own, block_bytes=300) for name, own in samples.items()}
+    samples["renamed"] = [record(rname="chr22")]
+    files["renamed.bam"] = compress(header().replace(b"chr21", b"chr22") + encode_record(record()))
+    # The damage is made up for this test.
+    files["open tag.bam"] = compress(header() + encode_record(record(tags=["XX:Z:a"]))[:-1] + b"b")
+    files["cut.bam"] = files["S1.bam"][:-1]
+
+    delivery = read_bam(spark, write_table(tmp_path / "packed.parquet", "bam_files", files.items()))
+    expected = [row for name, own in samples.items() for row in numbered(f"{name}.bam", name, own)]
+    assert_same_rows(delivery.records, expected)
+    assert rows_of(delivery.damaged, "file_name") == [("cut.bam",), ("open tag.bam",)]
+
+
 def test_the_matrix_from_bam_files_equals_that_from_their_records(spark, tmp_path):
     samples = {"A": random_records(40), "B": [*ODD_RECORDS, record(tags=["XM:Z:Zz.xXhH."])]}
     files = [(f"{name}.bam", bam_file(own)) for name, own in samples.items()]
