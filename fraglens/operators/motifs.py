Shuffle less in variable_length_motifs

Symptom: variable_length_motifs wrote and read 83 MB of shuffle for 55 MB of alignments.
Evidence: Two of its three shuffles came after each count was expanded to five motif lengths: 47 MB to sum the motifs and 26 MB for their frequencies.
Fix: Repartition the counts by sample and side before expanding them, at twice the session's shuffle width, so sums and frequencies share one stage. Reads are still counted first, so the number of motifs bounds a deep sample's group.
Effect: at 1 GB of input CPU 324 -> 347 s, shuffle 1.05 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 319 -> 159 MB; at 6 GB of input CPU 1209 -> 769 s, shuffle 6.04 -> 1.10 GB, spill 1.51 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 1 GB of input CPU 289 -> 295 s, shuffle 0.93 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 126 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fraglens.features import FeatureMatrix
 from fraglens.functions.reads import SECONDARY, SUPPLEMENTARY, good_quality_run, has_flag, is_fragment_end, mate_side
 from fraglens.functions.scalars import array_literal, double_array
-from fraglens.workspace import materialize
+from fraglens.workspace import materialize, shuffle_width
 
 MOTIF_LENGTH = 4
 TOP_MOTIFS = 20
@@ -121,7 +121,9 @@ def motif_frequencies(matrix: FeatureMatrix) -> DataFrame:
 def motifs_by_length(alignments: DataFrame, shortest: int = 2, longest: int = 6, min_quality: int = 20) -> DataFrame:
     """Motif counts and frequencies for a range of lengths, also counting only bases of `min_quality` or more.
 
-    Records are counted once, by their longest motif; the shorter ones are rolled up from those counts.
+    Records are counted once, by their longest motif; the shorter ones are rolled up from those counts. The counts
+    of a sample's side are brought together first, so the rows of each length are summed and turned into frequencies
+    without being shuffled. However deep the sample, a side has at most `longest` + 1 counts per distinct motif.
     """
     longest_counts = (
         fragment_ends(alignments, shortest)
@@ -133,8 +135,12 @@ def motifs_by_length(alignments: DataFrame, shortest: int = 2, longest: int = 6,
         )
         .agg(F.count("*").alias("n"))
     )
+    # One stage holds the partial sums, the final sums and the window's sort, so it gets twice the usual tasks.
+    # Left to itself, Spark would merge partitions by their size before the counts are expanded to every length.
+    n_tasks = 2 * shuffle_width(alignments.sparkSession)
     return (
-        longest_counts.withColumn("k", F.explode(F.sequence(F.lit(shortest), F.length("bases"))))
+        longest_counts.repartition(n_tasks, "sample_id", "side")
+        .withColumn("k", F.explode(F.sequence(F.lit(shortest), F.length("bases"))))
         .groupBy("sample_id", "k", "side", F.left("bases", "k").alias("motif"))
         .agg(
             F.sum("n").alias("n"),

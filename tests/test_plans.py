@@ -29,6 +29,7 @@ def plan_of(spark, odd_tables, capsys, configure):
     [
         ("insert_size_histogram", ["sample_id", "flag", "tlen"], 2),
         ("motif_vocabulary", ["sample_id", "flag", "tlen", "seq"], 3),
+        ("variable_length_motifs", ["sample_id", "flag", "tlen", "seq", "qual"], 2),
         ("strand_methylation", ["sample_id", "flag", "tags"], 1),
         ("bin_size_and_methylation", ["sample_id", "flag", "rname", "pos", "tlen", "tags"], 2),
         ("cpg_site_methylation", ["sample_id", "flag", "rname", "pos", "cigar", "tags"], 2),
@@ -44,6 +45,14 @@ def test_reads_are_scanned_once_and_counted_in_the_jvm_before_any_shuffle(plan_o
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("width", [3, 40])
+def test_motif_lengths_are_rolled_up_after_the_last_shuffle_whose_width_follows_the_session(plan_of, configure, width):
+    configure(workspace.SHUFFLE_WIDTH_SETTING, width)
+    last_stage, _, earlier = plan_of("variable_length_motifs").partition("Exchange ")
+    assert "Generate" in last_stage and "Generate" not in earlier
+    assert re.match(rf"hashpartitioning\(sample_id#\d+, side#\d+, {2 * width}\), REPARTITION_BY_NUM", earlier)
+
+
 def test_the_length_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(tlen,0\)", plan_of("fragment_intervals"))
 

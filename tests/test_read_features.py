@@ -79,6 +79,34 @@ def test_motif_frequencies_are_relative_to_all_motifs_of_a_side(reads):
     assert rows_of(matrix.rows) == [("S", [0.5, 0.25, 1.0]), ("unpaired", [0.0, 0.0, 0.0])]
 
 
+def test_motifs_of_each_length_with_repeated_short_and_null_values(spark):
+    # The incomplete records are made up for the test.
+    rows = [
+        *[record(seq="ACGT", qual="555F")] * 2,
+        record(seq="ACNT", qual="FF4F"),
+        record(seq="ac", qual="*"),
+        record(tlen=-150, seq="ACGT", qual="FF"),
+        record(sample_id=None, seq="ACG", qual="4FF"),
+        record(sample_id=None, seq="ACT", qual=None),
+        *(record(seq=seq) for seq in ("*", "", None)),
+        *(record(tlen=tlen) for tlen in (0, None)),
+        *(record(flag=flag) for flag in (65, None)),
+    ]
+    expected = [
+        ("S", 2, "start", "AC", 3, 3, 0.75),
+        ("S", 2, "start", "ac", 1, 0, 0.25),
+        ("S", 3, "start", "ACG", 2, 2, 2 / 3),
+        ("S", 3, "start", "ACN", 1, 0, 1 / 3),
+        ("S", 2, "end", "AC", 1, 1, 1.0),
+        ("S", 3, "end", "ACG", 1, 0, 1.0),
+        (None, 2, "start", "AC", 2, 1, 1.0),
+        (None, 3, "start", "ACG", 1, 0, 0.5),
+        (None, 3, "start", "ACT", 1, 1, 0.5),
+    ]
+    assert_same_rows(motifs.motifs_by_length(alignments(spark, rows).repartition(3), longest=3), expected)
+    assert rows_of(motifs.motifs_by_length(alignments(spark, []))) == []
+
+
 def test_methylation_features(reads):
     expected = [("S", 0.375, 0.5, 0.4, 0.4, 8, 2, 5, 6), ("unpaired", 0.0, 0.0, 0.0, 0.0, 0, 0, 0, 0)]
     assert_same_rows(methylation.summarize_methylation(reads), expected)
